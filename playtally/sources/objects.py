@@ -1,0 +1,137 @@
+"""File access for the tasks that list and read landing files.
+
+Spark's file sources pass over every name that starts with ``_`` or ``.``, and partners do send
+such names, so tasks open these files through Arrow's file systems instead. This module only moves
+bytes. Spark spreads the work, and parses the text in the JVM.
+"""
+
+from __future__ import annotations
+
+import codecs
+import io
+import re
+import sys
+from collections import deque
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+# Send this module along with its tasks, so that executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_BATCH_BYTES = 8 << 20
+
+
+class Folder:
+    """A folder whose objects are named by their path below it."""
+
+    def __init__(self, uri: str):
+        self._filesystem, path = fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
+        self._root = path.rstrip("/") + "/"
+
+    def entries(self, key: str, recursive: bool) -> Iterator[dict]:
+        """The files and subfolders under ``key``; a subfolder has no size."""
+        selector = fs.FileSelector(self._root + key, allow_not_found=True, recursive=recursive)
+        for entry in self._filesystem.get_file_info(selector):
+            size = entry.size if entry.is_file else None
+            yield {"object_key": entry.path.removeprefix(self._root), "size": size}
+
+    def open(self, key: str) -> io.BufferedReader:
+        """A seekable stream of the object's bytes."""
+        return io.BufferedReader(self._filesystem.open_input_file(self._root + key), 1 << 16)
+
+
+def map_objects(
+    rows: DataFrame, uri: str, step: Callable[..., Iterator[dict]], layout: str
+) -> DataFrame:
+    """Call ``step(folder, **row)`` for each row, in its task, and gather the rows it yields."""
+    schema = StructType.fromDDL(layout)
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folder, results, held_bytes = Folder(uri), [], 0
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            for result in step(folder, **row):
+                results.append(result)
+                held_bytes += sum(map(sys.getsizeof, result.values()))
+                if held_bytes >= _BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(results, arrow_schema)
+                    results, held_bytes = [], 0
+        yield pa.RecordBatch.from_pylist(results, arrow_schema)
+
+    return rows.mapInArrow(run, schema)
+
+
+def list_top(folder: Folder, object_key: str, width: int) -> Iterator[dict]:
+    """List level by level, until there are ``width`` subfolders to hand to other tasks."""
+    unopened = deque([object_key])
+    while 0 < len(unopened) < width:
+        for entry in folder.entries(unopened.popleft(), recursive=False):
+            if entry["size"] is None:
+                unopened.append(entry["object_key"])
+            else:
+                yield entry
+    yield from ({"object_key": key, "size": None} for key in unopened)
+
+
+def list_below(folder: Folder, object_key: str, size: int | None) -> Iterator[dict]:
+    """A file itself, or everything under a subfolder."""
+    if size is None:
+        yield from folder.entries(object_key, recursive=True)
+    else:
+        yield {"object_key": object_key, "size": size}
+
+
+def read_header(folder: Folder, object_key: str, size: int) -> Iterator[dict]:
+    """A file's first record, and the offset at which the other records begin."""
+    with folder.open(object_key) as stream:
+        if stream.read(len(codecs.BOM_UTF8)) != codecs.BOM_UTF8:
+            stream.seek(0)
+        while (header := _read_to_record_end(stream)) in (b"\n", b"\r\n"):
+            continue
+        yield {"object_key": object_key, "size": size, "header": header, "offset": stream.tell()}
+
+
+def count_quotes(folder: Folder, object_key: str, start: int, end: int) -> Iterator[dict]:
+    """The number of quotes in one range of bytes."""
+    with folder.open(object_key) as stream:
+        stream.seek(start)
+        quotes = stream.read(end - start).count(b'"')
+    yield {"object_key": object_key, "start": start, "quotes": quotes}
+
+
+def read_block(
+    folder: Folder, object_key: str, offset: int, start: int, end: int, quoted: bool, **carried
+) -> Iterator[dict]:
+    """The whole records that begin after ``start`` and no later than ``end``.
+
+    A file's first block, which starts at ``offset``, also has the record that begins there.
+    ``quoted`` says whether ``start`` lies inside a quoted field.
+    """
+    with folder.open(object_key) as stream:
+        stream.seek(start)
+        if start > offset:
+            _read_to_record_end(stream, quoted)
+        if stream.tell() <= end:
+            text = stream.read(end - stream.tell())
+            text += _read_to_record_end(stream, _toggles_quoting(text))
+            yield {"object_key": object_key, "start": start, "text": text, **carried}
+
+
+def _toggles_quoting(text: bytes) -> bool:
+    return bool(text.count(b'"') & 1)
+
+
+def _read_to_record_end(stream: io.BufferedReader, quoted: bool = False) -> bytes:
+    lines = []
+    for line in iter(stream.readline, b""):
+        lines.append(line)
+        quoted ^= _toggles_quoting(line)
+        if not quoted:
+            break
+    return b"".join(lines)
