@@ -90,3 +90,20 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         for name in TABLES:
             connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         return pa.table(connection.sql(sql))
+
+
+def facts(sql: str, data_dir: str) -> list[tuple]:
+    """The rows of ``sql``, which may also read the complete ``plays`` and ``catalogue`` rows."""
+    complete = """
+        WITH plays AS (FROM streams WHERE COLUMNS(*) IS NOT NULL),
+        catalogue AS (FROM tracks WHERE COLUMNS(*) IS NOT NULL),
+        genres AS (SELECT DISTINCT track_id, track_genre FROM catalogue)
+    """
+    return rows_of(run_sql(complete + sql, data_dir))
+
+
+def data_files(folder: Path) -> set[Path]:
+    """The data files under a table's folder. Spark gives each new file a name of its own."""
+    files = set(folder.rglob("part-*"))
+    assert files, f"{folder} holds no data"
+    return files
