@@ -14,7 +14,7 @@ from playtally.functions.parsing import TEXT_TYPES, narrowest_type
 from playtally.operators.cleaning import null_missing_tokens
 
 # RFC 4180: a header, and a quote inside a quoted field is doubled.
-CSV_DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
+CSV_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "encoding": "UTF-8"}
 
 # Spark reads a quoted empty field as null unless some other text is declared to mean null.
 _UNUSED_NULL_MARKER = "\0null\0"

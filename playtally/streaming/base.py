@@ -12,11 +12,10 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playtally.operators.cleaning import null_missing_tokens
 from playtally.schemas import PLAY_LAYOUT
 from playtally.sources.csv_tables import CSV_DIALECT
 
-_FORMAT_OPTIONS = {"csv": {**CSV_DIALECT, "multiLine": True, "enforceSchema": False}}
-
 
 class StreamingJob(ABC):
     """A job whose progress and tables lie together in ``state_dir``.
@@ -33,14 +32,21 @@ class StreamingJob(ABC):
     def catch_up(
         self, landing_dir: str, file_format: str = "parquet", files_per_batch: int | None = None
     ) -> None:
-        """Read the files that no earlier run has read, and return when they are all merged."""
-        reader = self.spark.readStream.format(file_format).schema(self.input_layout)
-        reader = reader.options(recursiveFileLookup=True, **_FORMAT_OPTIONS.get(file_format, {}))
+        """Read the files that no earlier run has read, and return when they are all merged.
+
+        CSV files need a header with the columns of ``input_layout`` in order. As in all CSV input,
+        empty fields and tokens such as ``N/A`` are missing values.
+        """
+        reader = self.spark.readStream.schema(self.input_layout).option("recursiveFileLookup", True)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if file_format == "csv":
+            reader = reader.options(**CSV_DIALECT, multiLine=True, enforceSchema=False)
+            rows = null_missing_tokens(reader.csv(landing_dir))
+        else:
+            rows = reader.load(landing_dir, file_format)
         query = (
-            reader.load(landing_dir)
-            .writeStream.foreachBatch(self.absorb)
+            rows.writeStream.foreachBatch(self.absorb)
             .option("checkpointLocation", f"{self.state_dir}/progress")
             .trigger(availableNow=True)
             .start()

@@ -22,6 +22,7 @@ rows = st.tuples(
 
 @given(st.lists(rows, max_size=40))
 @example([("", 1, datetime(2025, 3, 9, 2, 30, 0, 1), "x\r"), (None, None, None, None)])
+@example([('"\0', None, None, '\0""')])
 @settings(max_examples=12, deadline=None, database=None)
 def test_every_value_comes_back_unchanged(spark, tmp_path_factory, values):
     folder = tmp_path_factory.mktemp("csv")

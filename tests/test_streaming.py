@@ -9,9 +9,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from playtally.kpis.tables import kpi_tables
+from playtally.operators.cleaning import clean_table
 from playtally.operators.stacking import stack
 from playtally.sinks.files import write_csv
-from playtally.sources.tables import read_catalogue, read_plays, read_table
+from playtally.sources.tables import read_catalogue, read_table
 from playtally.streaming.kpis import GenreWindows, IncrementalKpis
 from playtally.streaming.listeners import ListenerState, ListeningSessions
 from playtally.streaming.plays import DistinctPlays, QualityMonitor
@@ -62,7 +63,7 @@ def test_incremental_kpis_equal_the_batch_tables_under_the_current_catalogue(
     job = new_job(tracks)
     job.absorb(log.where("seq < 900"), batch_id=1)
     job.catch_up(str(landing), "csv")
-    expected = kpi_tables(read_plays(spark, odd_dir), tracks)
+    expected = kpi_tables(clean_table(log), tracks)
     assert_same_rows(job.result(), stack(expected, "kpi_table"))
 
 
