@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtally.audience.taste import summarize_tracks
-from playtally.catalogue.lookups import plays_per_track
+from playtally.audience.taste import summarize_listening
 from playtally.functions.aggregates import leader
 from playtally.functions.wallclock import date_of
+from playtally.operators.spans import as_spans
 
 
 def listener_profiles(plays: DataFrame, tracks: DataFrame, users: DataFrame) -> DataFrame:
     """Each listener's volume, active days, track diversity, peak hour, last play and top genre."""
-    taste = summarize_tracks(plays_per_track(plays, "user_id"), ["user_id"], tracks, skew_of=plays)
+    taste = summarize_listening(as_spans(plays), ["user_id"], tracks, skew_of=plays)
     return (
         taste.join(_habits(plays), "user_id")
         .join(users.select("user_id", "username"), "user_id", "left")
@@ -34,7 +34,7 @@ def _habits(plays: DataFrame) -> DataFrame:
     # The busiest listener has one row per clock hour here, so the window stays small.
     clock_hours = plays.groupBy(
         "user_id", date_of("listen_time").alias("listen_date"), F.hour("listen_time").alias("hour")
-    ).agg(F.count("*").alias("plays"), F.max("listen_time").alias("last_play"))
+    ).agg(F.count("*").alias("plays"))
     same_hour = Window.partitionBy("user_id").orderBy("hour").rangeBetween(0, 0)
     return (
         clock_hours.withColumn("hour_plays", F.sum("plays").over(same_hour))
@@ -42,6 +42,5 @@ def _habits(plays: DataFrame) -> DataFrame:
         .agg(
             F.size(F.collect_set("listen_date")).cast("bigint").alias("active_days"),
             leader("hour", "hour_plays").alias("peak_hour"),
-            F.max("last_play").alias("last_play"),
         )
     )

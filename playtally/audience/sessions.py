@@ -4,39 +4,37 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from playtally.audience.taste import summarize_tracks
-from playtally.catalogue.lookups import plays_per_track
+from playtally.audience.taste import summarize_listening
 from playtally.operators.joins import lookup_join
-from playtally.operators.sequences import SESSION_GAP, number_sessions, session_slot, span_of_plays
+from playtally.operators.sequences import SESSION_GAP
+from playtally.operators.skew import by_key_size
+from playtally.operators.spans import as_spans, number_sessions, slot_spans, with_session_slot
+from playtally.schemas import PLAY_KEY
 from playtally.scratch import materialize
 
-_SESSION = ("user_id", "session_number", "first_play", "last_play")
-
 
 def listening_sessions(
     plays: DataFrame, tracks: DataFrame, max_gap: timedelta = SESSION_GAP
 ) -> DataFrame:
     """Each session with its number, first and last play, size, distinct tracks and top genre.
 
-    Sessions are found on one row per listener and slot of time, and the plays then look up the
-    session of their slot. So no step holds a whole session, which for a shared account that never
-    pauses is its entire history.
+    The sessions of a very busy account are found on one row per slot of time, and its plays then
+    look up the session of their slot. So no step holds a whole session, which for a shared
+    account that never pauses is its entire history.
     """
-    slotted = plays.select("seq", "user_id", "track_id", "listen_time", session_slot(max_gap))
-    spans = slotted.groupBy("user_id", "slot").agg(*span_of_plays())
-    session = Window.partitionBy("user_id", "session_number")
-    session_of_slot = materialize(
-        number_sessions(spans, max_gap).select(
-            "user_id",
-            "slot",
-            "session_number",
-            F.min("first_play").over(session).alias("first_play"),
-            F.max("last_play").over(session).alias("last_play"),
-        ),
-        "session-slots",
-    )
-    in_sessions = lookup_join(slotted.drop("listen_time"), session_of_slot, ["user_id", "slot"])
-    return summarize_tracks(plays_per_track(in_sessions, *_SESSION), _SESSION, tracks, plays)
+
+    def summarize(numbered: DataFrame, rows: DataFrame) -> DataFrame:
+        return summarize_listening(numbered, ["user_id", "session_number"], tracks, skew_of=rows)
+
+    def from_plays(rows: DataFrame) -> DataFrame:
+        return summarize(number_sessions(as_spans(rows), max_gap), rows)
+
+    def from_slots(rows: DataFrame) -> DataFrame:
+        numbered = number_sessions(slot_spans(rows, max_gap), max_gap)
+        sessions = materialize(numbered.select("user_id", "slot", "session_number"), "sessions")
+        spans = as_spans(with_session_slot(rows, max_gap))
+        return summarize(lookup_join(spans, sessions, ["user_id", "slot"]), rows)
+
+    return by_key_size(plays.select(*PLAY_KEY, "seq"), "user_id", from_plays, from_slots)

@@ -1,4 +1,4 @@
-"""What a listener or a session played: how many tracks, and mostly of which genre."""
+"""What a listener or a session played: how much, how many tracks, and mostly of which genre."""
 
 from __future__ import annotations
 
@@ -10,29 +10,32 @@ from pyspark.sql import functions as F
 from playtally.catalogue.lookups import track_genre_lists
 from playtally.functions.aggregates import leader
 from playtally.operators.joins import lookup_join
+from playtally.operators.spans import covering_span
 
 
-def summarize_tracks(
-    counts: DataFrame, by: Sequence[str], tracks: DataFrame, skew_of: DataFrame
+def summarize_listening(
+    spans: DataFrame, by: Sequence[str], tracks: DataFrame, skew_of: DataFrame
 ) -> DataFrame:
-    """From ``plays`` per group and track, each group's plays, distinct tracks and top genre.
+    """Each group's covering span, ``distinct_tracks`` and ``top_genre``, from spans of one track.
 
     A play counts towards every genre of its track, but only once towards the totals. The top
     genre is null if the catalogue has none of the group's tracks.
     """
-    counted_once = F.coalesce("nth_genre", F.lit(0)) == 0
+    per_track = spans.groupBy(*by, "track_id").agg(*covering_span())
+    counts_once = F.coalesce("nth_genre", F.lit(0)) == 0
     return (
-        lookup_join(counts, track_genre_lists(tracks), "track_id", "left", skew_of)
-        .select(*by, "plays", F.posexplode_outer("genres").alias("nth_genre", "track_genre"))
+        lookup_join(per_track, track_genre_lists(tracks), "track_id", "left", skew_of)
+        .select("*", F.posexplode_outer("genres").alias("nth_genre", "track_genre"))
+        .withColumns({"genre_plays": F.col("plays"), "plays": F.when(counts_once, F.col("plays"))})
         .groupBy(*by, "track_genre")
         .agg(
-            F.sum("plays").alias("genre_plays"),
-            F.sum(F.when(counted_once, F.col("plays"))).alias("plays"),
-            F.count_if(counted_once).alias("distinct_tracks"),
+            *covering_span(),
+            F.count_if(counts_once).alias("distinct_tracks"),
+            F.sum("genre_plays").alias("genre_plays"),
         )
         .groupBy(*by)
         .agg(
-            F.sum("plays").alias("plays"),
+            *covering_span(),
             F.sum("distinct_tracks").alias("distinct_tracks"),
             leader("track_genre", "genre_plays").alias("top_genre"),
         )

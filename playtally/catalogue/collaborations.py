@@ -49,33 +49,35 @@ def _lineup_members(tracks: DataFrame) -> DataFrame:
 
 
 def _count_collaborators(members: DataFrame) -> DataFrame:
-    """The number of other names in the union of each artist's lineups.
+    """The number of other names in the union of each artist's lineups, without listing the pairs.
 
-    An artist's largest lineup counts by its size and is never spelled out, so a choir of a
-    thousand names costs a thousand rows. Only the names in their other lineups are listed, and
-    those that the largest lineup holds too are taken off again.
+    An artist's largest lineup counts by its size alone, and only those in their other lineups who
+    are not in that one are added. Artists who always appear together form a ``troupe`` and are
+    handled as one. So a choir costs a row per singer, however many guests it records with.
     """
-    largest = members.groupBy("artist").agg(
-        F.max_by("lineup", F.struct("lineup_size", "lineup")).alias("largest"),
-        (F.max("lineup_size") - 1).alias("collaborators"),
+    fingerprint = (F.bit_xor(F.xxhash64("lineup", F.lit(seed))) for seed in range(2))
+    artists = materialize(
+        members.groupBy("artist").agg(
+            F.concat_ws(" ", *fingerprint).alias("troupe"),
+            F.max_by("lineup", F.struct("lineup_size", "lineup")).alias("largest"),
+            F.max("lineup_size").alias("in_largest"),
+        ),
+        "troupes",
     )
-    others = materialize(
-        lookup_join(members.where("lineup_size > 1"), largest.drop("collaborators"), "artist")
-        .where("lineup != largest")
-        .select("artist", "lineup", "largest"),
-        "other-lineups",
+    seats = materialize(
+        lookup_join(members, artists, "artist").groupBy("lineup", "troupe", "largest").count(),
+        "seats",
     )
-    partners = members.select("lineup", F.col("artist").alias("partner"))
-    further = (
-        lookup_join(others, partners, "lineup")
+    partners = seats.select("lineup", F.col("troupe").alias("partner"), "count")
+    elsewhere = materialize(
+        lookup_join(seats.where("lineup != largest").drop("count"), partners, "lineup")
         .drop("lineup")
         .distinct()
         .join(partners.withColumnRenamed("lineup", "largest"), ["largest", "partner"], "left_anti")
-        .select("artist", F.lit(1).alias("collaborators"))
-    )
-    return (
-        largest.drop("largest")
-        .unionByName(further)
-        .groupBy("artist")
-        .agg(F.sum("collaborators").alias("collaborators"))
+        .groupBy("troupe")
+        .agg(F.sum("count").alias("elsewhere")),
+        "further-partners",
     )
+    others = F.col("in_largest") - 1 + F.coalesce("elsewhere", F.lit(0))
+    counted = lookup_join(artists, elsewhere, "troupe", "left")
+    return counted.select("artist", others.alias("collaborators"))

@@ -5,11 +5,12 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.catalogue.extracts import ExtractCalendar
 from playtally.operators.joins import lookup_join
+from playtally.operators.stacking import union_by_name
 from playtally.schemas import TRACK_COLUMNS, TRACK_LAYOUT
 from playtally.sinks.partitioned import MergeTable, Partitions
 
@@ -64,23 +65,26 @@ class TrackHistory(ExtractTable):
 
     def _merged(self, stored: DataFrame, extracts: DataFrame, dates: list[date]) -> DataFrame:
         calendar = ExtractCalendar(dates)
-        sightings = extracts.select(
-            *TRACK_COLUMNS,
-            F.col("snapshot_date").alias("valid_from"),
-            calendar.number_of(F.col("snapshot_date")).alias("extract"),
-        ).unionByName(stored.select(*TRACK_COLUMNS, "valid_from", F.lit(0).alias("extract")))
-
-        # Once copies are gone, a version has one row per extract. Its extract number less its
-        # row number stays the same along an unbroken run.
-        nth_sighting = F.row_number().over(Window.partitionBy(*TRACK_COLUMNS).orderBy("extract"))
+        numbered = extracts.withColumn("extract", calendar.number_of(F.col("snapshot_date")))
+        sightings = union_by_name([numbered, stored.withColumn("extract", F.lit(0))])
+
+        # A run starts at an extract that does not follow one of the version's other extracts, and
+        # ends at one that does not precede any.
+        def without_neighbour(step: int) -> Column:
+            return F.array_except("seen_in", F.transform("seen_in", lambda number: number + step))
+
+        starts, ends = without_neighbour(1), without_neighbour(-1)
+        runs = F.arrays_zip(starts.alias("first"), ends.alias("last"))
+        first_date = calendar.date_after(F.col("first") - 1)
         return (
-            sightings.distinct()
-            .withColumn("run", F.col("extract") - nth_sighting)
-            .groupBy(*TRACK_COLUMNS, "run")
+            sightings.groupBy(*TRACK_COLUMNS)
             .agg(
-                F.min("valid_from").alias("valid_from"),
-                calendar.date_after(F.max("extract")).alias("valid_to"),
+                F.sort_array(F.collect_set("extract")).alias("seen_in"),
+                F.min("valid_from").alias("stored_from"),
             )
+            .select("*", F.inline(runs))
+            .withColumn("valid_from", F.coalesce(first_date, "stored_from"))
+            .withColumn("valid_to", calendar.date_after(F.col("last")))
             .withColumn("is_current", F.col("valid_to").isNull())
         )
 
@@ -98,11 +102,12 @@ class LastingCatalogue(ExtractTable):
 
     def _merged(self, stored: DataFrame, extracts: DataFrame, dates: list[date]) -> DataFrame:
         seen_on = F.col("snapshot_date")
-        period = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
         sightings = extracts.select(
             *TRACK_COLUMNS, seen_on.alias("first_seen"), seen_on.alias("last_seen")
         ).unionByName(stored.drop("active"))
         versions = sightings.groupBy(*TRACK_COLUMNS).agg(F.max("last_seen").alias("last_seen"))
-        lifetimes = sightings.groupBy("track_id").agg(*period)
+        lifetimes = sightings.groupBy("track_id").agg(
+            F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
+        )
         latest = lookup_join(versions, lifetimes, ["track_id", "last_seen"], skew_of=sightings)
         return latest.withColumn("active", F.col("last_seen") == dates[-1])

@@ -4,9 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtally.catalogue import collaborations, extracts, gaps, history, legacy
+from playtally.catalogue import collaborations, extracts, gaps, history, legacy, spellings
 from playtally.scratch import scratch_dir
-from playtally.sources.tables import read_catalogue, read_plays, read_table
+from playtally.sources.tables import (
+    read_catalogue,
+    read_plays,
+    read_plays_and_catalogue,
+    read_table,
+)
 
 
 def track_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -59,6 +64,16 @@ def unmatched_track_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def recoverable_track_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unmatched played ids that are catalogue ids in another notation."""
+    return spellings.recoverable_track_ids(*read_plays_and_catalogue(spark, data_dir))
+
+
+def genre_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genres that split off another genre's plays by their case or spacing."""
+    return spellings.genre_spelling_variants(*read_plays_and_catalogue(spark, data_dir))
+
+
 def artist_collaboration_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the artists who are linked by any chain of shared track credits."""
     return collaborations.artist_collaboration_groups(read_catalogue(spark, data_dir))

@@ -4,7 +4,7 @@ WITH plays AS (
 ),
 cells AS (
     SELECT *
-    FROM (SELECT track_id, title, artists, duration_ms::VARCHAR AS duration_ms, popularity FROM tracks)
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM tracks)
     UNPIVOT (cell FOR attribute IN (title, artists, duration_ms, popularity))
     WHERE track_id IS NOT NULL
 )

@@ -15,7 +15,8 @@ present AS (
     WHERE number > 1
 ),
 past AS (
-    SELECT next_date AS snapshot_date, track_id, title, track_genre, artists, duration_ms, popularity
+    SELECT
+        next_date AS snapshot_date, track_id, title, track_genre, artists, duration_ms, popularity
     FROM sightings JOIN extracts USING (snapshot_date)
     WHERE next_date IS NOT NULL
 ),

@@ -12,7 +12,8 @@ sightings AS (
 runs AS (
     SELECT *,
         number - row_number() OVER (
-            PARTITION BY track_id, title, track_genre, artists, duration_ms, popularity ORDER BY number
+            PARTITION BY track_id, title, track_genre, artists, duration_ms, popularity
+            ORDER BY number
         ) AS run
     FROM sightings JOIN extracts USING (snapshot_date)
 )

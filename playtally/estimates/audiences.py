@@ -92,13 +92,14 @@ def genre_audience_overlap(
     earlier = audiences.toDF("genre_a", "audience_a", "size_a", "number_a")
     later = audiences.toDF("genre_b", "audience_b", "size_b", "number_b").where("number_b > 1")
     either = F.col("either_listeners")
-    shared = F.least(F.col("size_a") + F.col("size_b") - either, "size_a", "size_b", either)
+    counted_twice = F.greatest(F.col("size_a") + F.col("size_b") - either, F.lit(0))
+    shared = F.least(counted_twice, "size_a", "size_b", either)
     return (
         later.withColumn("number_a", F.explode(F.sequence(F.lit(1), F.col("number_b") - 1)))
         .join(earlier, "number_a")
         .withColumn(
             "either_listeners", F.hll_sketch_estimate(F.hll_union("audience_a", "audience_b"))
         )
-        .select("genre_a", "genre_b", either, F.greatest(shared, F.lit(0)).alias("shared_listeners"))
+        .select("genre_a", "genre_b", either, shared.alias("shared_listeners"))
         .withColumn("overlap", F.col("shared_listeners") / either)
     )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.catalogue.lookups import listing_counts, plays_per_track
-from playtally.kpis.hourly import credit_rows, with_hour
+from playtally.kpis.hourly import with_hour
 from playtally.operators.quantiles import weighted_percentiles
 from playtally.scratch import materialize
 
@@ -39,7 +39,12 @@ def genre_duration_quantiles(
 
 def hourly_heavy_artists(plays: DataFrame, tracks: DataFrame, share: float = 0.01) -> DataFrame:
     """The credits that stand on at least ``share`` of the matched rows of an hour of day."""
-    credits = credit_rows(plays_per_track(with_hour(plays), "hour"), tracks)
+    credits = (
+        plays_per_track(with_hour(plays), "hour")
+        .join(listing_counts(tracks, "artists"), "track_id")
+        .groupBy("hour", "artists")
+        .agg(F.sum(F.col("plays") * F.col("listings")).alias("joined_rows"))
+    )
     totals = credits.groupBy("hour").agg(F.sum("joined_rows").alias("hour_rows"))
     # ``totals`` has at most 24 rows.
     return (

@@ -37,6 +37,6 @@ def track_flow_rank(plays: DataFrame, damping: float = 0.85, tolerance: float =
     edges = track_transitions(plays).selectExpr(
         "track_id AS source", "next_track_id AS target", "transitions AS weight"
     )
-    nodes = plays.select(F.col("track_id").alias("node")).distinct()
+    nodes = plays.select(F.col("track_id").alias("node"))
     ranks = stationary_distribution(nodes, edges, damping, tolerance)
     return ranks.withColumnsRenamed({"node": "track_id", "probability": "flow_rank"})

@@ -21,7 +21,10 @@ _WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 def split_records(text: Column) -> Column:
     """The records of ``text``. Lines end in LF or CRLF, and empty lines are no records."""
-    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+    plain_lines = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+    return F.when(~text.contains('"'), F.array_remove(plain_lines, "")).otherwise(
+        F.regexp_extract_all(text, F.lit(_RECORD), 0)
+    )
 
 
 def first_record(body: Column) -> Column:

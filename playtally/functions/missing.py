@@ -32,14 +32,19 @@ MISSING_TOKENS = (
 )
 
 
+def _is_token(text: Column) -> Column:
+    # No token holds a comma, so one literal can carry them all. That keeps wide plans small.
+    return F.find_in_set(text, F.lit(",".join(MISSING_TOKENS))) > 0
+
+
 def is_missing_text(text: Column) -> Column:
     """Whether ``text`` is null or exactly one of the missing-value tokens."""
-    return text.isNull() | text.isin(*MISSING_TOKENS)
+    return text.isNull() | _is_token(text)
 
 
 def null_if_missing(text: Column) -> Column:
     """``text``, with null in place of a missing-value token."""
-    return F.when(~text.isin(*MISSING_TOKENS), text)
+    return F.when(~_is_token(text), text)
 
 
 def is_absent(field: StructField) -> Column:

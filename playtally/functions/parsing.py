@@ -50,8 +50,9 @@ def to_wall_clock(value: Column, time_format: str | None = None) -> Column:
     """
     text = value.cast("string")
     if time_format:
-        layout = {"timestampNTZFormat": time_format}
-        return F.from_json(F.to_json(F.struct(text.alias("time"))), "time timestamp_ntz", layout).time
+        # Of Spark's lenient parsers, only those of its file formats bypass the session zone.
+        record = F.to_json(F.struct(text.alias("time")))
+        return F.from_json(record, "time timestamp_ntz", {"timestampNTZFormat": time_format}).time
     return F.regexp_extract(text, _ISO_TIME, 1).try_cast("timestamp_ntz")
 
 

@@ -45,8 +45,8 @@ def genre_kpis(
 
 
 def genre_table(kpis: DataFrame) -> DataFrame:
-    """The published form of :func:`genre_kpis`: five columns, sorted by genre."""
-    return kpis.drop("joined_rows").orderBy("track_genre")
+    """The published form of :func:`genre_kpis`: five columns, as one part sorted by genre."""
+    return kpis.drop("joined_rows").coalesce(1).sortWithinPartitions("track_genre")
 
 
 def count_track_plays(
@@ -165,10 +165,15 @@ def joined_rows() -> Column:
     return total_over_plays("listings")
 
 
+def listens_of_track() -> Column:
+    """What one track adds to a genre's published listen count, as an exact decimal."""
+    plays = F.col("plays").cast(decimals.WHOLE)
+    return plays * F.col("listings") * plays * F.col("all_listings")
+
+
 def squared_listens() -> Column:
     """The published listen count; null if it exceeds 64 bits, as 3 billion plays of a track do."""
-    plays = F.col("plays").cast(decimals.WHOLE)
-    return F.sum(plays * F.col("listings") * plays * F.col("all_listings")).try_cast("bigint")
+    return F.sum(listens_of_track()).try_cast("bigint")
 
 
 def _top_track() -> Column:

@@ -12,9 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.catalogue.lookups import listing_counts
+from playtally.catalogue.lookups import plays_per_track
 from playtally.functions.aggregates import leader
 from playtally.functions.decimals import rounded_ratio
+from playtally.operators.stacking import union_by_name
 
 HOUR = ("hour",)
 KPI_COLUMNS = ("unique_listeners", "top_artist_per_hour", "track_diversity_index")
@@ -36,46 +37,45 @@ def hourly_kpis(plays: DataFrame, tracks: DataFrame, by: Sequence[str] = HOUR) -
     * ``track_diversity_index``: ``distinct_tracks`` divided by ``joined_rows``.
     """
     plays = with_hour(plays)
-    counts = plays.groupBy(*by, "track_id").agg(F.count("*").alias("plays"))
-    return hourly_kpis_of_counts(counts, plays.select(*by, "user_id").distinct(), tracks, by)
+    listeners = plays.select(*by, "user_id").distinct()
+    return hourly_kpis_of_counts(plays_per_track(plays, *by), listeners, tracks, by)
 
 
 def hourly_table(kpis: DataFrame) -> DataFrame:
-    """The published form of :func:`hourly_kpis`: four columns, sorted by hour."""
-    return kpis.select("hour", *KPI_COLUMNS).orderBy("hour")
+    """The published form of :func:`hourly_kpis`: four columns, as one part sorted by hour."""
+    return kpis.select("hour", *KPI_COLUMNS).coalesce(1).sortWithinPartitions("hour")
 
 
 def hourly_kpis_of_counts(
     counts: DataFrame, listeners: DataFrame, tracks: DataFrame, by: Sequence[str] = HOUR
 ) -> DataFrame:
     """:func:`hourly_kpis` from each hour's ``plays`` per track and its distinct listeners."""
-    audience = listeners.groupBy(*by).agg(F.count("user_id").alias("unique_listeners"))
-    variety = (
-        counts.join(listing_counts(tracks), "track_id", "left")
-        .groupBy(*by)
+    # Each track also gets a row with no artists and no listings. After the left join, every played
+    # track has exactly one row without artists, whether or not the catalogue knows it.
+    credit = ["track_id", "artists"]
+    credits = tracks.groupingSets([credit, ["track_id"]], *credit).agg(
+        F.when(F.grouping_id() == 0, F.count("*")).otherwise(0).alias("listings")
+    )
+    listings = F.col("listings")
+    per_credit = (
+        counts.join(credits, "track_id", "left")
+        .groupBy(*by, "artists")
         .agg(
-            F.count("track_id").alias("distinct_tracks"),
-            F.sum(F.col("plays") * F.coalesce("listings", F.lit(1))).alias("joined_rows"),
+            F.sum(F.col("plays") * F.coalesce(listings, F.lit(1))).alias("rows"),
+            F.count_if(listings.isNull() | (listings == 0)).alias("tracks"),
         )
     )
-    top_artists = (
-        credit_rows(counts, tracks, by)
-        .groupBy(*by)
-        .agg(leader("artists", "joined_rows").alias("top_artist_per_hour"))
-    )
+    audience = listeners.groupBy(*by).agg(F.count("user_id").alias("listeners"))
     return (
-        audience.join(variety, list(by))
-        .join(top_artists, list(by), "left")
-        .withColumn("track_diversity_index", F.col("distinct_tracks") / F.col("joined_rows"))
-    )
-
-
-def credit_rows(counts: DataFrame, tracks: DataFrame, by: Sequence[str] = HOUR) -> DataFrame:
-    """The ``joined_rows`` of each whole ``artists`` credit, from ``plays`` per hour and track."""
-    return (
-        counts.join(listing_counts(tracks, "artists"), "track_id")
-        .groupBy(*by, "artists")
-        .agg(F.sum(F.col("plays") * F.col("listings")).alias("joined_rows"))
+        union_by_name([per_credit, audience])
+        .groupBy(*by)
+        .agg(
+            F.sum("listeners").alias("unique_listeners"),
+            leader("artists", "rows").alias("top_artist_per_hour"),
+            F.sum("tracks").alias("distinct_tracks"),
+            F.sum("rows").alias("joined_rows"),
+            (F.sum("tracks") / F.sum("rows")).alias("track_diversity_index"),
+        )
     )
 
 

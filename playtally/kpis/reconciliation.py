@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playtally.catalogue.lookups import plays_per_track
 from playtally.functions.wallclock import date_of
-from playtally.kpis.genre import genre_listings, joined_rows, squared_listens
+from playtally.kpis.genre import genre_listings, joined_rows, listens_of_track, squared_listens
 from playtally.operators.cleaning import is_complete
+from playtally.operators.joins import lookup_join
 from playtally.schemas import LOG_STAMPS, PLAY_KEY
+from playtally.scratch import materialize
 
 
 def reconcile_play_counts(log: DataFrame, tracks: DataFrame) -> DataFrame:
@@ -44,6 +47,25 @@ def reconcile_play_counts(log: DataFrame, tracks: DataFrame) -> DataFrame:
     )
 
 
+def genre_kpi_contributions(plays: DataFrame, tracks: DataFrame) -> DataFrame:
+    """What each played track adds to the listen count and popularity index of each of its genres.
+
+    The rows of a genre add up to its published figures, so a jump can be traced to its tracks.
+    """
+    parts = materialize(plays_per_track(plays).join(genre_listings(tracks), "track_id"), "parts")
+    listens = listens_of_track()
+    totals = parts.groupBy("track_genre").agg(F.sum(listens).alias("total"))
+    return lookup_join(parts, totals, "track_genre").select(
+        "track_genre",
+        "track_id",
+        "plays",
+        F.col("best_score").alias("engagement_score"),
+        listens.try_cast("bigint").alias("listen_count"),
+        (listens.cast("double") / F.col("total")).alias("listen_count_share"),
+        (F.col("plays") * F.col("score")).alias("popularity_index"),
+    )
+
+
 def listen_count_inflation(plays: DataFrame, tracks: DataFrame) -> DataFrame:
     """Each genre's published listen count beside its true plays, and its rank by either."""
     counts = (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.wallclock import date_of
@@ -21,7 +21,8 @@ def listener_churn_scores(
     probability of that under a logistic regression. The regression learns from the same question
     asked one horizon earlier, so no play of the test period reaches a score.
     """
-    cases = materialize(_cases(plays, users, horizon_days, history_days), "churn-cases").withColumns(
+    cases = materialize(_cases(plays, users, horizon_days, history_days), "churn-cases")
+    cases = cases.withColumns(
         {"features": array_to_vector("features"), "label": F.col("churned").cast("double")}
     )
     scored = _score(training=cases.where("horizons_ago = 2"), test=cases.where("horizons_ago = 1"))
@@ -73,5 +74,4 @@ def _score(training: DataFrame, test: DataFrame) -> DataFrame:
         # With one outcome or none there is nothing to regress on; use the rule of succession.
         return test.withColumn("churn_score", F.lit((churned + 1) / (cases + 2)))
     model = LogisticRegression(regParam=0.01, tol=1e-5).fit(training)
-    probability: Column = vector_to_array("probability")[1]
-    return model.transform(test).withColumn("churn_score", probability)
+    return model.transform(test).withColumn("churn_score", vector_to_array("probability")[1])

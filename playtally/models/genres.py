@@ -21,6 +21,8 @@ _FULL_VOTE = 1_000_000
 _DOUBT_OF_ARTISTS = 0
 _DOUBT_OF_LISTENERS = 3
 
+_CASES = ("if_label", "if_not")
+
 
 def predict_missing_genres(tracks: DataFrame, plays: DataFrame) -> DataFrame:
     """Each track of the uncleaned catalogue with a predicted genre, and whether that is right.
@@ -66,32 +68,37 @@ def _votes(links: DataFrame, labelled: DataFrame, doubt: int) -> DataFrame:
     so no two tracks are ever paired.
     """
     links = links.toDF("track_id", "voter")
-    # The null genre is on every link, so its count is the number of links.
-    genres_and_null = F.explode(F.array_append(F.coalesce("labels", F.array()), F.lit(None)))
-    is_tally = F.col("genre").isNull()
+    voters = F.max("voters").over(Window.partitionBy("track_id"))
+    return (
+        lookup_join(links, materialize(_ballots(links, labelled), "ballots"), "voter")
+        .groupBy("track_id", "genre")
+        .agg(F.count("*").alias("voters"), *(F.sum(case).alias(case) for case in _CASES))
+        .withColumns({case: F.col(case) / (voters + doubt) for case in _CASES})
+        .where(F.col("genre").isNotNull())
+    )
+
+
+def _ballots(links: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Each voter's vote for each of their main genres, and for the null genre.
+
+    Every track is taken to have the null genre too. Its count is thus the voter's number of
+    tracks here, and a track's number of voters later, without another pass over the links.
+    """
+    genres = F.array_append(F.coalesce("labels", F.array()), F.lit(None))
 
     def vote(tracks_in_genre: Column) -> Column:
         share = tracks_in_genre / F.col("tracks")
         return F.when(share >= _LEAST_SHARE, F.floor(share * _FULL_VOTE)).otherwise(0)
 
-    ballots = materialize(
+    return (
         lookup_join(links, labelled, "track_id", "left")
-        .select("voter", genres_and_null.alias("genre"))
+        .select("voter", F.explode(genres).alias("genre"))
         .groupBy("voter", "genre")
         .count()
         .withColumn("tracks", F.max("count").over(Window.partitionBy("voter")))
         .withColumns({"if_not": vote(F.col("count")), "if_label": vote(F.col("count") - 1)})
         .where("if_not > 0")
-        .select("voter", "genre", "if_not", "if_label"),
-        "ballots",
-    )
-    voters = F.max("ballots").over(Window.partitionBy("track_id")) + doubt
-    return (
-        lookup_join(links, ballots, "voter")
-        .groupBy("track_id", "genre")
-        .agg(*(F.sum(name).alias(name) for name in ("if_not", "if_label")), F.count("*").alias("ballots"))
-        .withColumns({name: F.col(name) / voters for name in ("if_not", "if_label")})
-        .where(~is_tally)
+        .select("voter", "genre", *_CASES)
     )
 
 

@@ -34,7 +34,9 @@ def impute_track_popularity(tracks: DataFrame, plays: DataFrame, folds: int = 10
     weights = F.lit(_out_of_fold_weights(cases, features, folds))[F.col("fold")]
     estimate = _MIDDLE + sum(weights[index] * feature for index, feature in enumerate(features))
     bounded = F.least(F.greatest(estimate, F.lit(_LOWEST)), F.lit(_HIGHEST))
-    return cases.select("track_id", "known_popularity", "plays", bounded.alias("estimated_popularity"))
+    return cases.select(
+        "track_id", "known_popularity", "plays", bounded.alias("estimated_popularity")
+    )
 
 
 def _cases(tracks: DataFrame, plays: DataFrame, folds: int) -> DataFrame:

@@ -19,6 +19,7 @@ from playtally.flows.transitions import track_transitions
 from playtally.models.holdout import days_before, last_listen_date
 from playtally.operators.joins import lookup_join
 from playtally.operators.ranking import number_rows, top_rows
+from playtally.operators.skew import shuffle_partitions
 from playtally.operators.stacking import union_by_name
 from playtally.scratch import materialize
 
@@ -29,7 +30,12 @@ _LEAST_SHARE = 0.02
 # Shares are damped by this many unseen plays, so that thin evidence leans on audience size.
 _SMOOTHING = 5
 
+# How much a track's audience counts beside the pull of the listener's own tracks.
 _AUDIENCE_WEIGHT = 0.5
+
+# Pulls are added as whole numbers, so that the order of adding cannot break a tie.
+_FULL_PULL = 10**15
+
 _CHART_PAGE = 10_000
 
 
@@ -57,18 +63,20 @@ def recommend(plays: DataFrame, k: int = 10) -> DataFrame:
     listeners = heard.groupBy("user_id").agg(
         F.sum("plays").alias("all_plays"), F.count("*").alias("tracks")
     )
+    pull = F.col("plays") / (F.col("all_plays") + _SMOOTHING) * F.col("share")
     followers = (
         lookup_join(heard, listeners.drop("tracks"), "user_id")
         .transform(lookup_join, leads, "track_id", skew_of=heard)
         .select(
             "user_id",
             F.col("next_track_id").alias("track_id"),
-            (F.col("plays") / (F.col("all_plays") + _SMOOTHING) * F.col("share")).alias("pull"),
+            F.floor(pull * _FULL_PULL).alias("pull"),
             "audience_share",
         )
     )
     own = heard.select("user_id", "track_id", F.lit(True).alias("is_heard"))
-    score = F.coalesce(F.sum("pull"), F.lit(0.0)) + _AUDIENCE_WEIGHT * F.max("audience_share")
+    total_pull = F.coalesce(F.sum("pull") / _FULL_PULL, F.lit(0.0))
+    score = total_pull + _AUDIENCE_WEIGHT * F.max("audience_share")
     scored = (
         union_by_name([followers, _chart_entries(listeners, chart, k), own])
         .groupBy("user_id", "track_id")
@@ -101,7 +109,7 @@ def _leads(plays: DataFrame, chart: DataFrame) -> DataFrame:
 
 
 def _chart_entries(listeners: DataFrame, chart: DataFrame, k: int) -> DataFrame:
-    """The top of the chart for each listener, deep enough to hold ``k`` tracks that are new to them.
+    """The top of the chart for each listener, deep enough to hold ``k`` tracks new to them.
 
     It is spelled out page by page, since a shared account may have heard most of the catalogue.
     """
@@ -109,7 +117,7 @@ def _chart_entries(listeners: DataFrame, chart: DataFrame, k: int) -> DataFrame:
     page = F.sequence(start, F.least(start + _CHART_PAGE - 1, depth))
     positions = (
         listeners.withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(_CHART_PAGE))))
-        .repartition("user_id", "start")
+        .repartition(shuffle_partitions(chart.sparkSession), "user_id", "start")
         .select("user_id", F.explode(page).alias("position"))
     )
     return lookup_join(positions, chart, "position").drop("position")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,58 +19,59 @@ def listener_taste_segments(
     plays: DataFrame, tracks: DataFrame, segments: int = 8, seed: int = 7
 ) -> DataFrame:
     """Each listener's k-means ``segment``, and their ``distance`` from its mean mix of genres."""
-    mixes = materialize(_genre_mixes(plays, tracks), "genre-mixes")
-    return _with_distance(materialize(_with_segment(mixes, segments, seed), "segments"))
+    shares = materialize(_genre_shares(plays, tracks), "genre-shares")
+    assigned = materialize(_assign_segments(shares, segments, seed), "segments")
+    return _distances(shares.join(assigned, "user_id"), assigned)
 
 
-def _genre_mixes(plays: DataFrame, tracks: DataFrame) -> DataFrame:
-    """Per listener, their ``genre_plays`` and a ``mix`` that maps each genre to its share."""
+def _genre_shares(plays: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Each listener's ``genre_plays``, and the ``share`` of them in each genre that they play."""
     return (
         lookup_join(plays.select("seq", "user_id", "track_id"), track_genres(tracks), "track_id")
         .groupBy("user_id", "track_genre")
         .count()
-        .groupBy("user_id")
-        .agg(
-            F.sum("count").alias("genre_plays"),
-            F.map_from_entries(F.collect_list(F.struct("track_genre", "count"))).alias("mix"),
-        )
-        .withColumn("mix", F.transform_values("mix", lambda _, n: n / F.col("genre_plays")))
+        .withColumn("genre_plays", F.sum("count").over(Window.partitionBy("user_id")))
+        .withColumn("share", F.col("count") / F.col("genre_plays"))
+        .drop("count")
     )
 
 
-def _with_segment(mixes: DataFrame, segments: int, seed: int) -> DataFrame:
-    weights = mixes.select(F.explode("mix")).groupBy("key").agg(F.sum("value").alias("weight"))
-    axes = sorted(row.key for row in weights.orderBy(F.desc("weight"), "key").take(_MOST_AXES))
-    if not axes:
-        return mixes.withColumn("segment", F.lit(0))
+def _assign_segments(shares: DataFrame, segments: int, seed: int) -> DataFrame:
+    weights = shares.groupBy("track_genre").agg(F.sum("share").alias("weight"))
+    leading = weights.orderBy(F.desc("weight"), "track_genre").take(_MOST_AXES)
+    genres = sorted(row.track_genre for row in leading)
+    if not genres:
+        return shares.select("user_id", F.lit(0).alias("segment"))
 
-    on_axes = F.transform(F.lit(axes), lambda genre: F.coalesce(F.col("mix")[genre], F.lit(0.0)))
-    elsewhere = F.aggregate("shares", F.lit(1.0), lambda rest, share: rest - share)
-    points = mixes.withColumn("shares", on_axes).withColumn(
-        "features", array_to_vector(F.array_append("shares", elsewhere))
+    mixes = (
+        shares.withColumn("axis", F.array_position(F.lit(genres), F.col("track_genre")))
+        .groupBy("user_id")
+        .pivot("axis", list(range(len(genres) + 1)))
+        .sum("share")
+        .fillna(0.0)
     )
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.005, predictionCol="segment").fit(points)
-    return model.transform(points).drop("shares", "features")
+    assembler = VectorAssembler(inputCols=mixes.columns[1:], outputCol="features")
+    points = materialize(assembler.transform(mixes).select("user_id", "features"), "genre-mixes")
+    clustering = KMeans(k=segments, seed=seed, maxIter=50, tol=0.005, predictionCol="segment")
+    return clustering.fit(points).transform(points).drop("features")
 
 
-def _with_distance(assigned: DataFrame) -> DataFrame:
-    """The exact distance over all genres to the mean of the listeners now in the segment."""
-    shares = assigned.select(
-        "user_id", "genre_plays", "segment", F.posexplode("mix").alias("nth", "genre", "share")
-    )
-    segment = Window.partitionBy("segment")
+def _distances(shares: DataFrame, assigned: DataFrame) -> DataFrame:
+    """The exact distance, over all genres, to the mean of the listeners now in the segment."""
     mean = F.col("mean")
-    means = (
-        shares.groupBy("segment", "genre")
-        .agg(F.sum("share").alias("total"), F.count_if(F.col("nth") == 0).alias("members"))
-        .select("segment", "genre", (F.col("total") / F.sum("members").over(segment)).alias("mean"))
-        .withColumn("mean_squared_length", F.sum(mean**2).over(segment))
+    means = materialize(
+        shares.groupBy("segment", "track_genre")
+        .agg(F.sum("share").alias("total"))
+        .join(assigned.groupBy("segment").count(), "segment")
+        .select("segment", "track_genre", (F.col("total") / F.col("count")).alias("mean"))
+        .withColumn("squared_length", F.sum(mean**2).over(Window.partitionBy("segment"))),
+        "segment-means",
     )
     # A genre that the listener never played adds mean², which the mean's own length has already.
     correction = F.sum((F.col("share") - mean) ** 2 - mean**2)
-    squared = F.greatest(F.max("mean_squared_length") + correction, F.lit(0.0))
+    squared = F.greatest(F.max("squared_length") + correction, F.lit(0.0))
     return (
-        lookup_join(shares, means, ["segment", "genre"])
+        lookup_join(shares, means, ["segment", "track_genre"])
         .groupBy("user_id", "genre_plays", "segment")
         .agg(F.sqrt(squared).alias("distance"))
     )

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.operators.joins import fits_broadcast, lookup_join
+from playtally.operators.stacking import union_by_name
 from playtally.scratch import materialize, temporary_dir
 from playtally.sinks.files import write_parquet
 
-_STEPS_PER_PASS = 8
+_STEPS_PER_PASS = 6
 _EDGES_PER_SALT = 100_000
 
 
@@ -66,7 +67,7 @@ def stationary_distribution(
 ) -> DataFrame:
     """Weighted PageRank: each ``node`` with its ``out_weight`` and ``probability``.
 
-    ``nodes`` has distinct values of ``node``, and ``edges`` has ``source``, ``target`` and a
+    ``nodes`` has each ``node`` at least once, and ``edges`` has ``source``, ``target`` and a
     positive ``weight``. The walk follows an edge with probability ``damping``; otherwise, and
     always at a dead end, it jumps to any node. Every probability is within the relative
     ``tolerance`` of its true value.
@@ -75,7 +76,8 @@ def stationary_distribution(
     x → jump + damping × Pᵀx changes each node by an amount from low to high, then x lies between
     (jump - high) × y and (jump - low) × y at every node. That is the test for stopping.
     """
-    ranks, moves = _prepare_walk(nodes, edges)
+    numbered, moves = _prepare_walk(nodes, edges)
+    ranks = numbered.select("id", "salts", F.lit(1.0).alias("rank"))
     small = fits_broadcast(ranks)
     slots = _two_slots(nodes, "ranks")
     jump = 1 - damping
@@ -92,8 +94,8 @@ def stationary_distribution(
             F.max(change).alias("high"),
         ).first()
         if not state.nodes or state.high - state.low <= tolerance * (jump - state.high):
-            probability = F.col("rank") / (state.total or 1.0)
-            return ranks.select("node", "out_weight", probability.alias("probability"))
+            shares = ranks.select("id", (F.col("rank") / (state.total or 1.0)).alias("probability"))
+            return numbered.join(shares, "id").select("node", "out_weight", "probability")
         jump = (state.total - damping * state.walking) / state.nodes
     raise ArithmeticError(f"the walk did not settle to within {tolerance}")
 
@@ -104,47 +106,54 @@ def _most_passes(damping: float, tolerance: float) -> int:
 
 
 def _prepare_walk(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Equal starting ranks, and the share of its source's rank that each edge carries.
+    """The nodes with a compact ``id``, and the share of its source's rank that each edge carries.
 
     The edges of a hub are divided among several ``salts``. Each node also gets a move to itself
-    that carries no rank but its own attributes, so a step needs one join and one aggregate.
+    that carries no rank but its own attributes, so a step needs one join and one aggregate. Moves
+    are stored by target, which lets each task finish most of that aggregate before the shuffle.
     """
     edges = materialize(edges, "edges")
-    outgoing = (
+    numbered = materialize(
         edges.select(F.col("source").alias("node"), "weight")
         .unionByName(nodes.select("node", F.lit(0).alias("weight")))
         .groupBy("node")
         .agg(
             F.sum("weight").alias("out_weight"),
-            F.ceil(F.count("*") / _EDGES_PER_SALT).alias("salts"),
+            (1 + F.floor(F.count_if(F.col("weight") > 0) / _EDGES_PER_SALT)).alias("salts"),
         )
+        .withColumn("id", F.monotonically_increasing_id()),
+        "nodes",
     )
-    outgoing = materialize(outgoing, "nodes")
-    sources = outgoing.withColumnRenamed("node", "source")
-    along_edges = lookup_join(edges, sources, "source").select(
-        "source",
-        F.pmod(F.xxhash64("target"), "salts").alias("salt"),
-        "target",
-        (F.col("weight") / F.col("out_weight")).alias("share"),
+    sources = numbered.withColumnRenamed("node", "source")
+    targets = numbered.selectExpr("node AS target", "id AS target_id")
+    along_edges = (
+        lookup_join(edges, sources, "source")
+        .transform(lookup_join, targets, "target", skew_of=edges)
+        .select(
+            "id",
+            F.pmod(F.xxhash64("target_id"), "salts").alias("salt"),
+            "target_id",
+            (F.col("weight") / F.col("out_weight")).alias("share"),
+        )
     )
-    in_place = sources.withColumns(
-        {"salt": F.lit(0), "target": F.col("source"), "share": F.lit(0.0)}
+    in_place = numbered.selectExpr(
+        "id", "0 AS salt", "id AS target_id", "0D AS share", "out_weight", "salts"
     )
-    moves = materialize(along_edges.unionByName(in_place, allowMissingColumns=True), "moves")
-    return outgoing.withColumn("rank", F.lit(1.0)), moves
+    moves = union_by_name([along_edges, in_place]).hint("rebalance", "target_id")
+    return numbered, materialize(moves.sortWithinPartitions("target_id"), "moves")
 
 
 def _walk_one_step(
     ranks: DataFrame, moves: DataFrame, jump: float, damping: float, small: bool
 ) -> DataFrame:
-    held = ranks.selectExpr("node AS source", "explode(sequence(0, salts - 1)) AS salt", "rank")
-    return (
-        moves.join(F.broadcast(held) if small else held, ["source", "salt"])
-        .groupBy(F.col("target").alias("node"))
-        .agg(
-            F.max("out_weight").alias("out_weight"),
-            F.max("salts").alias("salts"),
-            F.max(F.when(F.col("salts").isNotNull(), F.col("rank"))).alias("previous"),
-            (jump + damping * F.sum(F.col("rank") * F.col("share"))).alias("rank"),
-        )
+    if small:
+        carried = moves.join(F.broadcast(ranks.select("id", "rank")), "id")
+    else:
+        salted = ranks.selectExpr("id", "explode(sequence(0, salts - 1)) AS salt", "rank")
+        carried = moves.join(salted, ["id", "salt"])
+    return carried.groupBy(F.col("target_id").alias("id")).agg(
+        F.max("out_weight").alias("out_weight"),
+        F.max("salts").alias("salts"),
+        F.max_by("rank", "salts").alias("previous"),
+        (jump + damping * F.sum(F.col("rank") * F.col("share"))).alias("rank"),
     )

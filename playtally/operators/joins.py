@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playtally.operators.skew import hot_keys
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the optimizer's size estimate is within the session's broadcast threshold."""
@@ -25,52 +26,39 @@ def lookup_join(
 ) -> DataFrame:
     """Equi-join ``facts`` to a ``dimension`` that has few rows per key.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A dimension under the broadcast
-    threshold is left for Spark to broadcast. Otherwise the facts of the most frequent keys are
-    spread over several salts and their dimension rows are repeated for each. Finding those keys
-    takes one pass over the key columns of the facts; where the facts are costly to compute, give
-    a cheaper table with the same hot keys as ``skew_of``.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A dimension within the broadcast
+    threshold is broadcast. Otherwise the facts of each hot key are spread over several salts, and
+    its dimension rows are repeated for each. The salt is a hash of the whole fact row, so that a
+    retried task salts as before; keep a column such as ``seq`` to tell equal facts apart.
+
+    Finding the hot keys takes a pass over the facts. Where they are costly to compute, give a
+    cheaper table with the same hot keys as ``skew_of``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot keep unmatched dimension rows: {how}")
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(dimension):
-        return facts.join(dimension, keys, how)
+        return facts.join(F.broadcast(dimension), keys, how)
 
-    spread = _spread_of_hot_keys(facts if skew_of is None else skew_of, keys)
-    # The salt depends on the row's content alone, so a retried task salts its rows as before.
-    salted_facts = _with_salt_count(facts, spread, keys).withColumn(
+    salts = hot_keys(facts if skew_of is None else skew_of, keys)
+    if not salts:
+        return facts.join(dimension, keys, how)
+    salted_facts = _with_salt_count(facts, keys, salts).withColumn(
         "_salt", F.pmod(F.xxhash64("*"), "_salts")
     )
-    repeated_dimension = _with_salt_count(dimension, spread, keys).withColumn(
+    repeated_dimension = _with_salt_count(dimension, keys, salts).withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
     )
     joined = salted_facts.join(repeated_dimension.drop("_salts"), [*keys, "_salt"], how)
     return joined.drop("_salt", "_salts")
 
 
-def _spread_of_hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
-    """How many salts each hot key gets: at most one row of two numbers per shuffle partition.
-
-    With P partitions, no key outside the P most frequent holds over 1/P of the rows. Those P keys
-    share about P salts in proportion to their rows, so no salt holds over 1/P of the rows either.
-    """
-    spark = facts.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = facts.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(F.count("*").alias("rows"))
-    hottest = counts.orderBy(F.desc("rows")).limit(partitions).collect()
-    hot_rows = sum(key.rows for key in hottest)
-    spread = {
-        "_key_hash": [key.key_hash for key in hottest],
-        "_salts": [math.ceil(partitions * key.rows / hot_rows) for key in hottest],
-    }
-    return spark.createDataFrame(pa.table(spread, pa.schema(dict.fromkeys(spread, pa.int64()))))
-
-
-def _with_salt_count(table: DataFrame, spread: DataFrame, keys: list[str]) -> DataFrame:
+def _with_salt_count(table: DataFrame, keys: list[str], salts: dict[int, int]) -> DataFrame:
+    # Two numbers per hot key, and there are under four of those per shuffle partition.
+    spread = pa.table({"_key_hash": list(salts), "_salts": list(salts.values())})
     return (
         table.withColumn("_key_hash", F.xxhash64(*keys))
-        .join(F.broadcast(spread), "_key_hash", "left")
+        .join(F.broadcast(table.sparkSession.createDataFrame(spread)), "_key_hash", "left")
         .withColumn("_salts", F.coalesce("_salts", F.lit(1)))
         .drop("_key_hash")
     )

@@ -1,23 +1,25 @@
 """Operators on each listener's plays in time order.
 
-A window over one listener's whole history would put a shared or robotic account into a single
-task. These operators order plays only within short slices of time, and then join the slices up
-from one or two rows each. A listener has at most one slice per ``slice_length`` of the calendar,
-however much they play.
+Most listeners' plays fit a task, and one window orders them. A shared or robotic account may hold
+a large part of the log, so its plays are ordered only within short slices of time, and the slices
+are then joined up from one or two rows each. However much it plays, an account has at most one
+slice per ``slice_length`` of the calendar.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playtally.functions.wallclock import slot_of
+from playtally.operators.skew import by_key_size
 from playtally.schemas import PLAY_KEY
 
 SESSION_GAP = timedelta(minutes=30)
-SLICE_LENGTH = timedelta(minutes=15)
+SLICE_LENGTH = timedelta(minutes=2)
 
 _PLAY_ORDER = ("listen_time", "seq")
 
@@ -27,10 +29,13 @@ def distinct_plays(plays: DataFrame) -> DataFrame:
     return plays.groupBy(*PLAY_KEY).agg(F.min("seq").alias("seq"))
 
 
-def _number_stretches(continues: Column, order: WindowSpec) -> Column:
-    """A number from 1 that goes up at each row which does not continue the row before it."""
-    starts = ~F.coalesce(continues, F.lit(False))
-    return F.count_if(starts).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+def number_stretches(rows: DataFrame, continues: Column, order: WindowSpec, name: str) -> DataFrame:
+    """Add a number from 1 that goes up at each row which does not continue the row before it.
+
+    Rows that tie in ``order`` get the same number.
+    """
+    starts = rows.withColumn(name, ~continues.eqNullSafe(True))
+    return starts.withColumn(name, F.count_if(name).over(order))
 
 
 def neighbouring_plays(
@@ -40,34 +45,35 @@ def neighbouring_plays(
 
     Returns ``user_id``, ``track_id``, ``listen_time``, ``next_track_id`` and ``next_time``.
     """
+    followed = by_key_size(
+        plays,
+        "user_id",
+        ordinary=lambda rows: _with_next(distinct_plays(rows), _in_order()),
+        hot=partial(_with_next_by_slices, slice_length=slice_length),
+    )
+    return followed.where(F.col("next_time") - F.col("listen_time") <= F.lit(max_gap)).drop("seq")
+
+
+def _in_order(*within: str) -> WindowSpec:
+    return Window.partitionBy("user_id", *within).orderBy(*_PLAY_ORDER)
 
-    def with_next(rows: DataFrame, order: WindowSpec) -> DataFrame:
-        return rows.withColumns(
-            {
-                "next_track_id": F.lead("track_id").over(order),
-                "next_time": F.lead("listen_time").over(order),
-            }
-        )
 
-    in_slice = Window.partitionBy("user_id", "slice").orderBy(*_PLAY_ORDER)
+def _with_next(plays: DataFrame, order: WindowSpec) -> DataFrame:
+    following = {"next_track_id": F.lead("track_id"), "next_time": F.lead("listen_time")}
+    return plays.withColumns({name: value.over(order) for name, value in following.items()})
+
+
+def _with_next_by_slices(plays: DataFrame, slice_length: timedelta) -> DataFrame:
     sliced = (
         distinct_plays(plays)
         .withColumn("slice", slot_of("listen_time", slice_length))
-        .withColumn("opens_slice", F.lag("listen_time").over(in_slice).isNull())
-        .transform(with_next, in_slice)
+        .withColumn("opens_slice", F.lag("listen_time").over(_in_order("slice")).isNull())
+        .transform(_with_next, _in_order("slice"))
         .withColumn("closes_slice", F.col("next_time").isNull())
     )
-    across_slices = (
-        sliced.where("opens_slice OR closes_slice")
-        .transform(with_next, Window.partitionBy("user_id").orderBy(*_PLAY_ORDER))
-        .where("closes_slice")
-    )
-    return (
-        sliced.where("NOT closes_slice")
-        .unionByName(across_slices)
-        .where(F.col("next_time") - F.col("listen_time") <= F.lit(max_gap))
-        .select(*PLAY_KEY, "next_track_id", "next_time")
-    )
+    across_slices = _with_next(sliced.where("opens_slice OR closes_slice"), _in_order())
+    followed = sliced.where("NOT closes_slice").unionByName(across_slices.where("closes_slice"))
+    return followed.drop("slice", "opens_slice", "closes_slice")
 
 
 def same_track_runs(
@@ -78,93 +84,63 @@ def same_track_runs(
     A play of another track or a pause of more than ``max_gap`` ends a stretch. Returns
     ``user_id``, ``track_id``, ``run_start``, ``run_end`` and ``plays``.
     """
-    # A slice is at least as long as the gap, so no run can pass over a whole slice unseen.
-    slice_length = max(slice_length, max_gap + timedelta(seconds=1))
-    gap = F.lit(max_gap)
-
-    def follows(start: str, end: str, order: WindowSpec) -> Column:
-        same_track = F.col("track_id") == F.lag("track_id").over(order)
-        return same_track & (F.col(start) - F.lag(end).over(order) <= gap)
-
-    in_slice = Window.partitionBy("user_id", "slice").orderBy(*_PLAY_ORDER)
-    into_slice = F.col("listen_time") - F.col("slice")
-    open_before = F.lag("listen_time").over(in_slice).isNull() & (into_slice <= gap)
-    open_after = F.lead("listen_time").over(in_slice).isNull() & (
-        into_slice >= F.lit(slice_length - max_gap)
-    )
-    pieces = (
-        distinct_plays(plays)
-        .withColumn("slice", slot_of("listen_time", slice_length))
-        .withColumns(
-            {
-                "continues": follows("listen_time", "listen_time", in_slice),
-                "open_before": open_before,
-                "open_after": open_after,
-            }
-        )
-        .withColumn("piece", _number_stretches(F.col("continues"), in_slice))
-        .groupBy("user_id", "slice", "piece", "track_id")
+
+    def whole_runs(rows: DataFrame) -> DataFrame:
+        return _runs_within(distinct_plays(rows), [], max_gap).drop("run")
+
+    # A slice is longer than the gap, so a run can only go on in the very next slice.
+    length = max(slice_length, max_gap + timedelta(seconds=1))
+    by_slices = partial(_runs_by_slices, max_gap=max_gap, min_plays=min_plays, slice_length=length)
+    return by_key_size(plays, "user_id", whole_runs, by_slices).where(F.col("plays") >= min_plays)
+
+
+def _repeats_track(start: str, end: str, order: WindowSpec, max_gap: timedelta) -> Column:
+    same_track = F.col("track_id") == F.lag("track_id").over(order)
+    return same_track & (F.col(start) - F.lag(end).over(order) <= F.lit(max_gap))
+
+
+def _runs_within(plays: DataFrame, within: list[str], max_gap: timedelta, *flags: str) -> DataFrame:
+    """The numbered runs of any length in each group, with whether any play has each flag."""
+    order = _in_order(*within)
+    continues = _repeats_track("listen_time", "listen_time", order, max_gap)
+    return (
+        number_stretches(plays, continues, order, "run")
+        .groupBy("user_id", *within, "run", "track_id")
         .agg(
             F.min("listen_time").alias("run_start"),
             F.max("listen_time").alias("run_end"),
             F.count("*").alias("plays"),
-            F.bool_or("open_before").alias("open_before"),
-            F.bool_or("open_after").alias("open_after"),
+            *(F.bool_or(flag).alias(flag) for flag in flags),
         )
     )
 
-    # Only pieces at the edge of a slice can go on. The others are whole runs and stay apart.
-    at_edge = F.col("open_before") | F.col("open_after")
-    across_slices = Window.partitionBy("user_id", "whole_in").orderBy("slice", "piece")
-    joins_up = F.col("open_before") & F.lag("open_after").over(across_slices)
-    return (
-        pieces.where(at_edge | (F.col("plays") >= min_plays))
+
+def _runs_by_slices(
+    plays: DataFrame, max_gap: timedelta, min_plays: int, slice_length: timedelta
+) -> DataFrame:
+    edges = {
+        "opens_slice": F.lag("listen_time").over(_in_order("slice")).isNull(),
+        "closes_slice": F.lead("listen_time").over(_in_order("slice")).isNull(),
+    }
+    sliced = distinct_plays(plays).withColumn("slice", slot_of("listen_time", slice_length))
+
+    # Only the pieces at the edges of a slice can go on. The others are whole runs already, and
+    # are kept out of their listener's window.
+    at_edge = F.col("opens_slice") | F.col("closes_slice")
+    pieces = (
+        _runs_within(sliced.withColumns(edges), ["slice"], max_gap, *edges)
+        .where(at_edge | (F.col("plays") >= min_plays))
         .withColumn("whole_in", F.when(~at_edge, F.col("slice")))
-        .withColumn("continues", joins_up & follows("run_start", "run_end", across_slices))
-        .withColumn("run", _number_stretches(F.col("continues"), across_slices))
-        .groupBy("user_id", "whole_in", "run", "track_id")
+    )
+    order = Window.partitionBy("user_id", "whole_in").orderBy("slice", "run")
+    continues = F.col("opens_slice") & _repeats_track("run_start", "run_end", order, max_gap)
+    return (
+        number_stretches(pieces, continues, order, "joined_run")
+        .groupBy("user_id", "whole_in", "joined_run", "track_id")
         .agg(
             F.min("run_start").alias("run_start"),
             F.max("run_end").alias("run_end"),
             F.sum("plays").alias("plays"),
         )
-        .where(F.col("plays") >= min_plays)
-        .drop("whole_in", "run")
-    )
-
-
-def session_slot(max_gap: timedelta = SESSION_GAP) -> Column:
-    """A slot of time so short that a listener's plays within it all belong to one session."""
-    return slot_of("listen_time", max_gap).alias("slot")
-
-
-def span_of_plays() -> list[Column]:
-    """Aggregates that reduce plays to a span: ``first_play``, ``last_play`` and ``plays``."""
-    return [
-        F.min("listen_time").alias("first_play"),
-        F.max("listen_time").alias("last_play"),
-        F.count("*").alias("plays"),
-    ]
-
-
-def span_of_spans() -> list[Column]:
-    """Aggregates that reduce several spans to the one that covers them."""
-    return [
-        F.min("first_play").alias("first_play"),
-        F.max("last_play").alias("last_play"),
-        F.sum("plays").alias("plays"),
-    ]
-
-
-def number_sessions(spans: DataFrame, max_gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Add ``session_number`` to spans of listening, which may overlap or contain each other.
-
-    A span starts a new session if it begins more than ``max_gap`` after all earlier ones ended.
-    """
-    order = Window.partitionBy("user_id").orderBy("first_play")
-    heard_until = F.max("last_play").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        spans.withColumn("continues", F.col("first_play") - heard_until <= F.lit(max_gap))
-        .withColumn("session_number", _number_stretches(F.col("continues"), order))
-        .drop("continues")
+        .drop("whole_in", "joined_run")
     )

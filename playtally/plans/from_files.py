@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions.parsing import to_wall_clock
@@ -18,7 +18,7 @@ def genre_kpis_from_files(
     landing_dir: str, tracks: DataFrame, output: str, prefix: str = ""
 ) -> DataFrame:
     """Store ``output/genre_kpis`` as CSV. Times play no part in it, so they are not parsed."""
-    plays = _complete_records(tracks, landing_dir, prefix, output)
+    plays = _complete_records(tracks.sparkSession, landing_dir, prefix, output)
     kpis = genre_kpis(plays, clean_table(tracks), play_order=F.struct(*FILE_ORDER))
     return write_csv(genre_table(kpis), f"{output}/genre_kpis")
 
@@ -26,9 +26,9 @@ def genre_kpis_from_files(
 def hourly_kpis_from_files(
     landing_dir: str, tracks: DataFrame, output: str, prefix: str = ""
 ) -> DataFrame:
-    """Store ``output/hourly_kpis`` as CSV, and quarantine the records whose time does not parse."""
+    """Store ``output/hourly_kpis`` as CSV, and quarantine records whose time does not parse."""
     records = (
-        _complete_records(tracks, landing_dir, prefix, output)
+        _complete_records(tracks.sparkSession, landing_dir, prefix, output)
         .withColumnRenamed("listen_time", "written_time")
         .withColumn("listen_time", to_wall_clock(F.col("written_time")))
     )
@@ -37,8 +37,8 @@ def hourly_kpis_from_files(
     return write_csv(hourly_table(kpis), f"{output}/hourly_kpis")
 
 
-def _complete_records(tracks: DataFrame, landing_dir: str, prefix: str, output: str) -> DataFrame:
+def _complete_records(spark: SparkSession, landing_dir: str, prefix: str, output: str) -> DataFrame:
     """The records that have all three fields. Skipped files go to ``output/rejected_files``."""
-    landing = LandingFolder(tracks.sparkSession, landing_dir, prefix, REQUIRED_PLAY_COLUMNS)
+    landing = LandingFolder(spark, landing_dir, prefix, REQUIRED_PLAY_COLUMNS)
     landing.report_rejected_files(f"{output}/rejected_files")
     return drop_incomplete(landing.sound_records(REQUIRED_PLAY_COLUMNS))

@@ -4,17 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from functools import partial
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from playtally.concurrency import run_together
-from playtally.filesystem import read_record, write_record
+from playtally.filesystem import exists, read_record, write_record
 from playtally.sinks.files import write_csv, write_parquet
 from playtally.sources.csv_tables import read_csv_exactly
 
 _WRITERS = {"parquet": write_parquet, "csv": write_csv}
 
+# The name of each output, with a function that describes it. That is called only if it is due.
+Steps = Mapping[str, Callable[[], DataFrame]]
+
 
 class StagingArea:
     """A folder with one subfolder per output, as one ``attempt`` at run ``run_id`` sees it.
@@ -32,9 +36,7 @@ class StagingArea:
         self._outputs: dict[str, DataFrame] = {}
         self._inputs_changed = False
 
-    def produce(
-        self, steps: Mapping[str, Callable[[], DataFrame]], file_format: str = "parquet"
-    ) -> dict[str, DataFrame]:
+    def produce(self, steps: Steps, file_format: str = "parquet") -> dict[str, DataFrame]:
         """The named outputs, as stored. Those that are not finished are written side by side.
 
         Each call is taken to depend on the calls before it. Once an output has been written, all
@@ -52,9 +54,10 @@ class StagingArea:
 
     def once(self, name: str, action: Callable[[], None]) -> None:
         """Take an action with an effect elsewhere, unless this run has already completed it."""
-        if self.finished_by(name) is None:
+        receipt = f"{self.path}/_actions/{quote(self.run_id, safe='')}/{name}.json"
+        if not exists(self._spark, receipt):
             action()
-            self._sign(name)
+            write_record(self._spark, receipt, {"attempt": self.attempt})
 
     def finished_by(self, name: str) -> int | None:
         """The attempt of this run that finished an output, if one did."""
@@ -73,16 +76,18 @@ class StagingArea:
 
     def _write(self, name: str, step: Callable[[], DataFrame], file_format: str) -> DataFrame:
         stored = _WRITERS[file_format](step(), f"{self.path}/{name}")
-        self._sign(name, format=file_format, schema=stored.schema.jsonValue())
+        receipt = {
+            "run_id": self.run_id,
+            "attempt": self.attempt,
+            "format": file_format,
+            "schema": stored.schema.jsonValue(),
+        }
+        write_record(self._spark, self._receipt_path(name), receipt)
         return stored
 
     def _receipt(self, name: str) -> dict | None:
         receipt = read_record(self._spark, self._receipt_path(name))
         return receipt if receipt and receipt["run_id"] == self.run_id else None
 
-    def _sign(self, name: str, **details) -> None:
-        receipt = {"run_id": self.run_id, "attempt": self.attempt, **details}
-        write_record(self._spark, self._receipt_path(name), receipt)
-
     def _receipt_path(self, name: str) -> str:
         return f"{self.path}/{name}/_receipt.json"

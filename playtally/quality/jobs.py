@@ -101,7 +101,8 @@ def strict_listen_time_parse(
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each raw play column per source file and overall."""
-    return raw_plays.infer_column_types(read_table(spark, data_dir, "raw_streams"), schemas.PLAY_KEY)
+    rows = read_table(spark, data_dir, "raw_streams")
+    return raw_plays.infer_column_types(rows, schemas.PLAY_KEY)
 
 
 def audit_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:

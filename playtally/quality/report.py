@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +21,10 @@ _COPIES = "row copies"
 
 
 def quality_report(
-    tables: Mapping[str, DataFrame], time_column: str = "listen_time", id_pattern: str = NUMERIC_ID
+    tables: Mapping[str, DataFrame],
+    time_column: str = "listen_time",
+    time_format: str | None = None,
+    id_pattern: str = NUMERIC_ID,
 ) -> DataFrame:
     """One row per table, check and column, with a count ``n`` or a ``detail``.
 
@@ -29,11 +32,23 @@ def quality_report(
     has the column is also checked for ``invalid_user_ids``, ``invalid_track_ids`` and, in
     ``time_column``, ``invalid_timestamps``.
     """
-    profiles = {name: _profile(table, time_column, id_pattern) for name, table in tables.items()}
-    return stack(profiles, "table_name")
 
+    def faults(field: StructField) -> Iterator[tuple[str, Column]]:
+        value = named(field.name)
+        yield "missing_values", is_absent(field)
+        if field.name in _ID_CHECKS:
+            yield _ID_CHECKS[field.name], ~is_valid_id(value, id_pattern)
+        if field.name == time_column:
+            is_text = isinstance(field.dataType, StringType)
+            time = to_wall_clock(value, time_format) if is_text else value
+            yield "invalid_timestamps", time.isNull()
 
-def _profile(table: DataFrame, time_column: str, id_pattern: str) -> DataFrame:
+    return stack({name: _profile(table, faults) for name, table in tables.items()}, "table_name")
+
+
+def _profile(
+    table: DataFrame, faults: Callable[[StructField], Iterator[tuple[str, Column]]]
+) -> DataFrame:
     """All checks in one scan: equal rows are grouped once, and each check weighs them by copies."""
     table = null_missing_tokens(normalize_names(table))
     distinct_rows = table.groupBy(*map(named, table.columns)).agg(F.count("*").alias(_COPIES))
@@ -44,23 +59,11 @@ def _profile(table: DataFrame, time_column: str, id_pattern: str) -> DataFrame:
     findings = [_finding("duplicate_rows", None, n=total(named(_COPIES) - 1))]
     for field in table.schema:
         findings.append(_finding("data_types", field.name, detail=field.dataType.simpleString()))
-        for check, fails in _row_checks(field, time_column, id_pattern):
+        for check, fails in faults(field):
             findings.append(_finding(check, field.name, n=total(F.when(fails, named(_COPIES)))))
     return distinct_rows.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
 
 
-def _row_checks(
-    field: StructField, time_column: str, id_pattern: str
-) -> Iterator[tuple[str, Column]]:
-    value = named(field.name)
-    yield "missing_values", is_absent(field)
-    if field.name in _ID_CHECKS:
-        yield _ID_CHECKS[field.name], ~is_valid_id(value, id_pattern)
-    if field.name == time_column:
-        time = to_wall_clock(value) if isinstance(field.dataType, StringType) else value
-        yield "invalid_timestamps", time.isNull()
-
-
 def _finding(
     check: str, column: str | None, n: Column | None = None, detail: str | None = None
 ) -> Column:

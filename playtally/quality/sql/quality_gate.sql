@@ -49,7 +49,8 @@ verdicts AS (
         if(rule_name IN ('not_empty', 'primary_key'), 0, n_rows // 20) AS allowed,
         violations <= allowed AS passed
     FROM tallies UNPIVOT (
-        violations FOR rule_name IN (not_empty, incomplete_rows, duplicate_rows, primary_key, invalid_ids)
+        violations
+        FOR rule_name IN (not_empty, incomplete_rows, duplicate_rows, primary_key, invalid_ids)
     )
 )
 SELECT *, bool_and(passed) OVER () AS gate_open FROM verdicts

@@ -6,7 +6,8 @@ WITH missing AS (
     ]) AS token
 ),
 accounts AS (
-    SELECT user_id, if(username IN (FROM missing), NULL, username) AS username, created_at FROM users
+    SELECT user_id, if(username IN (FROM missing), NULL, username) AS username, created_at
+    FROM users
 ),
 raw_plays AS (
     SELECT

@@ -20,10 +20,14 @@ def missing_columns(table: DataFrame, required: Sequence[str]) -> list[str]:
     return [name for name in required if name not in present]
 
 
-def require_usable(name: str, table: DataFrame, required: Sequence[str]) -> None:
-    """Raise ``UnusableInputError`` if the table lacks a required column or has no rows."""
+def require_columns(name: str, table: DataFrame, required: Sequence[str]) -> None:
+    """Raise ``UnusableInputError`` if the table lacks one of the ``required`` columns."""
     if missing := missing_columns(table, required):
         raise UnusableInputError(f"{name} lacks the columns {missing}")
+
+
+def require_rows(name: str, table: DataFrame) -> None:
+    """Raise ``UnusableInputError`` if the table is empty."""
     if table.isEmpty():
         raise UnusableInputError(f"{name} is empty")
 

@@ -53,10 +53,8 @@ def hourly_volume_anomalies(plays: DataFrame, factor: int = 2) -> DataFrame:
     forward to the hours that it is a baseline for, so an hour lost to an outage gets a row, and a
     play dated 1970 does not call up a calendar of all the hours since.
     """
-    volumes = materialize(
-        plays.select(slot_of("listen_time", HOUR).alias("hour_start")).groupBy("hour_start").count(),
-        "hourly-volumes",
-    )
+    hours = plays.select(slot_of("listen_time", HOUR).alias("hour_start"))
+    volumes = materialize(hours.groupBy("hour_start").count(), "hourly-volumes")
     latest_hour = volumes.select(F.max("hour_start")).scalar()
     days_ahead, count = F.col("days_ahead"), F.col("count")
     busiest_first = F.sort_array(F.collect_list(F.when(days_ahead > 0, count)), asc=False)

@@ -40,19 +40,17 @@ class PartitionedTable:
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """The stored rows: all of them, or those of ``partitions``."""
-        if not exists(self.spark, self.path):
+        wanted = [self.path] if partitions is None else map(self._folder, partitions)
+        folders = [folder for folder in wanted if exists(self.spark, folder)]
+        if not folders:
             return empty_table(self.spark, self._layout)
-        rows = self.spark.read.schema(self._schema).parquet(self.path).select(self._schema.names)
-        if partitions is None:
-            return rows
-        name = F.col(self.partition_by).cast("string")
-        wanted = name.isin([partition for partition in partitions if partition is not None])
-        return rows.where(wanted | name.isNull() if None in partitions else wanted)
+        reader = self.spark.read.schema(self._schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(self._schema.names)
 
     def partitions_of(self, rows: DataFrame) -> set[str | None]:
         """The partitions that ``rows`` belong in."""
         values = rows.select(self.partition_by).distinct()
-        return {name for (name,) in values.select(F.col(self.partition_by).cast("string")).collect()}
+        return {name for (name,) in values.select(values[0].cast("string")).collect()}
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
@@ -61,9 +59,9 @@ class PartitionedTable:
     def replace_partitions(self, rows: DataFrame, emptied: Partitions = ()) -> None:
         """Replace the partitions that ``rows`` belong in, and empty those in ``emptied``."""
         self._writer(rows, "overwrite").option("partitionOverwriteMode", "dynamic").save()
-        for name in emptied:
-            folder = f"{self.path}/{self.partition_by}={_NULL_PARTITION if name is None else name}"
-            write_parquet(empty_table(self.spark, self._layout).drop(self.partition_by), folder)
+        for folder in map(self._folder, emptied):
+            if exists(self.spark, folder):
+                write_parquet(empty_table(self.spark, self._layout).drop(self.partition_by), folder)
 
     def insert_absent(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add one row for each key of ``rows`` that the table does not hold yet.
@@ -71,10 +69,15 @@ class PartitionedTable:
         The key must decide the partition. Only the partitions of ``rows`` are read and none is
         rewritten. A repeat of the call, even after it failed halfway, adds no key twice.
         """
-        held = self.read(self.partitions_of(rows)).select(*keys)
-        absent = rows.distinct().join(held, list(keys), "left_anti")
+        absent = rows.distinct()
+        if exists(self.spark, self.path):
+            held = self.read(self.partitions_of(rows))
+            absent = absent.join(held, list(keys), "left_anti")
         self._writer(absent, "append").save()
 
+    def _folder(self, partition: str | None) -> str:
+        return f"{self.path}/{self.partition_by}={partition or _NULL_PARTITION}"
+
     def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
         # Rebalancing gives a small partition one file and spreads a huge one over many tasks.
         balanced = rows.to(self._schema).hint("rebalance", self.partition_by)
@@ -101,33 +104,30 @@ class MergeTable(PartitionedTable):
         """
         if self.has_merged(version):
             return
-        if self._progress()["version"] is None:
+        if self.version() is None:
             self._first_load(version, rebuild(empty_table(self.spark, self._layout)))
             return
         rebuilt = rebuild(self.read(partitions)).to(self._schema)
         pending = write_parquet(rebuilt, self._aside("pending"))
-        emptied = self._stored(set(partitions) - self.partitions_of(pending))
-        self._note(version, copied=False, emptied=emptied)
+        self._note(version, copied=False, emptied=set(partitions) - self.partitions_of(pending))
         self._finish_pending()
 
     def upsert(
-        self,
-        version: int,
-        changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        also_touches: Partitions = (),
+        self, version: int, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
     ) -> None:
         """Merge ``changes``, which have the table's layout, into the partitions they belong in.
 
-        ``combine`` gets the stored rows and the changes together and returns the rows to keep.
+        The changes have one row per key. ``combine`` gets them together with the stored rows, and
+        returns one row per key again.
         """
         if self.has_merged(version):
             return
-        partitions = set(also_touches)
-        if self._progress()["version"] is not None:
-            changes = write_parquet(changes, self._aside("changes"))
-            partitions |= self.partitions_of(changes)
-        self.merge(version, partitions, lambda stored: combine(stored.unionByName(changes)))
+        if self.version() is None:
+            self._first_load(version, changes)
+            return
+        changes = write_parquet(changes, self._aside("changes"))
+        touched = self.partitions_of(changes)
+        self.merge(version, touched, lambda stored: combine(stored.unionByName(changes)))
 
     def version(self) -> int | None:
         """Complete any interrupted merge, then give the last merged version, if there is one."""
@@ -155,9 +155,6 @@ class MergeTable(PartitionedTable):
             self._note(progress["version"])
         return progress["version"]
 
-    def _stored(self, partitions: Partitions) -> Partitions:
-        return self.partitions_of(self.read(partitions)) if partitions else ()
-
     def _progress(self) -> dict:
         progress = read_record(self.spark, self._aside("progress.json"))
         if progress is None and exists(self.spark, self.path) and not self.read().isEmpty():

@@ -39,10 +39,23 @@ def read_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataF
     return with_inferred_types(text) if infer_types else text
 
 
+def compare_types(source: DataFrame, staged: DataFrame) -> DataFrame:
+    """Each column's type in ``source`` and in its ``staged`` copy, and the values left there."""
+    findings = (
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(source_type).alias("source_type"),
+            F.lit(staged_type).alias("inferred_type"),
+            F.count(named(name)).alias("n_values"),
+        )
+        for (_, source_type), (name, staged_type) in zip(source.dtypes, staged.dtypes, strict=True)
+    )
+    return staged.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
+
+
 def with_inferred_types(text: DataFrame) -> DataFrame:
     """Cast each text column to bigint or double if that holds all of its values."""
     widest = text.select([F.max(narrowest_type(named(name))) for name in text.columns]).first()
     types = {name: TEXT_TYPES[position or 0] for name, position in zip(text.columns, widest)}
-    return text.withColumns(
-        {name: named(name).cast(kind) for name, kind in types.items() if kind in ("bigint", "double")}
-    )
+    numeric = {name: kind for name, kind in types.items() if kind in ("bigint", "double")}
+    return text.withColumns({name: named(name).cast(kind) for name, kind in numeric.items()})

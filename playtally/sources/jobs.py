@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from playtally.concurrency import run_together
 from playtally.operators.cleaning import clean_table, null_missing_tokens
 from playtally.operators.stacking import stack
-from playtally.scratch import scratch_dir
+from playtally.scratch import scratch_dir, temporary_dir
 from playtally.sinks.files import write_csv, write_parquet
+from playtally.sources.csv_tables import compare_types, read_csv
 from playtally.sources.extract import TableSource, snapshot_tables
 from playtally.sources.tables import ParquetFolder, read_table
 
@@ -28,6 +29,19 @@ def snapshot_database_tables(
     return stack({name: null_missing_tokens(rows) for name, rows in staged.items()}, "table_name")
 
 
+def staged_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type that each database column gets when its CSV copy is read without a schema."""
+    folder = temporary_dir(spark, "staged-types")
+
+    def round_trip(name: str) -> DataFrame:
+        source = read_table(spark, data_dir, name)
+        write_csv(source, f"{folder}/{name}")
+        return compare_types(source, read_csv(spark, f"{folder}/{name}", infer_types=True))
+
+    trips = {name: partial(round_trip, name) for name in ("users", "tracks", "legacy_tracks")}
+    return stack(run_together(spark, trips), "table_name")
+
+
 def clean_source_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store users, tracks and streams with normalised names and without incomplete rows."""
     output = output or scratch_dir(spark, "cleaned")

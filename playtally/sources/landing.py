@@ -21,6 +21,7 @@ from playtally.filesystem import qualified_uri
 from playtally.functions import csv_text
 from playtally.functions.missing import null_if_missing
 from playtally.functions.names import named
+from playtally.operators.skew import shuffle_partitions
 from playtally.schemas import REQUIRED_PLAY_COLUMNS
 from playtally.scratch import materialize
 from playtally.sinks.files import write_parquet, write_with_quarantine
@@ -76,7 +77,7 @@ class LandingFolder:
 
         The listing is written down, so a retried task cannot see files that landed meanwhile.
         """
-        tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_partitions(self._spark)
         entry = "object_key string, size bigint"
         headed = (
             self._spark.range(1, numPartitions=1)
@@ -234,8 +235,8 @@ class Ingest:
     def plays(self) -> DataFrame:
         """Each staged record's file and play columns, and how many ``extra_values`` it has."""
         known = (*FILE_ORDER, *REQUIRED_PLAY_COLUMNS)
-        extras = F.array(*(named(name) for name in self.staged.columns if name not in known))
-        extra_values = F.size(F.array_compact(extras)).alias("extra_values")
+        filled = [named(name).isNotNull() for name in self.staged.columns if name not in known]
+        extra_values = F.size(F.array_remove(F.array(*filled), False)).alias("extra_values")
         return self.staged.select("object_key", *REQUIRED_PLAY_COLUMNS, extra_values)
 
 

@@ -53,8 +53,10 @@ class IncrementalKpis(StreamingJob):
         counts, listeners = self._counts.read(), self._listeners.read()
         genres = genre.genre_kpis_of_counts(genre.sum_track_plays(counts), self._tracks)
         hours = hourly.hourly_kpis_of_counts(counts, listeners, self._tracks)
-        tables = {"genre_kpis": genre.genre_table(genres), "hourly_kpis": hourly.hourly_table(hours)}
-        write_kpi_tables(tables, self.state_dir)
+        write_kpi_tables(
+            {"genre_kpis": genre.genre_table(genres), "hourly_kpis": hourly.hourly_table(hours)},
+            self.state_dir,
+        )
 
     def result(self) -> DataFrame:
         return stack(read_kpi_tables(self.spark, self.state_dir), "kpi_table")

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions.wallclock import week_of
-from playtally.operators import sequences
+from playtally.operators.sequences import SESSION_GAP
+from playtally.operators.spans import as_spans, covering_span, number_sessions, slot_spans
 from playtally.sinks.partitioned import MergeTable, bucket_of
 from playtally.sources.tables import complete_plays
 from playtally.streaming.base import StreamingJob
@@ -29,20 +30,15 @@ class ListenerState(StreamingJob):
         self._listeners = MergeTable(spark, f"{state_dir}/listeners", layout, "bucket")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        single_plays = complete_plays(batch).select(
-            "user_id",
-            F.col("listen_time").alias("first_play"),
-            F.col("listen_time").alias("last_play"),
-            F.lit(1).alias("plays"),
-            F.col("seq").alias("last_seq"),
-            F.col("track_id").alias("last_track_id"),
+        single_plays = as_spans(complete_plays(batch)).withColumnsRenamed(
+            {"seq": "last_seq", "track_id": "last_track_id"}
         )
         self._listeners.upsert(batch_id, self._per_listener(single_plays), self._per_listener)
 
     def _per_listener(self, states: DataFrame) -> DataFrame:
         latest = F.max(F.struct("last_play", "last_seq", "last_track_id"))
         return states.groupBy("user_id").agg(
-            *sequences.span_of_spans(),
+            *covering_span(),
             latest.last_seq.alias("last_seq"),
             latest.last_track_id.alias("last_track_id"),
             bucket_of("user_id", self._buckets).alias("bucket"),
@@ -61,31 +57,29 @@ class ListeningSessions(StreamingJob):
     needs only the weeks of its plays and that partition, however long a session lasts.
     """
 
-    def __init__(
-        self, spark: SparkSession, state_dir: str, max_gap: timedelta = sequences.SESSION_GAP
-    ):
+    def __init__(self, spark: SparkSession, state_dir: str, max_gap: timedelta = SESSION_GAP):
         super().__init__(spark, state_dir)
         self._max_gap = max_gap
         layout = f"{_SPAN_LAYOUT}, week date"
         self._sessions = MergeTable(spark, f"{state_dir}/sessions", layout, "week")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        spans = (
-            complete_plays(batch)
-            .select("user_id", "listen_time", sequences.session_slot(self._max_gap))
-            .groupBy("user_id", "slot", week_of("listen_time").alias("week"))
-            .agg(*sequences.span_of_plays())
-            .drop("slot")
+        plays = complete_plays(batch)
+        weeks = self._sessions.partitions_of(plays.withColumn("week", week_of("listen_time")))
+        spans = slot_spans(plays, self._max_gap).drop("slot")
+        self._sessions.merge(
+            batch_id,
+            weeks | {None},
+            lambda stored: self._join_up(stored.drop("week").unionByName(spans)),
         )
-        self._sessions.upsert(batch_id, spans, self._join_up, also_touches=[None])
 
     def _join_up(self, spans: DataFrame) -> DataFrame:
         earliest_week = week_of(F.col("first_play") - F.lit(self._max_gap))
         latest_week = week_of(F.col("last_play") + F.lit(self._max_gap))
         return (
-            sequences.number_sessions(spans, self._max_gap)
+            number_sessions(spans, self._max_gap)
             .groupBy("user_id", "session_number")
-            .agg(*sequences.span_of_spans())
+            .agg(*covering_span())
             .withColumn("week", F.when(earliest_week == latest_week, earliest_week))
         )
 

@@ -5,36 +5,46 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.catalogue.lookups import plays_per_track
-from playtally.functions.wallclock import date_of, slot_of, week_of
+from playtally.functions.wallclock import HOUR, date_of, slot_of, week_of
 from playtally.operators.ranking import top_rows
 from playtally.sinks.partitioned import MergeTable
 from playtally.sources.tables import complete_plays
 from playtally.streaming.base import StreamingJob
 
 _SLIDE = timedelta(hours=6)
-_SLOTS_PER_WINDOW = timedelta(days=1) // _SLIDE
+_SLOTS_PER_DAY = timedelta(days=1) // _SLIDE
 
 
 def trend_ranking(slot_counts: DataFrame, k: int) -> DataFrame:
     """The ``k`` tracks of each day-long window with the most ``gain`` on the day before it.
 
-    ``slot_counts`` has ``plays`` per track and six-hour ``slot``. A slot counts for the four
-    windows that hold it and against the four that start a day after those.
+    ``slot_counts`` has ``plays`` per track and six-hour ``slot``. The four windows that start on a
+    date, and the days before them, lie within that date and its two neighbours. So each count is
+    repeated for three dates, and all four windows of a date are summed in one row.
     """
-    shift = F.col("shift")
-    shifts = list(range(1 - _SLOTS_PER_WINDOW, 1 + _SLOTS_PER_WINDOW))
-    holds_slot = shift <= 0
+    position = F.col("position")
+
+    def plays_from(first_slot: int) -> Column:
+        within = position.between(first_slot, first_slot + _SLOTS_PER_DAY - 1)
+        return F.sum(F.when(within, F.col("plays")).otherwise(0))
+
+    def window(first_slot: int) -> Column:
+        start = F.col("day").cast("timestamp_ntz") + F.lit(first_slot * _SLIDE)
+        plays = plays_from(first_slot)
+        gain = plays - plays_from(first_slot - _SLOTS_PER_DAY)
+        return F.struct(start.alias("window_start"), plays.alias("plays"), gain.alias("gain"))
+
+    slot_of_day = F.hour("slot") / (_SLIDE / HOUR)
     windows = (
-        slot_counts.withColumn("shift", F.explode(F.lit(shifts)))
-        .groupBy((F.col("slot") + shift * F.lit(_SLIDE)).alias("window_start"), "track_id")
-        .agg(
-            F.sum(F.when(holds_slot, F.col("plays"))).alias("plays"),
-            F.sum(F.when(holds_slot, F.col("plays")).otherwise(-F.col("plays"))).alias("gain"),
-        )
+        slot_counts.withColumn("days_later", F.explode(F.lit([-1, 0, 1])))
+        .withColumn("position", slot_of_day - F.col("days_later") * _SLOTS_PER_DAY)
+        .groupBy(F.date_add(date_of("slot"), "days_later").alias("day"), "track_id")
+        .agg(F.array(*map(window, range(_SLOTS_PER_DAY))).alias("windows"))
+        .select("track_id", F.inline("windows"))
         .where("plays > 0")
     )
     return top_rows(windows, ["window_start"], [F.desc("gain"), "track_id"], k, "trend_rank")

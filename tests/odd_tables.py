@@ -48,8 +48,10 @@ _LAYOUTS = {
 }
 
 _AWKWARD_TEXT = ["", " ", "NA", " a ", 'say "hi"', "a,b", "a\nb", "a\r\nb", "back\\", "é", "é"]
-_TRACK_IDS = [*map(str, range(1, 30)), "007", " 7", "x" * 1200, "\U0001f3b5", "\uff5e", *_AWKWARD_TEXT]
-_GENRES = ["pop", "pop", "rock", "jazz", "Pop", "pop ", "", "N/A", "g" * 101, "\U0001f3b8", "\uff5e"]
+# These two sort differently by code point than by UTF-16 unit.
+_HIGH_CODE_POINTS = ["\U0001f3b5", "\uff5e"]
+_TRACK_IDS = [*map(str, range(1, 30)), "007", " 7", "x" * 1200, *_HIGH_CODE_POINTS, *_AWKWARD_TEXT]
+_GENRES = ["pop", "pop", "rock", "jazz", "Pop", "pop ", "", "N/A", "g" * 101, *_HIGH_CODE_POINTS]
 _ARTISTS = ["Ann", "Bob", "Ann;Bob", "Bob; Cy ;Bob", ";", "Cy;Dee;Ed", "ann", "Fay;Gil", "h" * 256]
 _POPULARITIES = ["50", "50", "100", " 42 ", "42.5", "4.2e1", "+7", "-1", "250", "0", ".5", "5."]
 _JUNK_POPULARITIES = ["42%", "42d", "NaN", "Infinity", "1e999", "0x10", "\t42", "", "bad"]
@@ -117,8 +119,8 @@ class _Draw(random.Random):
     def time(self) -> datetime:
         # Near the turn of a week, in the hour that daylight saving skips, or on an unset clock.
         edges = [datetime(2025, 3, 9, 23, 30), datetime(2025, 3, 9, 1, 45), datetime(1970, 1, 1)]
-        anywhere = datetime(2025, 2, 1) + timedelta(days=self.randrange(50), hours=self.randrange(3))
-        return self.choice([*edges, *[anywhere] * 12])
+        offset = timedelta(days=self.randrange(50), hours=self.randrange(3))
+        return self.choice([*edges, *[datetime(2025, 2, 1) + offset] * 12])
 
     def track(self) -> tuple:
         return (
@@ -134,13 +136,15 @@ class _Draw(random.Random):
         played = [*_TRACK_IDS, "35", "gone", "unknown", *["1"] * 24]
         plays = []
         for _ in range(160):
-            user, time = self.choice([1, self.randrange(-1, 12), self.randrange(2**62, 2**62 + 3)]), self.time()
+            user = self.choice([1, self.randrange(-1, 12), self.randrange(2**62, 2**62 + 3)])
+            time = self.time()
             looped = self.choice(played) if self.random() < 0.1 else None
             for _ in range(self.randrange(18, 45) if looped else self.randrange(1, 8)):
                 plays.append((user, looped or self.choice(played), time))
                 pauses = [30, 60] * 20 + [60.001] if looped else [0, 20, 30, 200, 1800, 1800.001]
                 time += timedelta(seconds=self.choice(pauses))
-        plays += [tuple(self.one([value], 0.2) for value in play) for play in self.sample(plays, 90)]
+        for play in self.sample(plays, 90):
+            plays.append(tuple(self.one([value], 0.2) for value in play))
         self.shuffle(plays)
         deliveries = [datetime(2025, 3, day, 5) for day in (2, 9, 10, 25)]
         return [(3 * seq, *play, self.choice(deliveries)) for seq, play in enumerate(plays)]
@@ -150,14 +154,15 @@ class _Draw(random.Random):
             return self.choice(["1", " 2", "1e3"]), self.choice(["1", "+2"]), self.one(["", "NA"])
         ids = ["1", "2"] if file_number < 3 else _RAW_IDS + ["", "NULL"]
         times = _RAW_TIMES + ["nan"] + (_BAD_TIMES if file_number > 4 else [])
-        return self.one(ids), self.one(ids + _TRACK_IDS[:file_number * 8]), self.one(times)
+        return self.one(ids), self.one(ids + _TRACK_IDS[: file_number * 8]), self.one(times)
 
     def stream_files(self) -> list[tuple]:
         bodies = [self.csv_body(header) for header in _HEADERS * 3]
         bodies += ["", "", "\ufeff", "\r\n\n", "user_id,track_id,listen_time", *bodies[:3] * 2]
         names = ["{}.csv", "_{}.csv", "a b/.{}%20.csv", "_sub/d=1/{} (1).csv"]
         keys = [self.choice(names).format(number) for number in range(len(bodies))]
-        files = [*zip(keys, bodies), *((key, bodies[0]) for key in ("a.CSV", "a.csv.tmp", "b.csv/c"))]
+        not_csv = [(key, bodies[0]) for key in ("a.CSV", "a.csv.tmp", "b.csv/c")]
+        files = [*zip(keys, bodies), *not_csv]
         return [(key, datetime(2025, 3, self.randint(1, 2)), body) for key, body in files]
 
     def csv_body(self, header: list[str]) -> str:
@@ -182,4 +187,4 @@ class _Draw(random.Random):
 
     def legacy_track(self, track_id: int) -> tuple:
         seconds = [180.5, 0.0005, -0.0015, 0.0, 1e16, 2.0**63 / 1000, float("nan"), float("inf")]
-        return track_id, self.one(_AWKWARD_TEXT), self.one(_GENRES), self.one(seconds), self.one(_ARTISTS)
+        return track_id, *map(self.one, (_AWKWARD_TEXT, _GENRES, seconds, _ARTISTS))

@@ -9,6 +9,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from playtally.kpis.tables import KPI_LAYOUTS
 from playtally.schemas import USER_LAYOUT
 from playtally.sinks import warehouse
 from playtally.sources.database import Database
@@ -85,7 +86,7 @@ def test_a_load_that_fails_on_its_last_row_leaves_the_earlier_loads_alone(spark,
     target = warehouse.DatabaseWarehouse(Database(database.url, {"batchsize": "1"}))
 
     def load(*hours: int) -> None:
-        rows = table(spark, "h int, n bigint, a string, d double", [(h, 1, None, 0.5) for h in hours])
+        rows = table(spark, KPI_LAYOUTS["hourly_kpis"], [(hour, 1, None, 0.5) for hour in hours])
         warehouse.load(target, warehouse.HOURLY_TABLE, rows)
 
     load(0)

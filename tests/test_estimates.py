@@ -42,7 +42,8 @@ def test_reach_needs_only_the_stored_summaries(spark, tmp_path):
     reach = jobs.approx_genre_reach_rollup(spark, sample_dir("sf0.001"), str(tmp_path))
     summaries = spark.read.parquet(str(tmp_path))
     assert_same_rows(audiences.reach_rollup(summaries), reach)
-    assert summaries.selectExpr("max(length(audience))").first()[0] < 2 ** (audiences.LG_REGISTERS + 1)
+    (largest,) = summaries.selectExpr("max(length(audience))").first()
+    assert largest < 2 ** (audiences.LG_REGISTERS + 1)
 
 
 def test_overlap_of_every_pair_of_genres(spark, data_dir):

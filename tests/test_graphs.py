@@ -67,10 +67,12 @@ def test_a_long_shuffled_chain_is_one_component(spark):
 
 def test_a_choir_is_not_spelled_out_in_pairs(spark):
     choir = ";".join(f"singer {number:05}" for number in range(20_000))
-    credits = [choir, "singer 00007; Zed", "singer 00007;singer 00008", "Solo"]
+    credits = [f"{choir};tenor", f"{choir};violin", "singer 00007; Zed", "Solo"]
+    credits.append("singer 00007;singer 00008")
     tracks = catalogue(spark, [("1", "gospel", names, 1000, "1") for names in credits])
     groups = {artist: rest for artist, *rest in rows_of(artist_collaboration_groups(tracks))}
-    assert groups["singer 00007"] == ["Zed", 20_001, 20_000]
-    assert groups["singer 00008"] == ["Zed", 20_001, 19_999]
-    assert groups["Zed"] == ["Zed", 20_001, 1]
+    assert groups["singer 00007"] == ["Zed", 20_003, 20_002]
+    assert groups["singer 00008"] == ["Zed", 20_003, 20_001]
+    assert groups["tenor"] == ["Zed", 20_003, 20_000]
+    assert groups["Zed"] == ["Zed", 20_003, 1]
     assert groups["Solo"] == ["Solo", 1, 0]

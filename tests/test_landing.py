@@ -74,7 +74,8 @@ def test_a_file_can_be_cut_into_blocks_anywhere(spark, tmp_path, block_bytes):
     ]
     text = io.StringIO()
     csv.writer(text).writerows([("a", "b\nb"), *records])
-    folder = LandingFolder(spark, land(tmp_path, {"a.csv": text.getvalue()}), block_bytes=block_bytes)
+    path = land(tmp_path, {"a.csv": text.getvalue()})
+    folder = LandingFolder(spark, path, block_bytes=block_bytes)
     read = folder.sound_records(["a", "b\nb"]).orderBy(*FILE_ORDER).drop(*FILE_ORDER)
     assert read.collect() == records
 

@@ -1,4 +1,4 @@
-"""The models report the right facts, beat their baselines, and never see what they are tested on."""
+"""The models report the right facts, beat their baselines, and never see their test rows."""
 
 from __future__ import annotations
 
@@ -84,8 +84,9 @@ class TestSegments:
     @staticmethod
     def mixes(data_dir):
         counts = "SELECT user_id, track_genre, count(*) FROM plays JOIN genres USING (track_id)"
-        rows = pd.DataFrame(facts(f"{counts} GROUP BY ALL", data_dir), columns=["user", "genre", "n"])
-        return rows.pivot(index="user", columns="genre", values="n").fillna(0)
+        rows = facts(f"{counts} GROUP BY ALL", data_dir)
+        long = pd.DataFrame(rows, columns=["user", "genre", "n"])
+        return long.pivot(index="user", columns="genre", values="n").fillna(0)
 
     def test_distances_are_to_the_nearest_mean(self, spark, data_dir):
         counts = self.mixes(data_dir)
@@ -217,7 +218,8 @@ class TestRecommendations:
         moves = moves.pivot(index="track_id", columns="next_track_id", values="listeners")
         moves = moves.reindex(index=counts.columns, columns=counts.columns).fillna(0)
         onward = moves.sum(axis=1)
-        leads = moves.where((moves >= 2) & moves.ge(0.02 * onward, axis=0), 0).div(onward + 5, axis=0)
+        is_lead = (moves >= 2) & moves.ge(0.02 * onward, axis=0)
+        leads = moves.where(is_lead, 0).div(onward + 5, axis=0)
         audience = (counts > 0).sum() / (counts > 0).to_numpy().sum()
         scores = counts.div(counts.sum(axis=1) + 5, axis=0) @ leads + 0.5 * audience
 

@@ -10,12 +10,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from playtally.audience.sessions import listening_sessions
+from playtally.operators import skew
 from playtally.operators.joins import fits_broadcast, lookup_join
 from playtally.operators.quantiles import weighted_percentiles
 from playtally.operators.ranking import number_rows
 from playtally.operators.sequences import neighbouring_plays, same_track_runs
 from playtally.scratch import materialize, scratch_dir
-from playtally.sources.tables import read_plays
+from playtally.sources.tables import read_plays, read_plays_and_catalogue
 from tests.support import assert_same_rows, at, play_log, rows_of, table
 
 
@@ -41,12 +43,34 @@ def test_a_lookup_refuses_joins_that_salting_would_falsify(spark):
         lookup_join(spark.range(1), spark.range(1), "id", "full")
 
 
-@pytest.mark.parametrize("seconds", [1, 61, 3600])
-def test_the_slice_length_changes_no_result(spark, odd_dir, seconds):
+def test_hot_keys_are_those_above_a_quarter_of_a_tasks_share(spark):
+    keys = table(spark, "k int", [(key,) for key in [0] * 1000 + [None] * 100 + [*range(1, 2101)]])
+    assert list(skew.hot_keys(keys, ["k"]).values()) == [10]
+    assert skew.hot_keys(keys.limit(0), ["k"]) == {}
+
+
+def assert_same_whoever_is_hot(monkeypatch, compute) -> None:
+    def all_keys(rows, keys):
+        return dict.fromkeys((row[0] for row in rows.select(F.xxhash64(*keys)).collect()), 2)
+
+    results = []
+    for hot_keys in (all_keys, lambda rows, keys: {}):
+        monkeypatch.setattr(skew, "hot_keys", hot_keys)
+        results.append(compute())
+    assert_same_rows(*results)
+
+
+@pytest.mark.parametrize("seconds", [1, 120, 3600])
+def test_ordering_by_slices_equals_ordering_whole_histories(spark, odd_dir, monkeypatch, seconds):
     plays, length = read_plays(spark, odd_dir), timedelta(seconds=seconds)
-    assert_same_rows(neighbouring_plays(plays, slice_length=length), neighbouring_plays(plays))
     minute = timedelta(minutes=1)
-    assert_same_rows(same_track_runs(plays, minute, 2, length), same_track_runs(plays, minute, 2))
+    assert_same_whoever_is_hot(monkeypatch, lambda: neighbouring_plays(plays, slice_length=length))
+    assert_same_whoever_is_hot(monkeypatch, lambda: same_track_runs(plays, minute, 2, length))
+
+
+def test_sessions_from_slots_equal_sessions_from_plays(spark, odd_dir, monkeypatch):
+    inputs = read_plays_and_catalogue(spark, odd_dir)
+    assert_same_whoever_is_hot(monkeypatch, lambda: listening_sessions(*inputs))
 
 
 def test_another_track_at_the_same_instant_ends_a_run(spark):

@@ -61,7 +61,7 @@ def test_incremental_kpis_equal_the_batch_tables_under_the_current_catalogue(
 
     write_csv(log.where("seq < 900"), str(landing / "tuesday"))
     job = new_job(tracks)
-    job.absorb(log.where("seq < 900"), batch_id=1)
+    job.absorb(clean_table(log).where("seq < 900"), batch_id=1)
     job.catch_up(str(landing), "csv")
     expected = kpi_tables(clean_table(log), tracks)
     assert_same_rows(job.result(), stack(expected, "kpi_table"))
@@ -107,7 +107,8 @@ def test_a_copy_is_dropped_however_late_it_comes(spark, tmp_path):
 def test_a_late_play_is_added_to_its_hour(spark, tmp_path):
     tracks = catalogue(spark, [("a", "pop", "Ann", 100, "50"), ("b", "pop", "Bob", 400, "bad")])
     job = GenreWindows(spark, str(tmp_path), tracks)
-    windows = absorb_in_turn(spark, job, [(1, "a", at()), (2, "a", at())], [(1, "b", at(minutes=59))])
+    on_time, late = [(1, "a", at()), (2, "a", at())], [(1, "b", at(minutes=59))]
+    windows = absorb_in_turn(spark, job, on_time, late)
     assert windows == [(at(), "pop", 3, 200, 100)]
 
 
