@@ -8,6 +8,7 @@ from playtally.catalogue import collaborations, extracts, gaps, history, legacy,
 from playtally.scratch import scratch_dir
 from playtally.sources.tables import (
     read_catalogue,
+    read_numbered_table,
     read_plays,
     read_plays_and_catalogue,
     read_table,
@@ -43,9 +44,9 @@ def catalogue_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_legacy_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current and the legacy catalogue as one table in the current layout."""
-    return legacy.union_legacy_catalogue(
-        read_table(spark, data_dir, "tracks"), read_table(spark, data_dir, "legacy_tracks")
-    )
+    tracks = read_numbered_table(spark, data_dir, "tracks")
+    older = read_table(spark, data_dir, "legacy_tracks")
+    return legacy.union_legacy_catalogue(tracks, older).drop("row_index")
 
 
 def catalogue_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from playtally.kpis.hourly import with_hour
 from playtally.operators.quantiles import weighted_percentiles
 from playtally.scratch import materialize
 
-_DURATION_BUCKET_MS = 1000
+_DURATION_BUCKET_MS = (2048,)
 
 
 def genre_duration_quantiles(

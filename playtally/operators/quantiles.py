@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,38 +15,40 @@ def weighted_percentiles(
     value: str,
     weight: str,
     percents: Sequence[int],
-    bucket_width: float,
+    bucket_widths: Sequence[float],
 ) -> DataFrame:
     """For each group and percent, the smallest value that this share of the weight doesn't exceed.
 
-    Returns ``by``, ``pct``, the group's total ``weight`` and the ``value``. A first pass adds up
-    buckets of ``bucket_width`` and finds the one in which each percentile falls; a second sorts
-    the values of that bucket alone. ``histogram`` should have one row per group and value. It is
-    read twice, so it should be cheap to read.
+    Returns ``by``, ``pct``, the group's total ``weight`` and the ``value``. The first pass adds up
+    wide buckets and finds the one in which each percentile falls. Each further pass looks only
+    inside that bucket, and the last one at single values. So no window is larger than the number
+    of parts that a bucket has.
+
+    ``bucket_widths`` are falling powers of two. ``histogram`` has one row per group and value,
+    and should be cheap to read, since every pass reads it.
     """
-    bucketed = histogram.select(
-        by, value, weight, F.floor(F.col(value) / bucket_width).alias("bucket")
+    cells = [F.floor(F.col(value) / width) for width in bucket_widths] + [F.col(value)]
+    targets = _cell_of_percentile(
+        histogram.groupBy(by, cells[0].alias("cell"))
+        .agg(F.sum(weight).alias("held"))
+        .withColumn("total", F.sum("held").over(Window.partitionBy(by)))
+        .withColumn("pct", F.explode(F.lit(list(percents))))
+        .withColumn("needed", F.expr("greatest((total * pct + 99) div 100, 1)")),
+        by,
     )
-    group = Window.partitionBy(by)
-    up_to_bucket = F.sum(weight).over(group.orderBy("bucket"))
-    targets = (
-        bucketed.groupBy(by, "bucket")
-        .agg(F.sum(weight).alias(weight))
-        .select(
+    for outer, inner in pairwise(cells):
+        targets = _cell_of_percentile(
+            histogram.select(by, weight, outer.alias("cell"), inner.alias("part"))
+            .join(targets, [by, "cell"])
+            .groupBy(by, "pct", "total", "needed", F.col("part").alias("cell"))
+            .agg(F.sum(weight).alias("held")),
             by,
-            "bucket",
-            (up_to_bucket - F.col(weight)).alias("below"),
-            up_to_bucket.alias("through"),
-            F.sum(weight).over(group).alias("total"),
         )
-        .withColumn("pct", F.explode(F.lit(list(percents))))
-        .withColumn("needed", F.expr("greatest((total * pct + 99) div 100, 1)"))
-        .where("below < needed AND needed <= through")
-    )
-    up_to_value = F.sum(weight).over(Window.partitionBy(by, "bucket", "pct").orderBy(value))
-    return (
-        bucketed.join(targets, [by, "bucket"])
-        .withColumn("reached", F.col("below") + up_to_value)
-        .where(F.col("needed").between(F.col("reached") - F.col(weight) + 1, F.col("reached")))
-        .select(by, "pct", F.col("total").alias(weight), value)
-    )
+    return targets.select(by, "pct", F.col("total").alias(weight), F.col("cell").alias(value))
+
+
+def _cell_of_percentile(cells: DataFrame, by: str) -> DataFrame:
+    """The cell in which the ``needed`` weight is reached, with what is still needed inside it."""
+    before = F.sum("held").over(Window.partitionBy(by, "pct").orderBy("cell")) - F.col("held")
+    remaining = cells.withColumn("needed", F.col("needed") - before)
+    return remaining.where("needed BETWEEN 1 AND held").drop("held")

@@ -13,7 +13,12 @@ from playtally.operators.stacking import stack
 from playtally.quality import accounts, files, gate, raw_plays, report, structure, timeliness
 from playtally.scratch import scratch_dir
 from playtally.sinks.files import write_parquet
-from playtally.sources.tables import read_plays, read_plays_and_catalogue, read_table
+from playtally.sources.tables import (
+    read_numbered_table,
+    read_plays,
+    read_plays_and_catalogue,
+    read_table,
+)
 
 _log = logging.getLogger(__name__)
 
@@ -93,8 +98,8 @@ def strict_listen_time_parse(
 ) -> DataFrame:
     """Store the raw plays of files whose times all parse; return the verdict on each file."""
     output = output or scratch_dir(spark, "parsed_plays")
-    rows = read_table(spark, data_dir, "raw_streams")
-    verdicts = write_parquet(raw_plays.judge_listen_times(rows), f"{output}/files")
+    rows = read_numbered_table(spark, data_dir, "raw_streams")
+    verdicts = write_parquet(raw_plays.check_listen_times(rows), f"{output}/files")
     write_parquet(raw_plays.plays_of_accepted_files(rows, verdicts), f"{output}/plays")
     return verdicts
 

@@ -34,7 +34,7 @@ def quarantine(
     return valid.drop("reasons"), rejected
 
 
-def judge_listen_times(raw_plays: DataFrame) -> DataFrame:
+def check_listen_times(raw_plays: DataFrame) -> DataFrame:
     """Per source file, its missing and bad times. It is ``accepted`` if it has no bad one."""
     missing, time = F.col("missing"), F.col("time")
     n_bad = F.count_if(~missing & time.isNull())
@@ -54,7 +54,7 @@ def judge_listen_times(raw_plays: DataFrame) -> DataFrame:
 
 
 def plays_of_accepted_files(raw_plays: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The rows of the files that :func:`judge_listen_times` accepted, with typed time and hour."""
+    """The rows of the files that :func:`check_listen_times` accepted, with typed time and hour."""
     rejected = verdicts.where("NOT accepted").select("source_file")
     return (
         lookup_join(raw_plays, rejected, "source_file", "left_anti")

@@ -9,7 +9,7 @@ from playtally.functions.wallclock import HOUR, date_of, seconds_between, slot_o
 from playtally.operators.quantiles import weighted_percentiles
 from playtally.scratch import materialize
 
-_LAG_BUCKET_SECONDS = 10
+_LAG_BUCKET_SECONDS = (2048, 0.5)
 _BASELINE_DAYS = 7
 
 

@@ -15,6 +15,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_numbered_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table with each row's ``row_index`` in its file, so that a join can spread exact copies."""
+    return read_table(spark, data_dir, name).select("*", "_metadata.row_index")
+
+
 def complete_plays(log: DataFrame) -> DataFrame:
     """The rows of the play log that hold no null. Re-delivered plays stay."""
     return drop_incomplete(log, ignoring=LOG_STAMPS)

@@ -82,14 +82,14 @@ def test_another_track_at_the_same_instant_ends_a_run(spark):
     ]
 
 
-@pytest.mark.parametrize("bucket_width", [1, 50, 10**9])
-def test_weighted_percentiles(spark, bucket_width):
+@pytest.mark.parametrize("bucket_widths", [(), (64,), (2**30, 256, 8, 0.5)])
+def test_weighted_percentiles(spark, bucket_widths):
     draw, percents = random.Random(5), (0, 1, 50, 95, 100)
     weights = {value: draw.randint(1, 30) for value in draw.sample(range(-500, 500), 200)}
     rows = [("many", *pair) for pair in weights.items()] + [("one", 7, 1)]
     histogram = table(spark, "name string, value bigint, n bigint", rows)
     values = np.repeat(list(weights), list(weights.values()))
-    result = weighted_percentiles(histogram, "name", "value", "n", percents, bucket_width)
+    result = weighted_percentiles(histogram, "name", "value", "n", percents, bucket_widths)
     assert rows_of(result) == [
         ("many", pct, len(values), np.percentile(values, pct, method="inverted_cdf"))
         for pct in percents
