@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.wallclock import seconds_between
+from playtally.functions.wallclock import in_seconds
 from playtally.operators.joins import lookup_join
 from playtally.operators.sequences import neighbouring_plays, same_track_runs
 
@@ -29,7 +29,7 @@ def track_skip_rates(plays: DataFrame, tracks: DataFrame, skip_seconds: float =
     skips = F.count_if((heard < skip_seconds) & (heard < length))
     return (
         lookup_join(judged, lengths, "track_id", skew_of=plays)
-        .withColumn("heard", seconds_between("listen_time", "next_time"))
+        .withColumn("heard", in_seconds(F.col("next_time") - F.col("listen_time")))
         .groupBy("track_id")
         .agg(
             F.count("*").alias("judged_plays"),

@@ -53,7 +53,8 @@ def to_wall_clock(value: Column, time_format: str | None = None) -> Column:
         # Of Spark's lenient parsers, only those of its file formats bypass the session zone.
         record = F.to_json(F.struct(text.alias("time")))
         return F.from_json(record, "time timestamp_ntz", {"timestampNTZFormat": time_format}).time
-    return F.regexp_extract(text, _ISO_TIME, 1).try_cast("timestamp_ntz")
+    # A cast that fails is far slower than one of null, so text of the wrong shape is not cast.
+    return F.nullif(F.regexp_extract(text, _ISO_TIME, 1), F.lit("")).try_cast("timestamp_ntz")
 
 
 def to_wall_clock_strictly(value: Column, time_format: str | None = None) -> Column:

@@ -36,6 +36,6 @@ def slot_of(time: Column | str, length: timedelta) -> Column:
     return F.window(time, f"{int(length.total_seconds())} seconds").start
 
 
-def seconds_between(earlier: Column | str, later: Column | str) -> Column:
-    """Wall-clock seconds from ``earlier`` to ``later``, with their fraction."""
-    return (_column(later) - _column(earlier)).cast("decimal(18,6)").cast("double")
+def in_seconds(difference: Column) -> Column:
+    """The difference of two times in seconds, with their fraction."""
+    return difference.cast("decimal(18,6)").cast("double")

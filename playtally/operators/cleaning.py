@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from playtally.errors import ColumnCollisionError
-from playtally.functions.missing import is_absent, null_if_missing
+from playtally.functions.missing import is_absent, is_missing_text, null_if_missing
 from playtally.functions.names import named, normal_name
 
 
@@ -28,13 +28,11 @@ def normalize_names(table: DataFrame) -> DataFrame:
 
 def null_missing_tokens(table: DataFrame) -> DataFrame:
     """Replace empty text and tokens such as ``N/A`` with null, in every text column."""
-    return table.withColumns(
-        {
-            field.name: null_if_missing(named(field.name))
-            for field in table.schema
-            if isinstance(field.dataType, StringType)
-        }
-    )
+    return table.withColumns({name: null_if_missing(named(name)) for name in _text_columns(table)})
+
+
+def _text_columns(table: DataFrame) -> list[str]:
+    return [field.name for field in table.schema if isinstance(field.dataType, StringType)]
 
 
 def is_complete(table: DataFrame, ignoring: Collection[str] = ()) -> Column:
@@ -53,4 +51,6 @@ def drop_incomplete(table: DataFrame, ignoring: Collection[str] = ()) -> DataFra
 
 def clean_table(table: DataFrame) -> DataFrame:
     """Normalise the column names and drop rows with a null or a missing-value token anywhere."""
-    return drop_incomplete(null_missing_tokens(normalize_names(table)))
+    table = normalize_names(table)
+    has_text = (~is_missing_text(named(name)) for name in _text_columns(table))
+    return table.where(reduce(operator.and_, has_text, is_complete(table)))

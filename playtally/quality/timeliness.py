@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.wallclock import HOUR, date_of, seconds_between, slot_of
+from playtally.functions.wallclock import HOUR, date_of, in_seconds, slot_of
 from playtally.operators.quantiles import weighted_percentiles
 from playtally.scratch import materialize
 
-_LAG_BUCKET_SECONDS = (2048, 0.5)
+_LAG_BUCKET_SECONDS = (128, 0.125)
 _BASELINE_DAYS = 7
 
 
@@ -20,14 +20,14 @@ def late_delivery_profile(plays: DataFrame) -> DataFrame:
     that a run at the end of the date would miss.
     """
     listen_date, lag, count = date_of("listen_time"), F.col("lag"), F.col("plays")
+    delay = F.col("delivered_at") - F.col("listen_time")
     lags = materialize(
-        plays.groupBy(
-            listen_date.alias("listen_date"),
-            seconds_between("listen_time", "delivered_at").alias("lag"),
-        ).agg(
+        plays.groupBy(listen_date.alias("listen_date"), delay.alias("lag"))
+        .agg(
             F.count("*").alias("plays"),
             F.count_if(date_of("delivered_at") > listen_date).alias("after_midnight"),
-        ),
+        )
+        .withColumn("lag", in_seconds(lag)),
         "lags",
     )
     totals = lags.groupBy("listen_date").agg(
