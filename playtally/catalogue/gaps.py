@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.catalogue.lookups import plays_per_track
 from playtally.operators.cleaning import is_complete
 from playtally.operators.joins import lookup_join
+from playtally.operators.plays import plays_per_track
 from playtally.operators.stacking import union_by_name
 from playtally.schemas import PLAY_KEY
 

@@ -26,8 +26,3 @@ def track_genre_lists(tracks: DataFrame) -> DataFrame:
 def track_artists(tracks: DataFrame) -> DataFrame:
     """Each distinct pair of ``track_id`` and a single ``artist`` credited on it."""
     return tracks.select("track_id", F.explode(credited_names()).alias("artist")).distinct()
-
-
-def plays_per_track(plays: DataFrame, *by: str) -> DataFrame:
-    """The number of ``plays`` per track and value of ``by``."""
-    return plays.groupBy(*by, "track_id").agg(F.count("*").alias("plays"))

@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtally.catalogue.lookups import plays_per_track, track_genres
+from playtally.catalogue.lookups import track_genres
 from playtally.functions.aggregates import leader
 from playtally.operators.joins import lookup_join
+from playtally.operators.plays import plays_per_track
 
 # A number (group 1), with any outer spaces, prefix such as "track:", leading zeros or ".0".
 _DISGUISED_NUMBER = r"\A *(?:[A-Za-z]+:)?0*([1-9][0-9]*|0)(?:\.0+)? *\z"

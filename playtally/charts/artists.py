@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.catalogue.lookups import plays_per_track, track_artists
+from playtally.catalogue.lookups import track_artists
 from playtally.functions.aggregates import leader
-from playtally.kpis.hourly import with_hour
 from playtally.operators.joins import lookup_join
+from playtally.operators.plays import plays_per_track, with_hour
 from playtally.operators.ranking import top_rows
 
 

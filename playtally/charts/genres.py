@@ -7,8 +7,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtally.catalogue.lookups import plays_per_track, track_genre_lists, track_genres
+from playtally.catalogue.lookups import track_genre_lists, track_genres
 from playtally.operators.joins import lookup_join
+from playtally.operators.plays import plays_per_track
 from playtally.operators.stacking import union_by_name
 
 _WEEKDAYS = range(1, 8)

@@ -5,19 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtally.catalogue.lookups import plays_per_track, track_genres
+from playtally.catalogue.lookups import track_genres
 from playtally.functions.wallclock import week_of
+from playtally.operators.plays import audience_per_track, plays_per_track
 from playtally.operators.ranking import top_rows
 
 
 def top_tracks_per_genre(plays: DataFrame, tracks: DataFrame, k: int = 10) -> DataFrame:
     """Each genre's ``k`` most played tracks, with their listeners and share of its plays."""
     genres = track_genres(tracks)
-    audiences = plays.groupBy("track_id").agg(
-        F.count("*").alias("plays"), F.count_distinct("user_id").alias("listeners")
-    )
     chart = top_rows(
-        audiences.join(genres, "track_id"),
+        audience_per_track(plays).join(genres, "track_id"),
         by=["track_genre"],
         order=[F.desc("plays"), "track_id"],
         k=k,
@@ -41,11 +39,8 @@ def top_tracks_per_genre(plays: DataFrame, tracks: DataFrame, k: int = 10) -> Da
 
 def weekly_track_chart(plays: DataFrame, k: int = 100) -> DataFrame:
     """Each week's top ``k`` tracks by audience, with last week's rank and the weeks charted."""
-    audiences = plays.groupBy(week_of("listen_time").alias("week_start"), "track_id").agg(
-        F.count_distinct("user_id").alias("listeners"), F.count("*").alias("plays")
-    )
     chart = top_rows(
-        audiences,
+        audience_per_track(plays.withColumn("week_start", week_of("listen_time")), "week_start"),
         by=["week_start"],
         order=[F.desc("listeners"), F.desc("plays"), "track_id"],
         k=k,

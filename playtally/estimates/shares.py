@@ -13,8 +13,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.catalogue.lookups import listing_counts, plays_per_track
-from playtally.kpis.hourly import with_hour
+from playtally.catalogue.lookups import listing_counts
+from playtally.operators.plays import plays_per_track, with_hour
 from playtally.operators.quantiles import weighted_percentiles
 from playtally.scratch import materialize
 

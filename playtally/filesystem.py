@@ -1,8 +1,9 @@
-"""Small progress records on any file system that the Spark session can reach."""
+"""Folders and small progress records on any file system that the Spark session can reach."""
 
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -24,13 +25,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed when the application ends."""
-    filesystem, location = _resolve(spark, path)
-    if filesystem.exists(location):
-        raise FileExistsError(path)
-    filesystem.mkdirs(location)
-    filesystem.deleteOnExit(location)
+def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
+    """Create a new folder with a random name in ``parent``. It goes when the application ends."""
+    path = f"{parent}/{label}-{uuid.uuid4().hex}"
+    filesystem, own_folder = _resolve(spark, path)
+    filesystem.mkdirs(own_folder)
+    filesystem.deleteOnExit(own_folder)
+    return path
 
 
 def read_record(spark: SparkSession, path: str) -> dict | None:

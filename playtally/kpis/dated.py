@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from datetime import date, datetime, time, timedelta
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.functions.wallclock import date_of
 from playtally.kpis.genre import genre_kpis
-from playtally.kpis.hourly import KPI_COLUMNS, hourly_kpis, with_hour
+from playtally.kpis.hourly import KPI_COLUMNS, hourly_kpis
 from playtally.operators.joins import lookup_join
+from playtally.operators.plays import with_hour, with_listen_date
+from playtally.playlog.deliveries import delivered_before
 from playtally.scratch import materialize
 from playtally.sinks.partitioned import MergeTable, PartitionedTable
 
@@ -26,13 +27,6 @@ _DATED_HOURLY_LAYOUT = (
 _CLOCK_HOUR = ("listen_date", "hour")
 
 
-def with_listen_date(plays: DataFrame) -> DataFrame:
-    """Add ``listen_date``, unless the plays have it already, as a date-partitioned log does."""
-    if "listen_date" in plays.columns:
-        return plays
-    return plays.withColumn("listen_date", date_of("listen_time"))
-
-
 def backfill_daily_genre_kpis(
     plays: DataFrame, tracks: DataFrame, path: str, dates: Collection[date] | None = None
 ) -> DataFrame:
@@ -52,17 +46,6 @@ def backfill_daily_genre_kpis(
     return table.read()
 
 
-def latest_delivery_date(log: DataFrame) -> date | None:
-    """The last date on which the log received a row, complete or not."""
-    return log.agg(date_of(F.max("delivered_at"))).first()[0]
-
-
-def delivered_before(day: date) -> Column:
-    """Whether a row landed before ``day`` began, in a form that reaches the Parquet scan."""
-    midnight = datetime.combine(day, time.min).isoformat()
-    return F.col("delivered_at") < F.lit(midnight).cast("timestamp_ntz")
-
-
 class DatedHourlyKpis:
     """Hourly KPIs per calendar date, restated whenever a delivery brings late plays."""
 

@@ -12,21 +12,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.catalogue.lookups import plays_per_track
 from playtally.functions.aggregates import leader
 from playtally.functions.decimals import rounded_ratio
+from playtally.operators.plays import plays_per_track, with_hour
 from playtally.operators.stacking import union_by_name
 
-HOUR = ("hour",)
+BY_HOUR = ("hour",)
 KPI_COLUMNS = ("unique_listeners", "top_artist_per_hour", "track_diversity_index")
 
 
-def with_hour(plays: DataFrame) -> DataFrame:
-    """Add the wall-clock ``hour``, 0 to 23, which all dates share."""
-    return plays.withColumn("hour", F.hour("listen_time"))
-
-
-def hourly_kpis(plays: DataFrame, tracks: DataFrame, by: Sequence[str] = HOUR) -> DataFrame:
+def hourly_kpis(plays: DataFrame, tracks: DataFrame, by: Sequence[str] = BY_HOUR) -> DataFrame:
     """One row per played hour, or per value of other columns ``by``. Both inputs are cleaned.
 
     * ``unique_listeners``: distinct listeners.
@@ -47,7 +42,7 @@ def hourly_table(kpis: DataFrame) -> DataFrame:
 
 
 def hourly_kpis_of_counts(
-    counts: DataFrame, listeners: DataFrame, tracks: DataFrame, by: Sequence[str] = HOUR
+    counts: DataFrame, listeners: DataFrame, tracks: DataFrame, by: Sequence[str] = BY_HOUR
 ) -> DataFrame:
     """:func:`hourly_kpis` from each hour's ``plays`` per track and its distinct listeners."""
     # Each track also gets a row with no artists and no listings. After the left join, every played

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtally.catalogue.lookups import plays_per_track
 from playtally.functions.wallclock import date_of
 from playtally.kpis.genre import genre_listings, joined_rows, listens_of_track, squared_listens
 from playtally.operators.cleaning import is_complete
 from playtally.operators.joins import lookup_join
+from playtally.operators.plays import plays_per_track
 from playtally.schemas import LOG_STAMPS, PLAY_KEY
 from playtally.scratch import materialize
 

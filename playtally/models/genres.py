@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playtally.catalogue.lookups import track_artists
 from playtally.functions.aggregates import leader
-from playtally.models.holdout import fold_of
+from playtally.functions.buckets import bucket_of
 from playtally.operators.joins import lookup_join
 from playtally.scratch import materialize
 
@@ -103,7 +103,7 @@ def _ballots(links: DataFrame, labelled: DataFrame) -> DataFrame:
 
 
 def _commonest_genre_of_other_half(labelled: DataFrame) -> Column:
-    half = fold_of("track_id", 2)
+    half = bucket_of("track_id", 2)
     commonest = dict(
         labelled.select(half.alias("half"), F.explode("labels").alias("genre"))
         .groupBy("half", "genre")

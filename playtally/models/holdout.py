@@ -1,4 +1,4 @@
-"""Keep a model away from the rows that it is tested on."""
+"""Test periods, which end with the latest play and are kept from the models."""
 
 from __future__ import annotations
 
@@ -18,8 +18,3 @@ def last_listen_date(plays: DataFrame) -> date | None:
 def days_before(last_date: date | None) -> Column:
     """How many dates a play lies before ``last_date``: 0 on that date itself."""
     return F.datediff(F.lit(last_date).cast("date"), date_of("listen_time"))
-
-
-def fold_of(key: str, folds: int) -> Column:
-    """One of ``folds`` groups, chosen by the key alone. Each is scored by a model of the others."""
-    return F.pmod(F.xxhash64(key), F.lit(folds)).cast("int")

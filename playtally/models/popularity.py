@@ -6,8 +6,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtally.functions.buckets import bucket_of
 from playtally.functions.parsing import to_number
-from playtally.models.holdout import fold_of
+from playtally.operators.plays import audience_per_track
 from playtally.scratch import materialize
 
 _LOWEST, _HIGHEST = 0.0, 100.0
@@ -42,16 +43,13 @@ def impute_track_popularity(tracks: DataFrame, plays: DataFrame, folds: int = 10
 def _cases(tracks: DataFrame, plays: DataFrame, folds: int) -> DataFrame:
     popularity = to_number(F.col("popularity"))
     usable = F.when(popularity.between(_LOWEST, _HIGHEST), popularity)
-    audiences = plays.groupBy("track_id").agg(
-        F.count("*").alias("plays"), F.count_distinct("user_id").alias("listeners")
-    )
     return (
         tracks.where(F.col("track_id").isNotNull())
         .groupBy("track_id")
         .agg(F.max(usable).alias("known_popularity"), F.count("*").alias("listings"))
-        .join(audiences, "track_id", "left")
+        .join(audience_per_track(plays), "track_id", "left")
         .fillna({"plays": 0, "listeners": 0})
-        .withColumn("fold", fold_of("track_id", folds))
+        .withColumn("fold", bucket_of("track_id", folds))
     )
 
 

@@ -14,10 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.catalogue.lookups import plays_per_track
 from playtally.flows.transitions import track_transitions
 from playtally.models.holdout import days_before, last_listen_date
 from playtally.operators.joins import lookup_join
+from playtally.operators.plays import plays_per_track
 from playtally.operators.ranking import number_rows, top_rows
 from playtally.operators.skew import shuffle_partitions
 from playtally.operators.stacking import union_by_name

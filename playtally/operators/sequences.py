@@ -19,7 +19,7 @@ from playtally.operators.skew import by_key_size
 from playtally.schemas import PLAY_KEY
 
 SESSION_GAP = timedelta(minutes=30)
-SLICE_LENGTH = timedelta(minutes=2)
+SLICE_LENGTH = timedelta(minutes=10)
 
 _PLAY_ORDER = ("listen_time", "seq")
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,12 +22,10 @@ def hot_keys(table: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     has more rows than that. So there are fewer than four hot keys per shuffle partition, however
     large the table is.
     """
-    pieces = 4 * shuffle_partitions(table.sparkSession)
-    counts = table.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(F.count("*").alias("rows"))
-    overall = counts.select(F.lit(None), F.coalesce(F.sum("rows"), F.lit(0)))
-    largest = dict(counts.orderBy(F.desc("rows")).limit(pieces).union(overall).collect())
-    piece = largest.pop(None) / pieces
-    return {key: math.ceil(rows / piece) for key, rows in largest.items() if rows > piece}
+    counts = table.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
+    piece = counts.select(F.sum("count") / (4 * shuffle_partitions(table.sparkSession))).scalar()
+    sized = counts.select("key_hash", F.ceil(F.col("count") / piece).alias("pieces"))
+    return dict(sized.where("pieces > 1").collect())
 
 
 def by_key_size(table: DataFrame, key: str, ordinary: Transform, hot: Transform) -> DataFrame:
@@ -37,6 +34,7 @@ def by_key_size(table: DataFrame, key: str, ordinary: Transform, hot: Transform)
     ``ordinary`` gets the keys that fit a task, partitioned by key, so that all of its windows and
     aggregates share a single shuffle. ``hot`` gets the others and must spread their rows itself.
     """
-    is_hot = F.xxhash64(key).isin(hot_hashes := list(hot_keys(table, [key])))
+    hot_hashes = list(hot_keys(table, [key]))
+    is_hot = F.xxhash64(key).isin(hot_hashes)
     result = ordinary(table.where(~is_hot).repartition(key))
     return result.unionByName(hot(table.where(is_hot))) if hot_hashes else result

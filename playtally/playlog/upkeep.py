@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playtally.functions.missing import is_missing_text
 from playtally.functions.parsing import is_valid_id, to_wall_clock
 from playtally.functions.wallclock import date_of
+from playtally.operators.plays import with_listen_date
 from playtally.quality.raw_plays import quarantine
 from playtally.schemas import PLAY_KEY, PLAY_KEY_LAYOUT
 from playtally.sinks.partitioned import PartitionedTable
@@ -43,9 +44,7 @@ class MergedPlayLog:
 
     def add(self, plays: DataFrame, origin: str) -> None:
         """Insert those of the typed, complete ``plays`` that the log does not hold yet."""
-        rows = plays.select(
-            *PLAY_KEY, F.lit(origin).alias("origin"), date_of("listen_time").alias("listen_date")
-        )
+        rows = with_listen_date(plays.select(*PLAY_KEY, F.lit(origin).alias("origin")))
         self._table.insert_absent(rows, PLAY_KEY)
 
     def add_raw(self, raw_plays: DataFrame, origin: str, screened_path: str) -> DataFrame:

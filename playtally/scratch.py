@@ -23,15 +23,13 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
+    """A path in the shared folder that nothing has used yet. What is written there stays."""
     return f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def temporary_dir(spark: SparkSession, label: str) -> str:
     """A new folder in the shared folder that lasts until the application ends."""
-    path = scratch_dir(spark, label)
-    make_temporary_folder(spark, path)
-    return path
+    return make_temporary_folder(spark, _shared_folder(spark), label)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

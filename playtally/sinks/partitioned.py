@@ -5,8 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from playtally.filesystem import exists, read_record, write_record
@@ -20,11 +19,6 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 Partitions = Collection[str | None]
 
 
-def bucket_of(key: str, buckets: int) -> Column:
-    """A partition for a table that has no time column. Keep ``buckets`` fixed for its life."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-
-
 class PartitionedTable:
     """A Parquet table partitioned by one column that has few values, such as a date or a bucket.
 

@@ -50,6 +50,11 @@ def absent_names(names: Column, required: Sequence[str]) -> Column:
     return F.array_except(F.lit(list(required)).cast("array<string>"), names)
 
 
+def without_problems(records: DataFrame) -> DataFrame:
+    """Those of a folder's records that could be matched to their header."""
+    return records.where("problem IS NULL").drop("problem", "record")
+
+
 class LandingFolder:
     """The ``.csv`` files under ``folder/prefix``, subfolders included, as they are at first use.
 
@@ -148,10 +153,6 @@ class LandingFolder:
             )
         )
 
-    def sound_records(self, names: Sequence[str]) -> DataFrame:
-        """The :meth:`records` that have no problem."""
-        return self.records(names).where("problem IS NULL").drop("problem", "record")
-
     def report_rejected_files(self, path: str) -> DataFrame:
         """Store and return the rejected files, each with its column names and problem."""
         if self._totals.rejected:

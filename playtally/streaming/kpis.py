@@ -7,11 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.catalogue.lookups import plays_per_track
 from playtally.concurrency import run_together
 from playtally.functions.wallclock import HOUR, slot_of, week_of
 from playtally.kpis import genre, hourly
 from playtally.kpis.tables import read_kpi_tables, write_kpi_tables
+from playtally.operators.plays import plays_per_track, with_hour
 from playtally.operators.stacking import stack
 from playtally.sinks.partitioned import MergeTable, PartitionedTable
 from playtally.sources.tables import complete_plays
@@ -35,9 +35,9 @@ class IncrementalKpis(StreamingJob):
         self._listeners = PartitionedTable(spark, f"{state_dir}/listeners", listeners, "hour")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        plays = hourly.with_hour(complete_plays(batch))
-        counts = genre.count_track_plays(plays, hourly.HOUR)
-        add_up = partial(genre.sum_track_plays, by=hourly.HOUR)
+        plays = with_hour(complete_plays(batch))
+        counts = genre.count_track_plays(plays, hourly.BY_HOUR)
+        add_up = partial(genre.sum_track_plays, by=hourly.BY_HOUR)
         listeners = plays.select("user_id", "hour")
         run_together(
             self.spark,

@@ -7,10 +7,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtally.functions.buckets import bucket_of
 from playtally.functions.wallclock import week_of
 from playtally.operators.sequences import SESSION_GAP
 from playtally.operators.spans import as_spans, covering_span, number_sessions, slot_spans
-from playtally.sinks.partitioned import MergeTable, bucket_of
+from playtally.sinks.partitioned import MergeTable
 from playtally.sources.tables import complete_plays
 from playtally.streaming.base import StreamingJob
 
@@ -20,7 +21,8 @@ _SPAN_LAYOUT = "user_id bigint, first_play timestamp_ntz, last_play timestamp_nt
 class ListenerState(StreamingJob):
     """Each listener's plays, first play and latest play. A late play never displaces a newer one.
 
-    The table is hashed into ``buckets``, and a batch rewrites those that its listeners are in.
+    The table is hashed into ``buckets``, whose number must stay the same for its life. A batch
+    rewrites those that its listeners are in.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str, buckets: int = 8):

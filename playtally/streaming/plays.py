@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.functions.wallclock import date_of
+from playtally.functions.buckets import bucket_of
+from playtally.operators.plays import with_listen_date
 from playtally.quality.raw_plays import play_faults
 from playtally.schemas import PLAY_KEY, PLAY_KEY_LAYOUT, RAW_PLAY_LAYOUT
-from playtally.sinks.partitioned import MergeTable, PartitionedTable, bucket_of
+from playtally.sinks.partitioned import MergeTable, PartitionedTable
 from playtally.sources.tables import complete_plays
 from playtally.streaming.base import StreamingJob
 
@@ -26,7 +27,7 @@ class DistinctPlays(StreamingJob):
         self._plays = PartitionedTable(spark, f"{state_dir}/plays", layout, "listen_date")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        plays = complete_plays(batch).select(*PLAY_KEY, date_of("listen_time").alias("listen_date"))
+        plays = with_listen_date(complete_plays(batch).select(*PLAY_KEY))
         self._plays.insert_absent(plays, PLAY_KEY)
 
     def result(self) -> DataFrame:
@@ -34,7 +35,10 @@ class DistinctPlays(StreamingJob):
 
 
 class QualityMonitor(StreamingJob):
-    """Running fault counts per source file, with an ``alert`` above ``alert_percent`` bad rows."""
+    """Running fault counts per source file, with an ``alert`` above ``alert_percent`` bad rows.
+
+    The table is hashed into ``buckets``, whose number must stay the same for its life.
+    """
 
     input_layout = RAW_PLAY_LAYOUT
 

@@ -8,8 +8,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.catalogue.lookups import plays_per_track
 from playtally.functions.wallclock import HOUR, date_of, slot_of, week_of
+from playtally.operators.plays import plays_per_track
 from playtally.operators.ranking import top_rows
 from playtally.sinks.partitioned import MergeTable
 from playtally.sources.tables import complete_plays

@@ -19,8 +19,6 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
-            # On tables this small, compiling a stage takes longer than running it.
-            "spark.sql.codegen.wholeStage": "false",
             # Clocks go forward in this zone during the sample weeks, and no result may notice.
             "spark.sql.session.timeZone": "America/New_York",
         },

@@ -76,8 +76,8 @@ def test_a_file_can_be_cut_into_blocks_anywhere(spark, tmp_path, block_bytes):
     csv.writer(text).writerows([("a", "b\nb"), *records])
     path = land(tmp_path, {"a.csv": text.getvalue()})
     folder = LandingFolder(spark, path, block_bytes=block_bytes)
-    read = folder.sound_records(["a", "b\nb"]).orderBy(*FILE_ORDER).drop(*FILE_ORDER)
-    assert read.collect() == records
+    read = landing.without_problems(folder.records(["a", "b\nb"]))
+    assert read.orderBy(*FILE_ORDER).drop(*FILE_ORDER).collect() == records
 
 
 def test_files_that_land_after_the_listing_are_left_for_the_next_run(spark, tmp_path):

@@ -7,10 +7,10 @@ import re
 import pytest
 
 from playtally.charts.tracks import top_tracks_per_genre
-from playtally.kpis.dated import delivered_before
 from playtally.kpis.enriched import enrich_plays
 from playtally.kpis.genre import genre_kpis
 from playtally.kpis.hourly import hourly_kpis
+from playtally.playlog.deliveries import delivered_before
 from playtally.sources.tables import read_plays_and_catalogue
 from tests.support import MONDAY, sample_dir
 

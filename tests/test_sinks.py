@@ -36,6 +36,12 @@ class TestWarehouse:
             ("é" * 100, 1, 0, 0, "1"),
         ]
 
+    def test_a_catalog_table_grows_by_each_load(self, spark):
+        kpis = table(spark, KPI_LAYOUTS["hourly_kpis"], [(0, 1, "Ann", 2 / 3)])
+        for _ in range(2):
+            warehouse.load(warehouse.CatalogWarehouse("default"), warehouse.HOURLY_TABLE, kpis)
+        assert rows_of(spark.table("hourly_kpis")) == [(0, 1, "Ann", Decimal("0.666667"))] * 2
+
     @pytest.mark.parametrize(
         "misfit",
         [
