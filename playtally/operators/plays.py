@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playtally.functions.parsing import to_wall_clock_strictly
 from playtally.functions.wallclock import date_of
 
 
 def with_hour(plays: DataFrame) -> DataFrame:
-    """Add the wall-clock ``hour``, 0 to 23, which all dates share."""
-    return plays.withColumn("hour", F.hour("listen_time"))
+    """Add the wall-clock ``hour``, 0 to 23. If the times are still text, junk fails the job."""
+    time = F.col("listen_time")
+    if ("listen_time", "string") in plays.dtypes:
+        time = to_wall_clock_strictly(time)
+    return plays.withColumn("hour", F.hour(time))
 
 
 def with_listen_date(plays: DataFrame) -> DataFrame:

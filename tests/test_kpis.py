@@ -6,6 +6,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from playtally.kpis import dated, jobs
@@ -67,6 +68,16 @@ def test_hourly_table(plays, tracks):
     ]
 
 
+def test_hours_of_text_times_are_as_written_and_junk_fails(spark, tracks):
+    def hours(time: str) -> list[int]:
+        plays = table(spark, "user_id int, track_id string, listen_time string", [(1, "1", time)])
+        return [row.hour for row in hourly_kpis(plays, tracks).collect()]
+
+    assert hours("2024-06-25T17:43:13+02:00") == [17]
+    with pytest.raises(PySparkException, match="not a date and time"):
+        hours("junk")
+
+
 def test_listen_count_can_be_plain_rows(plays, tracks):
     kpis = genre_kpis(plays, tracks, listen_count="plays")
     assert rows_of(kpis.select("track_genre", "listen_count")) == [
