@@ -14,11 +14,12 @@ NUMERIC_ID = r"\A\p{N}+\z"
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
 _DECIMAL_NUMBER = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
 
-# An ISO date and time with an optional fraction (group 1), then an optional zone.
+# An ISO date and time with an optional fraction, then an optional zone.
 _ISO_TIME = (
-    r"\A((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?)"
-    r"(?:Z|[+-](?:[01][0-9]|2[0-3]):[0-5][0-9])?\z"
+    r"\A(?!0000)\d\d\d\d-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
+    r"(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z"
 )
+_OFFSET_LENGTH = len("+02:00")
 
 # Types that text can be read as, from the narrowest. Each holds every value of those before it.
 TEXT_TYPES = ("void", "bigint", "double", "string")
@@ -53,8 +54,10 @@ def to_wall_clock(value: Column, time_format: str | None = None) -> Column:
         # Of Spark's lenient parsers, only those of its file formats bypass the session zone.
         record = F.to_json(F.struct(text.alias("time")))
         return F.from_json(record, "time timestamp_ntz", {"timestampNTZFormat": time_format}).time
-    # A cast that fails is far slower than one of null, so text of the wrong shape is not cast.
-    return F.nullif(F.regexp_extract(text, _ISO_TIME, 1), F.lit("")).try_cast("timestamp_ntz")
+    has_offset = F.substring(text, -_OFFSET_LENGTH, 1).isin("+", "-")
+    without_offset = F.left(text, F.length(text) - _OFFSET_LENGTH)
+    local = F.when(has_offset, without_offset).otherwise(F.substring_index(text, "Z", 1))
+    return F.when(text.rlike(_ISO_TIME), local.try_cast("timestamp_ntz"))
 
 
 def to_wall_clock_strictly(value: Column, time_format: str | None = None) -> Column:

@@ -53,7 +53,7 @@ class DatedHourlyKpis:
         self._table = MergeTable(spark, path, _DATED_HOURLY_LAYOUT, "listen_month")
 
     def build(self, plays: DataFrame, tracks: DataFrame, through: date) -> None:
-        """Start the table from all plays delivered up to and including ``through``."""
+        """Compute every hour from the plays delivered by ``through``, unless that was done."""
         self._store(self._known(plays, through), tracks, through)
 
     def apply_delivery(self, plays: DataFrame, tracks: DataFrame, delivery: date) -> None:
@@ -69,7 +69,7 @@ class DatedHourlyKpis:
         touched = materialize(new_hours, "touched-hours")
         self._store(lookup_join(known, touched, _CLOCK_HOUR, "left_semi"), tracks, delivery)
 
-    def read(self, delivery: date) -> DataFrame:
+    def read(self, delivery: date | None) -> DataFrame:
         """The stored KPIs, with the ``last_action`` that the latest ``delivery`` took on each."""
         last_action = (
             F.when(F.col("inserted_on") == delivery, "inserted")

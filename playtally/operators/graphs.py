@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import itertools
 import math
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.operators.joins import fits_broadcast, lookup_join
@@ -17,9 +18,9 @@ _STEPS_PER_PASS = 6
 _EDGES_PER_SALT = 100_000
 
 
-def _two_slots(like: DataFrame, label: str) -> itertools.cycle[str]:
+def _two_slots(spark: SparkSession, label: str) -> Iterator[str]:
     """Two paths in turn, so that an iteration keeps only its latest two results."""
-    folder = temporary_dir(like.sparkSession, label)
+    folder = temporary_dir(spark, label)
     return itertools.cycle([f"{folder}/even", f"{folder}/odd"])
 
 
@@ -30,7 +31,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). They never add to the
     number of edges, and shorten a chain of any length in a logarithmic number of passes.
     """
-    slots = _two_slots(links, "components")
+    slots = _two_slots(links.sparkSession, "components")
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     edges = write_parquet(edges.where("node != root").distinct(), next(slots))
@@ -79,7 +80,7 @@ def stationary_distribution(
     numbered, moves = _prepare_walk(nodes, edges)
     ranks = numbered.select("id", "salts", F.lit(1.0).alias("rank"))
     small = fits_broadcast(ranks)
-    slots = _two_slots(nodes, "ranks")
+    slots = _two_slots(nodes.sparkSession, "ranks")
     jump = 1 - damping
     change = F.col("rank") - F.col("previous")
     for _ in range(_most_passes(damping, tolerance)):
@@ -146,6 +147,7 @@ def _prepare_walk(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFr
 def _walk_one_step(
     ranks: DataFrame, moves: DataFrame, jump: float, damping: float, small: bool
 ) -> DataFrame:
+    """The next ranks, with the ``previous`` ones. ``small`` says that ranks fit a broadcast."""
     if small:
         carried = moves.join(F.broadcast(ranks.select("id", "rank")), "id")
     else:

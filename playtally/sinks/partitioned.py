@@ -60,13 +60,15 @@ class PartitionedTable:
     def insert_absent(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add one row for each key of ``rows`` that the table does not hold yet.
 
-        The key must decide the partition. Only the partitions of ``rows`` are read and none is
-        rewritten. A repeat of the call, even after it failed halfway, adds no key twice.
+        The key must decide the partition, and rows with equal keys must be equal. Only the
+        partitions of ``rows`` are read and none is rewritten. A repeat of the call, even after it
+        failed halfway, adds no key twice.
         """
         absent = rows.distinct()
         if exists(self.spark, self.path):
             held = self.read(self.partitions_of(rows))
-            absent = absent.join(held, list(keys), "left_anti")
+            matched_on = list(dict.fromkeys([*keys, self.partition_by]))
+            absent = absent.join(held, matched_on, "left_anti")
         self._writer(absent, "append").save()
 
     def _folder(self, partition: str | None) -> str:

@@ -5,16 +5,18 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.types import IntegralType
 
 
 @dataclass(frozen=True)
 class Database:
     """Connection settings of a database. Its JDBC jar must be on Spark's class path.
 
-    ``properties`` are Spark's JDBC options, such as ``user`` and ``password``. ``split_columns``
-    names an indexed numeric, date or timestamp column for each large table, which is then read
-    in ``connections`` ranges of that column. Other tables are read over a single connection.
+    ``properties`` are Spark's JDBC options, such as ``user`` and ``password``. A table is read in
+    ``connections`` ranges of its first integer column, or of the numeric or date column that
+    ``split_columns`` names for it; choose one with an index. Each range is a transaction of its
+    own, so read from a replica or at a quiet time.
     """
 
     url: str = field(repr=False)
@@ -32,22 +34,26 @@ class Database:
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """All rows and columns of ``table``. Times without a zone stay without one."""
-        return self._load(spark, dbtable=table, **self._ranges(spark, table))
-
-    def _ranges(self, spark: SparkSession, table: str) -> dict[str, str]:
-        column = self.split_columns.get(table)
-        if column is None:
-            return {}
-        bounds = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}"
-        lowest, highest = self._load(spark, query=bounds).first()
+        whole = self._load(spark, dbtable=table)
+        integers = (item.name for item in whole.schema if isinstance(item.dataType, IntegralType))
+        column = self.split_columns.get(table) or next(integers, None)
+        lowest, highest = self._bounds(spark, table, column) if column else (None, None)
         if lowest is None:
-            return {}
-        return {
-            "partitionColumn": column,
-            "lowerBound": str(lowest),
-            "upperBound": str(highest),
-            "numPartitions": str(self.connections),
-        }
+            return whole
+        return self._load(
+            spark,
+            dbtable=table,
+            partitionColumn=column,
+            lowerBound=str(lowest),
+            upperBound=str(highest),
+            numPartitions=str(self.connections),
+        )
+
+    def _bounds(self, spark: SparkSession, table: str, column: str) -> Row:
+        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        quoted = dialect.quoteIdentifier(column)
+        query = f"SELECT MIN({quoted}) AS lowest, MAX({quoted}) AS highest FROM {table}"
+        return self._load(spark, query=query).first()
 
     def _load(self, spark: SparkSession, **options: str) -> DataFrame:
         # Without a fetch size, PostgreSQL hands over a whole result at once.

@@ -21,7 +21,6 @@ from playtally.filesystem import qualified_uri
 from playtally.functions import csv_text
 from playtally.functions.missing import null_if_missing
 from playtally.functions.names import named
-from playtally.operators.skew import shuffle_partitions
 from playtally.schemas import REQUIRED_PLAY_COLUMNS
 from playtally.scratch import materialize
 from playtally.sinks.files import write_parquet, write_with_quarantine
@@ -82,7 +81,7 @@ class LandingFolder:
 
         The listing is written down, so a retried task cannot see files that landed meanwhile.
         """
-        tasks = shuffle_partitions(self._spark)
+        tasks = self._spark.sparkContext.defaultParallelism
         entry = "object_key string, size bigint"
         headed = (
             self._spark.range(1, numPartitions=1)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
@@ -27,7 +28,7 @@ def database(spark, tmp_path_factory) -> Database:
     spark._jvm.System.setProperty("derby.stream.error.file", str(log))
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
     table(spark, USER_LAYOUT, USERS).coalesce(1).write.jdbc(url, "users")
-    return Database(url, split_columns={"users": '"user_id"'}, connections=3)
+    return Database(url, connections=3)
 
 
 def execute(spark, database: Database, statement: str) -> None:
@@ -42,6 +43,14 @@ def test_a_table_is_read_whole_over_several_connections(spark, database):
     assert rows_of(users) == USERS
 
 
+def test_a_named_split_column_may_hold_nulls(spark, database):
+    rows = [("a", at().date()), ("b", at(days=30).date()), ("c", None)]
+    table(spark, "title string, released date", rows).coalesce(1).write.jdbc(database.url, "albums")
+    albums = replace(database, split_columns={"albums": "released"}).read(spark, "albums")
+    assert albums.rdd.getNumPartitions() == 3
+    assert rows_of(albums) == rows
+
+
 def test_both_tables_are_staged_from_a_database(spark, database, tmp_path):
     catalogue(spark, [("007", "pop", 'DJ "A"', 1000, "n/a")]).write.jdbc(database.url, "tracks")
     for _ in range(2):
