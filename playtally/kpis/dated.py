@@ -67,7 +67,10 @@ class DatedHourlyKpis:
         known = self._known(plays, delivery)
         new_hours = known.where(~delivered_before(delivery)).select(*_CLOCK_HOUR).distinct()
         touched = materialize(new_hours, "touched-hours")
-        self._store(lookup_join(known, touched, _CLOCK_HOUR, "left_semi"), tracks, delivery)
+        # Naming the dates lets a log that is partitioned by date skip all others.
+        dates = [day for (day,) in touched.select("listen_date").distinct().collect()]
+        nearby = known.where(F.col("listen_date").isin(dates))
+        self._store(lookup_join(nearby, touched, _CLOCK_HOUR, "left_semi"), tracks, delivery)
 
     def read(self, delivery: date | None) -> DataFrame:
         """The stored KPIs, with the ``last_action`` that the latest ``delivery`` took on each."""

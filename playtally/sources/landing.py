@@ -28,14 +28,18 @@ from playtally.sources import objects
 
 _log = logging.getLogger(__name__)
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 
 # Columns that say where a record came from. Sorting by them gives the order of the files.
 FILE_ORDER = ("object_key", "record_position")
 
 _OWN_COLUMNS = (*FILE_ORDER, "problem", "record", "outcome")
+
+# Reading is divided into tasks of this many bytes, where opening a file counts as some bytes too.
 _TASK_BYTES = 128 << 20
 _OPEN_COST_BYTES = 64 << 10
+
+# More column names than this mean that data is being taken for headers.
 _WIDEST_TABLE = 5_000
 
 
@@ -185,14 +189,13 @@ class LandingFolder:
 
     def _blocks(self) -> DataFrame:
         """The text of the accepted files, in blocks of whole records that any task can read."""
-        step = self._block_bytes
-        starts = F.sequence("offset", F.col("size") - 1, F.lit(step))
+        starts = F.sequence("offset", F.col("size") - 1, F.lit(self._block_bytes))
         ranges = (
             self._accepted.where("offset < size")
             .select("object_key", "names", "offset", F.explode(starts).alias("start"), "size")
-            .withColumn("end", F.least(F.col("start") + step, "size"))
+            .withColumn("end", F.least(F.col("start") + self._block_bytes, "size"))
         )
-        if self._totals.largest > step:
+        if self._totals.largest > self._block_bytes:
             ranges = self._with_quote_state(ranges)
         else:
             ranges = ranges.withColumn("quoted", F.lit(False))
@@ -217,11 +220,10 @@ class LandingFolder:
             .drop("quotes")
         )
 
-    def _read_ranges(self, ranges: DataFrame, step, layout: str) -> DataFrame:
+    def _read_ranges(self, ranges: DataFrame, step: objects.Step, layout: str) -> DataFrame:
         cores = self._spark.sparkContext.defaultParallelism
         tasks = max(cores, math.ceil(self._totals.work / _TASK_BYTES))
-        spread = ranges.repartition(tasks, "object_key", "start")
-        return objects.map_objects(spread, self._uri, step, layout)
+        return objects.map_objects(ranges.repartition(tasks), self._uri, step, layout)
 
 
 @dataclass(frozen=True)

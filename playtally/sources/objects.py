@@ -13,6 +13,7 @@ import re
 import sys
 from collections import deque
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow import fs
@@ -26,6 +27,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BATCH_BYTES = 8 << 20
 
+# After a quote that is never closed, the whole rest of a file would pass for one record.
+_LONGEST_RECORD_BYTES = 256 << 20
+
+Step = Callable[..., Iterator[dict]]
+
 
 class Folder:
     """A folder whose objects are named by their path below it."""
@@ -41,14 +47,17 @@ class Folder:
             size = entry.size if entry.is_file else None
             yield {"object_key": entry.path.removeprefix(self._root), "size": size}
 
-    def open(self, key: str) -> io.BufferedReader:
+    @contextmanager
+    def open(self, key: str) -> Iterator[io.BufferedReader]:
         """A seekable stream of the object's bytes."""
-        return io.BufferedReader(self._filesystem.open_input_file(self._root + key), 1 << 16)
+        with self._filesystem.open_input_file(self._root + key) as file:
+            try:
+                yield io.BufferedReader(file, 1 << 16)
+            except ValueError as error:
+                raise ValueError(f"{key}: {error}") from error
 
 
-def map_objects(
-    rows: DataFrame, uri: str, step: Callable[..., Iterator[dict]], layout: str
-) -> DataFrame:
+def map_objects(rows: DataFrame, uri: str, step: Step, layout: str) -> DataFrame:
     """Call ``step(folder, **row)`` for each row, in its task, and gather the rows it yields."""
     schema = StructType.fromDDL(layout)
     arrow_schema = to_arrow_schema(schema)
@@ -128,10 +137,12 @@ def _toggles_quoting(text: bytes) -> bool:
 
 
 def _read_to_record_end(stream: io.BufferedReader, quoted: bool = False) -> bytes:
-    lines = []
+    record = bytearray()
     for line in iter(stream.readline, b""):
-        lines.append(line)
+        record += line
         quoted ^= _toggles_quoting(line)
         if not quoted:
             break
-    return b"".join(lines)
+        if len(record) > _LONGEST_RECORD_BYTES:
+            raise ValueError("a quoted field does not end")
+    return bytes(record)

@@ -8,10 +8,11 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PythonException
 
 from playtally.errors import UnusableInputError
 from playtally.plans.from_files import genre_kpis_from_files, hourly_kpis_from_files
-from playtally.sources import landing
+from playtally.sources import landing, objects
 from playtally.sources.landing import FILE_ORDER, LandingFolder, ingest_landing_files
 from tests.support import catalogue, rows_of
 
@@ -94,6 +95,13 @@ def test_files_without_headers_do_not_make_a_table_of_endless_width(spark, tmp_p
         LandingFolder(spark, folder).all_names()
 
 
+def test_a_quote_that_swallows_a_large_file_fails_and_names_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(objects, "_LONGEST_RECORD_BYTES", 100)
+    folder = land(tmp_path, {"a.csv": HEADER + '1,"1,t\n' + "2,2,t\n" * 50})
+    with pytest.raises(PythonException, match="a.csv: a quoted field does not end"):
+        LandingFolder(spark, folder).records(["user_id"]).collect()
+
+
 def test_kpis_from_files_break_ties_by_file_order_and_set_bad_rows_aside(spark, tmp_path):
     tracks = catalogue(spark, [(id_, "pop", "Ann", 1000, "50") for id_ in "123"])
     folder = land(
