@@ -1,0 +1,5 @@
+"""Tests of the package."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support")

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+from pathlib import Path
+
 import pytest
 
+from playtally.concurrency import run_together
 from playtally.session import build_session
 from tests.odd_tables import write_empty_tables, write_odd_tables
-from tests.support import sample_dir
+from tests.support import assert_same_rows, run_sql, sample_dir
 
 
 @pytest.fixture(scope="session")
@@ -58,6 +62,22 @@ def empty_dir(tmp_path_factory) -> str:
     return write_empty_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def assert_matches_sql(spark, odd_dir, empty_dir):
+    """Compare a job with a SQL file on all three sets of tables, side by side to save time."""
+    without_broadcast = spark.newSession()
+    without_broadcast.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    sessions = {sample_dir("sf0.01"): spark, odd_dir: without_broadcast, empty_dir: spark}
+
+    def compare(job, definition: Path, folder: str) -> None:
+        expected = run_sql(definition.read_text(encoding="utf-8"), folder)
+        assert_same_rows(job(sessions[folder], folder), expected)
+
+    return lambda job, definition: run_together(
+        spark, {folder: partial(compare, job, definition, folder) for folder in sessions}
+    )
+
+
 @pytest.fixture(params=["sample", "odd", "empty"])
 def data_dir(request) -> str:
     """Each set of tables in turn. The odd ones also take the joins meant for large tables."""

@@ -99,7 +99,7 @@ def test_a_quote_that_swallows_a_large_file_fails_and_names_it(spark, tmp_path,
     monkeypatch.setattr(objects, "_LONGEST_RECORD_BYTES", 100)
     folder = land(tmp_path, {"a.csv": HEADER + '1,"1,t\n' + "2,2,t\n" * 50})
     with pytest.raises(PythonException, match="a.csv: a quoted field does not end"):
-        LandingFolder(spark, folder).records(["user_id"]).collect()
+        LandingFolder(spark, folder, block_bytes=64).records(["user_id"]).collect()
 
 
 def test_kpis_from_files_break_ties_by_file_order_and_set_bad_rows_aside(spark, tmp_path):
