@@ -65,6 +65,7 @@ class TrackHistory(ExtractTable):
 
     def _merged(self, stored: DataFrame, extracts: DataFrame, dates: list[date]) -> DataFrame:
         calendar = ExtractCalendar(dates)
+        # The new extracts are numbered from 1, and the stored current versions make up extract 0.
         numbered = extracts.withColumn("extract", calendar.number_of(F.col("snapshot_date")))
         sightings = union_by_name([numbered, stored.withColumn("extract", F.lit(0))])
 

@@ -4,8 +4,8 @@ The model is one step of listening: pick one of the listener's tracks in proport
 then go where other listeners go after that track, or else to a track picked by its audience. A
 track's score is the weight of getting there.
 
-Every unheard track has a score, but few need scoring. A track that follows none of the listener's
-own scores by audience alone, so it can only make their top k if it is among the first k unheard
+Every unheard track has a score, but few need scoring. If none of a listener's tracks leads to a
+track, only its audience counts, so it can make their top k only as one of the first k unheard
 entries of the audience chart. The result is the exact top k, without pairing listeners with tracks.
 """
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.functions.buckets import bucket_of
+from playtally.operators.joins import lookup_join
 from playtally.operators.plays import with_listen_date
 from playtally.quality.raw_plays import play_faults
 from playtally.schemas import PLAY_KEY, PLAY_KEY_LAYOUT, RAW_PLAY_LAYOUT
@@ -37,24 +37,29 @@ class DistinctPlays(StreamingJob):
 class QualityMonitor(StreamingJob):
     """Running fault counts per source file, with an ``alert`` above ``alert_percent`` bad rows.
 
-    The table is hashed into ``buckets``, whose number must stay the same for its life.
+    The table grows with every file that ever landed, but old files seldom get more rows. So a file
+    stays in the ``generation`` of batches that first saw it, and a batch rewrites only the newest
+    generation and those of the known files that it continues.
     """
 
     input_layout = RAW_PLAY_LAYOUT
 
     _COUNTS = ("n_rows", "invalid_user_ids", "invalid_track_ids", "invalid_timestamps", "bad_rows")
+    _BATCHES_PER_GENERATION = 24
 
-    def __init__(
-        self, spark: SparkSession, state_dir: str, alert_percent: int = 10, buckets: int = 8
-    ):
+    def __init__(self, spark: SparkSession, state_dir: str, alert_percent: int = 10):
         super().__init__(spark, state_dir)
         self._alert_percent = alert_percent
-        self._buckets = buckets
         counts = ", ".join(f"{name} bigint" for name in self._COUNTS)
-        layout = f"source_file string, {counts}, bucket int"
-        self._files = MergeTable(spark, f"{state_dir}/files", layout, "bucket")
+        layout = f"source_file string, {counts}, generation int"
+        self._files = MergeTable(spark, f"{state_dir}/files", layout, "generation")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        if self._files.has_merged(batch_id):
+            return
+        stored = self._files.read().select("source_file", "generation")
+        delivered = batch.select("source_file").distinct()
+        continued = lookup_join(stored, delivered, "source_file", "left_semi")
         faults = play_faults()
         counts = (
             batch.withColumns(faults)
@@ -64,14 +69,15 @@ class QualityMonitor(StreamingJob):
                 *(F.count_if(fault).alias(f"{fault}s") for fault in faults),
                 F.count_if(F.greatest(*faults)).alias("bad_rows"),
             )
-            .withColumn("bucket", bucket_of("source_file", self._buckets))
+            .join(continued, "source_file", "left")
+            .fillna({"generation": batch_id // self._BATCHES_PER_GENERATION})
         )
         self._files.upsert(batch_id, counts, self._add_up)
 
     def _add_up(self, counts: DataFrame) -> DataFrame:
         totals = (F.sum(name).alias(name) for name in self._COUNTS)
-        return counts.groupBy("source_file", "bucket").agg(*totals)
+        return counts.groupBy("source_file", "generation").agg(*totals)
 
     def result(self) -> DataFrame:
         alert = F.col("bad_rows") * 100 > F.col("n_rows") * self._alert_percent
-        return self._files.read().drop("bucket").withColumn("alert", alert)
+        return self._files.read().drop("generation").withColumn("alert", alert)

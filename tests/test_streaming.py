@@ -17,7 +17,7 @@ from playtally.streaming.kpis import GenreWindows, IncrementalKpis
 from playtally.streaming.listeners import ListenerState, ListeningSessions
 from playtally.streaming.plays import DistinctPlays, QualityMonitor
 from playtally.streaming.trending import TrendingTracks
-from tests.support import assert_same_rows, at, catalogue, data_files, play_log, rows_of
+from tests.support import assert_same_rows, at, catalogue, data_files, play_log, rows_of, table
 
 
 @pytest.mark.parametrize(
@@ -104,6 +104,24 @@ def test_a_copy_is_dropped_however_late_it_comes(spark, tmp_path):
     assert [row[:3] for row in stored] == [old, new]
 
 
+def test_the_monitor_rewrites_old_files_only_when_they_go_on(spark, tmp_path):
+    monitor = QualityMonitor(spark, str(tmp_path))
+
+    def absorb(batch_id: int, source_file: str, user_id: str) -> None:
+        row = (user_id, "1", "2025-03-03 10:00:00", source_file)
+        monitor.absorb(table(spark, monitor.input_layout, [row]), batch_id)
+
+    absorb(0, "old.csv", "1")
+    first_generation = data_files(tmp_path / "files/generation=0")
+    absorb(100, "new.csv", "1")
+    assert data_files(tmp_path / "files/generation=0") == first_generation
+    absorb(101, "old.csv", "u1")
+    assert rows_of(monitor.result()) == [
+        ("new.csv", 1, 0, 0, 0, 0, False),
+        ("old.csv", 2, 1, 0, 0, 1, True),
+    ]
+
+
 def test_a_late_play_is_added_to_its_hour(spark, tmp_path):
     tracks = catalogue(spark, [("a", "pop", "Ann", 100, "50"), ("b", "pop", "Bob", 400, "bad")])
     job = GenreWindows(spark, str(tmp_path), tracks)
