@@ -5,7 +5,7 @@ from __future__ import annotations
 from itertools import combinations
 
 from playtally.estimates import audiences, jobs
-from tests.support import assert_same_rows, facts, rows_of, sample_dir
+from tests.support import assert_same_rows, catalogue, facts, rows_of, sample_dir
 
 
 def near(estimate: int, truth: int, scale: int | None = None) -> bool:
@@ -46,6 +46,22 @@ def test_reach_needs_only_the_stored_summaries(spark, tmp_path):
     assert largest < 2 ** (audiences.LG_REGISTERS + 1)
 
 
+def test_audiences_far_larger_than_a_sketch(spark):
+    # Rock has the listeners below 300,000, and pop those from 200,000 to 500,000.
+    plays = spark.range(600_000).selectExpr(
+        "id AS seq",
+        "if(id < 300000, id, id - 100000) AS user_id",
+        "if(id < 300000, 'rock', 'pop') AS track_id",
+        "timestamp_ntz'2025-03-03' AS listen_time",
+    )
+    tracks = catalogue(spark, [(genre, genre, "Ann", 1000, "50") for genre in ("rock", "pop")])
+    pair = audiences.genre_audience_overlap(plays, tracks).first()
+    assert near(pair.either_listeners, 500_000) and near(pair.shared_listeners, 100_000, 500_000)
+    assert near(audiences.approx_hourly_kpis(plays, tracks).first().unique_listeners, 500_000)
+    reach = audiences.reach_rollup(audiences.daily_genre_audiences(plays, tracks))
+    assert [near(row.listeners, 300_000) for row in reach.collect()] == [True] * 6
+
+
 def test_overlap_of_every_pair_of_genres(spark, data_dir):
     heard = "SELECT track_genre, list(user_id) FROM plays JOIN genres USING (track_id) GROUP BY 1"
     audience = {genre: set(users) for genre, users in facts(heard, data_dir)}
