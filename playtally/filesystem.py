@@ -25,6 +25,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create the folder at ``path``, and any above it, unless it exists."""
+    filesystem, location = _resolve(spark, path)
+    filesystem.mkdirs(location)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Create a new folder with a random name in ``parent``. It goes when the application ends."""
     path = f"{parent}/{label}-{uuid.uuid4().hex}"
