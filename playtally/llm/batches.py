@@ -56,15 +56,17 @@ def apply_steps(
     replaced = {name.lower() for name in results}
     kept = [c for c in (table.columns if keep is None else keep) if c.lower() not in replaced]
     sources = [step.source for i, step in enumerate(steps) if step.source not in results[:i]]
+    sent = list(dict.fromkeys(sources + kept))
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         functions = [step.start() for step in steps]
-        for batch in bounded_slices(batches, sources[0]):
-            columns = dict(zip(batch.schema.names, batch.columns))
+        for batch in bounded_slices((batch.rename_columns(sent) for batch in batches), sent[0]):
+            columns = dict(zip(sent, batch.columns))
             for step, function in zip(steps, functions):
                 columns[step.name] = function(columns[step.source])
             yield pa.record_batch({name: columns[name] for name in kept + results})
 
     fields = [table.schema[name] for name in kept] + [StructField(s.name, s.kind) for s in steps]
-    needed = table.select(*map(named, dict.fromkeys(kept + sources)))
-    return needed.mapInArrow(convert, StructType(fields))
+    # mapInArrow cannot pass a column whose name holds a dot.
+    numbered = table.select(*(named(name).alias(f"_{i}") for i, name in enumerate(sent)))
+    return numbered.mapInArrow(convert, StructType(fields))

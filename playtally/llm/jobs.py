@@ -2,15 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+import logging
 
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from playtally.llm import warc
+from playtally.llm.batches import Step, apply_steps
+from playtally.llm.bpe import Tokenizer, id_lists, read_ranks
 from playtally.llm.divergence import fit_references, judge_quality
 from playtally.llm.jaccard import jaccard_components
+from playtally.llm.line_blocks import extract_main_text
 from playtally.llm.mixing import cycled_weights, plan_mix
+from playtally.llm.prefix_forest import nearest_neighbours
+from playtally.llm.surrogates import replace_personal_data
+from playtally.llm.url_filter import host_of, judge_urls
 from playtally.llm.winnowing import delete_repeated_runs
+from playtally.scratch import materialize, temporary_dir
 from playtally.sources.tables import read_table
 
 SOURCE_WEIGHT_CYCLE = (1, 2, 3)
+QUERY_ID_STEP = 50
+SECRET_SETTING = "spark.playtally.surrogates.secret"
+URL_RULES = (
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+)
+# A domain with one of these words in its first label goes on the default blocklist.
+UNWANTED_DOMAIN_WORDS = ("ads", "adult", "bets", "casino", "pills", "porn", "spam", "xxx")
+
+_log = logging.getLogger(__name__)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +52,78 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_mix(docs, cycled_weights(docs, SOURCE_WEIGHT_CYCLE)).drop("key")
 
 
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all embeddings for each one whose id is a multiple of fifty."""
+    rows = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(rows.where(F.col("vec_id") % QUERY_ID_STEP == 0), rows, k=5)
+
+
+def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of tokens, and digests of its ids and of the text they decode to."""
+    tokenizer = Tokenizer(spark, read_ranks(folder=tokenizer_dir))
+    steps = [
+        tokenizer.encoding("text", "token_ids"),
+        tokenizer.decoding("token_ids", "decoded"),
+        Step("token_ids", "ids_sha256", StringType(), lambda: _id_digests),
+    ]
+    return apply_steps(read_table(spark, data_dir, "documents"), steps, keep=["doc_id"]).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        "ids_sha256",
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write all pages as WARC into the new folder ``output``, and list the captures read back."""
+    folder = output or f"{temporary_dir(spark, 'warc')}/archives"
+    warc.write_archives(read_table(spark, data_dir, "pages"), folder)
+    page_id = F.regexp_extract(F.col("payload").cast("string"), r"\Apage-id: (\S+)", 1)
+    records = warc.read_records(spark, folder).select(
+        "record_type",
+        "record_id",
+        "concurrent_to",
+        "refers_to",
+        F.when(F.col("record_type") == "metadata", page_id.try_cast("long")).alias("page_id"),
+        F.when(
+            F.col("record_type") == "response",
+            F.struct(
+                F.length("payload").cast("long").alias("bytes"),
+                warc.payload_digest(F.col("payload")).alias("digest"),
+            ),
+        ).alias("payload"),
+    )
+    payload = F.coalesce("original.response.payload", "response.payload")
+    return warc.with_originals(warc.assemble_captures(records)).select(
+        _page_id("metadata").alias("page_id"),
+        payload["bytes"].alias("payload_bytes"),
+        payload["digest"].alias("payload_digest"),
+        "response.record_type",
+        _page_id("original.metadata").alias("refers_to"),
+    )
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with surrogates for its personal data, keyed by ``SECRET_SETTING``."""
+    secret = spark.conf.get(SECRET_SETTING, "")
+    if not secret:
+        _log.warning("%s is not set, so anyone can compute these surrogates", SECRET_SETTING)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return replace_personal_data(docs, secret)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str, blocklist: str | None = None) -> DataFrame:
+    """Each page's verdict by ``URL_RULES``, or else by a blocklist of domains.
+
+    ``blocklist`` is the path of text files with a domain per line. Without it, the list is those of
+    the pages' own domains that are named after one of ``UNWANTED_DOMAIN_WORDS``.
+    """
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    rules = spark.createDataFrame(pa.table(list(zip(*URL_RULES)), ["verdict", "host", "path"]))
+    domains = spark.read.text(blocklist) if blocklist else _unwanted_domains(pages)
+    return judge_urls(pages, rules, domains.toDF("domain")).drop("url")
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, where a Jaccard similarity of 0.8 on five-word shingles links two."""
     return jaccard_components(read_table(spark, data_dir, "documents"))
@@ -33,3 +132,24 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the runs of lines that occurred earlier."""
     return delete_repeated_runs(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, and its length."""
+    texts = extract_main_text(read_table(spark, data_dir, "pages"), keep=["page_id", "url"])
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def _id_digests(lists: pa.Array) -> pa.Array:
+    digests = (hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest() for ids in id_lists(lists))
+    return pa.array(digests, pa.string())
+
+
+def _page_id(metadata: str) -> Column:
+    return F.get(metadata, 0)["page_id"]
+
+
+def _unwanted_domains(pages: DataFrame) -> DataFrame:
+    named_so = rf"(?<![^.])(?:[^.]*-)?(?:{'|'.join(UNWANTED_DOMAIN_WORDS)})(?:-[^.]*)?\..+"
+    domains = pages.select(F.regexp_extract(host_of(F.col("url")), named_so, 0).alias("domain"))
+    return materialize(domains.where("domain != ''").distinct(), "blocklist")

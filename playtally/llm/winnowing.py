@@ -22,7 +22,15 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from playtally.functions.names import named
 from playtally.llm.batches import Step, apply_steps
-from playtally.llm.expressions import array_sum, document_key, let, pack_rows, unpack_rows
+from playtally.llm.expressions import (
+    SPACE,
+    array_sum,
+    document_key,
+    let,
+    pack_rows,
+    unpack_rows,
+    with_pinned,
+)
 from playtally.operators.joins import lookup_join
 from playtally.scratch import materialize
 
@@ -47,9 +55,8 @@ def delete_repeated_runs(
     min_words: int = 50,
     id_col: str = "doc_id",
     text_col: str = "text",
-    count_col: str = "n_lines_deleted",
 ) -> DataFrame:
-    """Every row of ``docs`` without its repeated runs, and the number of lines that went.
+    """Every row of ``docs`` without its repeated runs, and with ``n_lines_deleted``.
 
     A run is consecutive lines, at least ``min_lines`` of them or with at least ``min_words`` words.
     A line is deleted exactly if it lies in a run that also starts at an earlier place: in a document
@@ -59,8 +66,27 @@ def delete_repeated_runs(
     Null and empty texts stay as they are, and a text that is all repeats becomes empty. Texts of any
     length are read whole. Null ids come last, and equal ids are ordered by a hash of the text. Rows
     with the same id and text are one document, and each gets its result. Other columns pass through,
-    except that ``count_col`` is replaced. No rows give no rows.
+    unless a result has their name. No rows give no rows.
     """
+    cut = _cut(docs, min_lines, min_words, id_col, text_col)
+    return unpack_rows(cut, {text_col: F.col("text"), "n_lines_deleted": F.col("deleted")})
+
+
+def drop_repeated_runs(
+    docs: DataFrame,
+    min_lines: int = 3,
+    min_words: int = 50,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """:func:`delete_repeated_runs` without the count, and without the rows that lost every word."""
+    cut = _cut(docs, min_lines, min_words, id_col, text_col)
+    left = cut.where((F.col("deleted") == 0) | F.col("text").rlike(f"[^{SPACE}]"))
+    return unpack_rows(left, {text_col: F.col("text")})
+
+
+def _cut(docs: DataFrame, min_lines: int, min_words: int, id_col: str, text_col: str) -> DataFrame:
+    """Each packed ``row`` with the ``text`` that remains and the number of lines ``deleted``."""
     if min_lines < 1 or min_words < 1:
         raise ValueError("a run must have at least one line and one word")
     packed = pack_rows(docs, key=document_key(id_col, text_col), text=named(text_col))
@@ -74,14 +100,13 @@ def delete_repeated_runs(
         ends = F.array_append("firsts", F.size(lines))
         return F.zip_with(starts, ends, lambda start, end: F.slice(lines, start + 1, end - start))
 
-    remains = F.array_join(F.flatten(let(F.split("text", "\n"), between_runs)), "\n")
+    text = F.col("row")[text_col]
+    remains = F.array_join(F.flatten(let(F.split(text, "\n"), between_runs)), "\n")
     deleted = array_sum(F.zip_with("firsts", "lasts", lambda first, last: last - first + 1))
-    return unpack_rows(
-        packed.join(runs, "key", "left").withColumn("text", F.col("row")[text_col]),
-        {
-            text_col: F.when(F.isnull("firsts"), F.col("text")).otherwise(remains),
-            count_col: F.coalesce(deleted, F.lit(0)),
-        },
+    return with_pinned(
+        packed.drop("text").join(runs, "key", "left"),
+        text=F.when(F.isnull("firsts"), text).otherwise(remains),
+        deleted=F.coalesce(deleted, F.lit(0)),
     )
 
 
