@@ -27,7 +27,7 @@ from playtally.llm.batches import bounded_slices
 from playtally.operators.skew import shuffle_partitions
 from playtally.scratch import materialize
 
-_TEXT_BYTES_PER_SHARD = 6 << 20
+_TEXT_BYTES_PER_SHARD = 8 << 20
 _GROUP_BITS_PER_TASK = 40
 
 
@@ -38,7 +38,7 @@ def shared_shingles(texts: DataFrame, width: int) -> tuple[DataFrame, DataFrame]
     of the row, with its ``weight`` in shingles and its number of ``holders``.
     """
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(2 * shuffle_partitions(texts.sparkSession), text_bytes // _TEXT_BYTES_PER_SHARD)
+    shards = max(shuffle_partitions(texts.sparkSession), text_bytes // _TEXT_BYTES_PER_SHARD)
     key_type = texts.schema["key"].dataType.simpleString()
     document = f"key {key_type}, size long, memberships array<long>"
     sent = StructType.fromDDL(
@@ -46,14 +46,13 @@ def shared_shingles(texts: DataFrame, width: int) -> tuple[DataFrame, DataFrame]
         "first_group long, shingles array<long>, groups array<int>, counts array<int>"
     )
     tied = StructType.fromDDL(f"{document}, group long, bundle long, holders long, weight long")
-    tied_arrow = to_arrow_schema(tied)
 
     # Sorting makes a retried task form and number its groups exactly as before.
     found = materialize(
         texts.sortWithinPartitions("key")
         .mapInArrow(partial(_deal_out, width, shards, to_arrow_schema(sent)), sent)
-        .groupBy("shard")
-        .applyInArrow(lambda shard: _tie_bundles(shard, tied_arrow), tied),
+        .repartitionById(shards, "shard")
+        .mapInArrow(partial(_tie_bundles, to_arrow_schema(tied)), tied),
         "shingles",
     )
     documents = found.where(F.col("size").isNotNull())
@@ -143,8 +142,11 @@ def _form_groups(
     return groups, member_rows, member_groups
 
 
-def _tie_bundles(shard: pa.Table, schema: pa.Schema) -> pa.Table:
+def _tie_bundles(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A shard's document rows, and how many of its shingles each group has in each bundle."""
+    if not (received := list(batches)):
+        return
+    shard = pa.Table.from_batches(received)
     shingles, groups, counts = (
         pc.list_flatten(shard[name]).to_numpy() for name in ("shingles", "groups", "counts")
     )
@@ -167,7 +169,8 @@ def _tie_bundles(shard: pa.Table, schema: pa.Schema) -> pa.Table:
     weights = entries.group_by(entries.column_names, use_threads=False).aggregate([([], "count_all")])
     documents = shard.select(["key", "size", "memberships"]).filter(shard["size"].is_valid())
     both = [documents, weights.rename_columns({"count_all": "weight"})]
-    return pa.concat_tables(both, promote_options="default").select(schema.names).cast(schema)
+    tied = pa.concat_tables(both, promote_options="default")
+    yield from tied.select(schema.names).cast(schema).to_batches()
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
