@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -30,7 +31,8 @@ class Step(NamedTuple):
 
 def bounded_slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """The same rows, in slices in which ``column`` takes a few megabytes plus at most one value."""
-    for batch in batches:
+    # A batch is read ahead, as a worker can stall if it writes while its socket is full of input.
+    for batch, _ in pairwise(chain(batches, [None])):
         values = batch.column(column)
         measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
         filled = np.cumsum(measure(values).fill_null(0).to_numpy(), dtype=np.int64)
