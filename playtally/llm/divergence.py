@@ -179,15 +179,15 @@ def _judge(
     packed = pack_rows(
         docs, text=F.coalesce(named(text_col), F.lit("")), language=_language(language_col)
     )
-    slots = F.pow(2.0, F.ceil(F.log2(F.size(words) + 1))).cast("long")
-    split = with_pinned(with_pinned(packed, words=words_of(text)), slots=slots)
+    place_bits = F.ceil(F.log2(F.size(words) + 1)).cast("int")
+    split = with_pinned(with_pinned(packed, words=words_of(text)), place_bits=place_bits)
     measured = with_pinned(
-        split.withColumn("phrases", _placed_phrases(words, F.col("slots"))),
+        split.withColumn("phrases", _placed_phrases(words, F.col("place_bits"))),
         n_words=F.size(words).cast("long"),
         word_chars=F.length(F.array_join(words, "")).cast("long"),
         n_symbols=F.regexp_count(text, F.lit(_SYMBOL)).cast("long"),
         n_dup_lines=_repeated_lines(text).cast("long"),
-        n_repeat_words=_repeated_words(words, F.col("phrases"), F.col("slots")),
+        n_repeat_words=_repeated_words(words, F.col("phrases"), F.col("place_bits")),
         nearest=F.when(F.size(words) > 0, _nearest_reference(text, words, references)),
     ).select("*", "nearest.nearest_language", "nearest.class_distance", "nearest.word_distance")
 
@@ -222,37 +222,41 @@ def _repeated_lines(text: Column) -> Column:
     return let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found)))
 
 
-def _placed_phrases(words: Column, slots: Column) -> Column:
+def _windows(values: Column, width: int) -> Column:
+    """Every ``width`` consecutive values, as structs whose fields are named by their offset."""
+    count = F.greatest(F.size(values) - (width - 1), F.lit(0))
+    return F.arrays_zip(*(F.slice(values, i + 1, count).alias(str(i)) for i in range(width)))
+
+
+def _placed_phrases(words: Column, place_bits: Column) -> Column:
     """The hash of each phrase with its start in the low bits, sorted so that equal phrases meet."""
 
-    def placed(start: Column) -> Column:
-        digest = F.xxhash64(*(words[start + offset] for offset in range(_REPEAT_WIDTH)))
-        return digest.bitwiseAND(-slots) + start
+    def placed(phrase: Column, start: Column) -> Column:
+        return F.call_function("shiftleft", F.xxhash64(phrase), place_bits).bitwiseOR(start)
 
-    starts = F.sequence(F.lit(0), F.size(words) - _REPEAT_WIDTH)
-    return F.when(F.size(words) > _REPEAT_WIDTH, F.sort_array(F.transform(starts, placed)))
+    return F.sort_array(F.transform(_windows(words, _REPEAT_WIDTH), placed))
 
 
-def _repeated_words(words: Column, phrases: Column, slots: Column) -> Column:
+def _repeated_words(words: Column, phrases: Column, place_bits: Column) -> Column:
     """How many words the phrases cover that equal a neighbour in :func:`_placed_phrases`."""
+    place_mask = F.call_function("shiftleft", F.lit(1), place_bits) - 1
 
-    def same_hash(i: Column) -> Column:
-        return phrases[i].bitwiseXOR(phrases[i - 1]).bitwiseAND(-slots) == 0
+    def same_hash(pair: Column) -> Column:
+        return F.call_function("shiftright", pair["0"].bitwiseXOR(pair["1"]), place_bits) == 0
 
-    def starts_if_equal(i: Column) -> Column:
-        starts = [phrases[j].bitwiseAND(slots - 1).cast("int") for j in (i - 1, i)]
-        first, second = (F.slice(words, start + 1, _REPEAT_WIDTH) for start in starts)
-        return F.when(first == second, F.array(*starts)).otherwise(F.array())
+    def starts_of(pair: Column) -> Column:
+        return F.array(*(pair[side].bitwiseAND(place_mask).cast("int") for side in "01"))
 
-    def covered(starts: Column) -> Column:
-        def own(start: Column, i: Column) -> Column:
-            return F.least(F.lit(_REPEAT_WIDTH), F.get(starts, i + 1) - start)
+    def same_words(starts: Column) -> Column:
+        first, second = (F.slice(words, starts[side] + 1, _REPEAT_WIDTH) for side in (0, 1))
+        return first == second
 
-        return array_sum(F.transform(starts, own))
+    def covered(starts: Column) -> Column:
+        gaps = F.transform(_windows(starts, 2), lambda s: F.least(s["1"] - s["0"], F.lit(_REPEAT_WIDTH)))
+        return array_sum(gaps) + F.when(F.size(starts) > 0, _REPEAT_WIDTH).otherwise(0)
 
-    twins = F.filter(F.sequence(F.lit(1), F.size(phrases) - 1), same_hash)
-    repeated = F.sort_array(F.flatten(F.transform(twins, starts_if_equal)))
-    return F.when(phrases.isNull(), 0).otherwise(let(repeated, covered))
+    twins = F.filter(F.transform(F.filter(_windows(phrases, 2), same_hash), starts_of), same_words)
+    return let(F.sort_array(F.array_distinct(F.flatten(twins))), covered)
 
 
 def _class_shares(text: Column) -> Column:
@@ -274,15 +278,18 @@ def _nearest_reference(text: Column, words: Column, references: Sequence[Languag
     vocabulary = sorted({word for reference in references for word in reference.words})
 
     def tally(common: Column) -> Column:
-        def counted(word: Column) -> Column:
-            return F.struct(word, F.size(common) - F.size(F.array_remove(common, word)))
+        # Searching one string for a word is several times faster than searching an array.
+        def counted(spaced: Column, word: Column) -> Column:
+            shortened = F.replace(spaced, F.concat(F.lit(" "), word, F.lit(" ")), word)
+            return F.struct(word, (F.octet_length(spaced) - F.octet_length(shortened)) / 2)
 
-        return F.map_from_entries(F.transform(F.array_distinct(common), counted))
+        spaced = F.concat(F.lit(" "), F.array_join(common, "  "), F.lit(" "))
+        distinct = F.array_distinct(common)
+        return F.map_from_entries(let(spaced, lambda s: F.transform(distinct, lambda w: counted(s, w))))
 
     def compare(own: Column, reference: Column) -> Column:
-        counts = F.transform(reference.words, lambda word: F.coalesce(own.tally[word], F.lit(0)))
-        histogram = let(counts, lambda c: F.array_append(c, F.size(words) - array_sum(c, "int")))
-        word_shares = F.transform(histogram, lambda count: count / F.size(words))
+        shares = F.transform(reference.words, lambda w: F.zeroifnull(own.tally[w]) / F.size(words))
+        word_shares = let(shares, lambda known: F.array_append(known, 1 - array_sum(known, "double")))
         distances = F.array(
             _jensen_shannon(own.class_shares, reference.class_shares),
             _jensen_shannon(word_shares, reference.word_shares),
@@ -305,8 +312,13 @@ def _nearest_reference(text: Column, words: Column, references: Sequence[Languag
 
 
 def _jensen_shannon(first: Column, second: Column) -> Column:
-    def half(p: Column, q: Column) -> Column:
-        return F.when(p > 0, p * F.log2(2 * p / (p + q)) / 2).otherwise(0.0)
+    """The distance of two histograms that each sum to one."""
+
+    def weighted_log(share: Column) -> Column:
+        return F.coalesce(share * F.log2(share), F.lit(0.0))
+
+    def term(p: Column, q: Column) -> Column:
+        return weighted_log(p) + weighted_log(q) - weighted_log(p + q)
 
-    terms = F.zip_with(first, second, lambda p, q: half(p, q) + half(q, p))
-    return F.sqrt(F.greatest(array_sum(terms, "double"), F.lit(0.0)))
+    divergence = 1 + array_sum(F.zip_with(first, second, term), "double") / 2
+    return F.sqrt(F.greatest(divergence, F.lit(0.0)))
