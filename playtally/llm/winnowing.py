@@ -133,7 +133,7 @@ def _winnow(text: bytes, min_lines: int, min_words: int) -> list[tuple]:
         if len(window) < length:
             continue
         chosen = start + window.index(min(window))
-        around = slice(max(chosen - min_lines + 1, 0), chosen + min_lines)
+        around = slice(max(chosen - min_lines + 1, 0), chosen + _longest_extension(min_lines))
         if chosen not in anchors:
             anchors[chosen] = (hashes[chosen], hashes[around], numbers[around], [], [])
         *_, starts, lengths = anchors[chosen]
@@ -142,11 +142,16 @@ def _winnow(text: bytes, min_lines: int, min_words: int) -> list[tuple]:
     return list(anchors.values())
 
 
+def _longest_extension(min_lines: int) -> int:
+    """Any longer run is covered by overlapping extensions of this many lines."""
+    return max(min_lines, 2)
+
+
 def _repeats(anchors: DataFrame, min_lines: int) -> DataFrame:
     """The ``key`` and the ``first`` and ``last`` line of each extension that is not the earliest."""
     recurring = anchors.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
     start, length = F.col("starts"), F.col("length")
-    longest = F.least(F.lit(min_lines), F.size("hashes") - start)
+    longest = F.least(F.lit(_longest_extension(min_lines)), F.size("hashes") - start)
     extensions = materialize(
         lookup_join(anchors, recurring, "fingerprint", "left_semi")
         .select("key", "hashes", "numbers", F.inline(F.arrays_zip("starts", "lengths")))
