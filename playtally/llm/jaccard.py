@@ -91,7 +91,7 @@ def _label(docs: DataFrame, threshold: float, width: int, id_col: str, text_col:
 
     contested = materialize(_contested(_prefix_entries(_place(sets, roots)), share), "contested")
     meetings = _meet(contested.where("NOT entry.majority"), contested)
-    once = meetings.where("b.majority OR a.component < b.component")
+    once = meetings.where("entry.majority OR probe.component < entry.component")
     merged = connected_components(_links(once, sets, share))
 
     moved = lookup_join(roots, merged.toDF("root", "merged"), "root", "left")
@@ -201,20 +201,27 @@ def _join_lists(few: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def _meet(few: DataFrame, entries: DataFrame) -> DataFrame:
-    """Each entry ``a`` of ``few`` with the entries ``b`` of other components in its list."""
-    joined = _join_lists(few.select("bundle", "holders", F.col("entry").alias("a")), entries)
-    return joined.withColumnRenamed("entry", "b").where("a.component != b.component")
+    """Each entry of ``few`` as the ``probe`` of every ``entry`` of another component in its list."""
+    joined = _join_lists(few.select("bundle", "holders", F.col("entry").alias("probe")), entries)
+    return joined.where("probe.component != entry.component")
 
 
 def _links(meetings: DataFrame, sets: DataFrame, share: Fraction) -> DataFrame:
     """The two components of each pair that shares enough of its prefixes and then verifies."""
-    needed = _overlap_needed(F.col("a.size"), F.col("b.size"), share)
-    required = F.least("a.matches", "b.matches")
-    hits = F.least("weight", F.least("a.remaining", "b.remaining") - needed + required)
+
+    def both(field: str) -> list[Column]:
+        return [F.col(side)[field] for side in ("probe", "entry")]
+
+    needed = _overlap_needed(*both("size"), share)
+    required = F.least(*both("matches"))
+    hits = F.least("weight", F.least(*both("remaining")) - needed + required)
+    # Which of two documents is the probe differs from list to list.
+    ends = [F.struct(f"{side}.key", f"{side}.component") for side in ("probe", "entry")]
+    pair = {"a": F.least(*ends), "b": F.greatest(*ends)}
     candidates = (
-        meetings.where((hits > 0) & (needed <= F.least("a.size", "b.size")))
+        meetings.where((hits > 0) & (needed <= F.least(*both("size"))))
         .groupBy(
-            *(F.col(f"{s}.{name}").alias(f"{s}_{name}") for s in "ab" for name in ("key", "component")),
+            *(pair[s][name].alias(f"{s}_{name}") for s in pair for name in ("key", "component")),
             needed.alias("needed"),
             required.alias("required"),
         )
