@@ -1,4 +1,4 @@
-"""Operators that prepare a text corpus for training. Nothing else in the library depends on them."""
+"""Operators that prepare a text corpus for training. No other package depends on them."""
 
 import sys
 

@@ -63,7 +63,9 @@ class BloomCascade:
         return answer
 
 
-def build_cascade(listed: DataFrame, universe: DataFrame, max_bytes: int = 16 << 20) -> BloomCascade:
+def build_cascade(
+    listed: DataFrame, universe: DataFrame, max_bytes: int = 16 << 20
+) -> BloomCascade:
     """A cascade that is exact for the ``key`` column of both tables. Null keys are ignored.
 
     The universe is scanned once, and only the keys that pass the first level are shuffled. The
@@ -86,7 +88,9 @@ def build_cascade(listed: DataFrame, universe: DataFrame, max_bytes: int = 16 <<
     if add_level(marked(listed, True)):
         accepted = marked(universe, False).where(levels[0].accepts(F.col("key")))
         undecided = materialize(
-            marked(listed, True).union(accepted).groupBy("key").agg(F.max("listed").alias("listed")),
+            marked(listed, True).union(accepted).groupBy("key").agg(
+                F.max("listed").alias("listed")
+            ),
             "cascade",
         )
         while add_level(undecided.where(F.col("listed") == (len(levels) % 2 == 0))):
@@ -96,7 +100,9 @@ def build_cascade(listed: DataFrame, universe: DataFrame, max_bytes: int = 16 <<
 
 def _bits(key: Column, n_words: int, seed: int) -> list[Column]:
     digest = F.xxhash64(F.lit(seed), key)
-    return [F.pmod(F.xxhash64(F.lit(probe), digest), F.lit(64 * n_words)) for probe in range(_PROBES)]
+    return [
+        F.pmod(F.xxhash64(F.lit(probe), digest), F.lit(64 * n_words)) for probe in range(_PROBES)
+    ]
 
 
 def _bit_in_word(bit: Column) -> Column:

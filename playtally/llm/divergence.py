@@ -49,7 +49,7 @@ _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 
 @dataclass(frozen=True)
 class LanguageReference:
-    """What a language's prose looks like. The last of ``word_shares`` is that of all other words."""
+    """A language's prose in figures. The last of ``word_shares`` is that of all other words."""
 
     language: str
     class_shares: Sequence[float]
@@ -199,7 +199,9 @@ def _judge(
         return F.coalesce((n_words >= fewest_words) & too_far, F.lit(False))
 
     word_bins = max((len(reference.word_shares) for reference in references), default=1)
-    odd_classes = strays("class_distance", limits.max_class_distance, _CLASS_BINS, limits.class_guard)
+    odd_classes = strays(
+        "class_distance", limits.max_class_distance, _CLASS_BINS, limits.class_guard
+    )
     odd_words = strays("word_distance", limits.max_word_distance, word_bins, limits.word_guard)
     has_reference = F.col("language").isin([reference.language for reference in references])
     repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words
@@ -252,8 +254,9 @@ def _repeated_words(words: Column, phrases: Column, place_bits: Column) -> Colum
         return first == second
 
     def covered(starts: Column) -> Column:
-        gaps = F.transform(_windows(starts, 2), lambda s: F.least(s["1"] - s["0"], F.lit(_REPEAT_WIDTH)))
-        return array_sum(gaps) + F.when(F.size(starts) > 0, _REPEAT_WIDTH).otherwise(0)
+        width = F.lit(_REPEAT_WIDTH)
+        steps = F.transform(_windows(starts, 2), lambda two: F.least(two["1"] - two["0"], width))
+        return array_sum(steps) + F.when(F.size(starts) > 0, width).otherwise(0)
 
     twins = F.filter(F.transform(F.filter(_windows(phrases, 2), same_hash), starts_of), same_words)
     return let(F.sort_array(F.array_distinct(F.flatten(twins))), covered)
@@ -269,11 +272,15 @@ def _class_shares(text: Column) -> Column:
             later = let(stripped, lambda bound: counts(left, bound, classes[1:]))
         return F.concat(F.array(F.length(rest) - F.length(left)), later)
 
-    histogram = let(F.replace(text, F.lit(" ")), lambda left: counts(text, left, _CHARACTER_CLASSES))
+    histogram = let(
+        F.replace(text, F.lit(" ")), lambda left: counts(text, left, _CHARACTER_CLASSES)
+    )
     return let(F.length(text), lambda n: F.transform(histogram, lambda count: count / n))
 
 
-def _nearest_reference(text: Column, words: Column, references: Sequence[LanguageReference]) -> Column:
+def _nearest_reference(
+    text: Column, words: Column, references: Sequence[LanguageReference]
+) -> Column:
     table = F.from_json(F.lit(json.dumps([asdict(r) for r in references])), _REFERENCE_TYPE)
     vocabulary = sorted({word for reference in references for word in reference.words})
 
@@ -285,11 +292,15 @@ def _nearest_reference(text: Column, words: Column, references: Sequence[Languag
 
         spaced = F.concat(F.lit(" "), F.array_join(common, "  "), F.lit(" "))
         distinct = F.array_distinct(common)
-        return F.map_from_entries(let(spaced, lambda s: F.transform(distinct, lambda w: counted(s, w))))
+        return F.map_from_entries(
+            let(spaced, lambda s: F.transform(distinct, lambda w: counted(s, w)))
+        )
 
     def compare(own: Column, reference: Column) -> Column:
         shares = F.transform(reference.words, lambda w: F.zeroifnull(own.tally[w]) / F.size(words))
-        word_shares = let(shares, lambda known: F.array_append(known, 1 - array_sum(known, "double")))
+        word_shares = let(
+            shares, lambda known: F.array_append(known, 1 - array_sum(known, "double"))
+        )
         distances = F.array(
             _jensen_shannon(own.class_shares, reference.class_shares),
             _jensen_shannon(word_shares, reference.word_shares),

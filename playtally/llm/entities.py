@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from playtally.llm.expressions import array_sum
+from playtally.llm.expressions import array_sum, let
 from playtally.llm.person_names import GIVEN_NAMES, TITLES
 
+_WHOLE_WORDS = r"(?<![\p{L}\p{N}])(?:%s)(?![\p{L}\p{N}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _NAME = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?"
 _GIVEN = [name for names in GIVEN_NAMES.values() for name in names.split()]
@@ -21,7 +22,8 @@ _FORMATS = {
     "ipv6": r"\p{XDigit}{1,4}(?::\p{XDigit}{1,4}){7}",
     "card": r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
     "ssn": r"\d{3}-\d\d-\d{4}",
-    "phone": r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}|\+\d(?:[ .()-]{0,2}\d){7,14}",
+    "phone": r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}"
+    r"|\+\d(?:[ .()-]{0,2}\d){7,14}",
 }
 _ASSIGNED_SECRET = (
     r"""(?<=[=:"']|[=:] )"""
@@ -47,8 +49,7 @@ def mention_pattern(text: Column) -> Column:
     may_be_formatted = text.rlike(r"[\d@=:_]") | text.contains("AKIA") | text.contains("ASIA")
     formats = F.when(may_be_formatted, "|".join([*_FORMATS.values(), _ASSIGNED_SECRET]))
     choices = F.concat_ws("|", formats, F.sort_array(names, asc=False))
-    bounded = F.format_string(r"(?<![\p{L}\p{N}])(?:%s)(?![\p{L}\p{N}])", choices)
-    return F.get(F.filter(F.array(bounded), lambda pattern: ~pattern.contains("(?:)")), 0)
+    return let(choices, lambda any_of: F.when(any_of != "", F.format_string(_WHOLE_WORDS, any_of)))
 
 
 def kind_of(mention: Column) -> Column:

@@ -43,13 +43,13 @@ def with_pinned(table: DataFrame, **columns: Column) -> DataFrame:
 
 
 def pack_rows(table: DataFrame, **columns: Column) -> DataFrame:
-    """The working ``columns``, with all of the caller's own out of their way in a struct ``row``."""
+    """The working ``columns``, with the caller's own out of their way in a struct ``row``."""
     row = F.struct(*(named(name).alias(name) for name in table.columns))
     return table.select(row.alias("row"), *(value.alias(name) for name, value in columns.items()))
 
 
 def unpack_rows(table: DataFrame, results: dict[str, Column]) -> DataFrame:
-    """Undo :func:`pack_rows`. Each result replaces the column of its name, or follows the others."""
+    """Undo :func:`pack_rows`. A result replaces the column of its name, or else comes last."""
     columns = {
         name.lower(): F.col("row")[name].alias(name) for name in table.schema["row"].dataType.names
     }

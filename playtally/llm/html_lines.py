@@ -9,6 +9,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from enum import IntEnum
 from typing import NamedTuple
 
 _MARKUP = re.compile(
@@ -25,34 +26,44 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CONTAINERS = frozenset("article aside body center div footer form header main nav section".split())
 _BLOCKS = _CONTAINERS | frozenset(
-    "address blockquote caption dd details dialog dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6"
-    " hr html li menu ol p pre summary table td th tr ul".split()
+    "address blockquote caption dd details dialog dl dt fieldset figcaption figure"
+    " h1 h2 h3 h4 h5 h6 hr html li menu ol p pre summary table td th tr ul".split()
 )
 # An open tag of these kinds ends where one of the listed tags starts.
-_ENDED_BY = {"p": _BLOCKS, "li": {"li"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}}
+_CELL_ENDS = {"td", "th", "tr"}
+_ENDED_BY = {"p": _BLOCKS, "li": {"li"}, "td": _CELL_ENDS, "th": _CELL_ENDS, "tr": {"tr"}}
 
 # Tags, and words in a class, id or role, by which a page marks what surrounds its content.
 _FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form label menu nav object select svg template video".split()
+    "aside audio button canvas dialog footer form label menu nav object select svg"
+    " template video".split()
 )
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments"
     " complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar"
-    " navigation newsletter notice pagination popup promo related replies reply share sidebar social"
-    " sponsor sponsored subscribe widget".split()
+    " navigation newsletter notice pagination popup promo related replies reply share sidebar"
+    " social sponsor sponsored subscribe widget".split()
 )
 # A name such as "has-sidebar" or "tag-social" describes an element and does not say what it is.
 _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 
 
+class Region(IntEnum):
+    """How plainly a page marks a part of itself as its content."""
+
+    UNMARKED = 0
+    MAIN = 1
+    ARTICLE = 2
+
+
 class Line(NamedTuple):
-    """A block's ``text``, its ``length`` outside links, and its ``distance`` from the line before."""
+    """A block's ``text``, its ``length`` outside links and its ``distance`` from the last line."""
 
     text: str
     length: int
     distance: int
     tag: str
-    in_article: bool
+    region: Region
 
 
 class _Element(NamedTuple):
@@ -60,7 +71,7 @@ class _Element(NamedTuple):
     block: str = ""
     depth: int = 0
     in_link: bool = False
-    in_article: bool = False
+    region: Region = Region.UNMARKED
     is_furniture: bool = False
 
 
@@ -130,7 +141,7 @@ class _LineReader:
             inside = self._stack[-1]
             distance = self._last_depth + inside.depth - 2 * self._least_depth
             length = max(len(text) - self._link_length, 0)
-            self.lines.append(Line(text, length, distance, inside.block, inside.in_article))
+            self.lines.append(Line(text, length, distance, inside.block, inside.region))
             self._last_depth = self._least_depth = inside.depth
         self._pieces, self._link_length, self._after_break = [], 0, False
 
@@ -150,15 +161,16 @@ def _enter(parent: _Element, tag: str, source: str) -> _Element:
         or "hidden" in attributes
         or _INVISIBLE.search(attributes.get("style", "")) is not None
         or (names_count and not words.isdisjoint(_FURNITURE_WORDS))
-        or (names_count and "header" in (tag, *words) and not parent.in_article)
+        or (names_count and "header" in (tag, *words) and not parent.region)
     )
     is_main = tag == "main" or attributes.get("role") == "main"
+    region = Region.ARTICLE if tag == "article" else Region.MAIN if is_main else Region.UNMARKED
     return _Element(
         tag,
         block=tag if tag in _BLOCKS else parent.block,
         depth=parent.depth + (tag in _CONTAINERS),
         in_link=parent.in_link or (tag == "a" and "href" in attributes),
-        in_article=parent.in_article or tag == "article" or is_main,
+        region=max(parent.region, region),
         is_furniture=(parent.is_furniture or marked) and not is_main,
     )
 

@@ -58,7 +58,9 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(rows.where(F.col("vec_id") % QUERY_ID_STEP == 0), rows, k=5)
 
 
-def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text they decode to."""
     tokenizer = Tokenizer(spark, read_ranks(folder=tokenizer_dir))
     steps = [

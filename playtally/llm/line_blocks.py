@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType
 
 from playtally.llm.batches import Step, apply_steps, texts_of
-from playtally.llm.html_lines import Line, text_lines
+from playtally.llm.html_lines import Line, Region, text_lines
 
 _BLANKS_PER_CONTAINER = 2
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -29,6 +29,10 @@ class _Hill(NamedTuple):
     lines: list[Line]
     peak: int
 
+    @property
+    def has_title(self) -> bool:
+        return any(line.tag == "h1" for line in self.lines)
+
 
 def extract_main_text(
     pages: DataFrame,
@@ -44,8 +48,8 @@ def extract_main_text(
     no rows give no rows. A null or empty page, or one without an article, has an empty text. The
     result replaces a column of its name.
     """
-    if window < 1:
-        raise ValueError("the window must hold at least one line")
+    if window < 1 or not 0 <= surge <= 1:
+        raise ValueError("the window must hold a line at least, and the surge must be a share")
     step = Step(html_col, text_col, StringType(), lambda: partial(_main_texts, window, surge))
     return apply_steps(pages, [step], keep)
 
@@ -58,8 +62,8 @@ def main_text(page: str, window: int = 3, surge: float = 0.4) -> str:
     inside it are the surges. Character references are decoded, and white space becomes one space.
     """
     hills = list(_hills(_lay_out(text_lines(page), window), window))
-    marked = [hill for hill in hills if hill.lines[0].in_article]
-    kept = marked or _between_surge_and_dive(hills, surge)
+    level = surge * max((hill.peak for hill in hills), default=0)
+    kept = _marked_as_content(hills, level) or _between_surge_and_dive(hills, level)
     return "\n\n".join(line.text for hill in kept for line in hill.lines)
 
 
@@ -71,9 +75,9 @@ def _lay_out(lines: list[Line], window: int) -> list[Line | None]:
     """The lines with blank ones for the containers between them. An article's edge is a dive."""
     column: list[Line | None] = []
     for before, line in zip([None, *lines], lines):
-        at_edge = before is None or before.in_article != line.in_article
-        column += [None] * (window if at_edge else min(window, _BLANKS_PER_CONTAINER * line.distance))
-        column.append(line)
+        at_edge = before is None or before.region != line.region
+        blanks = window if at_edge else min(window, _BLANKS_PER_CONTAINER * line.distance)
+        column += [*[None] * blanks, line]
     return column + [None] * window
 
 
@@ -81,9 +85,9 @@ def _length(line: Line | None) -> int:
     """Links do not count as text, except in a heading or paragraph of a marked article."""
     if line is None:
         return 0
-    if line.in_article and (line.tag == "p" or line.tag in _HEADINGS):
+    if line.region and (line.tag == "p" or line.tag in _HEADINGS):
         return len(line.text)
-    return line.length if line.in_article or 3 * line.length >= len(line.text) else 0
+    return line.length if line.region or 3 * line.length >= len(line.text) else 0
 
 
 def _hills(column: list[Line | None], window: int) -> Iterator[_Hill]:
@@ -98,14 +102,22 @@ def _hills(column: list[Line | None], window: int) -> Iterator[_Hill]:
         peak = max(peak, total) if total else 0
 
 
-def _between_surge_and_dive(hills: list[_Hill], surge: float) -> list[_Hill]:
-    """The hills from the first that surges to the last, with a title that stands just before."""
-    if not hills:
-        return []
-    level = surge * max(hill.peak for hill in hills)
+def _marked_as_content(hills: list[_Hill], level: float) -> list[_Hill]:
+    """The hills in the plainest mark, unless they are low and the title is elsewhere: teasers."""
+    for region in (Region.ARTICLE, Region.MAIN):
+        inside = [hill for hill in hills if hill.lines[0].region >= region]
+        stands_out = any(hill.has_title or hill.peak >= level for hill in inside)
+        if stands_out or (inside and not any(hill.has_title for hill in hills)):
+            return inside
+    return []
+
+
+def _between_surge_and_dive(hills: list[_Hill], level: float) -> list[_Hill]:
+    """The hills from the first that reaches ``level`` to the last, with a title just before."""
     surges = [i for i, hill in enumerate(hills) if hill.peak >= level]
+    if not surges:
+        return []
     first, last = surges[0], surges[-1]
-    has_title = [any(line.tag == "h1" for line in hill.lines) for hill in hills]
-    if first and has_title[first - 1] and not has_title[first]:
+    if first and hills[first - 1].has_title and not hills[first].has_title:
         first -= 1
     return hills[first : last + 1]

@@ -25,7 +25,9 @@ from playtally.scratch import materialize
 _ROW_NUMBER_BITS = 33
 
 
-def cycled_weights(docs: DataFrame, cycle: Sequence[float], source_col: str = "source") -> DataFrame:
+def cycled_weights(
+    docs: DataFrame, cycle: Sequence[float], source_col: str = "source"
+) -> DataFrame:
     """Each ``source`` with its ``weight``: those of ``cycle`` in turn, by code point, null last."""
     ordered = materialize(
         docs.select(named(source_col).alias("source"))
@@ -68,8 +70,9 @@ def plan_mix(
     ``source``, and the ``key`` by which :func:`apply_mix` finds the row. Other columns are ignored.
 
     Null is a source like any other, and a source without a weight gets nothing. A null or empty
-    text has size 0 and no copies; a long one is never cut. Rows with the same id (even null), source
-    and text count as one document of their joint size, and get equal copies. No rows give no rows.
+    text has size 0 and no copies; a long one is never cut. Rows with the same id (even null),
+    source and text count as one document of their joint size, and get equal copies. No rows give no
+    rows.
     """
     sized = materialize(
         docs.select(

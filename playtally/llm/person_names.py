@@ -2,12 +2,18 @@
 
 # Common given names, by script and gender.
 GIVEN_NAMES = {
-    ("Latin", "female"): "Alice Anna Barbara Camille Carmen Claire Elena Elizabeth Emily Emma Isabel"
-    " Jane Jennifer Julia Laura Linda Lucía Maria Marie María Mary Olivia Sarah Sophie Susan Ursula",
-    ("Latin", "male"): "Antonio Bob Carlos Daniel David François Hans James Javier John José Juan Klaus"
-    " Louis Michael Miguel Paul Peter Pierre Richard Robert Stefan Thomas William Wolfgang",
+    ("Latin", "female"): (
+        "Alice Anna Barbara Camille Carmen Claire Elena Elizabeth Emily Emma Isabel Jane Jennifer"
+        " Julia Laura Linda Lucía Maria Marie María Mary Olivia Sarah Sophie Susan Ursula"
+    ),
+    ("Latin", "male"): (
+        "Antonio Bob Carlos Daniel David François Hans James Javier John José Juan Klaus Louis"
+        " Michael Miguel Paul Peter Pierre Richard Robert Stefan Thomas William Wolfgang"
+    ),
     ("Cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия",
-    ("Cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Пётр Сергей",
+    ("Cyrillic", "male"): (
+        "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Пётр Сергей"
+    ),
     ("Greek", "female"): "Αικατερίνη Βασιλική Γεωργία Δήμητρα Ειρήνη Ελένη Μαρία Σοφία",
     ("Greek", "male"): "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης Χρήστος",
 }

@@ -106,7 +106,9 @@ class _PrefixForest:
         labels = self.labels(vectors).T
         # A label of no tree at either end gives every range a neighbour on both sides.
         self._rows = np.pad(np.argsort(labels).astype(np.int32).ravel(), 1)
-        self._labels = np.pad(np.sort(labels).ravel(), 1, constant_values=(0, np.iinfo(np.int64).max))
+        self._labels = np.pad(
+            np.sort(labels).ravel(), 1, constant_values=(0, np.iinfo(np.int64).max)
+        )
 
     def labels(self, vectors: np.ndarray) -> np.ndarray:
         """The label of each vector in each tree."""
@@ -119,7 +121,7 @@ class _PrefixForest:
         return packed.view(">i8")[:, :, 0] + self._roots
 
     def candidates(self, labels: np.ndarray, wanted: int) -> np.ndarray:
-        """At least ``wanted`` rows, or all: those that share the longest prefixes with ``labels``."""
+        """At least ``wanted`` rows, or all: those with the longest prefixes of ``labels``."""
         found = np.zeros(self._size, bool)
         wanted = min(wanted, self._size)
         starts = ends = np.searchsorted(self._labels, labels)
@@ -152,7 +154,8 @@ def _search(block: pa.Table, shard: pa.Table, k: int, settings: ForestSettings)
             rows = forest.candidates(labels, wanted)
             rows = rows[ids[rows] != own_ids[query]]
             # Unlike a matrix product, this sums every row alike, so equal vectors tie exactly.
-            cosines = (vectors[rows] * probes[query]).sum(axis=1) / (norms[rows] * probe_norms[query])
+            dots = (vectors[rows] * probes[query]).sum(axis=1)
+            cosines = dots / (norms[rows] * probe_norms[query])
             order = np.argsort(-cosines, kind="stable")[: k + repeated_ids]
             best = order[np.sort(np.unique(ids[rows[order]], return_index=True)[1])[:k]]
             asked += [query] * len(best)

@@ -166,7 +166,8 @@ def _tie_bundles(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterat
             "holders": np.repeat(holders[shared], spans[shared]),
         }
     )
-    weights = entries.group_by(entries.column_names, use_threads=False).aggregate([([], "count_all")])
+    alike = entries.group_by(entries.column_names, use_threads=False)
+    weights = alike.aggregate([([], "count_all")])
     documents = shard.select(["key", "size", "memberships"]).filter(shard["size"].is_valid())
     both = [documents, weights.rename_columns({"count_all": "weight"})]
     tied = pa.concat_tables(both, promote_options="default")

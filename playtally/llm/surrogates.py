@@ -39,23 +39,25 @@ def replace_personal_data(
     """Every row of ``docs`` with surrogates in its text, ``n_entities`` and their ``entity_kinds``.
 
     This finds names, e-mail and IP addresses, phone, card, account and social security numbers,
-    access keys and assigned passwords. Card and account numbers count only if their check digits are
-    right, and so are those of their surrogates. Given names trade places within their script and
-    gender. The same ``secret`` gives the same surrogates, and without it they cannot be traced back.
+    access keys and assigned passwords. Card and account numbers count only if their check digits
+    are right, and so are those of their surrogates. Given names trade places within their script
+    and gender. The same ``secret`` gives the same surrogates, and without it they cannot be traced
+    back. A key made from it shows in query plans, so guard the event log as well.
 
     An entity whose surrogate collides draws again. If its format is so crowded that ``attempts``
     draws collide, it becomes a tag such as ``[ipv4-3fa8...]``, which is still its own.
 
     Null and empty texts, and those without entities, stay as they are. Texts of any length are read
-    whole. Ids may be null or repeat, and repeated rows get equal results. Other columns pass through
-    unless a result has their name, and no rows give no rows.
+    whole. Ids may be null or repeat, and repeated rows get equal results. Other columns pass
+    through unless a result has their name, and no rows give no rows.
     """
     text = F.col("row")[text_col]
     packed = pack_rows(docs, key=document_key(id_col, text_col))
     found = F.regexp_extract_all(named(text_col), mention_pattern(named(text_col)), 0)
     mentions = materialize(
         docs.select(
-            document_key(id_col, text_col).alias("key"), F.posexplode(found).alias("place", "mention")
+            document_key(id_col, text_col).alias("key"),
+            F.posexplode(found).alias("place", "mention"),
         )
         .transform(with_pinned, kind=kind_of(F.col("mention")))
         .withColumn("identity", identity_of(F.col("kind"), F.col("mention"))),
@@ -63,13 +65,17 @@ def replace_personal_data(
     )
     entities = mentions.where("kind IS NOT NULL").select("kind", "identity").distinct()
     worn = _in_format_of(F.col("mention"), F.col("kind"), F.col("surrogate"))
+    edit = F.struct("place", "kind", worn.alias("new"))
     edits = (
         lookup_join(mentions, _assign(entities, secret, attempts), ["kind", "identity"], "left")
         .groupBy("key")
-        .agg(F.sort_array(F.collect_set(F.struct("place", "kind", worn.alias("new")))).alias("edits"))
+        .agg(F.sort_array(F.collect_set(edit)).alias("edits"))
     )
     pieces = F.zip_with(
-        F.split(text, mention_pattern(text)), "edits.new", lambda kept, new: F.concat_ws("", kept, new)
+        F.split(text, mention_pattern(text)),
+        "edits.new",
+        lambda kept,
+        new: F.concat_ws("", kept, new),
     )
     kinds = F.coalesce(F.array_compact("edits.kind"), F.array())
     return unpack_rows(
@@ -83,9 +89,11 @@ def replace_personal_data(
 
 
 def _assign(entities: DataFrame, secret: str, attempts: int) -> DataFrame:
-    """Each entity's ``surrogate``. Real values and earlier draws win a collision, then the least."""
+    """Each entity's ``surrogate``. In a collision, real values and earlier draws win."""
     pending = materialize(entities, "entities")
-    real = pending.where("kind != 'given_name'").select("kind", F.col("identity").alias("surrogate"))
+    real = pending.where("kind != 'given_name'").select(
+        "kind", F.col("identity").alias("surrogate")
+    )
     settled = pending.withColumn("surrogate", F.col("identity")).limit(0)
     rivals = Window.partitionBy("kind", "surrogate").orderBy(F.asc_nulls_first("identity"))
     for attempt in range(attempts):
@@ -129,13 +137,15 @@ def _draw(secret: str, attempt: int) -> Column:
 
     def by_kind(noise: Column) -> Column:
         top_level = F.substring_index(identity, ".", -1)
+        email = F.concat(F.left(noise, length - F.length(top_level)), top_level)
         card = F.concat(identity.substr(1, 1), F.substr(noise, F.lit(2), length - 2))
+        card_check = F.pmod(-luhn_sum(F.concat(card, F.lit("0"))), F.lit(10))
         country, account = identity.substr(1, 2), F.substr(noise, F.lit(5))
         check = 98 - iban_remainder(F.concat(country, F.lit("00"), account))
         return (
-            F.when(kind == "email", F.concat(F.left(noise, length - F.length(top_level)), top_level))
+            F.when(kind == "email", email)
             .when(kind == "access_key", F.concat(identity.substr(1, 4), account))
-            .when(kind == "card", F.concat(card, F.pmod(-luhn_sum(F.concat(card, F.lit("0"))), F.lit(10))))
+            .when(kind == "card", F.concat(card, card_check))
             .when(kind == "iban", F.format_string("%s%02d%s", country, check, account))
             .when(kind.isin("phone", "ssn"), F.overlay(noise, _pick(F.lit("234578"), 0), 1))
             .otherwise(noise)
@@ -166,7 +176,9 @@ def _address(address: Column) -> Column:
     """An IPv4 address whose octets have as many digits as before."""
 
     def other(octet: Column, place: Column) -> Column:
-        lowest, choices = (F.lit(values)[F.length(octet) - 1] for values in ([1, 10, 100], [9, 90, 155]))
+        lowest, choices = (
+            F.lit(values)[F.length(octet) - 1] for values in ([1, 10, 100], [9, 90, 155])
+        )
         return (lowest + _below(choices, place)).cast("string")
 
     return F.array_join(F.transform(F.split(address, r"\."), other), ".")
@@ -176,7 +188,9 @@ def _traded_given_names(secret: str) -> Column:
     """A map of each given name to the next of its script and gender, in an order set by the key."""
     pairs = []
     for names in GIVEN_NAMES.values():
-        ring = sorted(names.split(), key=lambda n: hmac.digest(secret.encode(), n.encode(), "sha256"))
+        ring = sorted(
+            names.split(), key=lambda n: hmac.digest(secret.encode(), n.encode(), "sha256")
+        )
         pairs += zip(ring, ring[1:] + ring[:1])
     return F.str_to_map(F.lit(",".join(map(":".join, pairs))))
 
@@ -206,10 +220,12 @@ def _in_format_of(mention: Column, kind: Column, surrogate: Column) -> Column:
     def cased(old: Column, new: Column) -> Column:
         return F.when(old != F.lower(old), F.upper(new)).otherwise(new)
 
+    separated = F.array_join(F.transform(characters, poured), "")
+    capitalised = F.array_join(F.zip_with(characters, F.split(surrogate, ""), cased), "")
     return (
         F.when(kind.isNull(), mention)
         .when(surrogate.startswith("["), surrogate)
-        .when(kind.isin("card", "iban", "phone", "ssn"), F.array_join(F.transform(characters, poured), ""))
-        .when(kind == "email", F.array_join(F.zip_with(characters, F.split(surrogate, ""), cased), ""))
+        .when(kind.isin("card", "iban", "phone", "ssn"), separated)
+        .when(kind == "email", capitalised)
         .otherwise(surrogate)
     )

@@ -25,7 +25,7 @@ def path_of(url: Column) -> Column:
 def judge_urls(
     pages: DataFrame, rules: DataFrame, blocklist: DataFrame, url_col: str = "url"
 ) -> DataFrame:
-    """Every row of ``pages`` with its ``host``, ``path``, ``rule``, ``verdict`` and ``listed_domain``.
+    """Add each page's ``host``, ``path``, ``rule``, ``verdict`` and ``listed_domain``.
 
     ``rules`` has ``host``, ``path`` and ``verdict``, which is ``allow`` or ``block``. A rule fits
     its host and all subdomains if the URL's path starts with its own, which is empty or starts with
@@ -33,17 +33,18 @@ def judge_urls(
     the longer host, and a rule with both verdicts blocks. Without a rule, a URL is blocked if its
     host is a ``domain`` of ``blocklist`` or lies under one.
 
-    The cascades are built over every key that these pages ask for, so the answers are exact. No page
-    is shuffled, and one host may hold any share of them.
+    The cascades are built over every key that these pages ask for, so the answers are exact. No
+    page is shuffled, and one host may hold any share of them.
 
-    A URL that is null or lacks ``://`` has an empty host and path, and is allowed. Rules and domains
-    that hold a null are ignored. Repeated rows get equal results, no rows give no rows, and the
-    results replace columns of the same name.
+    A URL that is null or lacks ``://`` has an empty host and path, and is allowed. Rules and
+    domains that hold a null are ignored. Repeated rows get equal results, no rows give no rows, and
+    the results replace columns of the same name.
     """
     rules = rules.dropna(subset=["host", "path", "verdict"])
     rules = rules.withColumn("key", F.concat(_lower_ascii(F.col("host")), "path"))
     blocklist = blocklist.select(_lower_ascii(F.col("domain")).alias("key")).dropna()
-    rule_labels, path_lengths = rules.agg(_most_labels("host"), F.collect_set(F.length("path"))).first()
+    shapes = rules.agg(_most_labels("host"), F.collect_set(F.length("path")))
+    rule_labels, path_lengths = shapes.first()
     (domain_labels,) = blocklist.agg(_most_labels("key")).first()
 
     url, host = F.col("url"), F.col("host")
@@ -76,9 +77,11 @@ def _most_labels(host: str) -> Column:
 
 
 def _domains(host: Column, most_labels: int) -> Column:
-    """The domains of up to ``most_labels`` labels that ``host`` is or lies under, shortest first."""
+    """The last label of ``host``, its last two, and so on up to ``most_labels``."""
     depths = F.sequence(F.lit(-1), F.lit(-most_labels))
-    suffixes = F.transform(depths, lambda n: F.call_function("substring_index", host, F.lit("."), n))
+    suffixes = F.transform(
+        depths, lambda n: F.call_function("substring_index", host, F.lit("."), n)
+    )
     return F.array_distinct(suffixes)
 
 

@@ -31,6 +31,9 @@ from playtally.scratch import materialize
 
 _CAPTURE_TYPES = ("response", "revisit", "resource")
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_RESPONSE_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _BUFFER_BYTES = 4 << 20
 _RECORDS_PER_BATCH = 5_000
 
@@ -57,9 +60,9 @@ def write_archives(
     """Write a capture per row into the new ``folder``, and return their number.
 
     A capture is a request, a response and a metadata record with the ``page-id``. Of pages with
-    equal payloads of at least ``min_revisit_bytes``, the largest id has the response, and the others
-    a revisit that refers to it. A null id is the smallest, and a tie goes by a hash of the URL. Rows
-    that agree in id, URL and html are the same records, written once for each.
+    equal payloads of at least ``min_revisit_bytes``, the largest id has the response, and the
+    others a revisit that refers to it. A null id is the smallest, and a tie goes by a hash of the
+    URL. Rows that agree in id, URL and html are the same records, written once for each.
 
     Null html is an empty payload, and a null or empty URL is ``about:blank``. Other columns are
     ignored, and no rows leave the folder empty. Each task renames one finished ``.warc.gz`` into
@@ -114,51 +117,58 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     Repeated responses give a row each, and other repeated records are nested once. Records of other
     types belong to no capture. Reduce payloads to what is needed first, since they are shuffled.
     """
-
-    def node(record_id: str) -> Column:
-        return F.unhex(F.md5(record_id))
-
     stored = materialize(records, "records")
-    nested = stored.select(node("record_id").alias("node"), F.struct("*").alias("record"))
+    nested = stored.select(_node("record_id").alias("node"), F.struct("*").alias("record"))
     kind = F.col("record.record_type")
-    responses = nested.where(kind.isin(*_CAPTURE_TYPES))
-
-    links = stored.select("record_id", F.explode("concurrent_to").alias("other"))
-    links = links.select(node("record_id").alias("node"), node("other").alias("near"))
-    links = links.union(links.select("near", "node"))
-    steps = [responses.select("node", F.col("record.record_id").alias("owner"), F.lit(0).alias("steps"))]
-    for _ in range(2):
-        further = steps[-1].withColumnRenamed("node", "near").join(links, "near")
-        steps.append(
-            further.where(F.col("node") != node("owner")).select(
-                "node", "owner", (F.col("steps") + 1).alias("steps")
-            )
-        )
-    owners = steps[1].union(steps[2]).groupBy("node").agg(F.min(F.struct("steps", "owner")).alias("best"))
+    responses = nested.where(kind.isin(*_CAPTURE_TYPES)).select(
+        "node", F.col("record.record_id").alias("capture_id"), F.col("record").alias("response")
+    )
 
     def all_of(record_type: str) -> Column:
         return F.sort_array(F.collect_set(F.when(kind == record_type, F.col("record"))))
 
     companions = (
         nested.where(kind.isin("request", "metadata"))
-        .join(owners, "node", "left")
-        .groupBy(F.coalesce("best.owner", "record.record_id").alias("capture_id"))
+        .join(_nearest_captures(stored, responses.drop("response")), "node", "left")
+        .groupBy(F.coalesce("capture_id", "record.record_id").alias("capture_id"))
         .agg(all_of("request").alias("requests"), all_of("metadata").alias("metadata"))
     )
     return (
-        responses.select(F.col("record.record_id").alias("capture_id"), F.col("record").alias("response"))
+        responses.drop("node")
         .join(companions, "capture_id", "full")
         .withColumns({name: F.coalesce(name, F.array()) for name in ("requests", "metadata")})
     )
 
 
+def _node(record_id: str) -> Column:
+    """A record id in a third of its bytes."""
+    return F.unhex(F.md5(record_id))
+
+
+def _nearest_captures(records: DataFrame, captures: DataFrame) -> DataFrame:
+    """The ``capture_id`` that each ``node`` reaches over one link, or else over two."""
+    links = records.select("record_id", F.explode("concurrent_to").alias("other"))
+    links = links.select(_node("record_id").alias("node"), _node("other").alias("near"))
+    links = links.union(links.select("near", "node"))
+
+    def one_further(reached: DataFrame, steps: int) -> DataFrame:
+        further = reached.withColumnRenamed("node", "near").join(links, "near")
+        others = further.where(F.col("node") != _node("capture_id"))
+        return others.select("node", "capture_id", F.lit(steps).alias("steps"))
+
+    direct = one_further(captures, 1)
+    nearest = F.min_by("capture_id", F.struct("steps", "capture_id"))
+    return direct.union(one_further(direct, 2)).groupBy("node").agg(nearest.alias("capture_id"))
+
+
 def with_originals(captures: DataFrame) -> DataFrame:
-    """Add ``original``: the ``response`` and ``metadata`` that a revisit refers to, or else null."""
+    """Add ``original``: the ``response`` and ``metadata`` that a revisit refers to."""
     stored = materialize(captures, "captures").withColumn("refers_to", F.col("response.refers_to"))
     revisits = stored.where("refers_to IS NOT NULL")
     originals = (
         stored.select(
-            F.col("capture_id").alias("refers_to"), F.struct("response", "metadata").alias("original")
+            F.col("capture_id").alias("refers_to"),
+            F.struct("response", "metadata").alias("original"),
         )
         .join(revisits.select("refers_to").distinct(), "refers_to", "left_semi")
         .dropDuplicates(["refers_to"])
@@ -214,7 +224,7 @@ def _transaction(
     uri = quote(url or b"about:blank", safe=string.punctuation)
     host, _, target = uri.partition("://")[2].partition("#")[0].partition("/")
     request = f"GET /{target} HTTP/1.1\r\nHost: {host}\r\n\r\n"
-    head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
+    head = _RESPONSE_HEAD % len(payload)
     about = "" if page_id is None else f"page-id: {quote(str(page_id))}\r\n"
     concurrent = {"WARC-Concurrent-To": record_id(name, 0)}
     answer_type, answer = "response", {"WARC-Payload-Digest": f"sha1:{digest}"}
@@ -223,7 +233,7 @@ def _transaction(
         answer |= {"WARC-Refers-To": record_id(original, 0), "WARC-Profile": _REVISIT_PROFILE}
     return (
         record(1, "request", "application/http; msgtype=request", request.encode(), concurrent)
-        + record(0, answer_type, "application/http; msgtype=response", head.encode() + payload, answer)
+        + record(0, answer_type, "application/http; msgtype=response", head + payload, answer)
         + record(2, "metadata", "application/warc-fields", about.encode(), concurrent)
     )
 

@@ -1,8 +1,8 @@
 """Delete runs of lines that occurred earlier in the corpus, by winnowing over line hashes.
 
 Every stretch of lines that is just long enough to count is a window, and its smallest line hash is
-a fingerprint. Two equal runs therefore always share a fingerprint, at the same place. See Schleimer,
-Wilkerson and Aiken, "Winnowing: Local Algorithms for Document Fingerprinting" (2003).
+a fingerprint. Two equal runs therefore always share a fingerprint, at the same place. See
+Schleimer, Wilkerson and Aiken, "Winnowing: Local Algorithms for Document Fingerprinting" (2003).
 
 The positions of each recurring fingerprint are extended to both sides, and an extension is a repeat
 if an earlier position has the same one. That compares all positions at once, so a line that a third
@@ -11,7 +11,6 @@ of the corpus holds causes no pairs. Overlapping repeats chain up to the whole r
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -59,14 +58,15 @@ def delete_repeated_runs(
     """Every row of ``docs`` without its repeated runs, and with ``n_lines_deleted``.
 
     A run is consecutive lines, at least ``min_lines`` of them or with at least ``min_words`` words.
-    A line is deleted exactly if it lies in a run that also starts at an earlier place: in a document
-    with a smaller id, or further up in its own. Lines are compared by 64-bit hashes, without their
-    outer white space. Blank lines do not count or break a run, and go only from inside one.
-
-    Null and empty texts stay as they are, and a text that is all repeats becomes empty. Texts of any
-    length are read whole. Null ids come last, and equal ids are ordered by a hash of the text. Rows
-    with the same id and text are one document, and each gets its result. Other columns pass through,
-    unless a result has their name. No rows give no rows.
+    A line is deleted exactly if it lies in a run that also starts at an earlier place: in a
+    document with a smaller id, or further up in its own. Lines are compared by 64-bit hashes,
+    without their outer white space. Blank lines do not count or break a run, and go only from
+    inside one.
+
+    Null and empty texts stay as they are, and a text that is all repeats becomes empty. Texts of
+    any length are read whole. Null ids come last, and equal ids are ordered by a hash of the text.
+    Rows with the same id and text are one document, and each gets its result. Other columns pass
+    through, unless a result has their name. No rows give no rows.
     """
     cut = _cut(docs, min_lines, min_words, id_col, text_col)
     return unpack_rows(cut, {text_col: F.col("text"), "n_lines_deleted": F.col("deleted")})
@@ -148,7 +148,7 @@ def _longest_extension(min_lines: int) -> int:
 
 
 def _repeats(anchors: DataFrame, min_lines: int) -> DataFrame:
-    """The ``key`` and the ``first`` and ``last`` line of each extension that is not the earliest."""
+    """The ``key``, ``first`` and ``last`` line of each extension that is not the earliest."""
     recurring = anchors.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
     start, length = F.col("starts"), F.col("length")
     longest = F.least(F.lit(_longest_extension(min_lines)), F.size("hashes") - start)

@@ -24,7 +24,9 @@ def docs(spark):
         (7, "", "en", "a"),
         (None, line(8, 60_000), "en", "b"),
     ]
-    return with_clashing_columns(documents(spark, rows).withColumn("n_chars", F.lit(None).cast("long")))
+    return with_clashing_columns(
+        documents(spark, rows).withColumn("n_chars", F.lit(None).cast("long"))
+    )
 
 
 def test_every_stage_takes_effect(spark, docs):

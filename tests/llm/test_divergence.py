@@ -34,12 +34,21 @@ def counted_by_hand(text):
     repeated = {i + k for i, phrase in enumerate(phrases) if seen[phrase] > 1 for k in range(3)}
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(words) < 50 or 100 * len(repeated) > 50 * len(words)
-    return [len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated), failed]
+    return [
+        len(words),
+        sum(map(len, words)),
+        symbols,
+        len(lines) - len(set(lines)),
+        len(repeated),
+        failed,
+    ]
 
 
 def prose(seed, common=("the", "of", "and"), length=300):
     draw = random.Random(seed)
-    return " ".join(draw.choice(common) if draw.random() < 0.3 else w for w in random_words(seed, length))
+    return " ".join(
+        draw.choice(common) if draw.random() < 0.3 else w for w in random_words(seed, length)
+    )
 
 
 def test_counts_of_awkward_texts(spark):

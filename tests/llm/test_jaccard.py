@@ -85,10 +85,21 @@ def test_boundaries_and_awkward_texts(spark):
 
 
 def test_null_and_repeated_ids_extra_columns_and_no_rows(spark):
-    rows = [(None, "a"), (7, "a"), (7, "a"), (7, "b"), (None, "c"), (9, None), (9, None), (10, None)]
+    rows = [
+        (None, "a"), (7, "a"), (7, "a"), (7, "b"), (None, "c"), (9, None), (9, None), (10, None)
+    ]
     docs = with_clashing_columns(documents(spark, rows))
     assert Counter(jaccard_components(docs).collect()) == Counter(
-        [(None, 1, 7), (7, 1, 7), (7, 1, 7), (7, 1, 7), (None, 1, None), (9, 0, 9), (9, 0, 9), (10, 0, 10)]
+        [
+            (None, 1, 7),
+            (7, 1, 7),
+            (7, 1, 7),
+            (7, 1, 7),
+            (None, 1, None),
+            (9, 0, 9),
+            (9, 0, 9),
+            (10, 0, 10),
+        ]
     )
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns and kept_clashing_columns(kept)

@@ -15,7 +15,10 @@ from tests.support import sample_dir, table
 FIRST = "The river rose through the night and by morning the lower fields were gone. " * 3
 SECOND = "Nobody in the village could remember water standing that high in spring. " * 3
 ARTICLE = "\n\n".join(["Flood", FIRST.strip(), "So it was.", SECOND.strip(), "The end."])
-BODY = f"<p>{FIRST}<p>So it <i>was</i>.</p><div class='ad'>Buy now</div><p>{SECOND}</p><p>The end.</p>"
+BODY = (
+    f"<p>{FIRST}<p>So it <i>was</i>.</p><div class='ad'>Buy now</div>"
+    f"<p>{SECOND}</p><p>The end.</p>"
+)
 LINKS = "".join(f"<li><a href='/{i}'>Another story, number {i}</a>" for i in range(9))
 
 
@@ -32,14 +35,17 @@ def test_sample_articles(spark):
     "page",
     [
         f"<div><ul>{LINKS}</ul></div><div>We store a little data.</div><div><h1>Flood</h1></div>"
-        f"<div>{BODY}</div><div><p>Nice one!</p></div><div><ul>{LINKS}</ul></div><div>Imprint</div>",
+        f"<div>{BODY}</div><div><p>Nice one!</p></div><div><ul>{LINKS}</ul></div><div>Imprint",
         f"<body class='has-sidebar'><div id='cookieBanner'>{SECOND}</div><div><h1>Flood</h1>{BODY}"
         f"<div class='reader-comments'><p>{FIRST * 5}</div></div><div class=sidebar>{FIRST}</div>",
-        f"<header><h1>Site</h1></header><article><header><h1><a href='/'>Flood</a></h1></header>{BODY}"
-        f"<aside>{FIRST}</aside><form>Sign up</form><p hidden>x<footer>Tags</footer></article>{FIRST * 5}",
+        "<header><h1>Site</h1></header><article><header><h1><a href='/'>Flood</a></h1></header>"
+        f"{BODY}<aside>{FIRST}</aside><form>Sign up</form><p hidden>x<footer>Tags</footer>"
+        f"</article>{FIRST * 5}",
         f"<form><nav>{LINKS}</nav><main><h1>Flood</h1>{BODY}<ul>{LINKS}</ul></main></form>",
+        f"<main><article><h1>Flood</h1>{BODY}</article><div><p>{FIRST * 5}</div></main>",
+        f"<div><h1>Flood</h1>{BODY}</div><article><p>Also read this</article>",
     ],
-    ids=["unmarked", "classes", "article", "main"],
+    ids=["unmarked", "classes", "article", "main", "article in main", "teaser"],
 )
 def test_layouts(page):
     assert main_text(page) == ARTICLE
@@ -63,7 +69,11 @@ def test_markup(page, text):
     assert main_text(page) == text
 
 
-@given(st.lists(st.sampled_from("<p> </p> <li> <td> <tr> <div> </div> <main> <a <!-- ' = > & x".split())))
+@given(
+    st.lists(
+        st.sampled_from("<p> </p> <li> <td> <tr> <div> </div> <main> <a <!-- ' = > & x".split())
+    )
+)
 def test_any_soup_gives_tidy_blocks(pieces):
     text = main_text(" ".join(pieces))
     assert not text or all(block == " ".join(block.split()) != "" for block in text.split("\n\n"))
@@ -71,8 +81,12 @@ def test_any_soup_gives_tidy_blocks(pieces):
 
 def test_odd_rows(spark):
     deep = "<div>" * 50_000 + "<p>word</p>" * 50_000
-    pages = table(spark, "html string, text int", [(None, 1), ("", 1), ("a", 1), ("a", 1), (deep, 1)])
+    pages = table(
+        spark, "html string, text int", [(None, 1), ("", 1), ("a", 1), ("a", 1), (deep, 1)]
+    )
     result = extract_main_text(with_clashing_columns(pages))
-    assert [row.text for row in result.collect()] == ["", "", "a", "a", "\n\n".join(["word"] * 50_000)]
+    assert [row.text for row in result.collect()] == [
+        "", "", "a", "a", "\n\n".join(["word"] * 50_000)
+    ]
     assert kept_clashing_columns(result)
     assert extract_main_text(pages.limit(0)).count() == 0

@@ -35,10 +35,14 @@ def assert_meets_targets(plan, rows):
         sizes[source] += len(words_in(text))
     for row in plan:
         by_source[row.source].append(row)
-    assert Counter((r.doc_id, r.size) for r in plan) == Counter((r[0], len(words_in(r[1]))) for r in rows)
+    assert Counter((r.doc_id, r.size) for r in plan) == Counter(
+        (r[0], len(words_in(r[1]))) for r in rows
+    )
     for source, target in targets_by_hand(sizes).items():
         own = by_source[source]
-        assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2 + 1e-6
+        assert abs(
+            sum(row.taken for row in own) - target
+        ) <= max(row.size for row in own) / 2 + 1e-6
         for row in own:
             assert (row.source_size, row.target) == (sizes[source], pytest.approx(target))
             assert row.taken == row.copies * row.size <= 3 * row.size
@@ -51,7 +55,9 @@ def test_sample_sources_meet_their_targets(spark):
 
 
 def test_a_deep_tree_with_odd_rows_agrees_across_partitionings(spark):
-    rows = [(i, "w " * (1 + i % 7), "en", ["hot", "hot", "Z", "é", None][i % 5]) for i in range(600)]
+    rows = [
+        (i, "w " * (1 + i % 7), "en", ["hot", "hot", "Z", "é", None][i % 5]) for i in range(600)
+    ]
     rows += [
         (600, None, None, "silent"),
         (601, "", "en", "hot"),
@@ -63,7 +69,9 @@ def test_a_deep_tree_with_odd_rows_agrees_across_partitionings(spark):
     weights = cycled_weights(docs, (1, 2, 3))
     plan = plan_mix(docs, weights, fan_in=6)
     assert_meets_targets(plan.collect(), rows)
-    assert Counter(plan_mix(docs.repartition(5), weights, fan_in=6).collect()) == Counter(plan.collect())
+    assert Counter(
+        plan_mix(docs.repartition(5), weights, fan_in=6).collect()
+    ) == Counter(plan.collect())
 
     mixed = apply_mix(docs, plan)
     assert mixed.columns == docs.columns and kept_clashing_columns(mixed)

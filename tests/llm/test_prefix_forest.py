@@ -44,13 +44,19 @@ def test_recall_over_several_shards_and_blocks(spark):
 
 def test_ties_go_to_the_smaller_id(spark):
     rows = table(spark, LAYOUT, [(i, [0.1, 0.7, 0.3]) for i in range(300)])
-    found = nearest_neighbours(rows.where("vec_id = 2"), rows, settings=ForestSettings(shard_rows=100))
+    found = nearest_neighbours(
+        rows.where("vec_id = 2"), rows, settings=ForestSettings(shard_rows=100)
+    )
     assert [row.vec_id for row in found.orderBy("rank").collect()] == [0, 1, 3, 4, 5]
 
 
 def test_odd_rows(spark):
-    unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 0.0, 0.0]]
-    usable = [(0, [1.0, 0.0]), (1, [-1e300, 0.0]), (2, [0.0, 1e-300]), (3, [3.0, 4.0]), (3, [4.0, 3.0])]
+    unusable = [
+        None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 0.0, 0.0]
+    ]
+    usable = [
+        (0, [1.0, 0.0]), (1, [-1e300, 0.0]), (2, [0.0, 1e-300]), (3, [3.0, 4.0]), (3, [4.0, 3.0])
+    ]
     rows = table(spark, LAYOUT, [*usable, *usable, (None, [1.0, 0.0]), *enumerate(unusable, 10)])
     rows = with_clashing_columns(rows)
     found = nearest_neighbours(rows.where("vec_id = 0 OR vec_id >= 10"), rows)

@@ -23,7 +23,11 @@ def passes_luhn(number):
 
 def test_surrogates_keep_kind_and_format(spark):
     cases = [
-        ("email", "Jo.Doe7@mail.example.org", r"[A-Z][a-z]\.[A-Z][a-z]{2}\d@[a-z]{4}\.[a-z]{7}\.org"),
+        (
+            "email",
+            "Jo.Doe7@mail.example.org",
+            r"[A-Z][a-z]\.[A-Z][a-z]{2}\d@[a-z]{4}\.[a-z]{7}\.org",
+        ),
         ("email", "иван@example.com", r"[а-яё]{4}@[a-z]{7}\.com"),
         ("phone", "+1 (454) 555-0113", r"\+1 \([2-9]\d\d\) \d{3}-\d{4}"),
         ("phone", "+49 30 5550 1234", r"\+49 \d\d \d{4} \d{4}"),
@@ -43,16 +47,27 @@ def test_surrogates_keep_kind_and_format(spark):
         assert re.fullmatch(f"see {form}, then.", row.text) and value not in row.text
         assert row.entity_kinds == redone.entity_kinds == [kind]
     assert passes_luhn(once[4].text)
-    assert all(ours.text != theirs.text for ours, theirs in zip(once, replaced(spark, texts, "other")))
+    assert all(
+        ours.text != theirs.text for ours, theirs in zip(once, replaced(spark, texts, "other"))
+    )
 
 
 def test_names_keep_gender_script_and_coreference(spark):
-    texts = ["Mary Smith met John Smith and Dr. O'Neil , said Mary", "Анна Петрова", "Νίκος Παππάς", "Mr Smith"]
+    texts = [
+        "Mary Smith met John Smith and Dr. O'Neil , said Mary",
+        "Анна Петрова",
+        "Νίκος Παππάς",
+        "Mr Smith",
+    ]
     english, russian, greek, elsewhere = (row.text.split() for row in replaced(spark, texts))
-    assert english[0] == english[-1] != "Mary" and english[0] in GIVEN_NAMES["Latin", "female"].split()
+    assert english[0] == english[-1] != "Mary" and english[0] in GIVEN_NAMES[
+        "Latin", "female"
+    ].split()
     assert english[3] != "John" and english[3] in GIVEN_NAMES["Latin", "male"].split()
     assert english[1] == english[4] == elsewhere[1] not in ("Smith", english[7], "O'Neil")
-    assert russian[0] in GIVEN_NAMES["Cyrillic", "female"] and re.fullmatch("[А-Я][а-я]+ова", russian[1])
+    assert russian[0] in GIVEN_NAMES["Cyrillic", "female"] and re.fullmatch(
+        "[А-Я][а-я]+ова", russian[1]
+    )
     assert greek[0] in GIVEN_NAMES["Greek", "male"] and re.fullmatch("[Α-Ω][α-ω]+άς", greek[1])
 
 
@@ -72,9 +87,13 @@ def test_a_crowded_format_stays_distinct(spark, no_broadcast):
 
 
 def test_odd_rows_and_look_alikes(spark):
-    harmless = [None, "", "v1.2.3.4.5 on 2025-03-03, 4111111111111112, 300.1.1.1, the token: nothing"]
+    harmless = [
+        None, "", "v1.2.3.4.5 on 2025-03-03, 4111111111111112, 300.1.1.1, the token: nothing"
+    ]
     long_text = "write to a@example.com " * 30_000
-    rows = [(None, text) for text in harmless * 2] + [(1, long_text), (1, long_text), (1, "b@example.com")]
+    rows = [(None, text) for text in harmless * 2] + [
+        (1, long_text), (1, long_text), (1, "b@example.com")
+    ]
     docs = with_clashing_columns(documents(spark, rows)).withColumn("n_entities", F.lit("old"))
     result = replace_personal_data(docs, "test").cache()
     assert sorted(row.n_entities for row in result.collect()) == [0] * 6 + [1, 30_000, 30_000]
@@ -85,7 +104,10 @@ def test_odd_rows_and_look_alikes(spark):
 
 def test_sample_loses_its_personal_data_and_nothing_else(spark):
     private = r"[\w.]+@[\w.]+\w|\(\d{3}\) 555-\d{4}|(?:\d+\.){3}\d+|AKIA\w{16}|[0-9a-f]{18,}|\d{16}"
-    texts = {r.doc_id: r.text for r in jobs.pseudonymised_documents(spark, sample_dir("sf0.01")).collect()}
+    texts = {
+        r.doc_id: r.text
+        for r in jobs.pseudonymised_documents(spark, sample_dir("sf0.01")).collect()
+    }
     for doc in sample_rows("documents"):
         values = re.findall(private, doc["text"])
         values = [value for value in values if not value.isdigit() or passes_luhn(value)]

@@ -35,7 +35,9 @@ def test_a_deep_cascade_is_exact_over_its_universe(spark):
 
 
 def test_awkward_urls(spark):
-    rules = [*jobs.URL_RULES, ("allow", "a.io", "/x"), ("block", "io", "/xyz"), ("allow", "net", "/es/")]
+    rules = [
+        *jobs.URL_RULES, ("allow", "a.io", "/x"), ("block", "io", "/xyz"), ("allow", "net", "/es/")
+    ]
     blocklist = ["bad.org", "spam.example.com"]
     urls = [
         None,
@@ -56,22 +58,32 @@ def test_awkward_urls(spark):
         "http://spam.example.com/de/",
         "http://" + "a." * 100_000 + "net/fr/" + "b" * 100_000,
     ]
-    pages = with_clashing_columns(table(spark, "url string, host int", [(url, 1) for url in urls * 2]))
+    pages = with_clashing_columns(
+        table(spark, "url string, host int", [(url, 1) for url in urls * 2])
+    )
     rule_table = table(spark, RULE_LAYOUT, [*rules, ("block", None, "/")])
     domains = table(spark, "domain string", [(domain,) for domain in [*blocklist, None]])
     judged = judge_urls(pages, rule_table, domains)
     assert judged.count() == 2 * len(urls) and kept_clashing_columns(judged)
     for row in judged.collect():
-        assert (row.host, row.path, row.rule, row.verdict) == judged_by_hand(row.url, rules, blocklist)
-    assert not re.search("Join|Exchange|Python", judged._jdf.queryExecution().executedPlan().toString())
+        assert (row.host, row.path, row.rule, row.verdict) == judged_by_hand(
+            row.url, rules, blocklist
+        )
+    assert not re.search(
+        "Join|Exchange|Python", judged._jdf.queryExecution().executedPlan().toString()
+    )
 
     assert judge_urls(pages.limit(0), rule_table, domains).count() == 0
-    assert judge_urls(pages, rule_table.limit(0), domains.limit(0)).where("verdict != 'allow'").isEmpty()
+    assert judge_urls(
+        pages, rule_table.limit(0), domains.limit(0)
+    ).where("verdict != 'allow'").isEmpty()
 
 
 def test_sample_verdicts(spark):
     urls = {page["page_id"]: page["url"] for page in sample_rows("pages", "sf0.1")}
-    blocklist = {found[0] for url in urls.values() if (found := re.search(r"\w+-\w+\.example\.\w+", url))}
+    blocklist = {
+        found[0] for url in urls.values() if (found := re.search(r"\w+-\w+\.example\.\w+", url))
+    }
     judged = jobs.url_verdicts(spark, sample_dir("sf0.1")).collect()
     assert len(judged) == len(urls) and blocklist
     for row in judged:

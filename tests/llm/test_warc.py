@@ -32,12 +32,14 @@ def test_sample_pages_round_trip(spark):
 
 
 def test_odd_pages_and_a_crowd_of_copies(spark, tmp_path, no_broadcast):
+    # A page that poses as a record, made up for the test.
+    forged_record = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"
     pages = [(i, f"http://example.com/{i}", "<p>copy</p>") for i in range(100, 400)]
     pages += [
         (1, None, None),
         (2, "", ""),
         (None, "http://example.com/", ""),
-        (3, "http://example.com/é \r\nWARC-Type: fake", "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n\x00é"),
+        (3, "http://example.com/é \r\nWARC-Type: fake", forged_record + "\x00é"),
         (4, "http://example.com/long", "𝄞" * 3_000_000),
         (5, "http://example.com/twice", "twice"),
         (5, "http://example.com/twice", "twice"),
@@ -85,7 +87,9 @@ def test_assembly_follows_links_in_any_direction_across_files(spark, tmp_path):
     (tmp_path / "first.warc.gz").write_bytes(b"".join(first))
     (tmp_path / "second.warc").write_bytes(gzip.decompress(b"".join(second)))
     captures = warc.assemble_captures(warc.read_records(spark, str(tmp_path)))
-    ids = captures.select("capture_id", "response.record_id", "requests.record_id", "metadata.record_id")
+    ids = captures.select(
+        "capture_id", "response.record_id", "requests.record_id", "metadata.record_id"
+    )
     assert sorted(ids.collect()) == [
         ("a", "a", ["a-request"], ["a-note"]),
         ("b", "b", ["b-request"], ["b-note", "b-other"]),

@@ -30,7 +30,9 @@ def deleted_by_hand(rows, min_lines=3, min_words=50):
 
 def test_sample_matches_brute_force(spark):
     rows = [(doc["doc_id"], doc["text"]) for doc in sample_rows("documents")]
-    assert sorted(jobs.deduplicated_lines(spark, sample_dir("sf0.01")).collect()) == deleted_by_hand(rows)
+    assert sorted(
+        jobs.deduplicated_lines(spark, sample_dir("sf0.01")).collect()
+    ) == deleted_by_hand(rows)
 
 
 @pytest.mark.parametrize(("min_lines", "min_words"), [(1, 9), (3, 5), (5, 8)])
@@ -38,7 +40,9 @@ def test_few_distinct_lines_match_brute_force(spark, no_broadcast, min_lines, mi
     draw = random.Random(min_lines)
     lines = ["", " \r", "a", " a\r", "b", "c", "d e", "f g h", "i j k l m", *map(str, range(4))]
     rows = [(i, "\n".join(draw.choices(lines, k=draw.randrange(25)))) for i in range(300)]
-    found = delete_repeated_runs(documents(spark, rows).select("doc_id", "text"), min_lines, min_words)
+    found = delete_repeated_runs(
+        documents(spark, rows).select("doc_id", "text"), min_lines, min_words
+    )
     assert sorted(found.collect()) == deleted_by_hand(rows, min_lines, min_words)
 
 
