@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from playtally.audience.taste import summarize_listening
 from playtally.operators.joins import lookup_join
 from playtally.operators.sequences import SESSION_GAP
-from playtally.operators.skew import by_key_size
+from playtally.operators.skew import KeySizes, by_key_size
 from playtally.operators.spans import as_spans, number_sessions, slot_spans, with_session_slot
 from playtally.schemas import PLAY_KEY
 from playtally.scratch import materialize
@@ -24,17 +24,22 @@ def listening_sessions(
     look up the session of their slot. So no step holds a whole session, which for a shared
     account that never pauses is its entire history.
     """
+    sizes = KeySizes(plays, expected=["user_id", "track_id"])
 
-    def summarize(numbered: DataFrame, rows: DataFrame) -> DataFrame:
-        return summarize_listening(numbered, ["user_id", "session_number"], tracks, skew_of=rows)
+    def summarize(numbered: DataFrame) -> DataFrame:
+        return summarize_listening(numbered, ["user_id", "session_number"], tracks, skew_of=sizes)
 
     def from_plays(rows: DataFrame) -> DataFrame:
-        return summarize(number_sessions(as_spans(rows), max_gap), rows)
+        return summarize(number_sessions(as_spans(rows), max_gap))
 
     def from_slots(rows: DataFrame) -> DataFrame:
+        rows = materialize(rows, "busy-accounts")
         numbered = number_sessions(slot_spans(rows, max_gap), max_gap)
-        sessions = materialize(numbered.select("user_id", "slot", "session_number"), "sessions")
+        slots = materialize(numbered.drop("first_play", "last_play"), "sessions")
         spans = as_spans(with_session_slot(rows, max_gap))
-        return summarize(lookup_join(spans, sessions, ["user_id", "slot"]), rows)
+        slot_sizes = KeySizes(slots, weight="plays")
+        return summarize(
+            lookup_join(spans, slots.drop("plays"), ["user_id", "slot"], skew_of=slot_sizes)
+        )
 
-    return by_key_size(plays.select(*PLAY_KEY, "seq"), "user_id", from_plays, from_slots)
+    return by_key_size(plays.select(*PLAY_KEY, "seq"), "user_id", from_plays, from_slots, sizes)

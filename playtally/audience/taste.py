@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from playtally.catalogue.lookups import track_genre_lists
 from playtally.functions.aggregates import leader
 from playtally.operators.joins import lookup_join
+from playtally.operators.skew import KeySizes
 from playtally.operators.spans import covering_span
 
 
 def summarize_listening(
-    spans: DataFrame, by: Sequence[str], tracks: DataFrame, skew_of: DataFrame
+    spans: DataFrame, by: Sequence[str], tracks: DataFrame, skew_of: DataFrame | KeySizes
 ) -> DataFrame:
     """Each group's covering span, ``distinct_tracks`` and ``top_genre``, from spans of one track.
 

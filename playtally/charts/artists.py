@@ -10,6 +10,8 @@ from playtally.functions.aggregates import leader
 from playtally.operators.joins import lookup_join
 from playtally.operators.plays import plays_per_track, with_hour
 from playtally.operators.ranking import top_rows
+from playtally.operators.skew import KeySizes
+from playtally.scratch import materialize
 
 
 def top_artists_per_hour(plays: DataFrame, tracks: DataFrame, k: int = 5) -> DataFrame:
@@ -32,9 +34,9 @@ def artist_kpis(plays: DataFrame, tracks: DataFrame) -> DataFrame:
     """Each played artist's plays, audience, tracks, mean track length and most played track."""
     credits = track_artists(tracks)
     lengths = tracks.groupBy("track_id").agg(F.max("duration_ms").cast("double").alias("length"))
+    counts = materialize(plays_per_track(plays), "track-plays")
     volume = (
-        plays_per_track(plays)
-        .join(lengths, "track_id")
+        counts.join(lengths, "track_id")
         .join(credits, "track_id")
         .groupBy("artist")
         .agg(
@@ -46,7 +48,7 @@ def artist_kpis(plays: DataFrame, tracks: DataFrame) -> DataFrame:
     )
     heard = plays.select("user_id", "track_id").distinct()
     audience = (
-        lookup_join(heard, credits, "track_id", skew_of=plays)
+        lookup_join(heard, credits, "track_id", skew_of=KeySizes(counts, weight="plays"))
         .groupBy("artist")
         .agg(F.count_distinct("user_id").alias("unique_listeners"))
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from playtally.catalogue.lookups import listing_counts, track_genres
 from playtally.functions.wallclock import date_of
 from playtally.operators.joins import lookup_join
+from playtally.operators.plays import plays_per_track, with_hour
 from playtally.scratch import materialize
 
 # 2 ** 15 registers give a standard error of 0.6%, so an error of 5% is over eight of them.
@@ -35,16 +36,18 @@ def approx_hourly_kpis(
     # A sketch ignores empty text, which is a track id like any other, so it gets the id's hash.
     track_hash = F.xxhash64("track_id")
     diversity = F.least(F.col("distinct_tracks") / F.col("joined_rows"), F.lit(1.0))
-    return (
-        lookup_join(plays.drop("delivered_at"), multiplied, "track_id", "left")
-        .groupBy(F.hour("listen_time").alias("hour"))
-        .agg(
-            F.sum(F.coalesce("listings", F.lit(1))).alias("joined_rows"),
-            F.hll_sketch_estimate(_sketch("user_id", lg_registers)).alias("unique_listeners"),
-            F.hll_sketch_estimate(_sketch(track_hash, lg_registers)).alias("distinct_tracks"),
-        )
-        .withColumn("track_diversity_index", diversity)
+    plays = with_hour(plays)
+    volume = (
+        plays_per_track(plays, "hour")
+        .join(multiplied, "track_id", "left")
+        .groupBy("hour")
+        .agg(F.sum(F.col("plays") * F.coalesce("listings", F.lit(1))).alias("joined_rows"))
+    )
+    estimates = plays.groupBy("hour").agg(
+        F.hll_sketch_estimate(_sketch("user_id", lg_registers)).alias("unique_listeners"),
+        F.hll_sketch_estimate(_sketch(track_hash, lg_registers)).alias("distinct_tracks"),
     )
+    return volume.join(estimates, "hour").withColumn("track_diversity_index", diversity)
 
 
 def daily_genre_audiences(

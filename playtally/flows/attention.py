@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from playtally.functions.wallclock import in_seconds
 from playtally.operators.joins import lookup_join
 from playtally.operators.sequences import neighbouring_plays, same_track_runs
+from playtally.operators.skew import KeySizes
 
 
 def track_skip_rates(plays: DataFrame, tracks: DataFrame, skip_seconds: float = 30) -> DataFrame:
@@ -24,11 +25,12 @@ def track_skip_rates(plays: DataFrame, tracks: DataFrame, skip_seconds: float =
         .agg((F.max("duration_ms") / 1000).alias("length"))
         .where("length > 0")
     )
-    judged = neighbouring_plays(plays).drop("next_track_id")
+    sizes = KeySizes(plays, expected=["user_id", "track_id"])
+    judged = neighbouring_plays(plays, sizes=sizes).drop("next_track_id")
     heard, length = F.col("heard"), F.col("length")
     skips = F.count_if((heard < skip_seconds) & (heard < length))
     return (
-        lookup_join(judged, lengths, "track_id", skew_of=plays)
+        lookup_join(judged, lengths, "track_id", skew_of=sizes)
         .withColumn("heard", in_seconds(F.col("next_time") - F.col("listen_time")))
         .groupBy("track_id")
         .agg(

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from playtally.operators.graphs import stationary_distribution
 from playtally.operators.ranking import top_rows
 from playtally.operators.sequences import neighbouring_plays
+from playtally.operators.skew import KeySizes
 
 
-def track_transitions(plays: DataFrame) -> DataFrame:
+def track_transitions(plays: DataFrame, sizes: KeySizes | None = None) -> DataFrame:
     """How often, and by how many listeners, each track is followed by a different one."""
     return (
-        neighbouring_plays(plays)
+        neighbouring_plays(plays, sizes=sizes)
         .where("track_id != next_track_id")
         .groupBy("track_id", "next_track_id")
         .agg(F.count_distinct("user_id").alias("listeners"), F.count("*").alias("transitions"))

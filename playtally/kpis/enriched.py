@@ -9,6 +9,7 @@ from playtally.catalogue.lookups import listing_counts
 from playtally.functions.parsing import to_number
 from playtally.functions.tracks import engagement_score
 from playtally.operators.joins import lookup_join
+from playtally.operators.skew import KeySizes
 from playtally.scratch import materialize
 
 _TRACK_ATTRIBUTES = ("track_genre", "artists", "duration_ms", "popularity", "engagement_score")
@@ -39,7 +40,8 @@ def enrich_plays(plays: DataFrame, tracks: DataFrame) -> DataFrame:
     every play of a hit into one task.
     """
     listings = materialize(played_listings(plays, tracks), "played-listings")
-    return lookup_join(plays, listings, "track_id").select(
+    sizes = KeySizes(listings.select("track_id", "play_count").distinct(), weight="play_count")
+    return lookup_join(plays, listings, "track_id", skew_of=sizes).select(
         "seq",
         "user_id",
         "track_id",

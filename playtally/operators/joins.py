@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.operators.skew import hot_keys
+from playtally.operators.skew import KeySizes, with_pieces
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -22,7 +21,7 @@ def lookup_join(
     dimension: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
-    skew_of: DataFrame | None = None,
+    skew_of: DataFrame | KeySizes | None = None,
 ) -> DataFrame:
     """Equi-join ``facts`` to a ``dimension`` that has few rows per key.
 
@@ -31,8 +30,8 @@ def lookup_join(
     its dimension rows are repeated for each. The salt is a hash of the whole fact row, so that a
     retried task salts as before; keep a column such as ``seq`` to tell equal facts apart.
 
-    Finding the hot keys takes a pass over the facts. Where they are costly to compute, give a
-    cheaper table with the same hot keys as ``skew_of``.
+    Finding the hot keys takes a pass over the facts. To save it, give as ``skew_of`` a cheaper
+    table with the same hot keys, or key sizes that the query has found already.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot keep unmatched dimension rows: {how}")
@@ -40,25 +39,15 @@ def lookup_join(
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
 
-    salts = hot_keys(facts if skew_of is None else skew_of, keys)
-    if not salts:
+    source = facts if skew_of is None else skew_of
+    hot = (source if isinstance(source, KeySizes) else KeySizes(source)).hot(keys)
+    if not hot:
         return facts.join(dimension, keys, how)
-    salted_facts = _with_salt_count(facts, keys, salts).withColumn(
-        "_salt", F.pmod(F.xxhash64("*"), "_salts")
+    salted_facts = with_pieces(facts, keys, hot).withColumn(
+        "_salt", F.pmod(F.xxhash64("*"), "_pieces")
     )
-    repeated_dimension = _with_salt_count(dimension, keys, salts).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-    )
-    joined = salted_facts.join(repeated_dimension.drop("_salts"), [*keys, "_salt"], how)
-    return joined.drop("_salt", "_salts")
-
-
-def _with_salt_count(table: DataFrame, keys: list[str], salts: dict[int, int]) -> DataFrame:
-    # Two numbers per hot key, and there are under four of those per shuffle partition.
-    spread = pa.table({"_key_hash": list(salts), "_salts": list(salts.values())})
-    return (
-        table.withColumn("_key_hash", F.xxhash64(*keys))
-        .join(F.broadcast(table.sparkSession.createDataFrame(spread)), "_key_hash", "left")
-        .withColumn("_salts", F.coalesce("_salts", F.lit(1)))
-        .drop("_key_hash")
+    repeated_dimension = with_pieces(dimension, keys, hot).withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
     )
+    joined = salted_facts.join(repeated_dimension.drop("_pieces"), [*keys, "_salt"], how)
+    return joined.drop("_salt", "_pieces")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playtally.functions.wallclock import slot_of
-from playtally.operators.skew import by_key_size
+from playtally.operators.skew import KeySizes, by_key_size
 from playtally.schemas import PLAY_KEY
 
 SESSION_GAP = timedelta(minutes=30)
@@ -39,7 +39,10 @@ def number_stretches(rows: DataFrame, continues: Column, order: WindowSpec, name
 
 
 def neighbouring_plays(
-    plays: DataFrame, max_gap: timedelta = SESSION_GAP, slice_length: timedelta = SLICE_LENGTH
+    plays: DataFrame,
+    max_gap: timedelta = SESSION_GAP,
+    slice_length: timedelta = SLICE_LENGTH,
+    sizes: KeySizes | None = None,
 ) -> DataFrame:
     """Each distinct play that its listener follows with another within ``max_gap``.
 
@@ -50,6 +53,7 @@ def neighbouring_plays(
         "user_id",
         ordinary=lambda rows: _with_next(distinct_plays(rows), _in_order()),
         hot=partial(_with_next_by_slices, slice_length=slice_length),
+        sizes=sizes,
     )
     return followed.where(F.col("next_time") - F.col("listen_time") <= F.lit(max_gap)).drop("seq")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,26 +16,68 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(table: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The ``xxhash64`` of each hot key, with the number of pieces that it should be cut into.
+class KeySizes:
+    """The hot keys of a table, found when they are first needed and then remembered.
 
-    A piece is a quarter of the rows that an even shuffle gives each task, and a key is hot if it
-    has more rows than that. So there are fewer than four hot keys per shuffle partition, however
-    large the table is.
+    The first pass also counts the columns in ``expected``, so that one scan serves a whole query.
+    If the table is counted already, ``weight`` names the column with the rows that each stands for.
     """
-    counts = table.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
-    piece = counts.select(F.sum("count") / (4 * shuffle_partitions(table.sparkSession))).scalar()
-    sized = counts.select("key_hash", F.ceil(F.col("count") / piece).alias("pieces"))
-    return dict(sized.where("pieces > 1").collect())
 
+    def __init__(self, table: DataFrame, expected: Sequence[str] = (), weight: str | None = None):
+        self._table = table
+        self._expected = [(column,) for column in expected]
+        self._weight = F.col(weight) if weight else F.lit(1)
+        self._found: dict[tuple[str, ...], dict[int, int]] = {}
 
-def by_key_size(table: DataFrame, key: str, ordinary: Transform, hot: Transform) -> DataFrame:
+    def hot(self, keys: Sequence[str]) -> dict[int, int]:
+        """The ``xxhash64`` of each hot key, with the number of pieces that it should be cut into.
+
+        A piece is a quarter of the rows that an even shuffle gives each task, and a key is hot if
+        it has more rows than that. So there are fewer than four hot keys per shuffle partition,
+        however large the table is.
+        """
+        if tuple(keys) not in self._found:
+            self._count(sorted({tuple(keys), *self._expected} - self._found.keys()))
+        return self._found[tuple(keys)]
+
+    def _count(self, key_sets: list[tuple[str, ...]]) -> None:
+        hashes = F.posexplode(F.array(*(F.xxhash64(*keys) for keys in key_sets)))
+        counts = (
+            self._table.select(hashes.alias("which", "key_hash"), self._weight.alias("weight"))
+            .groupBy("which", "key_hash")
+            .agg(F.sum("weight").alias("rows"))
+        )
+        all_pieces = 4 * shuffle_partitions(self._table.sparkSession) * len(key_sets)
+        piece = counts.select(F.sum("rows") / all_pieces).scalar()
+        sized = counts.select("which", "key_hash", F.ceil(F.col("rows") / piece).alias("pieces"))
+        hot = sized.where("pieces > 1").collect()
+        for index, keys in enumerate(key_sets):
+            self._found[keys] = {key: pieces for which, key, pieces in hot if which == index}
+
+
+def with_pieces(table: DataFrame, keys: Sequence[str], hot: dict[int, int]) -> DataFrame:
+    """Add ``_pieces``: what :meth:`KeySizes.hot` found for the row's key, or else 1."""
+    # Two numbers per hot key, and there are under four of those per shuffle partition.
+    spread = pa.table({"_key_hash": list(hot), "_pieces": list(hot.values())})
+    return (
+        table.withColumn("_key_hash", F.xxhash64(*keys))
+        .join(F.broadcast(table.sparkSession.createDataFrame(spread)), "_key_hash", "left")
+        .withColumn("_pieces", F.coalesce("_pieces", F.lit(1)))
+        .drop("_key_hash")
+    )
+
+
+def by_key_size(
+    table: DataFrame, key: str, ordinary: Transform, hot: Transform, sizes: KeySizes | None = None
+) -> DataFrame:
     """Apply one of two equivalent per-key transforms to each key's rows, as suits their number.
 
     ``ordinary`` gets the keys that fit a task, partitioned by key, so that all of its windows and
     aggregates share a single shuffle. ``hot`` gets the others and must spread their rows itself.
     """
-    hot_hashes = list(hot_keys(table, [key]))
-    is_hot = F.xxhash64(key).isin(hot_hashes)
-    result = ordinary(table.where(~is_hot).repartition(key))
-    return result.unionByName(hot(table.where(is_hot))) if hot_hashes else result
+    hot_keys = (sizes or KeySizes(table)).hot([key])
+    if not hot_keys:
+        return ordinary(table.repartition(key))
+    marked = with_pieces(table, [key], hot_keys)
+    small, large = (marked.where(size).drop("_pieces") for size in ("_pieces = 1", "_pieces > 1"))
+    return ordinary(small.repartition(key)).unionByName(hot(large))

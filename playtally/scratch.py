@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,10 +18,14 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="playtally-"))
-    return context.getCheckpointDir()
+    return _folder_of_local_session()
+
+
+@cache
+def _folder_of_local_session() -> str:
+    return tempfile.mkdtemp(prefix="playtally-")
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:

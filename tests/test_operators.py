@@ -45,17 +45,19 @@ def test_a_lookup_refuses_joins_that_salting_would_falsify(spark):
 
 def test_hot_keys_are_those_above_a_quarter_of_a_tasks_share(spark):
     keys = table(spark, "k int", [(key,) for key in [0] * 1000 + [None] * 100 + [*range(1, 2101)]])
-    assert list(skew.hot_keys(keys, ["k"]).values()) == [10]
-    assert skew.hot_keys(keys.limit(0), ["k"]) == {}
+    assert list(skew.KeySizes(keys).hot(["k"]).values()) == [10]
+    assert skew.KeySizes(keys.limit(0)).hot(["k"]) == {}
+    counted = skew.KeySizes(keys.groupBy("k").count(), expected=["count"], weight="count")
+    assert counted.hot(["k"]) == skew.KeySizes(keys).hot(["k"])
 
 
 def assert_same_whoever_is_hot(monkeypatch, compute) -> None:
-    def all_keys(rows, keys):
-        return dict.fromkeys((row[0] for row in rows.select(F.xxhash64(*keys)).collect()), 2)
+    def all_keys(sizes, keys):
+        return {row[0]: 2 for row in sizes._table.select(F.xxhash64(*keys)).collect()}
 
     results = []
-    for hot_keys in (all_keys, lambda rows, keys: {}):
-        monkeypatch.setattr(skew, "hot_keys", hot_keys)
+    for hot_keys in (all_keys, lambda sizes, keys: {}):
+        monkeypatch.setattr(skew.KeySizes, "hot", hot_keys)
         results.append(compute())
     assert_same_rows(*results)
 

@@ -6,10 +6,12 @@ import re
 
 import pytest
 
+from playtally.audience.sessions import listening_sessions
 from playtally.charts.tracks import top_tracks_per_genre
 from playtally.kpis.enriched import enrich_plays
 from playtally.kpis.genre import genre_kpis
 from playtally.kpis.hourly import hourly_kpis
+from playtally.models.recommendations import track_recommendations
 from playtally.playlog.deliveries import delivered_before
 from playtally.sources.tables import read_plays_and_catalogue
 from tests.support import MONDAY, sample_dir
@@ -56,3 +58,21 @@ def test_a_large_catalogue_is_joined_with_salts(inputs):
 
 def test_charts_are_cut_down_before_the_shuffle(inputs):
     assert re.search("WindowGroupLimit .* 10, Partial", plan_of(top_tracks_per_genre(*inputs)))
+
+
+@pytest.mark.parametrize(
+    "query, most_passes", [(enrich_plays, 2), (listening_sessions, 3), (track_recommendations, 2)]
+)
+def test_hot_keys_are_found_without_extra_passes_over_the_log(spark, inputs, query, most_passes):
+    plays, tracks = inputs
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    result = query(plays.mapInArrow(count_rows, plays.schema), tracks)
+    result.collect()
+    assert plays.count() <= rows_read.value <= most_passes * plays.count()
+    assert "_salt" in plan_of(result)
