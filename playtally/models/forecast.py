@@ -10,18 +10,19 @@ from playtally.models.holdout import days_before, last_listen_date
 _BASELINE_WEEKS = 4
 
 
-def forecast_hourly_listeners(plays: DataFrame, history_weeks: int = 8) -> DataFrame:
+def forecast_hourly_listeners(plays: DataFrame, half_life_weeks: float = 12) -> DataFrame:
     """Each hour of the latest seven dates: its listeners, a ``baseline`` and a ``forecast``.
 
     The baseline is the hour's mean over the four weeks before. The forecast is the usual size of
     that day of the week, spread over the hours as on all earlier weekdays or weekend days; pooling
-    days for the shape takes out most of the noise of single hours. Neither sees the test week.
+    days for the shape takes out most of the noise of single hours. All history counts, with a
+    weight that halves every ``half_life_weeks``, so clocks that read 1970 weigh nothing. Neither
+    figure sees the test week.
     """
     last_date = last_listen_date(plays)
     age = F.col("age")
     audiences = (
         plays.withColumn("age", days_before(last_date))
-        .where(age < 7 * (1 + max(history_weeks, _BASELINE_WEEKS)))
         .groupBy(age, F.hour("listen_time").alias("hour"))
         .agg(F.count_distinct("user_id").alias("listeners"))
     )
@@ -30,6 +31,7 @@ def forecast_hourly_listeners(plays: DataFrame, history_weeks: int = 8) -> DataF
     )
 
     weeks_ago = F.floor(age / 7)
+    weight = F.when(weeks_ago > 0, F.pow(0.5, weeks_ago / half_life_weeks))
 
     def listeners_in_weeks(first: int, last: int) -> Column:
         return F.when(weeks_ago.between(first, last), F.col("listeners"))
@@ -41,8 +43,8 @@ def forecast_hourly_listeners(plays: DataFrame, history_weeks: int = 8) -> DataF
         .agg(
             F.sum(listeners_in_weeks(0, 0)).alias("unique_listeners"),
             F.sum(listeners_in_weeks(1, _BASELINE_WEEKS)).alias("recent"),
-            F.sum(listeners_in_weeks(1, history_weeks)).alias("past"),
-            F.count(listeners_in_weeks(1, history_weeks)).alias("weeks_seen"),
+            F.sum(weight * F.col("listeners")).alias("past"),
+            F.sum(weight).alias("weeks_seen"),
         )
         .withColumn("weekend", F.weekday("listen_date") >= 5)
     )

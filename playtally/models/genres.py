@@ -11,9 +11,6 @@ from playtally.functions.buckets import bucket_of
 from playtally.operators.joins import lookup_join
 from playtally.scratch import materialize
 
-# A voter speaks only for genres that make up this share of their tracks.
-_LEAST_SHARE = 0.2
-
 # Votes are whole numbers, so that their sums do not depend on the order of adding.
 _FULL_VOTE = 1_000_000
 
@@ -79,16 +76,16 @@ def _votes(links: DataFrame, labelled: DataFrame, doubt: int) -> DataFrame:
 
 
 def _ballots(links: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Each voter's vote for each of their main genres, and for the null genre.
+    """Each voter's vote for each of their genres, and for the null genre.
 
+    A vote is the square of the genre's share, so a voter of one taste outweighs many of all tastes.
     Every track is taken to have the null genre too. Its count is thus the voter's number of
     tracks here, and a track's number of voters later, without another pass over the links.
     """
     genres = F.array_append(F.coalesce("labels", F.array()), F.lit(None))
 
     def vote(tracks_in_genre: Column) -> Column:
-        share = tracks_in_genre / F.col("tracks")
-        return F.when(share >= _LEAST_SHARE, F.floor(share * _FULL_VOTE)).otherwise(0)
+        return F.ceil((tracks_in_genre / F.col("tracks")) ** 2 * _FULL_VOTE)
 
     return (
         lookup_join(links, labelled, "track_id", "left")
@@ -97,7 +94,6 @@ def _ballots(links: DataFrame, labelled: DataFrame) -> DataFrame:
         .count()
         .withColumn("tracks", F.max("count").over(Window.partitionBy("voter")))
         .withColumns({"if_not": vote(F.col("count")), "if_label": vote(F.col("count") - 1)})
-        .where("if_not > 0")
         .select("voter", "genre", *_CASES)
     )
 

@@ -1,11 +1,13 @@
 """Recommend tracks that a listener has not heard yet.
 
 The model is one step of listening: pick one of the listener's tracks in proportion to their plays,
-then go where other listeners go after that track, or else to a track picked by its audience. A
-track's score is the weight of getting there.
+then go where other listeners go after that track, or else to a track picked from the audience
+chart. A track's score is the weight of getting there. Every move counts: a common one is a lead
+from its own track, and the rare ones, which say little singly, are pooled. Their weight goes to the
+chart, in which each raises the track that it went to.
 
 Every unheard track has a score, but few need scoring. If none of a listener's tracks leads to a
-track, only its audience counts, so it can make their top k only as one of the first k unheard
+track, only the chart counts, so it can make their top k only as one of the first k unheard
 entries of the audience chart. The result is the exact top k, without pairing listeners with tracks.
 """
 
@@ -19,7 +21,7 @@ from playtally.models.holdout import days_before, last_listen_date
 from playtally.operators.joins import lookup_join
 from playtally.operators.plays import plays_per_track
 from playtally.operators.ranking import number_rows, top_rows
-from playtally.operators.skew import shuffle_partitions
+from playtally.operators.skew import KeySizes, shuffle_partitions
 from playtally.operators.stacking import union_by_name
 from playtally.scratch import materialize
 
@@ -30,11 +32,12 @@ _LEAST_SHARE = 0.02
 # Shares are damped by this many unseen plays, so that thin evidence leans on audience size.
 _SMOOTHING = 5
 
-# How much a track's audience counts beside the pull of the listener's own tracks.
+# How much of the weight that follows no lead goes to the chart.
 _AUDIENCE_WEIGHT = 0.5
 
-# Pulls are added as whole numbers, so that the order of adding cannot break a tie.
+# Pulls and shares are added as whole numbers, so that the order of adding cannot break a tie.
 _FULL_PULL = 10**15
+_FULL_SHARE = 10**7
 
 _CHART_PAGE = 10_000
 
@@ -43,8 +46,9 @@ def track_recommendations(
     plays: DataFrame, tracks: DataFrame, k: int = 10, holdout_days: int = 7
 ) -> DataFrame:
     """Recommendations learned without the last ``holdout_days``; a ``hit`` was played in them."""
-    listed = lookup_join(
-        plays.drop("delivered_at"), tracks.select("track_id").distinct(), "track_id", "left_semi"
+    catalogued = tracks.select("track_id").distinct()
+    listed = materialize(
+        lookup_join(plays.drop("delivered_at"), catalogued, "track_id", "left_semi"), "listed-plays"
     )
     is_held_out = days_before(last_listen_date(listed)) < holdout_days
     played_later = listed.where(is_held_out).select("user_id", "track_id", F.lit(True).alias("hit"))
@@ -58,25 +62,40 @@ def track_recommendations(
 def recommend(plays: DataFrame, k: int = 10) -> DataFrame:
     """For each listener, the ``k`` best of the tracks that only others have played."""
     heard = materialize(plays_per_track(plays, "user_id"), "heard")
-    chart = materialize(_audience_chart(heard), "audience-chart")
-    leads = materialize(_leads(plays, chart), "leads")
-    listeners = heard.groupBy("user_id").agg(
-        F.sum("plays").alias("all_plays"), F.count("*").alias("tracks")
+    heard_sizes = KeySizes(heard, expected=["user_id", "track_id"])
+    moves = materialize(_moves(plays, KeySizes(heard, weight="plays")), "moves")
+    chart = materialize(_audience_chart(heard, moves.where("NOT is_lead")), "audience-chart")
+    targets = chart.select(F.col("track_id").alias("next_track_id"), "audience_share")
+    leads = moves.where("is_lead").select("track_id", "next_track_id", "share")
+    leads = materialize(lookup_join(leads, targets, "next_track_id"), "leads")
+    led = leads.groupBy("track_id").agg(F.sum(F.floor(F.col("share") * _FULL_SHARE)).alias("led"))
+    all_plays = F.sum("plays") + _SMOOTHING
+    unled = 1 - F.zeroifnull(F.sum(F.col("plays") * F.col("led"))) / _FULL_SHARE / all_plays
+    listeners = materialize(
+        lookup_join(heard, led, "track_id", "left", skew_of=heard_sizes)
+        .groupBy("user_id")
+        .agg(
+            all_plays.alias("all_plays"),
+            F.count("*").alias("tracks"),
+            (_AUDIENCE_WEIGHT * unled).alias("chart_weight"),
+        ),
+        "listeners",
     )
-    pull = F.col("plays") / (F.col("all_plays") + _SMOOTHING) * F.col("share")
+    pull = F.col("plays") / F.col("all_plays") * F.col("share")
     followers = (
-        lookup_join(heard, listeners.drop("tracks"), "user_id")
-        .transform(lookup_join, leads, "track_id", skew_of=heard)
+        lookup_join(heard, listeners.drop("tracks"), "user_id", skew_of=heard_sizes)
+        .transform(lookup_join, leads, "track_id", skew_of=heard_sizes)
         .select(
             "user_id",
             F.col("next_track_id").alias("track_id"),
             F.floor(pull * _FULL_PULL).alias("pull"),
+            "chart_weight",
             "audience_share",
         )
     )
     own = heard.select("user_id", "track_id", F.lit(True).alias("is_heard"))
     total_pull = F.coalesce(F.sum("pull") / _FULL_PULL, F.lit(0.0))
-    score = total_pull + _AUDIENCE_WEIGHT * F.max("audience_share")
+    score = total_pull + F.max(F.col("chart_weight") * F.col("audience_share"))
     scored = (
         union_by_name([followers, _chart_entries(listeners, chart, k), own])
         .groupBy("user_id", "track_id")
@@ -86,26 +105,24 @@ def recommend(plays: DataFrame, k: int = 10) -> DataFrame:
     return top_rows(scored, ["user_id"], [F.desc("score"), "track_id"], k, "rec_rank")
 
 
-def _audience_chart(heard: DataFrame) -> DataFrame:
-    """Each track's ``audience_share`` and its ``position`` from the largest audience down."""
-    shares = heard.groupBy("track_id").agg(
-        (F.count("*") / max(heard.count(), 1)).alias("audience_share")
+def _audience_chart(heard: DataFrame, rare_moves: DataFrame) -> DataFrame:
+    """Each track's ``audience_share`` of listeners and rare moves, and its ``position`` by that."""
+    arrivals = heard.select("track_id", F.lit(1).alias("listeners")).unionByName(
+        rare_moves.select(F.col("next_track_id").alias("track_id"), "listeners")
     )
+    total = arrivals.agg(F.sum("listeners")).first()[0] or 1
+    shares = arrivals.groupBy("track_id").agg((F.sum("listeners") / total).alias("audience_share"))
     return number_rows(shares, [F.desc("audience_share"), "track_id"], "position")
 
 
-def _leads(plays: DataFrame, chart: DataFrame) -> DataFrame:
-    """The tracks that each track leads to, with their ``share`` of its onward moves."""
-    moves = materialize(track_transitions(plays).drop("transitions"), "moves")
+def _moves(plays: DataFrame, sizes: KeySizes) -> DataFrame:
+    """Each move with its ``share`` of those from its track, and whether it ``is_lead``."""
+    moves = materialize(track_transitions(plays, sizes).drop("transitions"), "transitions")
     totals = moves.groupBy("track_id").agg(F.sum("listeners").alias("onward"))
     listeners, onward = F.col("listeners"), F.col("onward")
-    targets = chart.select(F.col("track_id").alias("next_track_id"), "audience_share")
-    return (
-        lookup_join(moves.where(listeners >= _LEAST_LISTENERS), totals, "track_id")
-        .where(listeners >= _LEAST_SHARE * onward)
-        .select("track_id", "next_track_id", (listeners / (onward + _SMOOTHING)).alias("share"))
-        .transform(lookup_join, targets, "next_track_id", skew_of=moves)
-    )
+    is_lead = (listeners >= _LEAST_LISTENERS) & (listeners >= _LEAST_SHARE * onward)
+    shares = {"share": listeners / (onward + _SMOOTHING), "is_lead": is_lead}
+    return lookup_join(moves, totals, "track_id").withColumns(shares)
 
 
 def _chart_entries(listeners: DataFrame, chart: DataFrame, k: int) -> DataFrame:
@@ -118,6 +135,6 @@ def _chart_entries(listeners: DataFrame, chart: DataFrame, k: int) -> DataFrame:
     positions = (
         listeners.withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(_CHART_PAGE))))
         .repartition(shuffle_partitions(chart.sparkSession), "user_id", "start")
-        .select("user_id", F.explode(page).alias("position"))
+        .select("user_id", "chart_weight", F.explode(page).alias("position"))
     )
     return lookup_join(positions, chart, "position").drop("position")

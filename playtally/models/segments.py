@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from playtally.catalogue.lookups import track_genres
 from playtally.operators.joins import lookup_join
-from playtally.scratch import materialize
-
-# The clustering has an axis for each of this many most played genres, and one for all others.
-_MOST_AXES = 500
+from playtally.operators.ranking import number_rows
+from playtally.scratch import materialize, temporary_dir
+from playtally.sinks.files import write_parquet
 
 
 def listener_taste_segments(
@@ -37,21 +37,25 @@ def _genre_shares(plays: DataFrame, tracks: DataFrame) -> DataFrame:
 
 
 def _assign_segments(shares: DataFrame, segments: int, seed: int) -> DataFrame:
-    weights = shares.groupBy("track_genre").agg(F.sum("share").alias("weight"))
-    leading = weights.orderBy(F.desc("weight"), "track_genre").take(_MOST_AXES)
-    genres = sorted(row.track_genre for row in leading)
-    if not genres:
-        return shares.select("user_id", F.lit(0).alias("segment"))
-
-    mixes = (
-        shares.withColumn("axis", F.array_position(F.lit(genres), F.col("track_genre")))
-        .groupBy("user_id")
-        .pivot("axis", list(range(len(genres) + 1)))
-        .sum("share")
-        .fillna(0.0)
+    genres = number_rows(shares.select("track_genre").distinct(), ["track_genre"], "number")
+    axes = materialize(genres.selectExpr("track_genre", "int(number - 1) AS axis"), "genre-axes")
+    entries = F.sort_array(F.collect_list(F.struct("axis", "share")))
+    # No built-in function makes a sparse vector, but Parquet stores one as this struct.
+    sparse = F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
+        F.lit(axes.count()).alias("size"),
+        entries["axis"].alias("indices"),
+        entries["share"].alias("values"),
     )
-    assembler = VectorAssembler(inputCols=mixes.columns[1:], outputCol="features")
-    points = materialize(assembler.transform(mixes).select("user_id", "features"), "genre-mixes")
+    spark, path = shares.sparkSession, temporary_dir(shares.sparkSession, "genre-mixes")
+    mixes = lookup_join(shares, axes, "track_genre").groupBy("user_id").agg(
+        sparse.alias("features")
+    )
+    if len(write_parquet(mixes, path).select("features").distinct().take(2)) < 2:
+        return shares.select("user_id", F.lit(0).alias("segment")).distinct()
+
+    layout = StructType([mixes.schema["user_id"], StructField("features", VectorUDT())])
+    points = spark.read.schema(layout).parquet(path)
     clustering = KMeans(k=segments, seed=seed, maxIter=50, tol=0.005, predictionCol="segment")
     return clustering.fit(points).transform(points).drop("features")
 

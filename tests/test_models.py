@@ -10,10 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from playtally.flows.transitions import track_transitions
-from playtally.models import churn, forecast, genres, jobs, popularity, recommendations
+from playtally.models import churn, forecast, genres, jobs, popularity, recommendations, segments
 from playtally.models.holdout import days_before, last_listen_date
 from playtally.sources.tables import read_catalogue, read_plays, read_table
-from tests.support import assert_same_rows, at, facts, play_log, rows_of, sample_dir
+from tests.support import assert_same_rows, at, catalogue, facts, play_log, rows_of, sample_dir
 
 
 def with_other_listeners_lately(plays, days):
@@ -51,6 +51,12 @@ class TestForecast:
         )
         assert_same_rows(*forecasts)
 
+    def test_old_weeks_count_and_unset_clocks_do_not(self, spark):
+        old = [(user, "a", at(weeks=-20)) for user in range(6)]
+        plays = play_log(spark, [*old, (1, "a", at(weeks=-2878)), (1, "a", at())])
+        week = forecast.forecast_hourly_listeners(plays).where("forecast > 0")
+        assert rows_of(week.select("hour", "forecast")) == [(0, pytest.approx(6))]
+
 
 class TestChurn:
     def test_listeners_and_outcomes(self, spark, data_dir):
@@ -108,6 +114,15 @@ class TestSegments:
         result = jobs.listener_taste_segments(spark, sample_dir("sf0.01")).toPandas()
         assert (result.distance**2).sum() <= 0.8 * ((mixes - mixes.mean()) ** 2).to_numpy().sum()
 
+    def test_rare_genres_are_told_apart_among_many(self, spark):
+        tracks = catalogue(spark, [(str(n), f"genre {n}", "Ann", 1, "1") for n in range(570)])
+        broad = spark.range(1_200 * 563).selectExpr(
+            "id AS seq", "id DIV 563 AS user_id", "string(id % 563) AS track_id"
+        )
+        narrow = spark.range(14).selectExpr("-id - 1", "-id - 1", "string(563 + id % 7)")
+        result = segments.listener_taste_segments(broad.union(narrow), tracks)
+        assert result.agg(F.max("distance")).first()[0] < 1e-6
+
 
 class TestPopularity:
     def test_known_values_and_plays(self, spark, data_dir):
@@ -171,6 +186,13 @@ class TestGenres:
         )
         assert_same_rows(*predictions)
 
+    def test_a_small_share_still_votes(self, spark):
+        own = ["folk", "folk", *(f"genre {n}" for n in range(10)), None]
+        rows = [(f"a{n}", genre, "Ann", 1, "1") for n, genre in enumerate(own)]
+        rows += [(f"b{n}", "pop", "Bob", 1, "1") for n in range(30)]
+        result = genres.predict_missing_genres(catalogue(spark, rows), play_log(spark, []))
+        assert result.where("n_labels = 0").first().predicted_genre == "folk"
+
 
 class TestRecommendations:
     @staticmethod
@@ -220,8 +242,9 @@ class TestRecommendations:
         onward = moves.sum(axis=1)
         is_lead = (moves >= 2) & moves.ge(0.02 * onward, axis=0)
         leads = moves.where(is_lead, 0).div(onward + 5, axis=0)
-        audience = (counts > 0).sum() / (counts > 0).to_numpy().sum()
-        scores = counts.div(counts.sum(axis=1) + 5, axis=0) @ leads + 0.5 * audience
+        arrivals = (counts > 0).sum() + moves.mask(is_lead, 0).sum()
+        pulls = counts.div(counts.sum(axis=1) + 5, axis=0) @ leads
+        scores = pulls + 0.5 * np.outer(1 - pulls.sum(axis=1), arrivals / arrivals.sum())
 
         result = recommendations.recommend(plays).toPandas().sort_values("rec_rank")
         for user, entries in result.groupby("user_id"):
