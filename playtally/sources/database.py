@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import pairwise
+from numbers import Number
 
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.types import IntegralType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegralType, StructType
 
 
 @dataclass(frozen=True)
@@ -14,9 +16,9 @@ class Database:
     """Connection settings of a database. Its JDBC jar must be on Spark's class path.
 
     ``properties`` are Spark's JDBC options, such as ``user`` and ``password``. A table is read in
-    ``connections`` ranges of its first integer column, or of the numeric or date column that
-    ``split_columns`` names for it; choose one with an index. Each range is a transaction of its
-    own, so read from a replica or at a quiet time.
+    ``connections`` ranges with equal numbers of rows. They are ranges of the column that
+    ``split_columns`` names for it, or else of its first id or integer column; choose a key with an
+    index. Each range is a transaction of its own, so read from a replica or at a quiet time.
     """
 
     url: str = field(repr=False)
@@ -35,28 +37,51 @@ class Database:
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """All rows and columns of ``table``. Times without a zone stay without one."""
         whole = self._load(spark, dbtable=table)
-        integers = (item.name for item in whole.schema if isinstance(item.dataType, IntegralType))
-        column = self.split_columns.get(table) or next(integers, None)
-        lowest, highest = self._bounds(spark, table, column) if column else (None, None)
-        if lowest is None:
+        name = self.split_columns.get(table) or _likely_key(whole.schema)
+        if name is None:
             return whole
-        return self._load(
-            spark,
-            dbtable=table,
-            partitionColumn=column,
-            lowerBound=str(lowest),
-            upperBound=str(highest),
-            numPartitions=str(self.connections),
+        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        column = dialect.quoteIdentifier(name)
+        bounds = [
+            value if isinstance(value, Number) else dialect.compileValue(str(value))
+            for value in self._quantiles(spark, table, column)
+        ]
+        if not bounds:
+            return whole
+        ranges = [
+            f"{column} IS NULL OR {column} <= {bounds[0]}",
+            *(f"{column} > {low} AND {column} <= {high}" for low, high in pairwise(bounds)),
+            f"{column} > {bounds[-1]}",
+        ]
+        return spark.read.jdbc(self.url, table, predicates=ranges, properties=self._options())
+
+    def _quantiles(self, spark: SparkSession, table: str, column: str) -> list:
+        """The distinct values that end each range but the last, in the database's own order."""
+        (filled,) = self._load(spark, query=f"SELECT COUNT({column}) AS n FROM {table}").first()
+        ordered = f"SELECT {column} FROM {table} WHERE {column} IS NOT NULL ORDER BY {column}"
+        ranks = {int(filled) * part // self.connections for part in range(1, self.connections)}
+        queries = (
+            f"{ordered} OFFSET {rank - 1} ROWS FETCH FIRST 1 ROW ONLY"
+            for rank in sorted(ranks - {0})
         )
+        rows = (row for query in queries for row in self._load(spark, query=query).collect())
+        return list(dict.fromkeys(value for (value,) in rows))
 
-    def _bounds(self, spark: SparkSession, table: str, column: str) -> Row:
-        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        quoted = dialect.quoteIdentifier(column)
-        query = f"SELECT MIN({quoted}) AS lowest, MAX({quoted}) AS highest FROM {table}"
-        return self._load(spark, query=query).first()
+    def _options(self) -> dict[str, str]:
+        # Without a fetch size, PostgreSQL hands over a whole result at once.
+        return {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.properties}
 
     def _load(self, spark: SparkSession, **options: str) -> DataFrame:
-        # Without a fetch size, PostgreSQL hands over a whole result at once.
-        defaults = {"fetchsize": "10000", "preferTimestampNTZ": "true"}
-        settings = {**defaults, **self.properties, **options}
-        return spark.read.format("jdbc").options(url=self.url, **settings).load()
+        return spark.read.format("jdbc").options(url=self.url, **self._options() | options).load()
+
+
+def _likely_key(schema: StructType) -> str | None:
+    """The first column that is named as an id and can be ordered, or else the first integer."""
+    ids = [
+        column.name
+        for column in schema
+        if f"_{column.name}".lower().endswith(("_id", " id"))
+        and "LOB" not in column.metadata.get("jdbcClientType", "").upper()
+    ]
+    integers = [column.name for column in schema if isinstance(column.dataType, IntegralType)]
+    return next(iter(ids + integers), None)

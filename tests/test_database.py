@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from playtally.kpis.tables import KPI_LAYOUTS
 from playtally.schemas import USER_LAYOUT
@@ -104,3 +105,14 @@ def test_a_load_that_fails_on_its_last_row_leaves_the_earlier_loads_alone(spark,
     load(3)
     stored = database.read(spark, "hourly_kpis")
     assert rows_of(stored) == [(hour, 1, None, Decimal("0.5")) for hour in (0, 3)]
+
+
+def test_a_skewed_table_is_split_evenly_on_its_text_key(spark, database):
+    rows = [(f"{number}'", 7_200_000 if number == 1 else 200_000) for number in range(400)]
+    tracks = table(spark, "track_id string, duration_ms long", rows).coalesce(1)
+    tracks.write.option(
+        "createTableColumnTypes", "track_id VARCHAR(9)"
+    ).jdbc(database.url, "tracks")
+    read = replace(database, connections=8).read(spark, "tracks")
+    assert [row[1] for row in read.groupBy(F.spark_partition_id()).count().collect()] == [50] * 8
+    assert rows_of(read) == sorted(rows)
