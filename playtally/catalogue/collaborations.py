@@ -11,7 +11,7 @@ from playtally.operators.joins import lookup_join
 from playtally.scratch import materialize
 
 
-def artist_collaboration_groups(tracks: DataFrame) -> DataFrame:
+def artist_collaboration_groups(tracks: DataFrame, large_lineup: int = 32) -> DataFrame:
     """Each artist with the group that chains of shared credits put them in.
 
     ``group_id`` is the group's smallest name, and ``collaborators`` counts the artists who share
@@ -21,7 +21,7 @@ def artist_collaboration_groups(tracks: DataFrame) -> DataFrame:
     members = materialize(_lineup_members(tracks), "lineups")
     roots = connected_components(members.select("artist", "first_name"))
     artists = materialize(
-        _count_collaborators(members)
+        _count_collaborators(members, large_lineup)
         .join(roots.withColumnRenamed("node", "artist"), "artist", "left")
         .select("artist", F.coalesce("root", "artist").alias("group_id"), "collaborators"),
         "artists",
@@ -48,36 +48,37 @@ def _lineup_members(tracks: DataFrame) -> DataFrame:
     )
 
 
-def _count_collaborators(members: DataFrame) -> DataFrame:
-    """The number of other names in the union of each artist's lineups, without listing the pairs.
+def _count_collaborators(members: DataFrame, large_lineup: int) -> DataFrame:
+    """The number of other names in the union of each artist's lineups.
 
-    An artist's largest lineup counts by its size alone, and only those in their other lineups who
-    are not in that one are added. Artists who always appear together form a ``troupe`` and are
-    handled as one. So a choir costs a row per singer, however many guests it records with.
+    Artists who are in the same large lineups form a ``troupe``, and the union of those lineups is
+    counted once per troupe. Single artists are paired only within the small lineups, which gives
+    each credited name fewer than ``large_lineup`` rows. So two choirs cost a row per singer.
     """
-    fingerprint = (F.bit_xor(F.xxhash64("lineup", F.lit(seed))) for seed in range(2))
+    is_large = F.col("lineup_size") >= large_lineup
+    fingerprint = (
+        F.bit_xor(F.when(is_large, F.xxhash64("lineup", F.lit(seed)))) for seed in range(2)
+    )
     artists = materialize(
-        members.groupBy("artist").agg(
-            F.concat_ws(" ", *fingerprint).alias("troupe"),
-            F.max_by("lineup", F.struct("lineup_size", "lineup")).alias("largest"),
-            F.max("lineup_size").alias("in_largest"),
-        ),
-        "troupes",
+        members.groupBy("artist").agg(F.concat_ws(" ", *fingerprint).alias("troupe")), "troupes"
     )
-    seats = materialize(
-        lookup_join(members, artists, "artist").groupBy("lineup", "troupe", "largest").count(),
-        "seats",
+    seats = materialize(lookup_join(members.drop("first_name"), artists, "artist"), "seats")
+
+    blocks = seats.where(is_large).groupBy("lineup", "troupe").count()
+    other_blocks = blocks.withColumnRenamed("troupe", "other_troupe")
+    meetings = materialize(
+        lookup_join(blocks.drop("count"), other_blocks, "lineup").drop("lineup").distinct(),
+        "meetings",
     )
-    partners = seats.select("lineup", F.col("troupe").alias("partner"), "count")
-    elsewhere = materialize(
-        lookup_join(seats.where("lineup != largest").drop("count"), partners, "lineup")
-        .drop("lineup")
-        .distinct()
-        .join(partners.withColumnRenamed("lineup", "largest"), ["largest", "partner"], "left_anti")
-        .groupBy("troupe")
-        .agg(F.sum("count").alias("elsewhere")),
-        "further-partners",
+    in_large = meetings.groupBy("troupe").agg(F.sum("count").alias("in_large"))
+
+    small = seats.where(~is_large).select("lineup", "artist", "troupe")
+    pairs = small.join(small.toDF("lineup", "partner", "other_troupe"), "lineup")
+    only_in_small = (
+        lookup_join(pairs, meetings.drop("count"), ["troupe", "other_troupe"], "left_anti")
+        .groupBy("artist")
+        .agg(F.count_distinct("partner").alias("in_small"))
     )
-    others = F.col("in_largest") - 1 + F.coalesce("elsewhere", F.lit(0))
-    counted = lookup_join(artists, elsewhere, "troupe", "left")
+    others = F.zeroifnull("in_large") + F.zeroifnull("in_small") - 1
+    counted = lookup_join(artists, in_large, "troupe", "left").join(only_in_small, "artist", "left")
     return counted.select("artist", others.alias("collaborators"))

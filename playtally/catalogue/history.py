@@ -16,11 +16,10 @@ from playtally.sinks.partitioned import MergeTable, Partitions
 
 
 class ExtractTable(ABC):
-    """A stored table that full extracts of the catalogue are merged into, in date order."""
+    """A stored table that full extracts of the catalogue are merged into, in any order."""
 
     _layout: str
     _partition_by: str
-    _open_partitions: Partitions
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = MergeTable(spark, path, self._layout, self._partition_by)
@@ -28,19 +27,20 @@ class ExtractTable(ABC):
     def merge(self, snapshots: DataFrame, calendar: ExtractCalendar | None = None) -> None:
         """Merge all extracts in ``snapshots``, or those in ``calendar``, in one pass.
 
-        Extracts that are no newer than the last one merged are passed over, so a repeat changes
-        nothing. Rows without a track id are ignored.
+        Extracts that were merged before are passed over, so a repeat changes nothing. One that
+        comes late gives the same table as if it had come in turn. Rows without a track id are
+        ignored.
         """
-        dates = (calendar or ExtractCalendar.of(snapshots)).dates
-        merged_through = self._table.version() or 0
-        new = [day for day in dates if day.toordinal() > merged_through]
+        known = [date.fromisoformat(name) for name in self._table.inputs()]
+        new = sorted(set((calendar or ExtractCalendar.of(snapshots)).dates) - set(known))
         if not new:
             return
         rows = snapshots.where(F.col("snapshot_date").isin(new) & F.col("track_id").isNotNull())
         self._table.merge(
-            new[-1].toordinal(),
-            self._open_partitions,
-            lambda stored: self._merged(stored, rows, new),
+            len(known) + len(new),
+            self._open_partitions(known, new),
+            lambda stored: self._merged(stored, rows, known, new),
+            inputs=[day.isoformat() for day in sorted(known + new)],
         )
 
     def read(self) -> DataFrame:
@@ -48,7 +48,13 @@ class ExtractTable(ABC):
         return self._table.read()
 
     @abstractmethod
-    def _merged(self, stored: DataFrame, extracts: DataFrame, dates: list[date]) -> DataFrame:
+    def _open_partitions(self, known: list[date], new: list[date]) -> Partitions:
+        """The partitions that can change when the ``new`` dates join the ``known`` ones."""
+
+    @abstractmethod
+    def _merged(
+        self, stored: DataFrame, extracts: DataFrame, known: list[date], new: list[date]
+    ) -> DataFrame:
         """What the ``stored`` rows of the open partitions become after the new ``extracts``."""
 
 
@@ -57,17 +63,30 @@ class TrackHistory(ExtractTable):
 
     The table is partitioned by ``valid_to``. A merge reads and rewrites only the current versions
     and adds a partition for those that it closes, so its cost does not grow with the history.
+    A late extract also reopens the versions that were closed after its date.
     """
 
     _layout = f"{TRACK_LAYOUT}, valid_from date, valid_to date, is_current boolean"
     _partition_by = "valid_to"
-    _open_partitions = (None,)
 
-    def _merged(self, stored: DataFrame, extracts: DataFrame, dates: list[date]) -> DataFrame:
-        calendar = ExtractCalendar(dates)
-        # The new extracts are numbered from 1, and the stored current versions make up extract 0.
-        numbered = extracts.withColumn("extract", calendar.number_of(F.col("snapshot_date")))
-        sightings = union_by_name([numbered, stored.withColumn("extract", F.lit(0))])
+    def _open_partitions(self, known: list[date], new: list[date]) -> Partitions:
+        return [None, *(day.isoformat() for day in known if day > new[0])]
+
+    def _merged(
+        self, stored: DataFrame, extracts: DataFrame, known: list[date], new: list[date]
+    ) -> DataFrame:
+        # The extracts from the first new one on are numbered from 1, and the one before is 0.
+        later = [day for day in known if day > new[0]]
+        calendar = ExtractCalendar(sorted(new + later))
+        replayed = F.lit([day for day in known if day < new[0]][-1:] + later).cast("array<date>")
+
+        def held_on(day: Column) -> Column:
+            return (F.col("valid_from") <= day) & (F.col("is_current") | (day < F.col("valid_to")))
+
+        restored = stored.withColumn("snapshot_date", F.explode(F.filter(replayed, held_on)))
+        sightings = union_by_name([extracts, restored]).withColumn(
+            "extract", calendar.number_of(F.col("snapshot_date"))
+        )
 
         # A run starts at an extract that does not follow one of the version's other extracts, and
         # ends at one that does not precede any.
@@ -99,9 +118,13 @@ class LastingCatalogue(ExtractTable):
 
     _layout = f"{TRACK_LAYOUT}, first_seen date, last_seen date, active boolean"
     _partition_by = "active"
-    _open_partitions = ("true", "false")
 
-    def _merged(self, stored: DataFrame, extracts: DataFrame, dates: list[date]) -> DataFrame:
+    def _open_partitions(self, known: list[date], new: list[date]) -> Partitions:
+        return ("true", "false")
+
+    def _merged(
+        self, stored: DataFrame, extracts: DataFrame, known: list[date], new: list[date]
+    ) -> DataFrame:
         seen_on = F.col("snapshot_date")
         sightings = extracts.select(
             *TRACK_COLUMNS, seen_on.alias("first_seen"), seen_on.alias("last_seen")
@@ -111,4 +134,4 @@ class LastingCatalogue(ExtractTable):
             F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
         )
         latest = lookup_join(versions, lifetimes, ["track_id", "last_seen"], skew_of=sightings)
-        return latest.withColumn("active", F.col("last_seen") == dates[-1])
+        return latest.withColumn("active", F.col("last_seen") == max(known + new))

@@ -91,21 +91,27 @@ class MergeTable(PartitionedTable):
     """
 
     def merge(
-        self, version: int, partitions: Partitions, rebuild: Callable[[DataFrame], DataFrame]
+        self,
+        version: int,
+        partitions: Partitions,
+        rebuild: Callable[[DataFrame], DataFrame],
+        inputs: Sequence[str] = (),
     ) -> None:
         """Replace the rows of ``partitions`` with ``rebuild(those rows)``.
 
         The result may add partitions that are not stored yet. Versions must rise; one that is not
-        above the last merged version is taken for a replay and skipped.
+        above the last merged version is taken for a replay and skipped. ``inputs`` are names that
+        are stored with the version, to say what the table now holds.
         """
         if self.has_merged(version):
             return
         if self.version() is None:
-            self._first_load(version, rebuild(empty_table(self.spark, self._layout)))
+            self._first_load(version, rebuild(empty_table(self.spark, self._layout)), inputs)
             return
         rebuilt = rebuild(self.read(partitions)).to(self._schema)
         pending = write_parquet(rebuilt, self._aside("pending"))
-        self._note(version, copied=False, emptied=set(partitions) - self.partitions_of(pending))
+        emptied = set(partitions) - self.partitions_of(pending)
+        self._note(version, inputs, copied=False, emptied=emptied)
         self._finish_pending()
 
     def upsert(
@@ -127,7 +133,11 @@ class MergeTable(PartitionedTable):
 
     def version(self) -> int | None:
         """Complete any interrupted merge, then give the last merged version, if there is one."""
-        return self._finish_pending()
+        return self._finish_pending()["version"]
+
+    def inputs(self) -> list[str]:
+        """The names that the last merge stored."""
+        return self._finish_pending()["inputs"]
 
     def has_merged(self, version: int) -> bool:
         """Whether the table is at ``version`` or past it."""
@@ -137,28 +147,34 @@ class MergeTable(PartitionedTable):
         _log.info("%s is at version %d; skipping version %d", self.path, latest, version)
         return True
 
-    def _first_load(self, version: int, rows: DataFrame) -> None:
+    def _first_load(self, version: int, rows: DataFrame, inputs: Sequence[str] = ()) -> None:
         # There is nothing to lose yet, so the rows need not be written aside.
         self._note(None)
         self.replace_partitions(rows)
-        self._note(version)
+        self._note(version, inputs)
 
-    def _finish_pending(self) -> int | None:
+    def _finish_pending(self) -> dict:
         progress = self._progress()
         if not progress["copied"]:
             pending = self.spark.read.schema(self._schema).parquet(self._aside("pending"))
             self.replace_partitions(pending, progress["emptied"])
-            self._note(progress["version"])
-        return progress["version"]
+            self._note(progress["version"], progress["inputs"])
+        return progress
 
     def _progress(self) -> dict:
         progress = read_record(self.spark, self._aside("progress.json"))
         if progress is None and exists(self.spark, self.path) and not self.read().isEmpty():
             raise FileExistsError(f"{self.path} holds a table that was not built by merges")
-        return progress or {"version": None, "copied": True}
-
-    def _note(self, version: int | None, copied: bool = True, emptied: Partitions = ()) -> None:
-        progress = {"version": version, "copied": copied, "emptied": list(emptied)}
+        return {"version": None, "inputs": [], "copied": True, **(progress or {})}
+
+    def _note(
+        self,
+        version: int | None,
+        inputs: Sequence[str] = (),
+        copied: bool = True,
+        emptied: Partitions = (),
+    ) -> None:
+        progress = dict(version=version, inputs=list(inputs), copied=copied, emptied=list(emptied))
         write_record(self.spark, self._aside("progress.json"), progress)
 
     def _aside(self, name: str) -> str:

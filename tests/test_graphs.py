@@ -76,3 +76,14 @@ def test_a_choir_is_not_spelled_out_in_pairs(spark):
     assert groups["tenor"] == ["Zed", 20_003, 20_000]
     assert groups["Zed"] == ["Zed", 20_003, 1]
     assert groups["Solo"] == ["Solo", 1, 0]
+
+
+def test_two_overlapping_choirs_whose_singers_all_have_a_duet(spark):
+    singers = [f"singer {number:05}" for number in range(30_000)]
+    credits = [";".join(singers[:20_000]), ";".join(singers[10_000:])]
+    credits += [f"{singer};guest of {singer}" for singer in singers]
+    credits += ["singer 00000;singer 00001;singer 29999"]
+    tracks = catalogue(spark, [("1", "choral", credit, 1000, "1") for credit in credits])
+    counts = {row[0]: row[3] for row in rows_of(artist_collaboration_groups(tracks))}
+    names = ("singer 00000", "singer 00002", "singer 15000", "guest of singer 15000")
+    assert [counts[name] for name in names] == [20_001, 20_000, 30_000, 1]

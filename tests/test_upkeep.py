@@ -36,3 +36,14 @@ def test_closed_versions_are_never_rewritten(spark, odd_dir, tmp_path):
 def test_running_again_adds_no_rows(spark, odd_dir, tmp_path, job):
     first = job(spark, odd_dir, str(tmp_path)).toArrow()
     assert_same_rows(job(spark, odd_dir, str(tmp_path)), first)
+
+
+@pytest.mark.parametrize("kind", [TrackHistory, LastingCatalogue])
+def test_extracts_out_of_order_equal_all_at_once(spark, odd_dir, tmp_path, kind):
+    snapshots = read_table(spark, odd_dir, "track_snapshots")
+    at_once, shuffled = kind(spark, str(tmp_path / "a")), kind(spark, str(tmp_path / "b"))
+    at_once.merge(snapshots)
+    dates = ExtractCalendar.of(snapshots).dates
+    for places in ([1, 3], [0], [2, 4]):
+        shuffled.merge(snapshots.where(F.col("snapshot_date").isin([dates[i] for i in places])))
+    assert_same_rows(shuffled.read(), at_once.read())
