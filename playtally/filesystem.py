@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +26,34 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """``path`` from the root of its file system, without scheme or escapes."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.makeQualified(location).toUri().getPath()
+
+
+def hidden_files(spark: SparkSession, folder: str) -> set[str]:
+    """The files that Spark's sources pass over, by their path below ``folder``.
+
+    These are all whose name, or that of a folder on the way, starts with ``_`` or ``.``.
+    """
+    filesystem, level = _resolve(spark, folder)
+    root, found = absolute_path(spark, folder).rstrip("/") + "/", set()
+    while filesystem.globStatus(level.suffix("/*")):
+        for entry in filesystem.globStatus(level.suffix("/[_.]*")):
+            found.update(path.removeprefix(root) for path in _files_at(filesystem, entry))
+        level = level.suffix("/*")
+    return found
+
+
+def _files_at(filesystem, entry) -> Iterator[str]:
+    if entry.isDirectory():
+        for child in filesystem.listStatus(entry.getPath()):
+            yield from _files_at(filesystem, child)
+    else:
+        yield entry.getPath().toUri().getPath()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create the folder at ``path``, and any above it, unless it exists."""
     filesystem, location = _resolve(spark, path)

@@ -1,8 +1,6 @@
-"""RFC 4180 records and fields, for CSV text whose layout differs from row to row.
+"""CSV records that are held in a text column, and whose layout differs from row to row.
 
-``from_csv`` needs one schema for all rows and cannot tell an absent field from an empty one, so
-it cannot match fields to each file's own header. All patterns are possessive: they take linear
-time and no stack, however long a field is.
+All patterns are possessive: they take linear time and no stack, however long a field is.
 """
 
 from __future__ import annotations
@@ -12,49 +10,64 @@ from pyspark.sql import functions as F
 
 from playtally.functions.names import normal_name_of
 
-_RECORD = r'(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))++'
-_BYTE_ORDER_MARK = r"\x{FEFF}"
-_FIRST_RECORD = rf"\A{_BYTE_ORDER_MARK}?+(?:\r?\n)*+({_RECORD})"
 _FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
-_WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_FIRST_RECORD = r'\A\x{FEFF}?+(?:\r?\n)*+((?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))++)'
 
+# from_csv gives null both for an empty field and for an absent one, so a last field marks the end.
+_END_MARK = "\ufffe"
+_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
-def split_records(text: Column) -> Column:
-    """The records of ``text``. Lines end in LF or CRLF, and empty lines are no records."""
-    plain_lines = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
-    return F.when(~text.contains('"'), F.array_remove(plain_lines, "")).otherwise(
-        F.regexp_extract_all(text, F.lit(_RECORD), 0)
-    )
 
+def parse_fields(record: Column, most: int) -> Column:
+    """The unquoted, untrimmed fields of a record. Beyond ``most``, one at least is kept."""
+    names = [f"_{index}" for index in range(most + 1)]
 
-def first_record(body: Column) -> Column:
-    """The first record of a file, after any byte-order mark; empty text if there is none."""
-    return F.regexp_extract(body, _FIRST_RECORD, 1)
+    def before_mark(row: Column) -> Column:
+        fields = F.array(*(row[name] for name in names), F.lit(_END_MARK))
+        return F.slice(fields, 1, F.array_position(fields, _END_MARK).cast("int") - 1)
+
+    marked = F.concat(record, F.lit(f",{_END_MARK}"))
+    parsed = F.from_csv(marked, ", ".join(f"{name} string" for name in names), _QUOTING)
+    unquoted = F.transform(F.array(parsed), before_mark)[0]
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 
 
 def has_broken_quoting(record: Column) -> Column:
     """Whether a quote is left open, or stands anywhere but around a whole field."""
-    return record.contains('"') & ~record.rlike(_WELL_QUOTED)
+    return record.contains('"') & ~record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
 
 
-def split_fields(record: Column) -> Column:
-    """The unquoted, untrimmed fields of one record."""
+def has_unpaired_quote(line: Column) -> Column:
+    """Whether a line has an odd number of quotes."""
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    return line.contains('"') & (quotes % 2 == 1)
 
-    def unquote(field: Column) -> Column:
-        inside = field.substr(F.lit(2), F.length(field) - 2)
-        unescaped = F.replace(inside, F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), unescaped).otherwise(field)
 
-    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.when(record.contains('"'), F.transform(written, unquote)).otherwise(
-        F.split(record, ",")
-    )
+def opens_field(line: Column) -> Column:
+    """Whether a line could start a record and end inside a quoted field."""
+    return line.rlike(rf'\A(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z')
+
+
+def closes_field(line: Column) -> Column:
+    """Whether a line could start inside a quoted field and end a record."""
+    return line.rlike(rf'\A{_INSIDE_QUOTES}"(?:,{_FIELD})*+\r?\z')
+
+
+def first_record(body: Column) -> Column:
+    """The first record of a file, after any byte-order mark; empty text if there is none."""
+    return F.regexp_extract(body, _FIRST_RECORD, 1)
 
 
 def header_names(record: Column) -> Column:
-    """The normalised column names in a header record; none if the record is empty text."""
-    names = F.transform(split_fields(record), normal_name_of)
-    return F.when(record != "", names).otherwise(F.array())
+    """The normalised column names in a header record of any width; none for empty text."""
+
+    def name(field: Column) -> Column:
+        inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return normal_name_of(F.when(field.startswith('"'), inside).otherwise(field))
+
+    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    return F.when(record != "", F.transform(written, name)).otherwise(F.array())
 
 
 def has_repeats(names: Column) -> Column:

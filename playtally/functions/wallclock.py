@@ -6,7 +6,7 @@ zone, which moves plays made on the night that daylight saving starts. Nothing h
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +18,11 @@ def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def wall_clock(time: datetime | date | None) -> Column:
+    """``time`` as a constant without a zone. A date stands for its start."""
+    return F.lit(time and time.isoformat()).cast("timestamp_ntz")
+
+
 def date_of(time: Column | str) -> Column:
     """The calendar date of ``time``."""
     return _column(time).cast("date")

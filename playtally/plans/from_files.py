@@ -11,7 +11,7 @@ from playtally.kpis.hourly import hourly_kpis, hourly_table
 from playtally.operators.cleaning import clean_table, drop_incomplete
 from playtally.schemas import REQUIRED_PLAY_COLUMNS
 from playtally.sinks.files import write_csv, write_with_quarantine
-from playtally.sources.landing import FILE_ORDER, LandingFolder, without_problems
+from playtally.sources.landing import FILE_ORDER, LandingFiles, without_problems
 
 
 def genre_kpis_from_files(
@@ -39,6 +39,6 @@ def hourly_kpis_from_files(
 
 def _complete_records(spark: SparkSession, landing_dir: str, prefix: str, output: str) -> DataFrame:
     """The records that have all three fields. Skipped files go to ``output/rejected_files``."""
-    landing = LandingFolder(spark, landing_dir, prefix, REQUIRED_PLAY_COLUMNS)
+    landing = LandingFiles.under(spark, landing_dir, prefix, REQUIRED_PLAY_COLUMNS)
     landing.report_rejected_files(f"{output}/rejected_files")
     return drop_incomplete(without_problems(landing.records(REQUIRED_PLAY_COLUMNS)))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from playtally.sources.csv_tables import CSV_DIALECT, read_csv_exactly
@@ -11,19 +11,19 @@ from playtally.sources.csv_tables import CSV_DIALECT, read_csv_exactly
 _RECORDS_PER_CSV_FILE = 2_000_000
 
 
-def write_parquet(table: DataFrame, path: str) -> DataFrame:
+def write_parquet(table: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Store ``table`` as Parquet and return the stored copy."""
-    table.write.parquet(path, mode="overwrite")
+    _replacing(table, partition_by).parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
-def write_csv(table: DataFrame, path: str) -> DataFrame:
+def write_csv(table: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Store ``table`` as headed UTF-8 CSV and return the stored copy.
 
     Null is written as an empty field and empty text as ``""``. Outer spaces, line breaks and
     microseconds are kept. If ``table`` is sorted, so are the files in name order.
     """
-    table.write.options(
+    _replacing(table, partition_by).options(
         **CSV_DIALECT,
         lineSep="\n",
         ignoreLeadingWhiteSpace=False,
@@ -31,7 +31,7 @@ def write_csv(table: DataFrame, path: str) -> DataFrame:
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
         timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
         maxRecordsPerFile=_RECORDS_PER_CSV_FILE,
-    ).csv(path, mode="overwrite")
+    ).csv(path)
     return read_csv_exactly(table.sparkSession, path, table.schema)
 
 
@@ -43,11 +43,13 @@ def write_with_quarantine(
     One pass writes both, so they are committed together and always add up to ``table``.
     """
     marked = table.withColumn("outcome", F.when(is_rejected, "quarantined").otherwise("accepted"))
-    marked.write.option("partitionOverwriteMode", "static").parquet(
-        path, mode="overwrite", partitionBy="outcome"
-    )
-    stored = table.sparkSession.read.schema(marked.schema).parquet(path)
+    stored = write_parquet(marked, path, partition_by="outcome")
     return (
         stored.where("outcome = 'accepted'").drop("outcome"),
         stored.where("outcome = 'quarantined'").drop("outcome"),
     )
+
+
+def _replacing(table: DataFrame, partition_by: str | None) -> DataFrameWriter:
+    writer = table.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    return writer.partitionBy(partition_by) if partition_by else writer

@@ -1,14 +1,13 @@
 """Read a landing folder of play-log CSV files whose layouts differ from file to file.
 
 Spark's CSV source matches the columns of several files by position, which silently swaps
-``user_id`` and ``track_id`` when a partner reorders them. Here each record is matched to its own
-file's header by name, and whatever cannot be matched is reported instead of guessed at.
+``user_id`` and ``track_id`` when a partner reorders them. Here each line is joined to its own
+file's header and matched to it by name, and whatever does not match is reported, not guessed at.
 """
 
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -16,32 +15,31 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playtally.errors import UnusableInputError
-from playtally.filesystem import qualified_uri
 from playtally.functions import csv_text
 from playtally.functions.missing import null_if_missing
-from playtally.functions.names import named
-from playtally.schemas import REQUIRED_PLAY_COLUMNS
-from playtally.scratch import materialize
+from playtally.functions.names import named, normal_name
+from playtally.operators.joins import lookup_join
+from playtally.operators.skew import KeySizes
+from playtally.schemas import REQUIRED_PLAY_COLUMNS, empty_table
+from playtally.scratch import temporary_dir
 from playtally.sinks.files import write_parquet, write_with_quarantine
-from playtally.sources import objects
+from playtally.sources.lines import join_quoted_lines, landed_lines, without_line_end
 
 _log = logging.getLogger(__name__)
 
-BLOCK_BYTES = 4 << 20
+TIME_COLUMNS = ("listen_time",)
 
 # Columns that say where a record came from. Sorting by them gives the order of the files.
 FILE_ORDER = ("object_key", "record_position")
 
-_OWN_COLUMNS = (*FILE_ORDER, "problem", "record", "outcome")
-
-# Reading is divided into tasks of this many bytes, where opening a file counts as some bytes too.
-_TASK_BYTES = 128 << 20
-_OPEN_COST_BYTES = 64 << 10
+# Names that reading and staging give to columns of their own.
+_OWN_COLUMNS = (*FILE_ORDER, "problem", "record", "is_complete", "parsed_time", "outcome")
 
 # More column names than this mean that data is being taken for headers.
 _WIDEST_TABLE = 5_000
 
+_ROW_NUMBER_BITS = 33
+
 
 def column_for(name: str) -> str:
     """The table column for a header name: the name itself, unless it is empty or taken."""
@@ -55,175 +53,187 @@ def absent_names(names: Column, required: Sequence[str]) -> Column:
 
 def without_problems(records: DataFrame) -> DataFrame:
     """Those of a folder's records that could be matched to their header."""
-    return records.where("problem IS NULL").drop("problem", "record")
+    return records.where("problem IS NULL").drop("problem", "record", "is_complete")
 
 
-class LandingFolder:
-    """The ``.csv`` files under ``folder/prefix``, subfolders included, as they are at first use.
+class LandingFiles:
+    """Whole CSV files, given as their :func:`~playtally.sources.lines.landed_lines`.
 
-    Files are named by their path below ``folder``. A file is rejected if two of its column names
-    collide or it lacks one of ``required``.
+    A file without a ``listen_time`` has the first of ``time_columns`` that it holds read as that.
+    A file is rejected if two of its column names collide or it lacks one of ``required``.
+    Intermediate tables go to ``work_dir``, or to a temporary folder.
     """
 
     def __init__(
         self,
+        lines: DataFrame,
+        required: Sequence[str] = (),
+        time_columns: Sequence[str] = TIME_COLUMNS,
+        work_dir: str | None = None,
+    ):
+        self._work_dir = work_dir or temporary_dir(lines.sparkSession, "landing")
+        # A split has fewer lines than bytes, so these positions rise through each file.
+        row_in_task = F.monotonically_increasing_id() % (1 << _ROW_NUMBER_BITS)
+        position = (F.col("block_start") + row_in_task).alias("position")
+        self._lines = lines.select("file", position, "line")
+        self._required = required
+        self._time_columns = [*TIME_COLUMNS, *map(normal_name, time_columns)]
+
+    @classmethod
+    def under(
+        cls,
         spark: SparkSession,
         folder: str,
         prefix: str = "",
         required: Sequence[str] = (),
-        block_bytes: int = BLOCK_BYTES,
-    ):
-        self._spark = spark
-        self._uri = qualified_uri(spark, folder)
-        self._prefix = prefix.strip("/")
-        self._required = required
-        self._block_bytes = block_bytes
+        time_columns: Sequence[str] = TIME_COLUMNS,
+    ) -> LandingFiles:
+        """The ``.csv`` files now under ``folder/prefix``, named by their path below ``folder``."""
+        lines = landed_lines(spark, spark.read, folder, prefix, temporary_dir(spark, "copies"))
+        return cls(lines, required, time_columns)
 
     @cached_property
     def files(self) -> DataFrame:
-        """Each file's key, size and column ``names``, and the ``problem`` that rejects it.
-
-        The listing is written down, so a retried task cannot see files that landed meanwhile.
-        """
-        tasks = self._spark.sparkContext.defaultParallelism
-        entry = "object_key string, size bigint"
-        headed = (
-            self._spark.range(1, numPartitions=1)
-            .select(F.lit(self._prefix).alias("object_key"), F.lit(tasks).alias("width"))
-            .transform(objects.map_objects, self._uri, objects.list_top, entry)
-            .repartition(tasks, "object_key")
-            .transform(objects.map_objects, self._uri, objects.list_below, entry)
-            .where(F.col("size").isNotNull() & F.col("object_key").endswith(".csv"))
-            .repartition(tasks, "object_key")
-            .transform(
-                objects.map_objects,
-                self._uri,
-                objects.read_header,
-                f"{entry}, offset bigint, header binary",
-            )
-        )
-        names = F.col("names")
-        problem = F.when(csv_text.has_repeats(names), "colliding_columns").when(
-            F.size(absent_names(names, self._required)) > 0, "missing_columns"
-        )
-        header = csv_text.first_record(F.col("header").cast("string"))
-        listing = headed.withColumn("names", csv_text.header_names(header)).drop("header")
-        return materialize(listing.withColumn("problem", problem), "landing-files")
+        """Each non-empty file's key and column ``names``, and the ``problem`` that rejects it."""
+        files, known = self._headed_files, self._summary.names
+        if len(known) <= _WIDEST_TABLE:
+            return files
+        rare = F.array_except("names", F.lit(known[:_WIDEST_TABLE]))
+        problem = F.coalesce("problem", F.when(F.size(rare) > 0, "too_many_column_names"))
+        return files.withColumn("problem", problem)
 
     def all_names(self) -> list[str]:
-        """The column names that any accepted file has."""
-        return sorted(self._files_per_name)
-
-    def shared_names(self) -> list[str]:
-        """The column names that every accepted file has."""
-        accepted = self._totals.accepted
-        return [name for name in self.all_names() if self._files_per_name[name] == accepted]
+        """The column names of the files. Past 5,000, the files with the rarest are rejected."""
+        return sorted(self._summary.names[:_WIDEST_TABLE])
 
     def records(self, names: Sequence[str]) -> DataFrame:
         """The records of the accepted files, with a text column for each of ``names``.
 
-        A field is null if it is absent, empty or a missing-value token. A record with broken
-        quoting or more fields than its header has that as its ``problem``, and its whole text in
-        ``record``; both are null otherwise.
+        A field is null if it is absent, empty or a missing-value token. A record ``is_complete`` if
+        it fills each of these columns that its own file has. One with broken quoting or more fields
+        than its header has that as its ``problem``, and its whole text in ``record``.
         """
         places = F.array(*(F.array_position("names", name).cast("int") - 1 for name in names))
+        layouts = self.files.where("problem IS NULL").withColumns(
+            {"places": places, "width": F.size("names")}
+        )
+        irregular = self._irregular.where("NOT is_header").drop("is_header")
+        lines = stack({"file": self._lines, "irregular": irregular}, "read_from")
         text, fields = F.col("text"), F.col("fields")
+        is_plain = ~F.col("has_unpaired_quotes") & (text != F.col("first_line"))
         problem = F.when(csv_text.has_broken_quoting(text), "broken_quoting").when(
             F.size(fields) > F.col("width"), "surplus_fields"
         )
-        values = [
-            null_if_missing(F.get(fields, F.col("places")[index])).alias(column_for(name))
-            for index, name in enumerate(names)
-        ]
-        layout = ("object_key", "start", "places", "width")
+        values = [null_if_missing(F.get(fields, F.col("places")[i])) for i in range(len(names))]
+        gaps = (value.isNull() & (F.col("places")[i] >= 0) for i, value in enumerate(values))
         return (
-            self._blocks()
-            .withColumns({"places": places, "width": F.size("names")})
-            .select(
-                *layout,
-                F.posexplode_outer(csv_text.split_records(text.cast("string"))).alias("n", "text"),
-            )
-            .where(text.isNotNull())
-            # Passing the fields through a generator keeps Spark from copying the split into
+            self._joined_to(lines, layouts.drop("names", "problem", "lines"))
+            .where((text != "") & (is_plain | (F.col("read_from") == "irregular")))
+            # Passing the fields through a generator keeps Spark from copying the parse into
             # every later filter.
-            .withColumn("fields", F.explode_outer(F.array(csv_text.split_fields(text))))
+            .withColumn(
+                "fields", F.explode(F.array(csv_text.parse_fields(text, self._summary.width)))
+            )
             .select(
                 "object_key",
-                (F.col("start") + F.col("n")).alias("record_position"),
-                *values,
-                problem.alias("problem"),
+                F.col("position").alias("record_position"),
+                *(value.alias(column_for(name)) for name, value in zip(names, values)),
+                (~F.array_contains(F.array(F.lit(False), *gaps), True)).alias("is_complete"),
                 F.when(problem.isNotNull(), text).alias("record"),
+                problem.alias("problem"),
             )
         )
 
     def report_rejected_files(self, path: str) -> DataFrame:
         """Store and return the rejected files, each with its column names and problem."""
-        if self._totals.rejected:
-            _log.warning("%d landing files were rejected; see %s", self._totals.rejected, path)
-        rejected = self.files.where("problem IS NOT NULL")
-        return write_parquet(rejected.select("object_key", "names", "problem"), path)
+        rejected = self.files.where("problem IS NOT NULL").select("object_key", "names", "problem")
+        return warn_of_rejects(write_parquet(rejected, path), "landing files", path)
 
-    @property
-    def _accepted(self) -> DataFrame:
-        return self.files.where("problem IS NULL")
+    def _joined_to(self, lines: DataFrame, files: DataFrame) -> DataFrame:
+        sizes = KeySizes(self._survey, weight="lines")
+        joined = lookup_join(lines, files, "file", skew_of=sizes)
+        return joined.withColumn("text", without_line_end(F.col("line")))
 
     @cached_property
-    def _totals(self) -> Row:
-        return self.files.agg(
-            F.count_if(F.col("problem").isNull()).alias("accepted"),
-            F.count("problem").alias("rejected"),
-            F.coalesce(F.max("size"), F.lit(0)).alias("largest"),
-            F.coalesce(F.sum(F.col("size") + _OPEN_COST_BYTES), F.lit(0)).alias("work"),
-        ).first()
+    def _survey(self) -> DataFrame:
+        """Each file's first line, and whether all later lines are sure to be one record each."""
+        text, first_line = F.col("text"), F.min_by("text", "position")
+
+        def starts_with_digit(line: Column) -> Column:
+            return F.ascii(line).between(ord("0"), ord("9"))
+
+        may_repeat = starts_with_digit(first_line) | (F.count_if(~starts_with_digit(text)) > 1)
+        survey = (
+            self._lines.withColumn("text", without_line_end(F.col("line")))
+            .where(text != "")
+            .groupBy("file")
+            .agg(
+                F.count("*").alias("lines"),
+                first_line.alias("first_line"),
+                F.bool_or(csv_text.has_unpaired_quote(text)).alias("has_unpaired_quotes"),
+                may_repeat.alias("may_repeat_header"),
+            )
+        )
+        return write_parquet(survey, f"{self._work_dir}/survey")
 
     @cached_property
-    def _files_per_name(self) -> dict[str, int]:
-        names = self._accepted.select(F.explode("names").alias("name"))
-        counts = names.groupBy("name").count().take(_WIDEST_TABLE + 1)
-        if len(counts) > _WIDEST_TABLE:
-            raise UnusableInputError(
-                f"the files under {self._uri} name over {_WIDEST_TABLE} different columns; "
-                "do they lack headers?"
-            )
-        return dict(counts)
-
-    def _blocks(self) -> DataFrame:
-        """The text of the accepted files, in blocks of whole records that any task can read."""
-        starts = F.sequence("offset", F.col("size") - 1, F.lit(self._block_bytes))
-        ranges = (
-            self._accepted.where("offset < size")
-            .select("object_key", "names", "offset", F.explode(starts).alias("start"), "size")
-            .withColumn("end", F.least(F.col("start") + self._block_bytes, "size"))
+    def _irregular(self) -> DataFrame:
+        """The records that take their file's order to read: joined lines and repeated headers."""
+        survey = self._survey
+        if survey.where("has_unpaired_quotes OR may_repeat_header").isEmpty():
+            layout = "file string, position long, line string, is_header boolean"
+            return empty_table(survey.sparkSession, layout)
+        lines = self._joined_to(self._lines, survey).where(
+            "has_unpaired_quotes OR text = first_line"
         )
-        if self._totals.largest > self._block_bytes:
-            ranges = self._with_quote_state(ranges)
-        else:
-            ranges = ranges.withColumn("quoted", F.lit(False))
-        return self._read_ranges(
-            ranges.drop("size"),
-            objects.read_block,
-            "object_key string, names array<string>, start bigint, text binary",
+        is_header = F.row_number().over(Window.partitionBy("file").orderBy("position")) == 1
+        return write_parquet(
+            join_quoted_lines(lines.select(self._lines.columns))
+            .where(without_line_end(F.col("line")) != "")
+            .withColumn("is_header", is_header),
+            f"{self._work_dir}/irregular",
         )
 
-    def _with_quote_state(self, ranges: DataFrame) -> DataFrame:
-        """Add whether each range starts inside a quoted field: after an odd number of quotes."""
-        counts = self._read_ranges(
-            ranges.where("end < size").select("object_key", "start", "end"),
-            objects.count_quotes,
-            "object_key string, start bigint, quotes bigint",
+    @cached_property
+    def _headed_files(self) -> DataFrame:
+        headers = self._irregular.where("is_header").select("file", "line")
+        header = F.coalesce(without_line_end(F.col("line")), "first_line")
+        names = F.col("names")
+        time_name = F.get(F.array_intersect(F.lit(self._time_columns), names), 0)
+        renamed = F.transform(names, lambda n: F.when(n == time_name, "listen_time").otherwise(n))
+        problem = F.when(csv_text.has_repeats(names), "colliding_columns").when(
+            F.size(absent_names(names, self._required)) > 0, "missing_columns"
         )
-        in_file = Window.partitionBy("object_key").orderBy("start")
-        before = F.sum("quotes").over(in_file.rowsBetween(Window.unboundedPreceding, -1))
-        return (
-            ranges.join(counts, ["object_key", "start"], "left")
-            .withColumn("quoted", before.bitwiseAND(1).eqNullSafe(1))
-            .drop("quotes")
+        return write_parquet(
+            self._survey.join(headers, "file", "left")
+            .withColumn("object_key", F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))))
+            .withColumn("names", csv_text.header_names(header))
+            .withColumn("names", renamed)
+            .withColumn("problem", problem)
+            .drop("line"),
+            f"{self._work_dir}/headers",
         )
 
-    def _read_ranges(self, ranges: DataFrame, step: objects.Step, layout: str) -> DataFrame:
-        cores = self._spark.sparkContext.defaultParallelism
-        tasks = max(cores, math.ceil(self._totals.work / _TASK_BYTES))
-        return objects.map_objects(ranges.repartition(tasks), self._uri, step, layout)
+    @cached_property
+    def _summary(self) -> Row:
+        """The ``names`` in usable headers, commonest first, and the ``width`` of the widest."""
+        commonest = (
+            self._headed_files.where("problem IS NULL")
+            .select(F.explode("names").alias("name"), F.size("names").alias("width"))
+            .groupBy("name")
+            .agg(F.count("*").alias("files"), F.max("width").alias("width"))
+            .orderBy(F.desc("files"), "name")
+            .take(_WIDEST_TABLE + 1)
+        )
+        width = max((row.width for row in commonest), default=0)
+        return Row(names=[row.name for row in commonest], width=min(width, _WIDEST_TABLE))
+
+
+def warn_of_rejects(rejects: DataFrame, kind: str, path: str) -> DataFrame:
+    """Log how many ``rejects`` are stored at ``path``, if there are any, and return them."""
+    if count := rejects.count():
+        _log.warning("%d %s were rejected; see %s", count, kind, path)
+    return rejects
 
 
 @dataclass(frozen=True)
@@ -251,13 +261,14 @@ def ingest_landing_files(
     stored in ``staging_dir/records`` with the rejected records beside it, and the rejected files
     are listed in ``staging_dir/rejected_files``.
     """
-    landing = LandingFolder(spark, folder, prefix)
+    landing = LandingFiles.under(spark, folder, prefix)
     names = list(dict.fromkeys([*REQUIRED_PLAY_COLUMNS, *landing.all_names()]))
     staged, rejected = write_with_quarantine(
         landing.records(names), F.col("problem").isNotNull(), f"{staging_dir}/records"
     )
+    warn_of_rejects(rejected, "records", f"{staging_dir}/records")
     return Ingest(
-        staged=staged.drop("problem", "record"),
+        staged=without_problems(staged),
         rejected_records=rejected.select(*FILE_ORDER, "problem", "record"),
         rejected_files=landing.report_rejected_files(f"{staging_dir}/rejected_files"),
     )

@@ -45,6 +45,23 @@ _LAYOUTS = {
         "duration": pa.float64(),
         "artist": _TEXT,
     },
+    "genre_kpi_loads": {
+        "row_id": _WHOLE,
+        "loaded_at": _TIME,
+        "track_genre": _TEXT,
+        "listen_count": _WHOLE,
+        "avg_track_duration": pa.float64(),
+        "popularity_index": pa.float64(),
+        "track_id": _TEXT,
+    },
+    "hourly_kpi_loads": {
+        "row_id": _WHOLE,
+        "loaded_at": _TIME,
+        "hour": _WHOLE,
+        "unique_listeners": _WHOLE,
+        "top_artist_per_hour": _TEXT,
+        "track_diversity_index": pa.float64(),
+    },
 }
 
 _AWKWARD_TEXT = ["", " ", "NA", " a ", 'say "hi"', "a,b", "a\nb", "a\r\nb", "back\\", "é", "é"]
@@ -56,6 +73,7 @@ _ARTISTS = ["Ann", "Bob", "Ann;Bob", "Bob; Cy ;Bob", ";", "Cy;Dee;Ed", "ann", "F
 _POPULARITIES = ["50", "50", "100", " 42 ", "42.5", "4.2e1", "+7", "-1", "250", "0", ".5", "5."]
 _JUNK_POPULARITIES = ["42%", "42d", "NaN", "Infinity", "1e999", "0x10", "\t42", "", "bad"]
 _RAW_IDS = ["1", "2", "3", "007", "-1", "1.0", " 4", "u5", "½", "٣", "四", "9" * 19, "1e3", "5\n"]
+_FIGURES = [0.0, 0.5, 200_000.0, float("nan"), float("-inf")]
 _RAW_TIMES = [
     "2025-03-09 02:30:00",
     "2025-03-09T02:30:00.5Z",
@@ -100,6 +118,8 @@ def write_odd_tables(folder: Path, seed: int = 1) -> str:
         "stream_files": draw.stream_files(),
         "track_snapshots": draw.snapshots(tracks),
         "legacy_tracks": [draw.legacy_track(id_) for id_ in range(20, 45)],
+        "genre_kpi_loads": draw.loads([3, 8, 9, 12], _GENRES, [0, 900], _FIGURES, _FIGURES, ["1"]),
+        "hourly_kpi_loads": draw.loads([1, 3, 9], [0, 1, 23, 24], [4, 9], _ARTISTS, _FIGURES),
     }
     return _write(folder, tables)
 
@@ -185,6 +205,10 @@ class _Draw(random.Random):
         rows = [(day, *track) for day in dates for track in known if self.random() < 0.7]
         return [*rows, (date(2025, 2, 24), None, "an extract without ids", None, None, None, None)]
 
+    def loads(self, days: list[int], *columns: list) -> list[tuple]:
+        times = [datetime(2025, 3, day, hour) for day in days for hour in (2, 5)]
+        return [(row_id, self.choice(times), *map(self.one, columns)) for row_id in range(70)]
+
     def legacy_track(self, track_id: int) -> tuple:
         seconds = [180.5, 0.0005, -0.0015, 0.0, 1e16, 2.0**63 / 1000, float("nan"), float("inf")]
         return track_id, *map(self.one, (_AWKWARD_TEXT, _GENRES, seconds, _ARTISTS))

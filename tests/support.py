@@ -9,6 +9,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,6 +24,8 @@ TABLES = (
     "stream_files",
     "track_snapshots",
     "legacy_tracks",
+    "genre_kpi_loads",
+    "hourly_kpi_loads",
 )
 
 MONDAY = datetime(2025, 3, 3)
@@ -30,6 +33,8 @@ MONDAY = datetime(2025, 3, 3)
 
 def sample_dir(scale: str) -> str:
     """The folder with the sample tables at ``scale``, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -107,3 +112,11 @@ def data_files(folder: Path) -> set[Path]:
     files = set(folder.rglob("part-*"))
     assert files, f"{folder} holds no data"
     return files
+
+
+def land(folder: Path, files: dict[str, str]) -> str:
+    """Write each text into ``folder`` under its key."""
+    for key, body in files.items():
+        (folder / key).parent.mkdir(parents=True, exist_ok=True)
+        (folder / key).write_bytes(body.encode())
+    return str(folder)

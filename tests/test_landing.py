@@ -5,27 +5,18 @@ from __future__ import annotations
 import csv
 import io
 import random
-from pathlib import Path
 
 import pytest
-from pyspark.errors import PythonException
 
-from playtally.errors import UnusableInputError
 from playtally.plans.from_files import genre_kpis_from_files, hourly_kpis_from_files
-from playtally.sources import landing, objects
-from playtally.sources.landing import FILE_ORDER, LandingFolder, ingest_landing_files
-from tests.support import catalogue, rows_of
+from playtally.sources import landing
+from playtally.sources.landing import FILE_ORDER, LandingFiles, ingest_landing_files
+from playtally.sources.lines import landed_lines
+from tests.support import catalogue, land, rows_of
 
 HEADER = "user_id,track_id,listen_time\n"
 
 
-def land(folder: Path, files: dict[str, str]) -> str:
-    for key, body in files.items():
-        (folder / key).parent.mkdir(parents=True, exist_ok=True)
-        (folder / key).write_bytes(body.encode())
-    return str(folder)
-
-
 def test_columns_are_matched_by_name_and_rejects_are_reported(spark, tmp_path):
     folder = land(
         tmp_path / "landing zone",
@@ -67,7 +58,7 @@ def test_no_files_give_an_empty_table(spark, tmp_path, files):
 
 
 @pytest.mark.parametrize("block_bytes", [1, 7, 64, 10_000])
-def test_a_file_can_be_cut_into_blocks_anywhere(spark, tmp_path, block_bytes):
+def test_a_file_can_be_cut_into_blocks_anywhere(spark, tmp_path, settings, block_bytes):
     draw = random.Random(block_bytes)
     records = [
         tuple("".join(draw.choices('aé,"\n', k=draw.randint(1, 6))) for _ in range(2))
@@ -76,30 +67,53 @@ def test_a_file_can_be_cut_into_blocks_anywhere(spark, tmp_path, block_bytes):
     text = io.StringIO()
     csv.writer(text).writerows([("a", "b\nb"), *records])
     path = land(tmp_path, {"a.csv": text.getvalue()})
-    folder = LandingFolder(spark, path, block_bytes=block_bytes)
+    settings({"spark.sql.files.maxPartitionBytes": str(block_bytes)})
+    lines = landed_lines(spark, spark.read, path, "", str(tmp_path / "copies")).checkpoint()
+    assert lines.rdd.getNumPartitions() >= len(text.getvalue()) // block_bytes
+    settings({"spark.sql.files.maxPartitionBytes": "128m"})
+    folder = LandingFiles(lines)
     read = landing.without_problems(folder.records(["a", "b\nb"]))
     assert read.orderBy(*FILE_ORDER).drop(*FILE_ORDER).collect() == records
 
 
 def test_files_that_land_after_the_listing_are_left_for_the_next_run(spark, tmp_path):
-    folder = LandingFolder(spark, land(tmp_path, {"a.csv": HEADER + "1,1,t\n"}))
+    folder = LandingFiles.under(spark, land(tmp_path, {"a.csv": HEADER + "1,1,t\n"}))
     records = folder.records(["user_id"])
     land(tmp_path, {"b.csv": HEADER + "2,2,t\n"})
     assert records.count() == 1
 
 
-def test_files_without_headers_do_not_make_a_table_of_endless_width(spark, tmp_path, monkeypatch):
+def test_a_file_without_a_header_is_rejected_alone_if_names_run_out(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(landing, "_WIDEST_TABLE", 3)
-    folder = land(tmp_path, {"a.csv": "1,2\n", "b.csv": "3,4\n"})
-    with pytest.raises(UnusableInputError, match="lack headers"):
-        LandingFolder(spark, folder).all_names()
+    files = {"a.csv": "1,2\n3,4\n", "b.csv": HEADER + "1,1,t\n", "c.csv": HEADER}
+    ingest = ingest_landing_files(
+        spark, land(tmp_path / "landing", files), str(tmp_path / "staged")
+    )
+    assert rows_of(ingest.plays()) == [("b.csv", "1", "1", "t", 0)]
+    assert rows_of(ingest.rejected_files) == [("a.csv", ["1", "2"], "too_many_column_names")]
+
+
+def test_a_stray_quote_costs_one_record(spark, tmp_path, caplog):
+    strays = ['1,12",t', '1,"12,t', '1,"13,t']
+    good = "2,2,t\n" * 500 + '3,"two\n\nbreaks",t\n'
+    folder = land(
+        tmp_path / "landing", {"a+b.csv": HEADER + "".join(f"{s}\n{good}" for s in strays)}
+    )
+    ingest = ingest_landing_files(spark, folder, str(tmp_path / "staged"))
+    assert rows_of(ingest.staged.groupBy("object_key", "track_id").count()) == [
+        ("a+b.csv", "2", 1500),
+        ("a+b.csv", "two\n\nbreaks", 3),
+    ]
+    assert [row.record for row in ingest.rejected_records.orderBy(*FILE_ORDER).collect()] == strays
+    assert "3 records were rejected" in caplog.text
 
 
-def test_a_quote_that_swallows_a_large_file_fails_and_names_it(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(objects, "_LONGEST_RECORD_BYTES", 100)
-    folder = land(tmp_path, {"a.csv": HEADER + '1,"1,t\n' + "2,2,t\n" * 50})
-    with pytest.raises(PythonException, match="a.csv: a quoted field does not end"):
-        LandingFolder(spark, folder, block_bytes=64).records(["user_id"]).collect()
+def test_ordinary_files_are_parsed_without_python_or_a_shuffle(spark, tmp_path):
+    folder = LandingFiles.under(spark, land(tmp_path, {"a.csv": HEADER + '1,"1,5",t\n'}))
+    records = folder.records(["track_id"])
+    assert records.first().track_id == "1,5"
+    plan = records._jdf.queryExecution().executedPlan().toString()
+    assert not any(node in plan for node in ("Python", "Arrow", "Exchange hashpartitioning"))
 
 
 def test_kpis_from_files_break_ties_by_file_order_and_set_bad_rows_aside(spark, tmp_path):
