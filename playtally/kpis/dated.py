@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtally.functions.wallclock import date_of, wall_clock
 from playtally.kpis.genre import genre_kpis
 from playtally.kpis.hourly import KPI_COLUMNS, hourly_kpis
 from playtally.operators.joins import lookup_join
 from playtally.operators.plays import with_hour, with_listen_date
-from playtally.playlog.deliveries import delivered_before
 from playtally.scratch import materialize
 from playtally.sinks.partitioned import MergeTable, PartitionedTable
 
@@ -22,9 +22,11 @@ _DAILY_GENRE_LAYOUT = (
 )
 _DATED_HOURLY_LAYOUT = (
     "listen_date date, hour int, unique_listeners bigint, top_artist_per_hour string, "
-    "track_diversity_index double, inserted_on date, updated_on date, listen_month date"
+    "track_diversity_index double, inserted_on date, updated_on date, stated_at timestamp_ntz, "
+    "listen_month date"
 )
 _CLOCK_HOUR = ("listen_date", "hour")
+_MICROSECOND = timedelta(microseconds=1)
 
 
 def backfill_daily_genre_kpis(
@@ -52,25 +54,42 @@ class DatedHourlyKpis:
     def __init__(self, spark: SparkSession, path: str):
         self._table = MergeTable(spark, path, _DATED_HOURLY_LAYOUT, "listen_month")
 
-    def build(self, plays: DataFrame, tracks: DataFrame, through: date) -> None:
-        """Compute every hour from the plays delivered by ``through``, unless that was done."""
-        self._store(self._known(plays, through), tracks, through)
+    def restate(self, plays: DataFrame, tracks: DataFrame, through: datetime) -> None:
+        """Bring the table up to the plays delivered by ``through``, unless it is there already.
 
-    def apply_delivery(self, plays: DataFrame, tracks: DataFrame, delivery: date) -> None:
-        """Recompute the hours in which the plays delivered on that date fall, and no others.
-
-        Distinct counts cannot be added up, so ``plays`` is the whole log. Apply each date after
-        it has ended, and in order; a date that was applied before is skipped.
+        The table remembers that time, and a call recomputes the hours of all plays delivered since
+        the last one. So it may run at any time of day, and may miss days. Distinct counts cannot be
+        added up, so ``plays`` is the whole log.
         """
-        if self._table.has_merged(delivery.toordinal()):
+        version, applied = (through - datetime.min) // _MICROSECOND, self._table.version()
+        if self._table.has_merged(version):
             return
-        known = self._known(plays, delivery)
-        new_hours = known.where(~delivered_before(delivery)).select(*_CLOCK_HOUR).distinct()
-        touched = materialize(new_hours, "touched-hours")
-        # Naming the dates lets a log that is partitioned by date skip all others.
-        dates = [day for (day,) in touched.select("listen_date").distinct().collect()]
-        nearby = known.where(F.col("listen_date").isin(dates))
-        self._store(lookup_join(nearby, touched, _CLOCK_HOUR, "left_semi"), tracks, delivery)
+        delivered = F.col("delivered_at")
+        known = with_hour(with_listen_date(plays.where(delivered <= wall_clock(through))))
+        # The last instant is looked at again, as more files may have landed with its stamp.
+        since = datetime.min + (applied or 0) * _MICROSECOND
+        touched = materialize(
+            known.where(delivered >= wall_clock(since))
+            .groupBy(*_CLOCK_HOUR)
+            .agg(
+                date_of(F.min(delivered)).alias("inserted_on"),
+                date_of(F.max(delivered)).alias("updated_on"),
+            ),
+            "touched-hours",
+        )
+        if applied is not None:
+            # Naming the dates lets a log that is partitioned by date skip all others.
+            dates = [day for (day,) in touched.select("listen_date").distinct().collect()]
+            nearby = known.where(F.col("listen_date").isin(dates))
+            known = lookup_join(nearby, touched, _CLOCK_HOUR, "left_semi")
+        restated = (
+            hourly_kpis(known, tracks, by=_CLOCK_HOUR)
+            .select(*_CLOCK_HOUR, *KPI_COLUMNS)
+            .join(touched, list(_CLOCK_HOUR))
+            .withColumn("stated_at", wall_clock(through))
+            .withColumn("listen_month", F.trunc("listen_date", "month"))
+        )
+        self._table.upsert(version, restated, _keep_latest)
 
     def read(self, delivery: date | None) -> DataFrame:
         """The stored KPIs, with the ``last_action`` that the latest ``delivery`` took on each."""
@@ -82,25 +101,11 @@ class DatedHourlyKpis:
         stored = self._table.read()
         return stored.select(*_CLOCK_HOUR, *KPI_COLUMNS, last_action.alias("last_action"))
 
-    @staticmethod
-    def _known(plays: DataFrame, through: date) -> DataFrame:
-        delivered = plays.where(delivered_before(through + timedelta(days=1)))
-        return with_hour(with_listen_date(delivered))
-
-    def _store(self, plays: DataFrame, tracks: DataFrame, delivery: date) -> None:
-        restated = hourly_kpis(plays, tracks, by=_CLOCK_HOUR).select(
-            *_CLOCK_HOUR,
-            *KPI_COLUMNS,
-            F.lit(delivery).alias("inserted_on"),
-            F.lit(delivery).alias("updated_on"),
-            F.trunc("listen_date", "month").alias("listen_month"),
-        )
-        self._table.upsert(delivery.toordinal(), restated, _keep_latest)
-
 
 def _keep_latest(statements: DataFrame) -> DataFrame:
     return statements.groupBy("listen_month", *_CLOCK_HOUR).agg(
-        *(F.max_by(name, "updated_on").alias(name) for name in KPI_COLUMNS),
+        *(F.max_by(name, "stated_at").alias(name) for name in KPI_COLUMNS),
         F.min("inserted_on").alias("inserted_on"),
         F.max("updated_on").alias("updated_on"),
+        F.max("stated_at").alias("stated_at"),
     )

@@ -17,7 +17,7 @@ from playtally.functions import decimals
 from playtally.functions.aggregates import leader
 from playtally.functions.tracks import engagement_score
 
-ListenCount = Literal["squared", "plays"]
+ListenCount = Literal["squared", "squared_decimal", "plays"]
 
 # Popularity is taken exactly up to this many decimal places.
 _POPULARITY_PLACES = 18
@@ -35,7 +35,8 @@ def genre_kpis(
     * ``joined_rows``: the genre's rows in the join.
     * ``listen_count``: the sum, over those rows, of the rows that their track has in the whole
       join. A track with n plays thus adds n², which is how this figure has always been published.
-      With ``listen_count="plays"`` it is ``joined_rows`` instead.
+      It is null beyond 64 bits, which 3 billion plays of one track reach. ``"squared_decimal"``
+      gives it as a ``decimal(38,0)``, and ``"plays"`` gives ``joined_rows`` instead.
     * ``avg_track_duration``: the mean length of the rows, in milliseconds.
     * ``popularity_index``: the sum of their engagement scores, 0 if there are none.
     * ``track_id``: the played track with the highest score, or null without scores. A tie goes to
@@ -46,7 +47,7 @@ def genre_kpis(
 
 def genre_table(kpis: DataFrame) -> DataFrame:
     """The published form of :func:`genre_kpis`: five columns, as one part sorted by genre."""
-    return kpis.drop("joined_rows").coalesce(1).sortWithinPartitions("track_genre")
+    return kpis.drop("joined_rows", "exact").coalesce(1).sortWithinPartitions("track_genre")
 
 
 def count_track_plays(
@@ -73,25 +74,20 @@ def genre_kpis_of_counts(
     listen_count: ListenCount = "squared",
 ) -> DataFrame:
     """:func:`genre_kpis` from the result of :func:`count_track_plays`."""
-    listens = {"squared": squared_listens, "plays": joined_rows}[listen_count]
-    return (
-        counts.join(genre_listings(tracks), "track_id")
-        .groupBy(*by, "track_genre")
-        .agg(
-            joined_rows().alias("joined_rows"),
-            listens().alias("listen_count"),
-            (total_over_plays("duration") / joined_rows()).alias("avg_track_duration"),
-            total_over_plays("score").alias("popularity_index"),
-            _top_track(),
-        )
-    )
+    joined = counts.join(genre_listings(tracks), "track_id")
+    return joined.groupBy(*by, "track_genre").agg(*_kpi_aggregates(listen_count))
 
 
-def exact_genre_kpis(plays: DataFrame, tracks: DataFrame) -> DataFrame:
-    """The five published KPI columns with both fractions as exactly rounded ``decimal(20,2)``.
+def genre_figures(
+    plays: DataFrame,
+    tracks: DataFrame,
+    play_order: Column | str | None = "seq",
+    listen_count: ListenCount = "squared",
+) -> DataFrame:
+    """:func:`genre_kpis`, with both fractions also in a struct ``exact`` as ``decimal(20,2)``.
 
     A sum of doubles depends on its order in the last digit, which can move a cent between two runs
-    of the same load. A value that does not fit is null.
+    of the same load. These are rounded half up from the true values, and null if they do not fit.
     """
     duration = F.col("duration_ms").cast(decimals.WHOLE)
     popularity = decimals.to_units(F.col("popularity"), _POPULARITY_PLACES)
@@ -99,34 +95,38 @@ def exact_genre_kpis(plays: DataFrame, tracks: DataFrame) -> DataFrame:
     weighted = F.when(scores_nothing, 0).otherwise(F.try_multiply(duration, popularity))
     listings = genre_listings(
         tracks.withColumn("weighted", weighted),
-        sums={"duration": F.sum(duration), "weighted": decimals.checked_sum(F.col("weighted"))},
+        sums={
+            "whole_duration": F.sum(duration), "weighted": decimals.checked_sum(F.col("weighted"))
+        },
     )
 
     def total(name: str) -> Column:
-        return decimals.checked_sum(F.try_multiply("plays", name))
+        return decimals.checked_sum(F.try_multiply("plays", name)).alias(name)
 
     totals = (
-        count_track_plays(plays)
+        count_track_plays(plays, play_order=play_order)
         .join(listings, "track_id")
         .groupBy("track_genre")
-        .agg(
-            joined_rows().alias("joined_rows"),
-            squared_listens().alias("listen_count"),
-            total("duration").alias("duration"),
-            total("weighted").alias("weighted"),
-            _top_track(),
-        )
+        .agg(*_kpi_aggregates(listen_count), total("whole_duration"), total("weighted"))
     )
-    mean_duration = decimals.rounded_ratio(F.col("duration"), F.col("joined_rows"), 20, 2)
+    mean_duration = decimals.rounded_ratio(F.col("whole_duration"), F.col("joined_rows"), 20, 2)
     # A score is duration × popularity / 100, so duration × popularity is the score in cents.
     cents = decimals.rounded_quotient(F.col("weighted"), decimals.power_of_ten(_POPULARITY_PLACES))
-    return totals.select(
-        "track_genre",
-        "listen_count",
+    exact = F.struct(
         mean_duration.alias("avg_track_duration"),
         decimals.from_units(cents, 20, 2).alias("popularity_index"),
-        "track_id",
     )
+    return totals.withColumn("exact", exact).drop("whole_duration", "weighted")
+
+
+def exact_genre_table(figures: DataFrame) -> DataFrame:
+    """The five published columns of :func:`genre_figures`, with the exactly rounded fractions."""
+    return figures.select("track_genre", "listen_count", "exact.*", "track_id")
+
+
+def exact_genre_kpis(plays: DataFrame, tracks: DataFrame) -> DataFrame:
+    """:func:`exact_genre_table` straight from the cleaned inputs."""
+    return exact_genre_table(genre_figures(plays, tracks))
 
 
 def genre_listings(
@@ -135,12 +135,13 @@ def genre_listings(
     """One row per track and genre, with what each play of the track adds to that genre.
 
     ``listings`` counts the track's catalogue rows in the genre and ``all_listings`` those in any.
-    ``duration`` and ``score`` are sums over the former, unless other ``sums`` are asked for.
+    ``duration`` and ``score`` are sums over the former, as are any further ``sums``.
     """
     score = F.col("engagement_score")
-    sums = sums or {
+    sums = {
         "duration": F.sum(F.col("duration_ms").cast("double")),
         "score": F.coalesce(F.sum(score), F.lit(0.0)),
+        **(sums or {}),
     }
     return (
         tracks.withColumn("engagement_score", engagement_score())
@@ -176,5 +177,16 @@ def squared_listens() -> Column:
     return F.sum(listens_of_track()).try_cast("bigint")
 
 
-def _top_track() -> Column:
-    return leader("track_id", "best_score", "first_played").alias("track_id")
+def _kpi_aggregates(listen_count: ListenCount) -> list[Column]:
+    listens = {
+        "squared": squared_listens(),
+        "squared_decimal": F.sum(listens_of_track()),
+        "plays": joined_rows(),
+    }
+    return [
+        joined_rows().alias("joined_rows"),
+        listens[listen_count].alias("listen_count"),
+        (total_over_plays("duration") / joined_rows()).alias("avg_track_duration"),
+        total_over_plays("score").alias("popularity_index"),
+        leader("track_id", "best_score", "first_played").alias("track_id"),
+    ]

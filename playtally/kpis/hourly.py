@@ -74,8 +74,12 @@ def hourly_kpis_of_counts(
     )
 
 
-def exact_hourly_kpis(plays: DataFrame, tracks: DataFrame) -> DataFrame:
+def exact_hourly_table(kpis: DataFrame) -> DataFrame:
     """The four published KPI columns with the diversity as an exactly rounded ``decimal(10,6)``."""
     diversity = rounded_ratio(F.col("distinct_tracks"), F.col("joined_rows"), 10, 6)
-    kpis = hourly_kpis(plays, tracks).withColumn("track_diversity_index", diversity)
-    return kpis.select("hour", *KPI_COLUMNS)
+    return kpis.withColumn("track_diversity_index", diversity).select("hour", *KPI_COLUMNS)
+
+
+def exact_hourly_kpis(plays: DataFrame, tracks: DataFrame) -> DataFrame:
+    """:func:`exact_hourly_table` straight from the cleaned inputs."""
+    return exact_hourly_table(hourly_kpis(plays, tracks))

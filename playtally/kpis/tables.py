@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from playtally.concurrency import run_together
-from playtally.kpis.genre import genre_kpis, genre_table
-from playtally.kpis.hourly import hourly_kpis, hourly_table
+from playtally.kpis.genre import exact_genre_table, genre_figures, genre_kpis, genre_table
+from playtally.kpis.hourly import exact_hourly_table, hourly_kpis, hourly_table
+from playtally.scratch import materialize
 from playtally.sinks.files import write_csv
 from playtally.sources.csv_tables import read_csv_exactly
 
@@ -35,6 +37,31 @@ def kpi_tables(
     }
 
 
+@dataclass(frozen=True)
+class KpiFigures:
+    """Stored results of ``genre_figures`` and ``hourly_kpis``, to publish and to load."""
+
+    genre: DataFrame
+    hourly: DataFrame
+
+    @classmethod
+    def of(cls, plays: DataFrame, tracks: DataFrame) -> KpiFigures:
+        """Compute and store the figures of the cleaned inputs."""
+        genre = materialize(genre_figures(plays, tracks), "genre-figures")
+        return cls(genre, materialize(hourly_kpis(plays, tracks), "hourly-figures"))
+
+    def published(self) -> dict[str, DataFrame]:
+        """Both tables as :func:`kpi_tables` gives them, unrounded."""
+        return {"genre_kpis": genre_table(self.genre), "hourly_kpis": hourly_table(self.hourly)}
+
+    def exact(self) -> dict[str, DataFrame]:
+        """Both tables with their fractions rounded exactly, for the warehouse."""
+        return {
+            "genre_kpis": exact_genre_table(self.genre),
+            "hourly_kpis": exact_hourly_table(self.hourly),
+        }
+
+
 def write_kpi_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Store each table as headed CSV under ``folder/<name>`` and return the stored copies."""
     writes = {name: partial(write_csv, rows, f"{folder}/{name}") for name, rows in tables.items()}

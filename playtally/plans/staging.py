@@ -25,11 +25,20 @@ class StagingArea:
 
     An output is finished once a receipt of this run lies in its folder. The receipt is written
     after the last row, and the next write to that folder clears it along with the rows. So neither
-    a half-written output nor one of another run is ever taken for finished.
+    a half-written output nor one of another run is ever taken for finished. ``partitioning`` names
+    the outputs that are stored in partitions, each with its column.
     """
 
-    def __init__(self, spark: SparkSession, path: str, run_id: str, attempt: int = 1):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        run_id: str,
+        attempt: int = 1,
+        partitioning: Mapping[str, str] | None = None,
+    ):
         self._spark = spark
+        self._partitioning = partitioning or {}
         self.path = path
         self.run_id = run_id
         self.attempt = attempt
@@ -75,7 +84,7 @@ class StagingArea:
         return self._spark.read.schema(schema).parquet(folder)
 
     def _write(self, name: str, step: Callable[[], DataFrame], file_format: str) -> DataFrame:
-        stored = _WRITERS[file_format](step(), f"{self.path}/{name}")
+        stored = _WRITERS[file_format](step(), f"{self.path}/{name}", self._partitioning.get(name))
         receipt = {
             "run_id": self.run_id,
             "attempt": self.attempt,

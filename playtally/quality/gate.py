@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.errors import GateClosedError
@@ -18,27 +18,44 @@ from playtally.operators.cleaning import is_complete
 from playtally.operators.stacking import stack, union_by_name
 from playtally.schemas import PLAY_KEY
 
-_PRIMARY_KEYS = {"users": "user_id", "tracks": "track_id", "streams": "seq"}
+_PRIMARY_KEYS = {"users": ("user_id",), "tracks": ("track_id",), "streams": ("seq",)}
 
 
 @dataclass(frozen=True)
 class GateLimits:
-    """The share of a table's rows that may break each rule. An empty table never passes."""
+    """The share of a table's rows that may break each rule. An empty table never passes.
+
+    ``key`` replaces the table's usual primary key, such as by ``("track_id", "track_genre")`` for a
+    catalogue that lists a track once per genre.
+    """
 
     incomplete_rows: float = 0.05
     duplicate_rows: float = 0.05
     primary_key: float = 0.0
     invalid_ids: float = 0.05
+    key: Sequence[str] = ()
+
+
+# The limits of all tables, or those of each table that departs from the defaults.
+Limits = GateLimits | Mapping[str, GateLimits]
 
 
-def gate_verdicts(tables: Mapping[str, DataFrame], limits: GateLimits) -> DataFrame:
+def allowance(n_rows: Column, share: float) -> Column:
+    """The most rows that are within ``share`` of ``n_rows``, without any rounding error."""
+    return F.floor(n_rows * Decimal(str(share))).cast("bigint")
+
+
+def gate_verdicts(tables: Mapping[str, DataFrame], limits: Limits) -> DataFrame:
     """One verdict per rule on each of ``users``, ``tracks`` and ``streams``.
 
     A rule has ``passed`` if its ``violations`` do not exceed what is ``allowed``, and
     ``gate_open`` says on every row whether all rules did.
     """
-    shares = {"not_empty": 0, **asdict(limits)}
-    tallies = stack({name: _tally(name, table) for name, table in tables.items()}, "table_name")
+    own = {
+        name: limits if isinstance(limits, GateLimits) else limits.get(name, GateLimits())
+        for name in tables
+    }
+    tallies = stack({name: _tally(name, tables[name], own[name]) for name in tables}, "table_name")
     n_rows = F.sum("n_rows")
     violations = {
         "not_empty": (n_rows == 0).cast("bigint"),
@@ -48,8 +65,9 @@ def gate_verdicts(tables: Mapping[str, DataFrame], limits: GateLimits) -> DataFr
         "invalid_ids": F.sum("invalid_ids"),
     }
 
-    def verdict(rule: str):
-        allowed = F.floor(n_rows * Decimal(str(shares[rule]))).cast("bigint")
+    def verdict(rule: str) -> Column:
+        most = {name: allowance(n_rows, getattr(own[name], rule, 0)) for name in tables}
+        allowed = F.coalesce(*(F.when(F.col("table_name") == name, most[name]) for name in tables))
         return F.struct(
             "table_name",
             F.lit(rule).alias("rule_name"),
@@ -67,7 +85,7 @@ def gate_verdicts(tables: Mapping[str, DataFrame], limits: GateLimits) -> DataFr
     )
 
 
-def _tally(name: str, table: DataFrame) -> DataFrame:
+def _tally(name: str, table: DataFrame, limits: GateLimits) -> DataFrame:
     """Two rows of counts: one from grouping equal rows, and one from grouping equal keys."""
     compared = PLAY_KEY if name == "streams" else table.columns
     ids = [is_valid_id(F.col(column)) for column in ("user_id", "track_id") if column in compared]
@@ -84,9 +102,7 @@ def _tally(name: str, table: DataFrame) -> DataFrame:
             *(F.coalesce(F.sum(label), F.lit(0)).alias(label) for label in counts),
         )
     )
-    # Plays from files without a seq are told apart by their place in the files.
-    key = _PRIMARY_KEYS[name]
-    distinct_keys = F.count_distinct(key) if key in table.columns else F.count("*")
+    distinct_keys = F.count_distinct(*(limits.key or _PRIMARY_KEYS[name]))
     return union_by_name([by_row, table.agg(distinct_keys.alias("distinct_keys"))])
 
 

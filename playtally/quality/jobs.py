@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally import schemas
-from playtally.errors import GateClosedError
+from playtally.concurrency import run_together
+from playtally.errors import refusals_logged
 from playtally.kpis.tables import kpi_tables, write_kpi_tables
 from playtally.operators.stacking import stack
+from playtally.plans import gated
 from playtally.quality import accounts, files, gate, raw_plays, report, structure, timeliness
 from playtally.scratch import scratch_dir
 from playtally.sinks.files import write_parquet
+from playtally.sinks.warehouse import ParquetWarehouse
 from playtally.sources.tables import (
     read_numbered_table,
     read_plays,
@@ -20,8 +24,6 @@ from playtally.sources.tables import (
     read_table,
 )
 
-_log = logging.getLogger(__name__)
-
 _REQUIRED_COLUMNS = {
     "users": schemas.REQUIRED_USER_COLUMNS,
     "tracks": schemas.REQUIRED_TRACK_COLUMNS,
@@ -30,6 +32,7 @@ _REQUIRED_COLUMNS = {
     "raw_streams": schemas.REQUIRED_PLAY_COLUMNS,
 }
 _KEYS = {"streams": schemas.PLAY_KEY, "users": ("user_id",), "tracks": ("track_id",)}
+_POLICIES = {"per_track": gated.standard_policy(["track_id"]), "per_genre": gated.standard_policy()}
 
 
 def quality_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -46,23 +49,47 @@ def quality_gate(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    limits: gate.GateLimits | None = None,
+    limits: gate.Limits | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Store the gate's verdicts, and write both KPI tables only if every rule passed."""
     output = output or scratch_dir(spark, "gated")
-    tables = {name: read_table(spark, data_dir, name) for name in ("users", "tracks", "streams")}
-    verdicts = gate.gate_verdicts(tables, limits or gate.GateLimits())
+    verdicts = gate.gate_verdicts(_kpi_sources(spark, data_dir), limits or gate.GateLimits())
     verdicts = write_parquet(verdicts, f"{output}/verdicts")
-    try:
+    with refusals_logged(unless=strict):
         gate.require_open_gate(verdicts)
-    except GateClosedError as refusal:
-        _log.warning("no KPI table was written: %s", refusal)
-    else:
-        kpis = kpi_tables(*read_plays_and_catalogue(spark, data_dir))
-        write_kpi_tables(kpis, output)
+        write_kpi_tables(kpi_tables(*read_plays_and_catalogue(spark, data_dir)), output)
     return verdicts
 
 
+def gated_kpi_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    policies: Mapping[str, gated.Policy] = _POLICIES,
+    strict: bool = False,
+) -> DataFrame:
+    """Validate, compute and load under each policy, and report what each one let through.
+
+    Each policy has a subfolder of ``output``. With ``strict``, a refusal is raised after all ran.
+    """
+    output, tables = output or scratch_dir(spark, "gated"), _kpi_sources(spark, data_dir)
+
+    def refresh(name: str) -> DataFrame:
+        folder = f"{output}/{name}"
+        with refusals_logged(unless=strict):
+            gated.gated_refresh(
+                tables, policies[name], folder, ParquetWarehouse(f"{folder}/warehouse")
+            )
+        return gated.outcome(spark, folder)
+
+    return stack(run_together(spark, {name: partial(refresh, name) for name in policies}), "policy")
+
+
+def _kpi_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {name: read_table(spark, data_dir, name) for name in ("users", "tracks", "streams")}
+
+
 def required_columns_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each source has the columns that the KPIs need, and whether they hold data."""
     checks = {
@@ -100,7 +127,8 @@ def strict_listen_time_parse(
     output = output or scratch_dir(spark, "parsed_plays")
     rows = read_numbered_table(spark, data_dir, "raw_streams")
     verdicts = write_parquet(raw_plays.check_listen_times(rows), f"{output}/files")
-    write_parquet(raw_plays.plays_of_accepted_files(rows, verdicts), f"{output}/plays")
+    accepted = raw_plays.plays_of_accepted_files(rows, verdicts)
+    write_parquet(accepted.drop("row_index"), f"{output}/plays")
     return verdicts
 
 

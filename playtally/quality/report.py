@@ -16,9 +16,6 @@ from playtally.operators.stacking import stack
 
 _ID_CHECKS = {"user_id": "invalid_user_ids", "track_id": "invalid_track_ids"}
 
-# Normalised names hold no spaces, so this one cannot clash with a profiled column.
-_COPIES = "row copies"
-
 
 def quality_report(
     tables: Mapping[str, DataFrame],
@@ -49,18 +46,31 @@ def quality_report(
 def _profile(
     table: DataFrame, faults: Callable[[StructField], Iterator[tuple[str, Column]]]
 ) -> DataFrame:
-    """All checks in one scan: equal rows are grouped once, and each check weighs them by copies."""
+    """All checks in one scan.
+
+    Each row is checked where it is read. To count copies, only a 128-bit digest of it is shuffled,
+    with a letter for each check that it failed.
+    """
     table = null_missing_tokens(normalize_names(table))
-    distinct_rows = table.groupBy(*map(named, table.columns)).agg(F.count("*").alias(_COPIES))
+    checks = [
+        (check, field.name, fails) for field in table.schema for check, fails in faults(field)
+    ]
+    letters = [chr(ord("A") + index) for index in range(len(checks))]
+    failed = F.concat_ws(
+        "", *(F.when(fails, letter) for (*_, fails), letter in zip(checks, letters))
+    )
+    digest = (F.xxhash64(F.lit(seed), *map(named, table.columns)) for seed in range(2))
+    distinct_rows = table.groupBy(*digest, failed.alias("failed")).count()
 
     def total(rows: Column) -> Column:
         return F.coalesce(F.sum(rows), F.lit(0))
 
-    findings = [_finding("duplicate_rows", None, n=total(named(_COPIES) - 1))]
+    findings = [_finding("duplicate_rows", None, n=total(F.col("count") - 1))]
     for field in table.schema:
         findings.append(_finding("data_types", field.name, detail=field.dataType.simpleString()))
-        for check, fails in faults(field):
-            findings.append(_finding(check, field.name, n=total(F.when(fails, named(_COPIES)))))
+    for (check, column, _), letter in zip(checks, letters):
+        failing = F.when(F.col("failed").contains(letter), F.col("count"))
+        findings.append(_finding(check, column, n=total(failing)))
     return distinct_rows.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
 
 

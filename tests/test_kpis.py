@@ -13,7 +13,7 @@ from playtally.kpis import dated, jobs
 from playtally.kpis.genre import exact_genre_kpis, genre_kpis, genre_kpis_of_counts, genre_table
 from playtally.kpis.hourly import exact_hourly_kpis, hourly_kpis, hourly_table
 from playtally.operators.cleaning import clean_table
-from playtally.sources.tables import read_plays_and_catalogue
+from playtally.sources.tables import read_plays_and_catalogue, read_table
 from tests.support import (
     assert_same_rows,
     at,
@@ -179,11 +179,28 @@ def test_a_delivery_restates_only_its_hours_and_only_once(spark, tracks, tmp_pat
         ],
     )
     kpis = dated.DatedHourlyKpis(spark, str(tmp_path))
-    kpis.build(log, tracks, through=first.date())
+    kpis.restate(log, tracks, through=first)
     for _ in range(2):
-        kpis.apply_delivery(log, tracks, second.date())
+        kpis.restate(log, tracks, through=second)
         assert rows_of(kpis.read(second.date()).drop("listen_date")) == [
             (1, 1, "Ann", 1.0, "unchanged"),
             (2, 2, "Ann", 0.5, "updated"),
             (3, 1, "Bob", 1.0, "inserted"),
         ]
+
+
+def test_a_run_at_noon_and_one_days_later_equal_a_fresh_build(spark, tmp_path):
+    whole = sample_dir("sf0.001")
+    by_noon = read_table(spark, whole, "streams").where("delivered_at < '2025-04-20 12:00:00'")
+    by_noon.write.parquet(f"{tmp_path}/streams.parquet")
+    read_table(spark, whole, "tracks").write.parquet(f"{tmp_path}/tracks.parquet")
+    jobs.upsert_dated_hourly_kpis(spark, str(tmp_path), f"{tmp_path}/kpis")
+    caught_up = jobs.upsert_dated_hourly_kpis(spark, whole, f"{tmp_path}/kpis")
+    assert_same_rows(caught_up, jobs.upsert_dated_hourly_kpis(spark, whole))
+
+
+def test_a_decimal_listen_count_outgrows_64_bits(spark):
+    counts = table(spark, "track_id string, plays long, first_played long", [("1", 10**10, 0)])
+    hit = catalogue(spark, [("1", "pop", "Ann", 1000, "50")])
+    kpis = genre_kpis_of_counts(counts, hit, listen_count="squared_decimal")
+    assert kpis.first().listen_count == 10**20
