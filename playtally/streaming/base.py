@@ -2,19 +2,27 @@
 
 Plays arrive up to weeks late and each one must count, so no watermark could ever release
 Spark's own state. The stored tables are the state instead. Each micro-batch is aggregated by
-itself and merged into the partitions that it touches, under its batch number, so a batch that is
-replayed after a failure counts once.
+itself and added to them under its batch number, so a batch that is replayed after a failure counts
+once.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from playtally.operators.cleaning import null_missing_tokens
-from playtally.schemas import PLAY_LAYOUT
-from playtally.sources.csv_tables import CSV_DIALECT
+from playtally.functions.parsing import to_integer, to_wall_clock
+from playtally.schemas import PLAY_KEY, PLAY_LAYOUT
+from playtally.sinks.files import write_with_quarantine
+from playtally.sources.landing import TIME_COLUMNS, LandingFiles, warn_of_rejects
+from playtally.sources.lines import landed_lines
+
+# By default Spark passes over a new file that was last modified a week before the newest one.
+_ANY_FILE_AGE = "36500d"
 
 
 class StreamingJob(ABC):
@@ -30,23 +38,32 @@ class StreamingJob(ABC):
         self.state_dir = state_dir
 
     def catch_up(
-        self, landing_dir: str, file_format: str = "parquet", files_per_batch: int | None = None
+        self,
+        landing_dir: str,
+        file_format: str = "parquet",
+        files_per_batch: int | None = None,
+        time_columns: Sequence[str] = TIME_COLUMNS,
     ) -> None:
         """Read the files that no earlier run has read, and return when they are all merged.
 
-        CSV files need a header with the columns of ``input_layout`` in order. As in all CSV input,
-        empty fields and tokens such as ``N/A`` are missing values.
+        Parquet files have the ``input_layout``. CSV files are the raw feed, and are read as in
+        :mod:`playtally.sources.landing`: all ``*.csv`` files, with columns matched by name and any
+        of ``time_columns`` for the time. What cannot be used is kept per batch, with its reason, in
+        ``rejected_files`` and ``rejected_records``. A job stays with one format for its life.
         """
-        reader = self.spark.readStream.schema(self.input_layout).option("recursiveFileLookup", True)
+        reader = self.spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if file_format == "csv":
-            reader = reader.options(**CSV_DIALECT, multiLine=True, enforceSchema=False)
-            rows = null_missing_tokens(reader.csv(landing_dir))
+            rows = landed_lines(self.spark, reader, landing_dir, "", f"{self.state_dir}/copies")
+            absorb = partial(self._absorb_lines, time_columns)
         else:
-            rows = reader.load(landing_dir, file_format)
+            rows = reader.load(
+                landing_dir, file_format, self.input_layout, recursiveFileLookup=True
+            )
+            absorb = self.absorb
         query = (
-            rows.writeStream.foreachBatch(self.absorb)
+            rows.writeStream.foreachBatch(absorb)
             .option("checkpointLocation", f"{self.state_dir}/progress")
             .trigger(availableNow=True)
             .start()
@@ -60,3 +77,36 @@ class StreamingJob(ABC):
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's table as of the last batch."""
+
+    def _columns_of_record(self) -> dict[str, Column]:
+        """How a CSV record becomes a row for :meth:`absorb`. Its place can stand for ``seq``."""
+        return {
+            "seq": F.coalesce(to_integer(F.col("seq")), "record_position"),
+            "user_id": to_integer(F.col("user_id")),
+            "track_id": F.col("track_id"),
+            "listen_time": to_wall_clock(F.col("listen_time")),
+        }
+
+    def _fault_of_row(self, row: Column) -> Column:
+        """Why the ``row`` made from a CSV record cannot be used, or null."""
+        return F.coalesce(
+            *(F.when(F.isnull(name), f"missing_{name}") for name in PLAY_KEY),
+            *(F.when(row[name].isNull(), f"invalid_{name}") for name in PLAY_KEY),
+        )
+
+    def _absorb_lines(self, time_columns: Sequence[str], lines: DataFrame, batch_id: int) -> None:
+        files = LandingFiles(lines, PLAY_KEY, time_columns, work_dir=f"{self.state_dir}/batch")
+        files.report_rejected_files(f"{self.state_dir}/rejected_files/batch={batch_id}")
+        row = F.struct(*(value.alias(name) for name, value in self._columns_of_record().items()))
+        records = (
+            files.records(["seq", *PLAY_KEY])
+            .withColumn("row", row)
+            .withColumn("problem", F.coalesce("problem", self._fault_of_row(F.col("row"))))
+        )
+        usable, rejected = write_with_quarantine(
+            records, F.isnotnull("problem"), f"{self.state_dir}/batch/records"
+        )
+        listing = f"{self.state_dir}/rejected_records/batch={batch_id}"
+        rejected.drop("row", "is_complete").write.parquet(listing, mode="overwrite")
+        warn_of_rejects(rejected, "records", listing)
+        self.absorb(usable.select("row.*"), batch_id)

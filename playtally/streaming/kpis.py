@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.concurrency import run_together
+from playtally.functions.parsing import to_integer
 from playtally.functions.wallclock import HOUR, slot_of, week_of
 from playtally.kpis import genre, hourly
 from playtally.kpis.tables import read_kpi_tables, write_kpi_tables
 from playtally.operators.plays import plays_per_track, with_hour
 from playtally.operators.stacking import stack
-from playtally.sinks.partitioned import MergeTable, PartitionedTable
+from playtally.sinks.layered import LayeredTable
+from playtally.sinks.partitioned import MergeTable
+from playtally.sources.landing import FILE_ORDER
 from playtally.sources.tables import complete_plays
 from playtally.streaming.base import StreamingJob
 
@@ -29,24 +32,34 @@ class IncrementalKpis(StreamingJob):
     def __init__(self, spark: SparkSession, state_dir: str, tracks: DataFrame):
         super().__init__(spark, state_dir)
         self._tracks = tracks
-        counts = "track_id string, plays bigint, first_played bigint, hour int"
-        self._counts = MergeTable(spark, f"{state_dir}/track_plays", counts, "hour")
-        listeners = "user_id bigint, hour int"
-        self._listeners = PartitionedTable(spark, f"{state_dir}/listeners", listeners, "hour")
+        counts = "hour int, track_id string, plays bigint, first_played bigint"
+        add_up = partial(genre.sum_track_plays, by=hourly.BY_HOUR)
+        self._counts = LayeredTable(spark, f"{state_dir}/track_plays", counts, add_up)
+        self._listeners = LayeredTable(
+            spark,
+            f"{state_dir}/listeners",
+            "hour int, user_id bigint",
+            lambda rows: rows.distinct(),
+        )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         plays = with_hour(complete_plays(batch))
         counts = genre.count_track_plays(plays, hourly.BY_HOUR)
-        add_up = partial(genre.sum_track_plays, by=hourly.BY_HOUR)
-        listeners = plays.select("user_id", "hour")
+        listeners = plays.select("hour", "user_id").distinct()
         run_together(
             self.spark,
             {
-                "counts": partial(self._counts.upsert, batch_id, counts, add_up),
-                "listeners": partial(self._listeners.insert_absent, listeners, listeners.columns),
+                "counts": partial(self._counts.add, batch_id, counts),
+                "listeners": partial(self._listeners.add, batch_id, listeners),
             },
         )
 
+    def _columns_of_record(self) -> dict[str, Column]:
+        """As in the daily job, any text is a listener, and plays without a ``seq`` go by file."""
+        seq = to_integer(F.col("seq"))
+        order = F.struct(seq.isNull().alias("unnumbered"), seq.alias("seq"), *FILE_ORDER)
+        return {**super()._columns_of_record(), "seq": order, "user_id": F.col("user_id")}
+
     def catch_up(self, landing_dir: str, *args, **options) -> None:
         """Merge the new files, then replace both stored KPI tables."""
         super().catch_up(landing_dir, *args, **options)

@@ -4,86 +4,97 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions.buckets import bucket_of
-from playtally.functions.wallclock import week_of
+from playtally.functions.wallclock import date_of
 from playtally.operators.sequences import SESSION_GAP
 from playtally.operators.spans import as_spans, covering_span, number_sessions, slot_spans
+from playtally.sinks.layered import LayeredTable
 from playtally.sinks.partitioned import MergeTable
 from playtally.sources.tables import complete_plays
 from playtally.streaming.base import StreamingJob
 
 _SPAN_LAYOUT = "user_id bigint, first_play timestamp_ntz, last_play timestamp_ntz, plays bigint"
 
+# Few sessions last longer than this.
+_LONG_SESSION = timedelta(hours=6)
 
-class ListenerState(StreamingJob):
-    """Each listener's plays, first play and latest play. A late play never displaces a newer one.
 
-    The table is hashed into ``buckets``, whose number must stay the same for its life. A batch
-    rewrites those that its listeners are in.
-    """
+class ListenerState(StreamingJob):
+    """Each listener's plays, first and latest play. A late play never displaces a newer one."""
 
-    def __init__(self, spark: SparkSession, state_dir: str, buckets: int = 8):
+    def __init__(self, spark: SparkSession, state_dir: str):
         super().__init__(spark, state_dir)
-        self._buckets = buckets
-        layout = f"{_SPAN_LAYOUT}, last_seq bigint, last_track_id string, bucket int"
-        self._listeners = MergeTable(spark, f"{state_dir}/listeners", layout, "bucket")
+        layout = f"{_SPAN_LAYOUT}, last_seq bigint, last_track_id string"
+        self._listeners = LayeredTable(spark, f"{state_dir}/listeners", layout, _per_listener)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         single_plays = as_spans(complete_plays(batch)).withColumnsRenamed(
             {"seq": "last_seq", "track_id": "last_track_id"}
         )
-        self._listeners.upsert(batch_id, self._per_listener(single_plays), self._per_listener)
-
-    def _per_listener(self, states: DataFrame) -> DataFrame:
-        latest = F.max(F.struct("last_play", "last_seq", "last_track_id"))
-        return states.groupBy("user_id").agg(
-            *covering_span(),
-            latest.last_seq.alias("last_seq"),
-            latest.last_track_id.alias("last_track_id"),
-            bucket_of("user_id", self._buckets).alias("bucket"),
-        )
+        self._listeners.add(batch_id, _per_listener(single_plays))
 
     def result(self) -> DataFrame:
         stored = self._listeners.read()
         return stored.select("user_id", "plays", "first_play", "last_play", "last_track_id")
 
 
+def _per_listener(states: DataFrame) -> DataFrame:
+    latest = F.max(F.struct("last_play", "last_seq", "last_track_id"))
+    return states.groupBy("user_id").agg(
+        *covering_span(),
+        latest.last_seq.alias("last_seq"),
+        latest.last_track_id.alias("last_track_id"),
+    )
+
+
 class ListeningSessions(StreamingJob):
     """All sessions so far. Late plays extend them, and one that bridges two joins them up.
 
-    A session is stored under the week in which any play that could change it must lie. The few
-    that come within ``max_gap`` of the turn of a week have a partition of their own. A batch thus
-    needs only the weeks of its plays and that partition, however long a session lasts.
+    A session is stored under its first day and its listener's bucket; the few long ones have a
+    partition per bucket. A play can thus change only three partitions, and a batch rewrites no
+    others. The number of ``buckets`` must stay the same for the table's life.
     """
 
-    def __init__(self, spark: SparkSession, state_dir: str, max_gap: timedelta = SESSION_GAP):
+    def __init__(
+        self,
+        spark: SparkSession,
+        state_dir: str,
+        max_gap: timedelta = SESSION_GAP,
+        buckets: int = 4,
+    ):
         super().__init__(spark, state_dir)
         self._max_gap = max_gap
-        layout = f"{_SPAN_LAYOUT}, week date"
-        self._sessions = MergeTable(spark, f"{state_dir}/sessions", layout, "week")
+        self._buckets = buckets
+        layout = f"{_SPAN_LAYOUT}, shelf string"
+        self._sessions = MergeTable(spark, f"{state_dir}/sessions", layout, "shelf")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        plays = complete_plays(batch)
-        weeks = self._sessions.partitions_of(plays.withColumn("week", week_of("listen_time")))
-        spans = slot_spans(plays, self._max_gap).drop("slot")
+        spans = slot_spans(complete_plays(batch), self._max_gap).drop("slot")
+        earliest = date_of(F.col("first_play") - F.lit(self._max_gap + _LONG_SESSION))
+        latest = date_of(F.col("last_play") + F.lit(self._max_gap))
+        days = F.explode(F.array_append(F.sequence(earliest, latest), F.lit(None)))
+        reached = spans.withColumn("day", days).withColumn("shelf", self._shelf(F.col("day")))
         self._sessions.merge(
             batch_id,
-            weeks | {None},
-            lambda stored: self._join_up(stored.drop("week").unionByName(spans)),
+            self._sessions.partitions_of(reached),
+            lambda stored: self._join_up(stored.drop("shelf").unionByName(spans)),
         )
 
+    def _shelf(self, day: Column) -> Column:
+        name = F.coalesce(day.cast("string"), F.lit("long"))
+        return F.concat_ws("_", name, bucket_of("user_id", self._buckets))
+
     def _join_up(self, spans: DataFrame) -> DataFrame:
-        earliest_week = week_of(F.col("first_play") - F.lit(self._max_gap))
-        latest_week = week_of(F.col("last_play") + F.lit(self._max_gap))
+        is_short = F.col("last_play") <= F.col("first_play") + F.lit(_LONG_SESSION)
         return (
             number_sessions(spans, self._max_gap)
             .groupBy("user_id", "session_number")
             .agg(*covering_span())
-            .withColumn("week", F.when(earliest_week == latest_week, earliest_week))
+            .withColumn("shelf", self._shelf(F.when(is_short, date_of("first_play"))))
         )
 
     def result(self) -> DataFrame:
-        return self._sessions.read().drop("week")
+        return self._sessions.read().drop("shelf")

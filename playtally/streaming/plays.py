@@ -74,6 +74,13 @@ class QualityMonitor(StreamingJob):
         )
         self._files.upsert(batch_id, counts, self._add_up)
 
+    def _columns_of_record(self) -> dict[str, Column]:
+        return {**{name: F.col(name) for name in PLAY_KEY}, "source_file": F.col("object_key")}
+
+    def _fault_of_row(self, row: Column) -> Column:
+        """Faulty rows are what this job counts, so it rejects none."""
+        return F.lit(None)
+
     def _add_up(self, counts: DataFrame) -> DataFrame:
         totals = (F.sum(name).alias(name) for name in self._COUNTS)
         return counts.groupBy("source_file", "generation").agg(*totals)

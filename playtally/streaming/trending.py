@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from playtally.functions.wallclock import HOUR, date_of, slot_of, week_of
 from playtally.operators.plays import plays_per_track
 from playtally.operators.ranking import top_rows
+from playtally.sinks.layered import LayeredTable
 from playtally.sinks.partitioned import MergeTable
 from playtally.sources.tables import complete_plays
 from playtally.streaming.base import StreamingJob
@@ -56,8 +57,8 @@ class TrendingTracks(StreamingJob):
     def __init__(self, spark: SparkSession, state_dir: str, k: int = 10):
         super().__init__(spark, state_dir)
         self._k = k
-        counts = "slot timestamp_ntz, track_id string, plays bigint, week date"
-        self._counts = MergeTable(spark, f"{state_dir}/slot_counts", counts, "week")
+        counts = "day date, slot timestamp_ntz, track_id string, plays bigint"
+        self._counts = LayeredTable(spark, f"{state_dir}/slot_counts", counts, _add_up)
         ranking = (
             "window_start timestamp_ntz, trend_rank int, track_id string, plays bigint, "
             "gain bigint, week date"
@@ -66,15 +67,14 @@ class TrendingTracks(StreamingJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         plays = complete_plays(batch).withColumn("slot", slot_of("listen_time", _SLIDE))
-        counts = plays_per_track(plays, "slot").withColumn("week", week_of("slot"))
-        self._counts.upsert(batch_id, counts, _add_up)
+        counts = plays_per_track(plays.withColumn("day", date_of("slot")), "day", "slot")
+        self._counts.add(batch_id, counts.sortWithinPartitions("day"))
 
         # A play changes windows that start within a day of it, and those need the plays within
         # a day of their start.
         played_days = [day for (day,) in plays.select(date_of("slot")).distinct().collect()]
         stale_days = _with_neighbours(played_days)
-        needed_days = _with_neighbours(stale_days)
-        needed = self._counts.read(_weeks(needed_days)).where(date_of("slot").isin(needed_days))
+        needed = self._counts.read().where(F.col("day").isin(_with_neighbours(stale_days)))
         is_stale = date_of("window_start").isin(stale_days)
         fresh = trend_ranking(needed, self._k).withColumn("week", week_of("window_start"))
         self._ranking.merge(
@@ -88,7 +88,9 @@ class TrendingTracks(StreamingJob):
 
 
 def _add_up(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("slot", "track_id", "week").agg(F.sum("plays").alias("plays"))
+    sums = counts.groupBy("day", "slot", "track_id").agg(F.sum("plays").alias("plays"))
+    # Files that are sorted by day let a later read skip the days that it does not need.
+    return sums.sortWithinPartitions("day")
 
 
 def _with_neighbours(days: Collection[date]) -> list[date]:

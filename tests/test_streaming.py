@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -12,12 +14,32 @@ from playtally.kpis.tables import kpi_tables
 from playtally.operators.cleaning import clean_table
 from playtally.operators.stacking import stack
 from playtally.sinks.files import write_csv
+from playtally.sinks.layered import LayeredTable
 from playtally.sources.tables import read_catalogue, read_table
 from playtally.streaming.kpis import GenreWindows, IncrementalKpis
 from playtally.streaming.listeners import ListenerState, ListeningSessions
 from playtally.streaming.plays import DistinctPlays, QualityMonitor
 from playtally.streaming.trending import TrendingTracks
-from tests.support import assert_same_rows, at, catalogue, data_files, play_log, rows_of, table
+from tests.support import (
+    assert_same_rows,
+    at,
+    catalogue,
+    data_files,
+    land,
+    play_log,
+    rows_of,
+    sample_dir,
+    table,
+)
+
+
+def stopping(kind: type) -> type:
+    class StopsBeforeItsProgressIsSaved(kind):
+        def absorb(self, batch, batch_id):
+            super().absorb(batch, batch_id)
+            raise ConnectionError
+
+    return StopsBeforeItsProgressIsSaved
 
 
 @pytest.mark.parametrize(
@@ -30,17 +52,12 @@ def test_shuffled_deliveries_and_a_replay_equal_one_batch(spark, odd_dir, tmp_pa
     at_once = kind(spark, str(tmp_path / "at-once"), **inputs)
     at_once.absorb(rows, 0)
 
-    class StopsBeforeItsProgressIsSaved(kind):
-        def absorb(self, batch, batch_id):
-            super().absorb(batch, batch_id)
-            raise ConnectionError
-
     landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
     for delivery in range(3):
         rows.where(F.pmod(F.xxhash64("*"), F.lit(3)) == delivery).write.parquet(landing, "append")
         if delivery == 1:
             with pytest.raises(StreamingQueryException, match="ConnectionError"):
-                StopsBeforeItsProgressIsSaved(spark, state, **inputs).catch_up(landing)
+                stopping(kind)(spark, state, **inputs).catch_up(landing)
         else:
             kind(spark, state, **inputs).catch_up(landing)
     assert_same_rows(kind(spark, state, **inputs).result(), at_once.result())
@@ -60,8 +77,11 @@ def test_incremental_kpis_equal_the_batch_tables_under_the_current_catalogue(
         file.write_text("made-up damage")
 
     write_csv(log.where("seq < 900"), str(landing / "tuesday"))
+    with pytest.raises(StreamingQueryException, match="ConnectionError"):
+        stopping(IncrementalKpis)(
+            spark, str(tmp_path / "state"), tracks
+        ).catch_up(str(landing), "csv")
     job = new_job(tracks)
-    job.absorb(clean_table(log).where("seq < 900"), batch_id=1)
     job.catch_up(str(landing), "csv")
     expected = kpi_tables(clean_table(log), tracks)
     assert_same_rows(job.result(), stack(expected, "kpi_table"))
@@ -134,3 +154,60 @@ def test_a_late_play_lowers_the_gain_of_the_next_day(spark, tmp_path):
     job = TrendingTracks(spark, str(tmp_path))
     ranking = absorb_in_turn(spark, job, [(1, "a", at()), (1, "b", at())], [(1, "a", at(hours=-1))])
     assert [row[1:] for row in ranking if row[0] == at()] == [(1, "b", 1, 1), (2, "a", 1, 0)]
+
+
+def test_the_raw_feed_is_read_by_name_and_its_rejects_are_kept(spark, tmp_path):
+    # These files and their damage are made up for the test.
+    header, landing = "user_id,track_id,listen_time\n", tmp_path / "landing"
+    times = ["2025-03-03T01:00:00Z", "2025-03-03 02:00:00+02:00", "2025-03-03", "NA"]
+    first = {"a.csv": header + "".join(f"1,a,{time}\n" for time in times), "e.csv": "user_id\n1\n"}
+    second = {
+        "_b.csv": "Timestamp,Track ID,User ID\n2025-03-03 03:00:00,b,2\n2025-03-03 03:00:00,b,u2\n",
+        "old.csv": header + "3,c,2025-03-03 04:00:00\n",
+        **dict.fromkeys(["c.csv.tmp", "d.txt"], header + "9,z,2025-03-03 09:00:00\n"),
+    }
+    job = DistinctPlays(spark, str(tmp_path / "state"))
+    job.catch_up(land(landing, first), "csv")
+    os.utime(f"{land(landing, second)}/old.csv", (1e9, 1e9))
+    job.catch_up(str(landing), "csv", time_columns=["timestamp"])
+
+    assert [row[2] for row in rows_of(job.result())] == [at(hours=hour) for hour in (1, 2, 3, 4)]
+    assert rows_of(
+        spark.read.parquet(f"{job.state_dir}/rejected_records").select("batch", "problem")
+    ) == [
+        (0, "invalid_listen_time"),
+        (0, "missing_listen_time"),
+        (1, "invalid_user_id"),
+    ]
+    assert spark.read.parquet(f"{job.state_dir}/rejected_files").first().object_key == "e.csv"
+
+    monitor = QualityMonitor(spark, str(tmp_path / "monitor"))
+    monitor.catch_up(str(landing), "csv")
+    assert rows_of(monitor.result())[0] == ("a.csv", 4, 0, 4, 2, 4, True)
+
+
+@pytest.mark.parametrize(
+    "kind", [IncrementalKpis, ListenerState, ListeningSessions, TrendingTracks]
+)
+def test_a_small_batch_writes_little_to_a_large_state(spark, tmp_path, kind):
+    folder = sample_dir("sf0.01")
+    job = kind(spark, str(tmp_path), *([read_catalogue(spark, folder)] * (kind is IncrementalKpis)))
+    job.absorb(read_table(spark, folder, "streams"), 0)
+    before = data_files(tmp_path)
+    job.absorb(play_log(spark, [(user, str(user), at(days=24, hours=12)) for user in range(50)]), 1)
+    new_files = (file for file in data_files(tmp_path) - before if "_merge" not in file.parts)
+    assert 50 <= sum(pq.read_metadata(file).num_rows for file in new_files) <= 8 * 50
+
+
+def test_compaction_keeps_the_sums_and_leaves_a_large_layer_alone(spark, tmp_path):
+    def add_up(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    sums = LayeredTable(spark, str(tmp_path), "id long, n long", add_up, max_layers=3)
+    assert sums.read().isEmpty()
+    sums.add(0, spark.range(1000).selectExpr("id", "1L AS n"))
+    large = data_files(tmp_path)
+    for version in (1, 2, 3, 3, 4, 5, 2, 6):
+        sums.add(version, spark.range(2, numPartitions=1).selectExpr("id", "1L AS n"))
+    assert rows_of(sums.read().where("id < 3")) == [(0, 7), (1, 7), (2, 1)]
+    assert large <= data_files(tmp_path) and len(list(tmp_path.glob("layer-*"))) <= 5
