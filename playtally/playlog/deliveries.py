@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.wallclock import date_of
+from playtally.functions.wallclock import wall_clock
+
+
+def latest_delivery(log: DataFrame) -> datetime | None:
+    """The last time at which the log received a row, complete or not."""
+    return log.agg(F.max("delivered_at")).first()[0]
 
 
 def latest_delivery_date(log: DataFrame) -> date | None:
-    """The last date on which the log received a row, complete or not."""
-    return log.agg(date_of(F.max("delivered_at"))).first()[0]
+    """The date of the :func:`latest_delivery`."""
+    latest = latest_delivery(log)
+    return latest and latest.date()
 
 
 def delivered_before(day: date) -> Column:
     """Whether a row landed before ``day`` began, in a form that reaches the Parquet scan."""
-    return F.col("delivered_at") < F.lit(day.isoformat()).cast("timestamp_ntz")
+    return F.col("delivered_at") < wall_clock(day)

@@ -76,7 +76,8 @@ class TrendingTracks(StreamingJob):
         stale_days = _with_neighbours(played_days)
         needed = self._counts.read().where(F.col("day").isin(_with_neighbours(stale_days)))
         is_stale = date_of("window_start").isin(stale_days)
-        fresh = trend_ranking(needed, self._k).withColumn("week", week_of("window_start"))
+        ranked = trend_ranking(needed.drop("day"), self._k)
+        fresh = ranked.withColumn("week", week_of("window_start"))
         self._ranking.merge(
             batch_id,
             _weeks(stale_days),
