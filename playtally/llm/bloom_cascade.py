@@ -87,12 +87,8 @@ def build_cascade(
 
     if add_level(marked(listed, True)):
         accepted = marked(universe, False).where(levels[0].accepts(F.col("key")))
-        undecided = materialize(
-            marked(listed, True).union(accepted).groupBy("key").agg(
-                F.max("listed").alias("listed")
-            ),
-            "cascade",
-        )
+        by_key = marked(listed, True).union(accepted).groupBy("key")
+        undecided = materialize(by_key.agg(F.max("listed").alias("listed")), "cascade")
         while add_level(undecided.where(F.col("listed") == (len(levels) % 2 == 0))):
             undecided = undecided.where(levels[-1].accepts(F.col("key")))
     return BloomCascade(tuple(levels))

@@ -71,12 +71,8 @@ def replace_personal_data(
         .groupBy("key")
         .agg(F.sort_array(F.collect_set(edit)).alias("edits"))
     )
-    pieces = F.zip_with(
-        F.split(text, mention_pattern(text)),
-        "edits.new",
-        lambda kept,
-        new: F.concat_ws("", kept, new),
-    )
+    between = F.split(text, mention_pattern(text))
+    pieces = F.zip_with(between, "edits.new", lambda kept, new: F.concat_ws("", kept, new))
     kinds = F.coalesce(F.array_compact("edits.kind"), F.array())
     return unpack_rows(
         packed.join(edits, "key", "left"),
@@ -91,9 +87,7 @@ def replace_personal_data(
 def _assign(entities: DataFrame, secret: str, attempts: int) -> DataFrame:
     """Each entity's ``surrogate``. In a collision, real values and earlier draws win."""
     pending = materialize(entities, "entities")
-    real = pending.where("kind != 'given_name'").select(
-        "kind", F.col("identity").alias("surrogate")
-    )
+    real = pending.where("kind != 'given_name'").withColumnRenamed("identity", "surrogate")
     settled = pending.withColumn("surrogate", F.col("identity")).limit(0)
     rivals = Window.partitionBy("kind", "surrogate").orderBy(F.asc_nulls_first("identity"))
     for attempt in range(attempts):
