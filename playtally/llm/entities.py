@@ -25,6 +25,8 @@ _FORMATS = {
     "phone": r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}"
     r"|\+\d(?:[ .()-]{0,2}\d){7,14}",
 }
+# A mistyped number of the two largest card networks still gives most of the real one away.
+_COMMON_CARD = r"\A(?:4\d|5[1-5])\d{14}\z"
 _ASSIGNED_SECRET = (
     r"""(?<=[=:"']|[=:] )"""
     r"""(?<=(?i:password|passwd|secret|token|api_key|api-key|apikey)["']? ?[=:] ?["']?)"""
@@ -53,9 +55,9 @@ def mention_pattern(text: Column) -> Column:
 
 
 def kind_of(mention: Column) -> Column:
-    """The kind of a match of :func:`mention_pattern`, or null if its check digits are wrong."""
+    """The kind of a match of :func:`mention_pattern`, or null if check digits rule it out."""
     valid = {
-        "card": luhn_sum(_digits(mention)) % 10 == 0,
+        "card": _digits(mention).rlike(_COMMON_CARD) | (luhn_sum(_digits(mention)) % 10 == 0),
         "iban": iban_remainder(F.replace(mention, F.lit(" "))) == 1,
     }
     kind = F.when(mention.isin(_GIVEN), "given_name")

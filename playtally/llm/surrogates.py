@@ -39,10 +39,10 @@ def replace_personal_data(
     """Every row of ``docs`` with surrogates in its text, ``n_entities`` and their ``entity_kinds``.
 
     This finds names, e-mail and IP addresses, phone, card, account and social security numbers,
-    access keys and assigned passwords. Card and account numbers count only if their check digits
-    are right, and so are those of their surrogates. Given names trade places within their script
-    and gender. The same ``secret`` gives the same surrogates, and without it they cannot be traced
-    back. A key made from it shows in query plans, so guard the event log as well.
+    access keys and assigned passwords. Account numbers and unusual card numbers count only if their
+    check digits are right, and those of surrogates always are. Given names trade places within
+    their script and gender. The same ``secret`` gives the same surrogates, and without it they
+    cannot be traced back. A key made from it shows in query plans, so guard the event log as well.
 
     An entity whose surrogate collides draws again. If its format is so crowded that ``attempts``
     draws collide, it becomes a tag such as ``[ipv4-3fa8...]``, which is still its own.

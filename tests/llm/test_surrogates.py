@@ -32,6 +32,7 @@ def test_surrogates_keep_kind_and_format(spark):
         ("phone", "+1 (454) 555-0113", r"\+1 \([2-9]\d\d\) \d{3}-\d{4}"),
         ("phone", "+49 30 5550 1234", r"\+49 \d\d \d{4} \d{4}"),
         ("card", "4111 1111 1111 1111", r"4\d{3}( \d{4}){3}"),
+        ("card", "5111111111111112", r"5\d{15}"),
         ("iban", "GB82 WEST 1234 5698 7654 32", r"GB\d\d [A-Z]{4}( \d{4}){3} \d\d"),
         ("ssn", "078-05-1120", r"\d{3}-\d\d-\d{4}"),
         ("ipv4", "203.0.113.42", r"[12]\d\d\.\d\.[12]\d\d\.\d\d"),
@@ -88,7 +89,7 @@ def test_a_crowded_format_stays_distinct(spark, no_broadcast):
 
 def test_odd_rows_and_look_alikes(spark):
     harmless = [
-        None, "", "v1.2.3.4.5 on 2025-03-03, 4111111111111112, 300.1.1.1, the token: nothing"
+        None, "", "v1.2.3.4.5 on 2025-03-03, 20250303120000001, 300.1.1.1, the token: nothing"
     ]
     long_text = "write to a@example.com " * 30_000
     rows = [(None, text) for text in harmless * 2] + [
@@ -110,7 +111,6 @@ def test_sample_loses_its_personal_data_and_nothing_else(spark):
     }
     for doc in sample_rows("documents"):
         values = re.findall(private, doc["text"])
-        values = [value for value in values if not value.isdigit() or passes_luhn(value)]
         assert not any(value in texts[doc["doc_id"]] for value in values)
         assert len(texts[doc["doc_id"]]) == len(doc["text"])
         assert re.search(r"\d|AKIA", doc["text"]) or texts[doc["doc_id"]] == doc["text"]
