@@ -40,11 +40,13 @@ def landed_lines(
     _copy_to_visible_names(spark, folder, [key for key in keys if key.endswith(".csv")], copies_dir)
 
     def lines_under(path: str, root: str) -> DataFrame:
+        uri = F.col("_metadata.file_path")
         levels = absolute_path(spark, root).rstrip("/").count("/")
-        above = rf"\A[^/]*(?://[^/]*)?(?:/[^/]*){{{levels}}}/"
+        slashes = F.when(uri.contains("://"), levels + 3).otherwise(levels + 1)
+        root_uri = F.call_function("substring_index", uri, F.lit("/"), slashes)
         text = reader.text(path, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
         return text.select(
-            F.regexp_replace("_metadata.file_path", above, "").alias("file"),
+            F.substr(uri, F.length(root_uri) + 2).alias("file"),
             F.col("_metadata.file_block_start").alias("block_start"),
             F.col("value").alias("line"),
         )
