@@ -8,8 +8,8 @@ import os
 import struct
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial
-from itertools import repeat
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ from playtally.llm.transducer import MergeTransducer
 # How the public 50k byte-level vocabularies cut a text into pieces, across which nothing merges.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_CACHED_PIECES = 500_000
+_CACHED_PIECES = 340_000
 _LONGEST_CACHED_PIECE = 32
 _IDS_PER_CHUNK = 4096
 
@@ -34,16 +34,24 @@ def read_ranks(name: str = "byte_bpe_50k.tiktoken", folder: str | None = None) -
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def decode_stream(chunks: Iterable[Sequence[int]], spellings: Mapping[int, bytes]) -> Iterator[str]:
-    """The text of each chunk of ids as it arrives.
+def spellings_of(ranks: Mapping[bytes, int]) -> pa.Array:
+    """The bytes of each id in order. U+FFFD fills any gap, and follows the last."""
+    tokens = {rank: token for token, rank in ranks.items()}
+    unknown = "\N{REPLACEMENT CHARACTER}".encode()
+    return pa.array([tokens.get(rank, unknown) for rank in range(max(tokens) + 2)], pa.binary())
+
+
+def decode_stream(chunks: Iterable[Sequence[int]], spellings: pa.Array) -> Iterator[str]:
+    """The text of each chunk of ids as it arrives, by the result of :func:`spellings_of`.
 
     A token may end inside a character. An incremental UTF-8 decoder holds those bytes as its state
     until the character is whole. Unknown ids and bytes that form no character become U+FFFD.
     """
     utf8 = codecs.getincrementaldecoder("utf-8")(errors="replace")
-    unknown = repeat("�".encode())
     for ids in chunks:
-        yield utf8.decode(b"".join(map(spellings.get, ids, unknown)))
+        tokens = spellings.take(np.minimum(np.asarray(ids).astype(np.uint32), len(spellings) - 1))
+        _, offsets, data = tokens.buffers()
+        yield utf8.decode(data[: np.frombuffer(offsets, np.int32)[len(tokens)]].to_pybytes())
     yield utf8.decode(b"", final=True)
 
 
@@ -61,7 +69,8 @@ class Tokenizer:
     ) -> None:
         if any(bytes((byte,)) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary must have a token for every byte")
-        self._ranks = spark.sparkContext.broadcast(dict(ranks))
+        # A worker keeps a broadcast value from task to task, and so the transducer that it built.
+        self._shared = spark.sparkContext.broadcast(SimpleNamespace(ranks=dict(ranks), pieces=None))
         self._pattern = pattern
 
     def encode(self, docs: DataFrame, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
@@ -74,19 +83,21 @@ class Tokenizer:
 
     def encoding(self, text_col: str, ids_col: str) -> Step:
         """:meth:`encode` as a step that can share its Python worker with others."""
-        ranks, pattern = self._ranks, self._pattern
+        shared, pattern = self._shared, self._pattern
 
         def start() -> Callable[[pa.Array], pa.Array]:
-            return partial(_encode_texts, regex.compile(pattern), _PackedIds(ranks.value))
+            if shared.value.pieces is None:
+                shared.value.pieces = _PackedIds(shared.value.ranks)
+            return partial(_encode_texts, regex.compile(pattern), shared.value.pieces)
 
         return Step(text_col, ids_col, ArrayType(IntegerType()), start)
 
     def decoding(self, ids_col: str, text_col: str) -> Step:
         """:meth:`decode` as a step that can share its Python worker with others."""
-        ranks = self._ranks
+        shared = self._shared
 
         def start() -> Callable[[pa.Array], pa.Array]:
-            return partial(_decode_lists, {rank: token for token, rank in ranks.value.items()})
+            return partial(_decode_lists, spellings_of(shared.value.ranks))
 
         return Step(ids_col, text_col, StringType(), start)
 
@@ -120,7 +131,7 @@ def _encode_texts(splitter: regex.Pattern, pieces: _PackedIds, texts: pa.Array)
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)
 
 
-def _decode_lists(spellings: Mapping[int, bytes], lists: pa.Array) -> pa.Array:
+def _decode_lists(spellings: pa.Array, lists: pa.Array) -> pa.Array:
     def text(ids: np.ndarray) -> str:
         chunks = (ids[i : i + _IDS_PER_CHUNK].tolist() for i in range(0, len(ids), _IDS_PER_CHUNK))
         return "".join(decode_stream(chunks, spellings))

@@ -12,25 +12,26 @@ The deterministic machine would be huge, so its states are made only when a text
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import partial
 from itertools import pairwise
-from os.path import commonprefix
 
 Tokens = tuple[int, ...]
-# A guess is the tokens that it has ended but not emitted, and the bytes of the one that it is in.
-Guess = tuple[Tokens, bytes]
 
 
 class _State(dict):
-    """A set of guesses, the last of which is between tokens. Maps a byte to (emitted, next)."""
+    """Maps each byte to the tokens that it emits and the next state.
 
-    __slots__ = ("guesses", "_follow")
+    ``pending`` are the bytes that were read but not emitted. ``last`` holds all guesses at once: the
+    last token of each prefix of those bytes. ``final`` is emitted if the input ends here.
+    """
+
+    __slots__ = ("pending", "last", "final", "_follow")
 
-    def __init__(self, guesses: tuple[Guess, ...], follow: Callable) -> None:
-        self.guesses = guesses
-        self._follow = follow
+    def __init__(self, pending: bytes, last: Tokens, final: Tokens, follow: Callable) -> None:
+        self.pending, self.last, self.final, self._follow = pending, last, final, follow
 
     def __missing__(self, byte: int) -> tuple[Tokens, _State]:
-        arc = self[byte] = self._follow(self.guesses, bytes((byte,)))
+        arc = self[byte] = self._follow(self, byte)
         return arc
 
 
@@ -41,14 +42,14 @@ class MergeTransducer:
     merges first, and the left one if both make the same.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int], max_states: int = 100_000) -> None:
+    def __init__(self, ranks: Mapping[bytes, int], max_states: int = 170_000) -> None:
         self._ranks = ranks
         self._spellings = {rank: token for token, rank in ranks.items()}
-        self._unfinished = {token[:n] for token in ranks for n in range(1, len(token))}
+        self._unfinished = {token[:n] for token in ranks for n in range(len(token))}
         self._max_states = max_states
-        self._states: dict[tuple[Guess, ...], _State] = {}
-        self._stable: dict[Tokens, bool] = {}
-        self._start = _State((((), b""),), self._follow)
+        self._new_state = partial(_State, follow=self._follow)
+        self._start = self._new_state(b"", (), ())
+        self._states: dict[bytes, _State] = {}
 
     def encode(self, piece: bytes) -> list[int]:
         """The ids of ``piece``. A piece that is a token itself is that token."""
@@ -58,43 +59,57 @@ class MergeTransducer:
         for byte in piece:
             emitted, state = state[byte]
             ids += emitted
-        ids += state.guesses[-1][0]
+        ids += state.final
         return ids
 
-    def _follow(self, guesses: tuple[Guess, ...], byte: bytes) -> tuple[Tokens, _State]:
-        alive, ended = [], None
-        for tokens, begun in guesses:
-            begun += byte
-            if begun in self._unfinished:
-                alive.append((tokens, begun))
-            if ended is None and begun in self._ranks:
-                closed = (*tokens, self._ranks[begun])
-                if self._is_stable(closed[-2:]):
-                    ended = closed
-        alive.append((ended, b""))
-        agreed = commonprefix([tokens for tokens, _ in alive])
-        waiting = tuple((tokens[len(agreed) :], begun) for tokens, begun in alive)
+    def _follow(self, state: _State, byte: int) -> tuple[Tokens, _State]:
+        pending = state.pending + bytes((byte,))
+        last = (*state.last, self._last_token(pending, state.last))
+
+        # A guess is alive where a token can have begun. Trace all of them back until they meet.
+        ends = {end for end in range(len(pending) + 1) if pending[end:] in self._unfinished}
+        while len(ends) > 1:
+            ends.remove(end := max(ends))
+            ends.add(end - len(self._spellings[last[end - 1]]))
+        (agreed,) = ends
+
+        waiting, guesses = pending[agreed:], last[agreed:]
         if waiting not in self._states:
             self._make_room()
-            self._states[waiting] = _State(waiting, self._follow)
-        return agreed, self._states[waiting]
+            self._states[waiting] = self._new_state(waiting, guesses, self._trace_back(guesses))
+        return self._trace_back(last[:agreed]), self._states[waiting]
+
+    def _last_token(self, pending: bytes, last: Tokens) -> int:
+        """The one token that ends ``pending`` and does not merge with the token before it."""
+        return next(
+            token
+            for start in range(len(pending))
+            if (token := self._ranks.get(pending[start:])) is not None
+            and self._is_stable((last[start - 1], token) if start else (token,))
+        )
+
+    def _trace_back(self, last: Tokens) -> Tokens:
+        """The encoding of some bytes, from the last token of each of their prefixes."""
+        tokens, end = [], len(last)
+        while end:
+            tokens.append(last[end - 1])
+            end -= len(self._spellings[tokens[-1]])
+        return tuple(reversed(tokens))
 
     def _make_room(self) -> None:
         if len(self._states) >= self._max_states:
-            for table in (self._start, *self._states.values(), self._states, self._stable):
+            for table in (self._start, *self._states.values(), self._states):
                 table.clear()
 
     def _is_stable(self, tokens: Tokens) -> bool:
         """Whether merging the bytes of these one or two tokens gives the same tokens."""
-        if tokens not in self._stable:
-            spellings = [self._spellings[token] for token in tokens]
-            parts = [bytes((byte,)) for byte in b"".join(spellings)]
-            while merges := [
-                (self._ranks[left + right], i)
-                for i, (left, right) in enumerate(pairwise(parts))
-                if left + right in self._ranks
-            ]:
-                i = min(merges)[1]
-                parts[i : i + 2] = [parts[i] + parts[i + 1]]
-            self._stable[tokens] = parts == spellings
-        return self._stable[tokens]
+        spellings = [self._spellings[token] for token in tokens]
+        parts = [bytes((byte,)) for byte in b"".join(spellings)]
+        while merges := [
+            (self._ranks[left + right], i)
+            for i, (left, right) in enumerate(pairwise(parts))
+            if left + right in self._ranks
+        ]:
+            i = min(merges)[1]
+            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+        return parts == spellings

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from playtally.llm import jobs
-from playtally.llm.bpe import SPLIT_PATTERN, Tokenizer, decode_stream, read_ranks
+from playtally.llm.bpe import SPLIT_PATTERN, Tokenizer, decode_stream, read_ranks, spellings_of
 from playtally.llm.transducer import MergeTransducer
 from tests.llm.corpus import documents, kept_clashing_columns, sample_rows, with_clashing_columns
 from tests.support import sample_dir, table
@@ -66,7 +66,7 @@ def test_odd_texts_match_tiktoken_and_round_trip(spark, name):
 
 
 def test_streaming_holds_back_an_unfinished_character():
-    spellings = {rank: token for token, rank in BYTES.items()}
+    spellings = spellings_of(BYTES)
     chunks = [[byte] for byte in "a€".encode()] + [[0xF0, 0x9F]]
     assert list(decode_stream(chunks, spellings)) == ["a", "", "", "€", "", "�"]
 
