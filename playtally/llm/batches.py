@@ -39,6 +39,7 @@ def bounded_slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[p
         starts = np.flatnonzero(np.diff(filled // _SLICE_LENGTH, prepend=-1))
         for start, length in zip(starts, np.diff(starts, append=len(batch))):
             yield batch.slice(start, length)
+            pa.default_memory_pool().release_unused()
 
 
 def texts_of(values: pa.Array) -> Iterator[str]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import gc
 import os
 import struct
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -73,11 +74,15 @@ class Tokenizer:
         self._shared = spark.sparkContext.broadcast(SimpleNamespace(ranks=dict(ranks), pieces=None))
         self._pattern = pattern
 
-    def encode(self, docs: DataFrame, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
+    def encode(
+        self, docs: DataFrame, text_col: str = "text", ids_col: str = "token_ids"
+    ) -> DataFrame:
         """``docs`` with the ids of each text."""
         return apply_steps(docs, [self.encoding(text_col, ids_col)])
 
-    def decode(self, docs: DataFrame, ids_col: str = "token_ids", text_col: str = "text") -> DataFrame:
+    def decode(
+        self, docs: DataFrame, ids_col: str = "token_ids", text_col: str = "text"
+    ) -> DataFrame:
         """``docs`` with the text of each list of ids."""
         return apply_steps(docs, [self.decoding(ids_col, text_col)])
 
@@ -87,6 +92,8 @@ class Tokenizer:
 
         def start() -> Callable[[pa.Array], pa.Array]:
             if shared.value.pieces is None:
+                # States form cycles, so an earlier job's stay until a full collection.
+                gc.collect()
                 shared.value.pieces = _PackedIds(shared.value.ranks)
             return partial(_encode_texts, regex.compile(pattern), shared.value.pieces)
 

@@ -2,9 +2,9 @@
 
 A token sequence is the BPE encoding of its bytes exactly if each two neighbours, merged by
 themselves, stay those two tokens. So a nondeterministic transducer can walk the trie of tokens and
-guess where each one ends, allowing only such neighbours. A deterministic state is the set of guesses
-that are still alive, and tokens are emitted as soon as all guesses agree on them. That takes a
-bounded lookahead: see Berglund and van der Merwe, "Formalizing BPE Tokenization" (2023).
+guess where each one ends, allowing only such neighbours. A deterministic state is the set of
+guesses that are still alive, and tokens are emitted as soon as all guesses agree on them. That
+takes a bounded lookahead: see Berglund and van der Merwe, "Formalizing BPE Tokenization" (2023).
 
 The deterministic machine would be huge, so its states are made only when a text reaches them.
 """
@@ -21,8 +21,8 @@ Tokens = tuple[int, ...]
 class _State(dict):
     """Maps each byte to the tokens that it emits and the next state.
 
-    ``pending`` are the bytes that were read but not emitted. ``last`` holds all guesses at once: the
-    last token of each prefix of those bytes. ``final`` is emitted if the input ends here.
+    ``pending`` are the bytes that were read but not emitted. ``last`` holds all guesses at once:
+    the last token of each prefix of those bytes. ``final`` is emitted if the input ends here.
     """
 
     __slots__ = ("pending", "last", "final", "_follow")

@@ -56,7 +56,9 @@ def test_odd_texts_match_tiktoken_and_round_trip(spark, name):
     ranks = read_ranks(name)
     tokenizer, encoding = Tokenizer(spark, ranks), library(ranks)
     docs = with_clashing_columns(documents(spark, [(None, text) for text in texts + texts[:3]]))
-    result = tokenizer.decode(tokenizer.encode(docs.withColumn("token_ids", F.lit(0))), text_col="back")
+    result = tokenizer.decode(
+        tokenizer.encode(docs.withColumn("token_ids", F.lit(0))), text_col="back"
+    )
     rows = result.collect()
     assert len(rows) == len(texts) + 3 and kept_clashing_columns(result.limit(2))
     for row in rows:
