@@ -62,7 +62,7 @@ class LandingFiles:
 
     A file without a ``listen_time`` has the first of ``time_columns`` that it holds read as that.
     A file is rejected if two of its column names collide or it lacks one of ``required``.
-    Intermediate tables go to ``work_dir``, or to a temporary folder.
+    The files are read once, into ``work_dir`` or a temporary folder.
     """
 
     def __init__(
@@ -73,10 +73,7 @@ class LandingFiles:
         work_dir: str | None = None,
     ):
         self._work_dir = work_dir or temporary_dir(lines.sparkSession, "landing")
-        # A split has fewer lines than bytes, so these positions rise through each file.
-        row_in_task = F.monotonically_increasing_id() % (1 << _ROW_NUMBER_BITS)
-        position = (F.col("block_start") + row_in_task).alias("position")
-        self._lines = lines.select("file", position, "line")
+        self._source = lines
         self._required = required
         self._time_columns = [*TIME_COLUMNS, *map(normal_name, time_columns)]
 
@@ -118,18 +115,18 @@ class LandingFiles:
         layouts = self.files.where("problem IS NULL").withColumns(
             {"places": places, "width": F.size("names")}
         )
-        irregular = self._irregular.where("NOT is_header").drop("is_header")
-        lines = stack({"file": self._lines, "irregular": irregular}, "read_from")
+        rejoined = self._rejoined.where("NOT is_header").drop("is_header")
+        lines = stack({"file": self._lines, "rejoined": rejoined}, "read_from")
         text, fields = F.col("text"), F.col("fields")
-        is_plain = ~F.col("has_unpaired_quotes") & (text != F.col("first_line"))
+        is_plain = ~F.col("has_unpaired_quotes") & (F.col("position") > F.col("first_position"))
         problem = F.when(csv_text.has_broken_quoting(text), "broken_quoting").when(
             F.size(fields) > F.col("width"), "surplus_fields"
         )
         values = [null_if_missing(F.get(fields, F.col("places")[i])) for i in range(len(names))]
         gaps = (value.isNull() & (F.col("places")[i] >= 0) for i, value in enumerate(values))
         return (
-            self._joined_to(lines, layouts.drop("names", "problem", "lines"))
-            .where((text != "") & (is_plain | (F.col("read_from") == "irregular")))
+            self._joined_to(lines, layouts.drop("names", "problem", "lines", "first_line"))
+            .where((text != "") & (is_plain | (F.col("read_from") == "rejoined")))
             # Passing the fields through a generator keeps Spark from copying the parse into
             # every later filter.
             .withColumn(
@@ -156,48 +153,48 @@ class LandingFiles:
         return joined.withColumn("text", without_line_end(F.col("line")))
 
     @cached_property
-    def _survey(self) -> DataFrame:
-        """Each file's first line, and whether all later lines are sure to be one record each."""
-        text, first_line = F.col("text"), F.min_by("text", "position")
-
-        def starts_with_digit(line: Column) -> Column:
-            return F.ascii(line).between(ord("0"), ord("9"))
+    def _lines(self) -> DataFrame:
+        # A split has fewer lines than bytes, so these positions rise through each file.
+        row_in_task = F.monotonically_increasing_id() % (1 << _ROW_NUMBER_BITS)
+        position = (F.col("block_start") + row_in_task).alias("position")
+        numbered = self._source.select("file", position, "line")
+        return write_parquet(numbered, f"{self._work_dir}/lines")
 
-        may_repeat = starts_with_digit(first_line) | (F.count_if(~starts_with_digit(text)) > 1)
+    @cached_property
+    def _survey(self) -> DataFrame:
+        """Each file's first line, and whether all of its lines are sure to be whole records."""
         survey = (
             self._lines.withColumn("text", without_line_end(F.col("line")))
-            .where(text != "")
+            .where("text != ''")
             .groupBy("file")
             .agg(
                 F.count("*").alias("lines"),
-                first_line.alias("first_line"),
-                F.bool_or(csv_text.has_unpaired_quote(text)).alias("has_unpaired_quotes"),
-                may_repeat.alias("may_repeat_header"),
+                F.min("position").alias("first_position"),
+                F.min_by("text", "position").alias("first_line"),
+                F.bool_or(csv_text.has_unpaired_quote(F.col("text"))).alias("has_unpaired_quotes"),
             )
         )
         return write_parquet(survey, f"{self._work_dir}/survey")
 
     @cached_property
-    def _irregular(self) -> DataFrame:
-        """The records that take their file's order to read: joined lines and repeated headers."""
-        survey = self._survey
-        if survey.where("has_unpaired_quotes OR may_repeat_header").isEmpty():
+    def _rejoined(self) -> DataFrame:
+        """The records of the files with unpaired quotes, in which one may take several lines."""
+        quoted = self._survey.where("has_unpaired_quotes").select("file")
+        if quoted.isEmpty():
             layout = "file string, position long, line string, is_header boolean"
-            return empty_table(survey.sparkSession, layout)
-        lines = self._joined_to(self._lines, survey).where(
-            "has_unpaired_quotes OR text = first_line"
-        )
+            return empty_table(quoted.sparkSession, layout)
+        lines = self._joined_to(self._lines, quoted)
         is_header = F.row_number().over(Window.partitionBy("file").orderBy("position")) == 1
         return write_parquet(
             join_quoted_lines(lines.select(self._lines.columns))
             .where(without_line_end(F.col("line")) != "")
             .withColumn("is_header", is_header),
-            f"{self._work_dir}/irregular",
+            f"{self._work_dir}/rejoined",
         )
 
     @cached_property
     def _headed_files(self) -> DataFrame:
-        headers = self._irregular.where("is_header").select("file", "line")
+        headers = self._rejoined.where("is_header").select("file", "line")
         header = F.coalesce(without_line_end(F.col("line")), "first_line")
         names = F.col("names")
         time_name = F.get(F.array_intersect(F.lit(self._time_columns), names), 0)
