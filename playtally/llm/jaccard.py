@@ -89,7 +89,10 @@ def _label(docs: DataFrame, threshold: float, width: int, id_col: str, text_col:
     entries = _prefix_entries(sets.withColumn("component", F.col("key")))
     roots = connected_components(_links(_meet(_centres(entries), entries), sets, share))
 
-    contested = materialize(_contested(_prefix_entries(_place(sets, roots)), share), "contested")
+    # Within a component, documents of one size that share the same bundles are interchangeable.
+    placed = _place(sets, roots).withColumn("bundles", F.xxhash64("bundles"))
+    entries = _prefix_entries(placed.dropDuplicates(["component", "size", "bundles"]))
+    contested = materialize(_contested(entries, share), "contested")
     meetings = _meet(contested.where("NOT entry.majority"), contested)
     once = meetings.where("entry.majority OR probe.component < entry.component")
     merged = connected_components(_links(once, sets, share))
@@ -118,13 +121,15 @@ def _choose_prefixes(bundles: DataFrame, share: Fraction) -> DataFrame:
 
     A bundle's ``remaining`` counts the document's shingles from that bundle to the end. Asking for
     m matches scans the lists of a longer prefix, of whose entries at most one in m can be a
-    candidate; verifying a candidate costs a pass over the bundles.
+    candidate; verifying a candidate costs a pass over the bundles. The estimate is for partners
+    of the document's own size.
     """
     from_end = Window.partitionBy("key").orderBy(F.desc("holders"), F.desc("bundle"))
     least_overlap = _ceil_times(F.col("size"), share)
+    usual_overlap = _overlap_needed(F.col("size"), F.col("size"), share)
 
     def option(matches: int) -> Column:
-        in_prefix = F.least("weight", F.col("remaining") - least_overlap + matches)
+        in_prefix = F.least("weight", F.col("remaining") - usual_overlap + matches)
         scanned = F.sum(F.greatest(in_prefix, F.lit(0)) * (F.col("holders") - 1.0))
         cost = scanned + scanned / matches * F.count("*")
         priced = F.struct(cost.alias("cost"), F.lit(matches).alias("matches"))
