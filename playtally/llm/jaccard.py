@@ -135,6 +135,8 @@ def _choose_prefixes(bundles: DataFrame, share: Fraction) -> DataFrame:
         priced = F.struct(cost.alias("cost"), F.lit(matches).alias("matches"))
         return F.when(least_overlap >= matches, priced)
 
+    prefix = F.filter("all", lambda bundle: bundle.remaining > least_overlap - F.col("matches"))
+    whole = F.sort_array(F.transform("all", lambda b: b.dropFields("holders", "remaining")))
     return (
         bundles.repartition("key")
         .distinct()
@@ -146,15 +148,7 @@ def _choose_prefixes(bundles: DataFrame, share: Fraction) -> DataFrame:
             F.collect_list(F.struct("bundle", "weight", "holders", "remaining")).alias("all"),
         )
         .where(F.col("shared") >= least_overlap)
-        .select(
-            "key",
-            "size",
-            "matches",
-            F.filter("all", lambda b: b.remaining > least_overlap - F.col("matches")).alias("prefix"),
-            F.sort_array(F.transform("all", lambda b: b.dropFields("holders", "remaining"))).alias(
-                "bundles"
-            ),
-        )
+        .select("key", "size", "matches", prefix.alias("prefix"), whole.alias("bundles"))
     )
 
 
@@ -206,7 +200,7 @@ def _join_lists(few: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def _meet(few: DataFrame, entries: DataFrame) -> DataFrame:
-    """Each entry of ``few`` as the ``probe`` of every ``entry`` of another component in its list."""
+    """Each entry of ``few`` as the ``probe`` of its list's entries of other components."""
     joined = _join_lists(few.select("bundle", "holders", F.col("entry").alias("probe")), entries)
     return joined.where("probe.component != entry.component")
 
@@ -240,7 +234,7 @@ def _links(meetings: DataFrame, sets: DataFrame, share: Fraction) -> DataFrame:
         candidates = candidates.join(whole, f"{side}_key")
     twice = let(
         F.sort_array(F.concat("a", "b")),
-        lambda both: F.filter(both, lambda bundle, i: bundle == F.get(both, i - 1)),
+        lambda merged: F.filter(merged, lambda bundle, i: bundle == F.get(merged, i - 1)),
     )
     verified = candidates.where(array_sum(twice["weight"]) >= F.col("needed"))
     return verified.select("a_component", "b_component")
