@@ -14,7 +14,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from playtally.functions.names import named
 
-_SLICE_LENGTH = 4 << 20
+_SLICE_LENGTH = 2 << 20
 
 
 class Step(NamedTuple):

@@ -27,7 +27,7 @@ from playtally.llm.batches import bounded_slices
 from playtally.operators.skew import shuffle_partitions
 from playtally.scratch import materialize
 
-_TEXT_BYTES_PER_SHARD = 8 << 20
+_TEXT_BYTES_PER_SHARD = 5 << 20
 _GROUP_BITS_PER_TASK = 40
 
 
