@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 
 from playtally.scratch import materialize
 
-# About one false positive in fifty, which keeps a cascade to a few levels.
-_BITS_PER_KEY = 8
-_PROBES = 5
+# Each probe halves the false positives. This many keep a cascade to a few levels.
+_FEWEST_PROBES = 5
 
 
 @dataclass(frozen=True)
@@ -28,15 +27,17 @@ class BloomFilter:
     """A bit array in 64-bit ``words``. Filters of different ``seed`` make independent mistakes."""
 
     words: tuple[int, ...]
+    probes: int
     seed: int
 
     @classmethod
-    def of(cls, keys: DataFrame, n_words: int, seed: int) -> BloomFilter:
+    def of(cls, keys: DataFrame, n_words: int, probes: int, seed: int) -> BloomFilter:
         """The filter of the column ``key``. Only its words are collected."""
-        bits = keys.select(F.explode(F.array(*_bits(F.col("key"), n_words, seed))).alias("bit"))
+        own_bits = F.array(*_bits(F.col("key"), n_words, probes, seed))
+        bits = keys.select(F.explode(own_bits).alias("bit"))
         mask = F.call_function("shiftleft", F.lit(1).cast("long"), _bit_in_word(F.col("bit")))
         words = dict(bits.groupBy(F.shiftright("bit", 6)).agg(F.bit_or(mask)).collect())
-        return cls(tuple(words.get(i, 0) for i in range(n_words)), seed)
+        return cls(tuple(words.get(i, 0) for i in range(n_words)), probes, seed)
 
     def accepts(self, key: Column) -> Column:
         """True for every key that was put in, and for a few others."""
@@ -44,7 +45,7 @@ class BloomFilter:
         words = F.split(F.lit(",".join(map(str, self.words))), ",").cast("array<long>")
         probes = (
             F.getbit(words[F.shiftright(bit, 6).cast("int")], _bit_in_word(bit)) == 1
-            for bit in _bits(key, len(self.words), self.seed)
+            for bit in _bits(key, len(self.words), self.probes, self.seed)
         )
         return reduce(operator.and_, probes)
 
@@ -68,24 +69,28 @@ def build_cascade(
 ) -> BloomCascade:
     """A cascade that is exact for the ``key`` column of both tables. Null keys are ignored.
 
-    The universe is scanned once, and only the keys that pass the first level are shuffled. The
-    cascade goes to every task and takes about a byte for each listed key and each fifty other keys.
-    Beyond ``max_bytes`` this raises ValueError; build one for each part of the universe then.
+    Only the keys that pass the first level are shuffled. That level is made strict enough to let
+    through about as many other keys as are listed, so the cascade takes a few bytes per listed key
+    however large the universe is. It goes to every task, so beyond ``max_bytes`` this raises
+    ValueError; split the list and the universe by a hash of the key then.
     """
     levels: list[BloomFilter] = []
 
-    def add_level(keys: DataFrame) -> bool:
-        n_words = math.ceil(keys.count() * _BITS_PER_KEY / 64)
+    def add_level(keys: DataFrame, rivals: int = 1) -> bool:
+        if not (count := keys.count()):
+            return False
+        probes = max(_FEWEST_PROBES, (rivals // count).bit_length())
+        n_words = math.ceil(count * probes / math.log(2) / 64)
         if 8 * (n_words + sum(len(level.words) for level in levels)) > max_bytes:
             raise ValueError(f"the cascade needs more than {max_bytes} bytes")
-        if n_words:
-            levels.append(BloomFilter.of(keys, n_words, seed=len(levels)))
-        return n_words > 0
+        levels.append(BloomFilter.of(keys, n_words, probes, seed=len(levels)))
+        return True
 
     def marked(keys: DataFrame, is_listed: bool) -> DataFrame:
         return keys.where("key IS NOT NULL").select("key", F.lit(is_listed).alias("listed"))
 
-    if add_level(marked(listed, True)):
+    (universe_size,) = universe.agg(F.approx_count_distinct("key")).first()
+    if add_level(marked(listed, True), rivals=universe_size):
         accepted = marked(universe, False).where(levels[0].accepts(F.col("key")))
         by_key = marked(listed, True).union(accepted).groupBy("key")
         undecided = materialize(by_key.agg(F.max("listed").alias("listed")), "cascade")
@@ -94,11 +99,9 @@ def build_cascade(
     return BloomCascade(tuple(levels))
 
 
-def _bits(key: Column, n_words: int, seed: int) -> list[Column]:
+def _bits(key: Column, n_words: int, probes: int, seed: int) -> list[Column]:
     digest = F.xxhash64(F.lit(seed), key)
-    return [
-        F.pmod(F.xxhash64(F.lit(probe), digest), F.lit(64 * n_words)) for probe in range(_PROBES)
-    ]
+    return [F.pmod(F.xxhash64(F.lit(i), digest), F.lit(64 * n_words)) for i in range(probes)]
 
 
 def _bit_in_word(bit: Column) -> Column:
