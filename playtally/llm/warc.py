@@ -149,14 +149,15 @@ def _nearest_captures(records: DataFrame, captures: DataFrame) -> DataFrame:
     """The ``capture_id`` that each ``node`` reaches over one link, or else over two."""
     links = records.select("record_id", F.explode("concurrent_to").alias("other"))
     links = links.select(_node("record_id").alias("node"), _node("other").alias("near"))
-    links = links.union(links.select("near", "node"))
+    # Without the two distincts, the copies of a repeated capture would meet each other.
+    links = links.union(links.select("near", "node")).distinct()
 
     def one_further(reached: DataFrame, steps: int) -> DataFrame:
         further = reached.withColumnRenamed("node", "near").join(links, "near")
         others = further.where(F.col("node") != _node("capture_id"))
         return others.select("node", "capture_id", F.lit(steps).alias("steps"))
 
-    direct = one_further(captures, 1)
+    direct = one_further(captures.distinct(), 1)
     nearest = F.min_by("capture_id", F.struct("steps", "capture_id"))
     return direct.union(one_further(direct, 2)).groupBy("node").agg(nearest.alias("capture_id"))
 
