@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from itertools import pairwise
@@ -59,7 +60,7 @@ class Database:
         """The distinct values that end each range but the last, in the database's own order."""
         (filled,) = self._load(spark, query=f"SELECT COUNT({column}) AS n FROM {table}").first()
         ordered = f"SELECT {column} FROM {table} WHERE {column} IS NOT NULL ORDER BY {column}"
-        ranks = {int(filled) * part // self.connections for part in range(1, self.connections)}
+        ranks = {math.ceil(filled * part / self.connections) for part in range(1, self.connections)}
         queries = (
             f"{ordered} OFFSET {rank - 1} ROWS FETCH FIRST 1 ROW ONLY"
             for rank in sorted(ranks - {0})
