@@ -148,7 +148,7 @@ class LandingFiles:
         return warn_of_rejects(write_parquet(rejected, path), "landing files", path)
 
     def _joined_to(self, lines: DataFrame, files: DataFrame) -> DataFrame:
-        sizes = KeySizes(self._survey, weight="lines")
+        sizes = KeySizes(self._first_lines, weight="lines")
         joined = lookup_join(lines, files, "file", skew_of=sizes)
         return joined.withColumn("text", without_line_end(F.col("line")))
 
@@ -161,9 +161,9 @@ class LandingFiles:
         return write_parquet(numbered, f"{self._work_dir}/lines")
 
     @cached_property
-    def _survey(self) -> DataFrame:
+    def _first_lines(self) -> DataFrame:
         """Each file's first line, and whether all of its lines are sure to be whole records."""
-        survey = (
+        per_file = (
             self._lines.withColumn("text", without_line_end(F.col("line")))
             .where("text != ''")
             .groupBy("file")
@@ -174,12 +174,12 @@ class LandingFiles:
                 F.bool_or(csv_text.has_unpaired_quote(F.col("text"))).alias("has_unpaired_quotes"),
             )
         )
-        return write_parquet(survey, f"{self._work_dir}/survey")
+        return write_parquet(per_file, f"{self._work_dir}/first-lines")
 
     @cached_property
     def _rejoined(self) -> DataFrame:
         """The records of the files with unpaired quotes, in which one may take several lines."""
-        quoted = self._survey.where("has_unpaired_quotes").select("file")
+        quoted = self._first_lines.where("has_unpaired_quotes").select("file")
         if quoted.isEmpty():
             layout = "file string, position long, line string, is_header boolean"
             return empty_table(quoted.sparkSession, layout)
@@ -203,7 +203,7 @@ class LandingFiles:
             F.size(absent_names(names, self._required)) > 0, "missing_columns"
         )
         return write_parquet(
-            self._survey.join(headers, "file", "left")
+            self._first_lines.join(headers, "file", "left")
             .withColumn("object_key", F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))))
             .withColumn("names", csv_text.header_names(header))
             .withColumn("names", renamed)
