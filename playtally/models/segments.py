@@ -48,9 +48,8 @@ def _assign_segments(shares: DataFrame, segments: int, seed: int) -> DataFrame:
         entries["share"].alias("values"),
     )
     spark, path = shares.sparkSession, temporary_dir(shares.sparkSession, "genre-mixes")
-    mixes = lookup_join(shares, axes, "track_genre").groupBy("user_id").agg(
-        sparse.alias("features")
-    )
+    placed = lookup_join(shares, axes, "track_genre")
+    mixes = placed.groupBy("user_id").agg(sparse.alias("features"))
     if len(write_parquet(mixes, path).select("features").distinct().take(2)) < 2:
         return shares.select("user_id", F.lit(0).alias("segment")).distinct()
 
