@@ -5,9 +5,9 @@ least m shingles outside their last o - m. Each document picks the m that costs
 one lengthens its prefix, but lets fewer candidates through to verification. See Wang, Li and Feng,
 "Can We Beat the Prefix Filtering?" (2012).
 
-The pairs within a group of copies are never listed. Every prefix list is first matched against its
-most central document alone, which connects such a group in linear work. After that, only documents
-of different components meet. No candidate is dropped, so the components are exact.
+The pairs within a group of copies are not listed. Every prefix list is first matched only against
+its most central document of each size, which connects such a group in linear work. After that, only
+documents of different components meet. No candidate is dropped, so the components are exact.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from playtally.scratch import materialize
 
 _MATCH_CHOICES = (1, 2, 3, 5, 8)
 _HOLDERS_PER_SALT = 256
+_SIZE_BAND_RATIO = 1.1
 
 
 def jaccard_components(
@@ -144,25 +145,32 @@ def _choose_prefixes(bundles: DataFrame, share: Fraction) -> DataFrame:
         .groupBy("key", "size")
         .agg(
             F.sum("weight").alias("shared"),
+            (F.sum(F.col("weight") * F.ln("holders")) / F.col("size")).alias("commonness"),
             F.least(*map(option, _MATCH_CHOICES))["matches"].alias("matches"),
             F.collect_list(F.struct("bundle", "weight", "holders", "remaining")).alias("all"),
         )
         .where(F.col("shared") >= least_overlap)
-        .select("key", "size", "matches", prefix.alias("prefix"), whole.alias("bundles"))
+        .withColumns({"prefix": prefix, "bundles": whole})
+        .drop("shared", "all")
     )
 
 
 def _prefix_entries(sets: DataFrame) -> DataFrame:
     """The inverted lists: an ``entry`` for each ``bundle`` of each document's prefix."""
     entry = F.struct("key", "component", "size", "matches", "remaining").alias("entry")
-    listed = sets.select("key", "component", "size", "matches", F.inline("prefix"))
-    return listed.select("bundle", "weight", "holders", entry)
+    listed = sets.select("key", "component", "size", "matches", "commonness", F.inline("prefix"))
+    return listed.select("bundle", "weight", "holders", "commonness", entry)
 
 
 def _centres(entries: DataFrame) -> DataFrame:
-    """Of each list, the entry of the document that has the smallest share of rarer shingles."""
-    rank = F.struct(-F.col("entry.remaining") / F.col("entry.size"), "entry")
-    return entries.groupBy("bundle", "holders").agg(F.min(rank)["entry"].alias("entry"))
+    """Of each list and band of sizes, the entry of the document with the commonest shingles.
+
+    That is the least edited of a crowd of copies, and the same one in all of its lists. One list
+    may hold crowds of several sizes, and a centre can link only that of its own.
+    """
+    band = F.floor(F.log(_SIZE_BAND_RATIO, "entry.size"))
+    rank = F.struct(-F.col("commonness"), "entry")
+    return entries.groupBy("bundle", "holders", band).agg(F.min(rank)["entry"].alias("entry"))
 
 
 def _contested(entries: DataFrame, share: Fraction) -> DataFrame:
