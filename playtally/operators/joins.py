@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.operators.skew import KeySizes, with_pieces
@@ -44,10 +44,16 @@ def lookup_join(
     if not hot:
         return facts.join(dimension, keys, how)
     salted_facts = with_pieces(facts, keys, hot).withColumn(
-        "_salt", F.pmod(F.xxhash64("*"), "_pieces")
+        "_salt", F.pmod(_row_hash(facts), "_pieces")
     )
     repeated_dimension = with_pieces(dimension, keys, hot).withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
     )
     joined = salted_facts.join(repeated_dimension.drop("_pieces"), [*keys, "_salt"], how)
     return joined.drop("_salt", "_pieces")
+
+
+def _row_hash(table: DataFrame) -> Column:
+    # Spark refuses to hash a map, so a row that holds one is hashed as text.
+    holds_map = "map<" in table.schema.simpleString()
+    return F.xxhash64(F.struct("*").cast("string") if holds_map else "*")

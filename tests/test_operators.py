@@ -113,3 +113,11 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_dir(SimpleNamespace(conf={}, sparkContext=context), "test")
+
+
+def test_lookup_join_salts_facts_that_hold_a_map(spark, no_broadcast):
+    facts = spark.range(100).selectExpr("0 AS key", "struct(map('seq', id) AS tags) AS details")
+    joined = lookup_join(facts, spark.sql("SELECT 0 AS key, 'hot' AS label"), "key").collect()
+    assert sorted((row.details.tags["seq"], row.label) for row in joined) == [
+        (seq, "hot") for seq in range(100)
+    ]
