@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,4 +20,7 @@ def normal_name(name: str) -> str:
 
 def normal_name_of(text: Column) -> Column:
     """:func:`normal_name` for names that are held in a column."""
-    return F.translate(F.lower(text), " ", "_")
+    # An executor's first lower() loads Unicode's case tables, which ASCII names do not need.
+    is_ascii = F.octet_length(text) == F.length(text)
+    lowered = F.when(is_ascii, F.translate(text, ascii_uppercase, ascii_lowercase))
+    return F.translate(lowered.otherwise(F.lower(text)), " ", "_")
