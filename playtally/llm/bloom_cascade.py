@@ -21,6 +21,13 @@ from playtally.scratch import materialize
 # Each probe halves the false positives. This many keep a cascade to a few levels.
 _FEWEST_PROBES = 5
 
+# Enough for several million listed keys.
+MAX_CASCADE_BYTES = 16 << 20
+
+
+class CascadeTooLarge(ValueError):
+    """The list needs a cascade of more bytes than may be sent to every task."""
+
 
 @dataclass(frozen=True)
 class BloomFilter:
@@ -65,14 +72,14 @@ class BloomCascade:
 
 
 def build_cascade(
-    listed: DataFrame, universe: DataFrame, max_bytes: int = 16 << 20
+    listed: DataFrame, universe: DataFrame, max_bytes: int = MAX_CASCADE_BYTES
 ) -> BloomCascade:
     """A cascade that is exact for the ``key`` column of both tables. Null keys are ignored.
 
     Only the keys that pass the first level are shuffled. That level is made strict enough to let
     through about as many other keys as are listed, so the cascade takes a few bytes per listed key
     however large the universe is. It goes to every task, so beyond ``max_bytes`` this raises
-    ValueError; split the list and the universe by a hash of the key then.
+    :class:`CascadeTooLarge`, before the level that would pass the limit is built.
     """
     levels: list[BloomFilter] = []
 
@@ -82,7 +89,7 @@ def build_cascade(
         probes = max(_FEWEST_PROBES, (rivals // count).bit_length())
         n_words = math.ceil(count * probes / math.log(2) / 64)
         if 8 * (n_words + sum(len(level.words) for level in levels)) > max_bytes:
-            raise ValueError(f"the cascade needs more than {max_bytes} bytes")
+            raise CascadeTooLarge(f"the cascade needs more than {max_bytes} bytes")
         levels.append(BloomFilter.of(keys, n_words, probes, seed=len(levels)))
         return True
 

@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.names import named
-from playtally.llm.bloom_cascade import build_cascade
+from playtally.llm.bloom_cascade import MAX_CASCADE_BYTES, CascadeTooLarge, build_cascade
 from playtally.llm.expressions import pack_rows, unpack_rows, with_pinned
+from playtally.operators.joins import lookup_join
+from playtally.scratch import materialize
 
 
 def host_of(url: Column) -> Column:
@@ -23,7 +25,11 @@ def path_of(url: Column) -> Column:
 
 
 def judge_urls(
-    pages: DataFrame, rules: DataFrame, blocklist: DataFrame, url_col: str = "url"
+    pages: DataFrame,
+    rules: DataFrame,
+    blocklist: DataFrame,
+    url_col: str = "url",
+    max_bytes: int = MAX_CASCADE_BYTES,
 ) -> DataFrame:
     """Add each page's ``host``, ``path``, ``rule``, ``verdict`` and ``listed_domain``.
 
@@ -34,7 +40,8 @@ def judge_urls(
     host is a ``domain`` of ``blocklist`` or lies under one.
 
     The cascades are built over every key that these pages ask for, so the answers are exact. No
-    page is shuffled, and one host may hold any share of them.
+    page is shuffled, and one host may hold any share of them. Only a list whose cascade would
+    exceed ``max_bytes`` is joined instead, with hot hosts salted, which gives the same answers.
 
     A URL that is null or lacks ``://`` has an empty host and path, and is allowed. Rules and
     domains that hold a null are ignored. Repeated rows get equal results, no rows give no rows, and
@@ -51,23 +58,44 @@ def judge_urls(
     urls = with_pinned(pack_rows(pages, url=named(url_col)), host=host_of(url), path=path_of(url))
     rule_keys = _rule_keys(_domains(host, rule_labels), F.col("path"), path_lengths)
     domains = _domains(host, domain_labels)
-    is_rule = build_cascade(rules, urls.select(F.explode(rule_keys).alias("key")))
-    is_blocking = build_cascade(rules.where("verdict = 'block'"), rules)
-    is_listed = build_cascade(blocklist, urls.select(F.explode(domains).alias("key")))
-
-    matched = with_pinned(
-        urls,
-        rule=_longest(F.filter(rule_keys, lambda key: is_rule.contains(key))),
-        listed_domain=_longest(F.filter(domains, lambda key: is_listed.contains(key))),
-    )
-    blocked = F.when(F.isnull("rule"), F.isnotnull("listed_domain")).otherwise(
-        is_blocking.contains(F.col("rule"))
-    )
-    judged = matched.withColumn("verdict", F.when(blocked, "block").otherwise("allow"))
+    lookups = {
+        "rule": (rule_keys, rules, urls.select(F.explode(rule_keys).alias("key"))),
+        "blocking_rule": (F.array("rule"), rules.where("verdict = 'block'"), rules),
+        "listed_domain": (domains, blocklist, urls.select(F.explode(domains).alias("key"))),
+    }
+    matched = urls
+    for name, (keys, listed, universe) in lookups.items():
+        matched = _with_longest_listed(matched, name, keys, listed, universe, max_bytes)
+
+    blocked_by = F.when(F.isnull("rule"), F.col("listed_domain")).otherwise(F.col("blocking_rule"))
+    judged = matched.withColumn("verdict", F.when(F.isnull(blocked_by), "allow").otherwise("block"))
     names = ("host", "path", "rule", "verdict", "listed_domain")
     return unpack_rows(judged, {name: F.col(name) for name in names})
 
 
+def _with_longest_listed(
+    urls: DataFrame, name: str, keys: Column, listed: DataFrame, universe: DataFrame, max_bytes: int
+) -> DataFrame:
+    """Add as ``name`` the longest of each row's ``keys`` that is listed, or null."""
+    try:
+        cascade = build_cascade(listed, universe, max_bytes)
+    except CascadeTooLarge:
+        return _join_longest_listed(urls.withColumn("keys", keys), name, listed)
+    found = F.filter(keys, lambda key: cascade.contains(key))
+    return with_pinned(urls, **{name: _longest(found)})
+
+
+def _join_longest_listed(urls: DataFrame, name: str, listed: DataFrame) -> DataFrame:
+    """Replace ``keys`` by the longest listed one, looking up each distinct array only once."""
+    asked = urls.select("keys").distinct().select("*", F.posexplode("keys").alias("place", "key"))
+    longest = (
+        lookup_join(materialize(asked, "asked"), listed.select("key").distinct(), "key")
+        .groupBy("keys")
+        .agg(F.max_by("key", F.struct(F.length("key"), "place")).alias(name))
+    )
+    return lookup_join(urls, materialize(longest, "listed"), "keys", "left").drop("keys")
+
+
 def _lower_ascii(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 

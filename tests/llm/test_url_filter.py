@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playtally.llm import jobs
-from playtally.llm.bloom_cascade import build_cascade
+from playtally.llm.bloom_cascade import MAX_CASCADE_BYTES, CascadeTooLarge, build_cascade
 from playtally.llm.url_filter import judge_urls
 from tests.llm.corpus import kept_clashing_columns, sample_rows, with_clashing_columns
 from tests.support import sample_dir, table
@@ -30,11 +30,12 @@ def test_a_deep_cascade_is_exact_over_its_universe(spark):
     cascade = build_cascade(listed, universe)
     assert len(cascade.levels) >= 4
     assert universe.where(cascade.contains(F.col("key")) != (F.col("id") % 20 == 0)).isEmpty()
-    with pytest.raises(ValueError, match="1000 bytes"):
+    with pytest.raises(CascadeTooLarge, match="1000 bytes"):
         build_cascade(listed, universe, max_bytes=1000)
 
 
-def test_awkward_urls(spark):
+@pytest.mark.parametrize("max_bytes", [MAX_CASCADE_BYTES, 0], ids=["cascades", "joins"])
+def test_awkward_urls(spark, max_bytes):
     rules = [
         *jobs.URL_RULES, ("allow", "a.io", "/x"), ("block", "io", "/xyz"), ("allow", "net", "/es/")
     ]
@@ -63,22 +64,39 @@ def test_awkward_urls(spark):
     )
     rule_table = table(spark, RULE_LAYOUT, [*rules, ("block", None, "/")])
     domains = table(spark, "domain string", [(domain,) for domain in [*blocklist, None]])
-    judged = judge_urls(pages, rule_table, domains)
+    judged = judge_urls(pages, rule_table, domains, max_bytes=max_bytes)
     assert judged.count() == 2 * len(urls) and kept_clashing_columns(judged)
     for row in judged.collect():
         assert (row.host, row.path, row.rule, row.verdict) == judged_by_hand(
             row.url, rules, blocklist
         )
-    assert not re.search(
-        "Join|Exchange|Python", judged._jdf.queryExecution().executedPlan().toString()
-    )
+    plan = judged._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan
+    assert bool(re.search("Join|Exchange", plan)) == (max_bytes == 0)
 
-    assert judge_urls(pages.limit(0), rule_table, domains).count() == 0
+    assert judge_urls(pages.limit(0), rule_table, domains, max_bytes=max_bytes).count() == 0
     assert judge_urls(
         pages, rule_table.limit(0), domains.limit(0)
     ).where("verdict != 'allow'").isEmpty()
 
 
+def test_a_blocklist_too_large_for_a_cascade_with_a_hot_host(spark, no_broadcast):
+    site = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    pages = spark.range(900).select(
+        "id",
+        F.format_string("http://www.site%d.org/", site).alias("url"),
+        F.create_map(F.lit("status"), F.lit(200)).alias("headers"),
+    )
+    even_sites = spark.range(0, 2_000, 2).select(F.format_string("site%d.org", "id"))
+    rules = table(spark, RULE_LAYOUT, [("allow", "site2.org", "/")])
+    rows = judge_urls(pages, rules, even_sites.toDF("domain"), max_bytes=100).collect()
+    assert sorted(row.id for row in rows) == list(range(900))
+    for row in rows:
+        is_listed = row.id % 3 == 0 or row.id % 2 == 0
+        assert row.listed_domain == (row.host.removeprefix("www.") if is_listed else None)
+        assert row.verdict == ("block" if is_listed and row.id != 2 else "allow")
+
+
 def test_sample_verdicts(spark):
     urls = {page["page_id"]: page["url"] for page in sample_rows("pages", "sf0.1")}
     blocklist = {
