@@ -38,6 +38,9 @@ _CHARACTER_CLASSES = (
     r"""[.,;:?¿'"()、。，\p{Pd}\p{Pi}\p{Pf}]""",
 )
 _CLASS_BINS = len(_CHARACTER_CLASSES) + 2
+# In any language's prose, capitals, digits and symbols are few, and some words are common.
+_MAX_MARKED_SHARE = 0.2
+_MIN_COMMON_SHARE = 0.05
 _SYMBOL = "[#*$%&|<>]"
 _REPEAT_WIDTH = 3
 _REFERENCE_TYPE = (
@@ -80,7 +83,8 @@ def fit_references(
     docs: DataFrame,
     common_words: int = 20,
     longest_word: int = 6,
-    min_share: float = 0.001,
+    min_documents: int = 5,
+    min_characters: int = 5_000,
     text_col: str = "text",
     language_col: str = "lang",
 ) -> list[LanguageReference]:
@@ -88,19 +92,39 @@ def fit_references(
 
     The share of a character class is its median over the documents, so junk among them does not
     move it. The common words are the most frequent ones of up to ``longest_word`` letters, with
-    ties going to the smaller. Only a language with ``min_share`` of the documents gets a reference,
-    which bounds their number. A null language is the language "". No words give no references.
+    ties going to the smaller.
+
+    A language gets a reference if it has ``min_documents`` and ``min_characters``, however large
+    the others are, unless its typical text is no prose: junk must not vouch for itself. If none
+    gets one, all documents are pooled. The pool, like a null language, is the language "". No words
+    give no references.
     """
     texts = docs.select(_language(language_col).alias("language"), named(text_col).alias("text"))
     texts = texts.where(F.col("text").rlike(f"[^{SPACE}]"))
+    fitted = _fit(texts, common_words, longest_word, min_documents, min_characters)
+    pooled = texts.withColumn("language", F.lit(""))
+    return list(filter(_is_prose, fitted)) or _fit(pooled, common_words, longest_word, 1, 1)
+
+
+def _is_prose(reference: LanguageReference) -> bool:
+    """Caseless scripts need no common words, since several of them put no spaces between words."""
+    _, lower, _, upper, caseless, digits, _, symbols = reference.class_shares
+    has_words = caseless > lower or sum(reference.word_shares[:-1]) >= _MIN_COMMON_SHARE
+    return has_words and upper + digits + symbols <= _MAX_MARKED_SHARE
+
+
+def _fit(
+    texts: DataFrame, common_words: int, longest_word: int, min_documents: int, min_characters: int
+) -> list[LanguageReference]:
+    enough = (F.count("*") >= min_documents) & (F.sum(F.length("text")) >= min_characters)
     # Rounding leaves an exact median at most a thousand distinct values to count.
     medians = [F.median(F.round(F.col("shares")[i], 3)) for i in range(_CLASS_BINS)]
     class_shares = dict(
         with_pinned(texts, shares=_class_shares(F.col("text")))
         .groupBy("language")
-        .agg(F.array(*medians).alias("shares"), F.count("*").alias("documents"))
-        .where(F.col("documents") >= min_share * docs.count())
-        .drop("documents")
+        .agg(F.array(*medians).alias("shares"), enough.alias("enough"))
+        .where("enough")
+        .drop("enough")
         .collect()
     )
 
@@ -135,7 +159,6 @@ def judge_quality(
     references: Sequence[LanguageReference],
     limits: QualityLimits = QualityLimits(),
     text_col: str = "text",
-    language_col: str = "lang",
 ) -> DataFrame:
     """Every row of ``docs`` with these columns, which replace any of the same name.
 
@@ -148,11 +171,12 @@ def judge_quality(
     - ``nearest_language``, ``class_distance`` and ``word_distance``: the reference with the least
       sum of both distances, so a wrong label does no harm. Ties go to the smaller language.
 
-    A null or empty text has counts of 0 and no distances, and fails the base rules. A document
-    whose language has no reference is judged by the base rules alone. Each row is judged by itself,
-    without a shuffle and in n log n steps for n words, so repeated rows get equal results.
+    A null or empty text has counts of 0 and no distances, and fails the base rules. A document's
+    own label is not read: one in a language without a reference must be close to another. Each row
+    is judged by itself, without a shuffle and in n log n steps for n words, so repeated rows get
+    equal results.
     """
-    judged = _judge(docs, references, limits, text_col, language_col)
+    judged = _judge(docs, references, limits, text_col)
     names = (*_COUNTS, "base_failed", "kept", "nearest_language", "class_distance", "word_distance")
     return unpack_rows(judged, {name: F.col(name) for name in names})
 
@@ -162,23 +186,16 @@ def drop_low_quality(
     references: Sequence[LanguageReference],
     limits: QualityLimits = QualityLimits(),
     text_col: str = "text",
-    language_col: str = "lang",
 ) -> DataFrame:
     """The rows that :func:`judge_quality` keeps, with their columns unchanged."""
-    return unpack_rows(_judge(docs, references, limits, text_col, language_col).where("kept"), {})
+    return unpack_rows(_judge(docs, references, limits, text_col).where("kept"), {})
 
 
 def _judge(
-    docs: DataFrame,
-    references: Sequence[LanguageReference],
-    limits: QualityLimits,
-    text_col: str,
-    language_col: str,
+    docs: DataFrame, references: Sequence[LanguageReference], limits: QualityLimits, text_col: str
 ) -> DataFrame:
     text, words, n_words = F.col("text"), F.col("words"), F.col("n_words")
-    packed = pack_rows(
-        docs, text=F.coalesce(named(text_col), F.lit("")), language=_language(language_col)
-    )
+    packed = pack_rows(docs, text=F.coalesce(named(text_col), F.lit("")))
     place_bits = F.ceil(F.log2(F.size(words) + 1)).cast("int")
     split = with_pinned(with_pinned(packed, words=words_of(text)), place_bits=place_bits)
     measured = with_pinned(
@@ -203,10 +220,9 @@ def _judge(
         "class_distance", limits.max_class_distance, _CLASS_BINS, limits.class_guard
     )
     odd_words = strays("word_distance", limits.max_word_distance, word_bins, limits.word_guard)
-    has_reference = F.col("language").isin([reference.language for reference in references])
     repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words
     base_failed = (n_words < limits.min_words) | repetitive
-    kept = ~base_failed & ~(has_reference & (odd_classes | odd_words))
+    kept = ~base_failed & ~odd_classes & ~odd_words
     return measured.withColumns({"base_failed": base_failed, "kept": kept})
 
 

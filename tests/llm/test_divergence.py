@@ -51,6 +51,16 @@ def prose(seed, common=("the", "of", "and"), length=300):
     )
 
 
+def junk(seed):
+    # Shouting, symbol noise and gibberish, made up for the tests.
+    text = prose(seed)
+    return [text.upper(), text.replace(" ", "### "), " ".join(random_words(seed, 300))]
+
+
+def kept_ids(docs):
+    return sorted(row.doc_id for row in drop_low_quality(docs, fit_references(docs)).collect())
+
+
 def test_counts_of_awkward_texts(spark):
     texts = [
         None,
@@ -100,11 +110,31 @@ def test_junk_goes_and_prose_stays_whatever_its_label(spark):
         (6, " ".join(random_words(106, 300))),
     ]
     docs = documents(spark, cases)
-    assert sorted(row.doc_id for row in drop_low_quality(docs, references).collect()) == [1, 2, 3]
+    assert sorted(row.doc_id for row in drop_low_quality(docs, references).collect()) == [1, 2]
     guarded = QualityLimits(class_guard=301, word_guard=301)
     assert drop_low_quality(docs, references, guarded).count() == len(cases)
 
 
+def test_rare_labels_keep_their_prose_and_lose_their_junk(spark):
+    crowd = [(-1, prose(i, length=20)) for i in range(10_000)]
+    good = [(i, prose(i, ("yr", "ac", "yn")), "cy") for i in range(5)]
+    good += [(5, prose(5), "eng"), (6, prose(6), None)]
+    bad = [(7, text, label) for text in junk(7) for label in ("xx", None)]
+    assert kept_ids(documents(spark, crowd + good + bad)) == list(range(7))
+
+
+def test_a_label_full_of_junk_is_no_reference(spark):
+    good = [(i, prose(i)) for i in range(10)]
+    bad = [(i, text, f"x{kind}") for i in range(10, 20) for kind, text in enumerate(junk(i))]
+    assert kept_ids(documents(spark, good + bad)) == list(range(10))
+
+
+def test_languages_are_pooled_if_none_has_enough_text(spark):
+    texts = [*map(prose, range(8)), *junk(8)]
+    docs = documents(spark, [(i, text, f"x{i}") for i, text in enumerate(texts)])
+    assert kept_ids(docs) == list(range(8))
+
+
 def test_extra_columns_null_ids_and_empty_tables(spark):
     docs = with_clashing_columns(documents(spark, [(None, prose(1), None, None)]))
     judged = judge_quality(docs.withColumn("KEPT", F.lit("old")), fit_references(docs))
