@@ -82,7 +82,6 @@ class QualityLimits:
 def fit_references(
     docs: DataFrame,
     common_words: int = 20,
-    longest_word: int = 6,
     min_documents: int = 5,
     min_characters: int = 5_000,
     text_col: str = "text",
@@ -91,8 +90,8 @@ def fit_references(
     """Learn a reference for each language from all of its documents that have words.
 
     The share of a character class is its median over the documents, so junk among them does not
-    move it. The common words are the most frequent ones of up to ``longest_word`` letters, with
-    ties going to the smaller.
+    move it. The common words are the most frequent ones of any length, with ties going to the
+    smaller.
 
     A language gets a reference if it has ``min_documents`` and ``min_characters``, however large
     the others are, unless its typical text is no prose: junk must not vouch for itself. If none
@@ -101,9 +100,9 @@ def fit_references(
     """
     texts = docs.select(_language(language_col).alias("language"), named(text_col).alias("text"))
     texts = texts.where(F.col("text").rlike(f"[^{SPACE}]"))
-    fitted = _fit(texts, common_words, longest_word, min_documents, min_characters)
+    fitted = _fit(texts, common_words, min_documents, min_characters)
     pooled = texts.withColumn("language", F.lit(""))
-    return list(filter(_is_prose, fitted)) or _fit(pooled, common_words, longest_word, 1, 1)
+    return list(filter(_is_prose, fitted)) or _fit(pooled, common_words, 1, 1)
 
 
 def _is_prose(reference: LanguageReference) -> bool:
@@ -114,7 +113,7 @@ def _is_prose(reference: LanguageReference) -> bool:
 
 
 def _fit(
-    texts: DataFrame, common_words: int, longest_word: int, min_documents: int, min_characters: int
+    texts: DataFrame, common_words: int, min_documents: int, min_characters: int
 ) -> list[LanguageReference]:
     enough = (F.count("*") >= min_documents) & (F.sum(F.length("text")) >= min_characters)
     # Rounding leaves an exact median at most a thousand distinct values to count.
@@ -128,12 +127,10 @@ def _fit(
         .collect()
     )
 
-    # Longer words are counted together under null.
-    word = F.when(F.length("word") <= longest_word, F.col("word")).alias("word")
     counts = materialize(
         texts.where(F.col("language").isin(list(class_shares)))
         .select("language", F.explode(words_of(F.col("text"))).alias("word"))
-        .groupBy("language", word)
+        .groupBy("language", "word")
         .count(),
         "word-counts",
     )

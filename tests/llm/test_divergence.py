@@ -135,6 +135,13 @@ def test_languages_are_pooled_if_none_has_enough_text(spark):
     assert kept_ids(docs) == list(range(8))
 
 
+def test_common_words_may_be_long(spark):
+    common = ("kuitenkin", "esimerkiksi", "ja")
+    docs = documents(spark, [(i, prose(i, common), "fi") for i in range(10)])
+    (reference,) = fit_references(docs)
+    assert set(reference.words[:3]) == set(common)
+
+
 def test_extra_columns_null_ids_and_empty_tables(spark):
     docs = with_clashing_columns(documents(spark, [(None, prose(1), None, None)]))
     judged = judge_quality(docs.withColumn("KEPT", F.lit("old")), fit_references(docs))
