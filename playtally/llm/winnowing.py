@@ -50,8 +50,8 @@ _ANCHORS = pa.list_(
 
 def delete_repeated_runs(
     docs: DataFrame,
-    min_lines: int = 3,
-    min_words: int = 50,
+    min_lines: int = 2,
+    min_words: int = 2,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -61,7 +61,7 @@ def delete_repeated_runs(
     A line is deleted exactly if it lies in a run that also starts at an earlier place: in a
     document with a smaller id, or further up in its own. Lines are compared by 64-bit hashes,
     without their outer white space. Blank lines do not count or break a run, and go only from
-    inside one.
+    inside one. By default the only repeat that stays is a lone word, which recurs by chance.
 
     Null and empty texts stay as they are, and a text that is all repeats becomes empty. Texts of
     any length are read whole. Null ids come last, and equal ids are ordered by a hash of the text.
@@ -74,8 +74,8 @@ def delete_repeated_runs(
 
 def drop_repeated_runs(
     docs: DataFrame,
-    min_lines: int = 3,
-    min_words: int = 50,
+    min_lines: int = 2,
+    min_words: int = 2,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:

@@ -32,7 +32,20 @@ def test_sample_matches_brute_force(spark):
     rows = [(doc["doc_id"], doc["text"]) for doc in sample_rows("documents")]
     assert sorted(
         jobs.deduplicated_lines(spark, sample_dir("sf0.01")).collect()
-    ) == deleted_by_hand(rows)
+    ) == deleted_by_hand(rows, 2, 2)
+    long_runs = delete_repeated_runs(documents(spark, rows).select("doc_id", "text"), 3, 50)
+    assert sorted(long_runs.collect()) == deleted_by_hand(rows)
+
+
+def test_repeated_sentences_and_pairs_of_lines_go(spark):
+    rows = [
+        (1, "Sign up for our letter.\nHome\nImprint\nRead more"),
+        (2, "first\nSign up for our letter.\nsecond\nRead more"),
+        (3, "Home\nImprint\nthird\nHome"),
+    ]
+    found = delete_repeated_runs(documents(spark, rows).select("doc_id", "text"))
+    expected = [(*rows[0], 0), (2, "first\nsecond", 2), (3, "third\nHome", 2)]
+    assert sorted(found.collect()) == expected
 
 
 @pytest.mark.parametrize(("min_lines", "min_words"), [(1, 9), (3, 5), (5, 8)])
