@@ -58,8 +58,9 @@ def main_text(page: str, window: int = 3, surge: float = 0.4) -> str:
     """The blocks from the first surge to the last dive, joined by blank lines.
 
     A hill of the sums over ``window`` lines is a surge if it reaches the share ``surge`` of the
-    highest, so a very short article is found as well. Where a page marks its article, the hills
-    inside it are the surges. Character references are decoded, and white space becomes one space.
+    highest, so a very short article is found as well. Where a page marks an article that holds
+    the title or a surge, the hills inside it are taken. Character references are decoded, and white
+    space becomes one space.
     """
     hills = list(_hills(_lay_out(text_lines(page), window), window))
     level = surge * max((hill.peak for hill in hills), default=0)
@@ -103,11 +104,10 @@ def _hills(column: list[Line | None], window: int) -> Iterator[_Hill]:
 
 
 def _marked_as_content(hills: list[_Hill], level: float) -> list[_Hill]:
-    """The hills in the plainest mark, unless they are low and the title is elsewhere: teasers."""
+    """The hills in the plainest mark that holds the title or a surge. Others mark teasers."""
     for region in (Region.ARTICLE, Region.MAIN):
         inside = [hill for hill in hills if hill.lines[0].region >= region]
-        stands_out = any(hill.has_title or hill.peak >= level for hill in inside)
-        if stands_out or (inside and not any(hill.has_title for hill in hills)):
+        if any(hill.has_title or hill.peak >= level for hill in inside):
             return inside
     return []
 

@@ -51,6 +51,13 @@ def test_layouts(page):
     assert main_text(page) == ARTICLE
 
 
+@pytest.mark.parametrize("mark", ["article", "main"])
+@pytest.mark.parametrize("top", ["", "<header><h1>Site</h1></header>"])
+def test_a_marked_teaser_does_not_replace_a_story_without_a_title(mark, top):
+    page = f"{top}<div><h2>Flood</h2>{BODY}</div><{mark}><p>Also read this</{mark}>"
+    assert main_text(page) == ARTICLE
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
