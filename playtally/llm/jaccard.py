@@ -8,6 +8,7 @@ one lengthens its prefix, but lets fewer candidates through to verification. See
 The pairs within a group of copies are not listed. Every prefix list is first matched only against
 its most central document of each size, which connects such a group in linear work. After that, only
 documents of different components meet. No candidate is dropped, so the components are exact.
+:func:`jaccard_links` verifies and lists the pairs, for callers that need them.
 """
 
 from __future__ import annotations
@@ -78,15 +79,52 @@ def drop_near_duplicates(
     return unpack_rows(kept, {})
 
 
-def _label(docs: DataFrame, threshold: float, width: int, id_col: str, text_col: str) -> DataFrame:
-    """Each row's ``key`` and set ``size``, and the smallest key of its ``component``."""
+def jaccard_links(
+    docs: DataFrame,
+    threshold: float = 0.8,
+    width: int = 5,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> tuple[DataFrame, DataFrame]:
+    """Every link of :func:`jaccard_components`, as two tables.
+
+    The first has the id of each row of ``docs`` and its ``set_key``, a struct that holds the
+    smallest ``id`` with the same shingles. Documents of one set all link to each other, and one
+    without words is alone in its set. The second has each pair of distinct sets that link, once,
+    as ``set_a`` < ``set_b``. Exact copies thus cost no pairs, but n near copies have up to
+    n (n - 1) / 2.
+    """
+    sizes, sets, share = _prepare(docs, threshold, width, id_col, text_col)
+    # A shingle outside the bundles has no other holder, so its document's set has no equal.
+    all_shared = sets.where(array_sum(F.col("bundles.weight")) == F.col("size"))
+    contents = all_shared.select("key", F.xxhash64("bundles").alias("content"))
+    firsts = contents.groupBy("content").agg(F.min("key").alias("root"))
+    equals = lookup_join(contents, firsts, "content").select(F.col("key").alias("node"), "root")
+    roots = materialize(equals, "equal-sets")
+
+    entries = _prefix_entries(_place(sets, roots).where("key = component"))
+    once = _meet(entries, entries).where("probe.component < entry.component")
+    members = _place(sizes, roots).select(
+        F.col("key.id").alias(id_col), F.col("component").alias("set_key")
+    )
+    return members, _links(once, sets, share).toDF("set_a", "set_b")
+
+
+def _prepare(
+    docs: DataFrame, threshold: float, width: int, id_col: str, text_col: str
+) -> tuple[DataFrame, DataFrame, Fraction]:
+    """Each row's ``key`` and set ``size``, the sets that could link, and the exact threshold."""
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("the threshold must be in (0, 1] and the width at least 1")
     share = Fraction(threshold).limit_denominator(10_000)
     texts = docs.select(document_key(id_col, text_col).alias("key"), named(text_col).alias("text"))
     sizes, bundles = shared_shingles(texts, width)
-    sets = materialize(_choose_prefixes(bundles, share), "prefixes")
+    return sizes, materialize(_choose_prefixes(bundles, share), "prefixes"), share
 
+
+def _label(docs: DataFrame, threshold: float, width: int, id_col: str, text_col: str) -> DataFrame:
+    """Each row's ``key`` and set ``size``, and the smallest key of its ``component``."""
+    sizes, sets, share = _prepare(docs, threshold, width, id_col, text_col)
     entries = _prefix_entries(sets.withColumn("component", F.col("key")))
     roots = connected_components(_links(_meet(_centres(entries), entries), sets, share))
 

@@ -5,7 +5,7 @@ from itertools import combinations
 import pytest
 
 from playtally.llm import jobs
-from playtally.llm.jaccard import drop_near_duplicates, jaccard_components
+from playtally.llm.jaccard import drop_near_duplicates, jaccard_components, jaccard_links
 from tests.llm.corpus import (
     documents,
     kept_clashing_columns,
@@ -57,6 +57,30 @@ def test_crowds_near_the_threshold_match_brute_force(spark, no_broadcast, percen
     assert sorted(found.collect()) == components_by_hand(rows, percent, width)
 
 
+def test_links_match_brute_force(spark):
+    draw, texts = random.Random(0), []
+    for family in range(4):
+        for _ in range(25):
+            words = random_words(family, 30)
+            for _ in range(draw.randrange(5)):
+                words[draw.randrange(30)] = str(draw.randrange(200))
+            texts.append(" ".join(words))
+    rows = list(enumerate([*texts, texts[0].upper(), "alone", "twin", "twin", "", None]))
+    sets = {i: frozenset(text.lower().split()) for i, text in rows if text}
+    firsts = {i: min(j for j in sets if sets[j] == sets[i]) for i in sets}
+    expected = [
+        (a, b)
+        for a, b in combinations(sorted(set(firsts.values())), 2)
+        if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])
+    ]
+    members, links = jaccard_links(documents(spark, rows).repartition(3), width=1)
+    assert len(expected) > len(rows)
+    assert sorted(links.select("set_a.id", "set_b.id").collect()) == expected
+    assert sorted(members.select("doc_id", "set_key.id").collect()) == [
+        (i, firsts.get(i, i)) for i, _ in rows
+    ]
+
+
 def test_boundaries_and_awkward_texts(spark):
     long_text = " ".join(random_words(1, 800_000))
     texts = [
