@@ -10,7 +10,7 @@ import io
 import string
 from collections.abc import Iterator
 from datetime import UTC, datetime
-from functools import partial
+from functools import partial, reduce
 from itertools import chain
 from urllib.parse import quote
 
@@ -111,7 +111,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     ``records`` needs the ``record_type``, ``record_id`` and ``concurrent_to`` of
     :func:`read_records`, and the three results nest all of its columns. ``response`` is a response,
     revisit or resource record. A request or metadata record joins the capture that its
-    WARC-Concurrent-To links reach in the fewest steps, two at most, in either direction and across
+    WARC-Concurrent-To links reach in the fewest steps, however many, in either direction and across
     files; a tie goes to the smaller id. If they reach none, it gets a row with a null ``response``.
 
     Repeated responses give a row each, and other repeated records are nested once. Records of other
@@ -146,20 +146,23 @@ def _node(record_id: str) -> Column:
 
 
 def _nearest_captures(records: DataFrame, captures: DataFrame) -> DataFrame:
-    """The ``capture_id`` that each ``node`` reaches over one link, or else over two."""
+    """The ``capture_id`` that each ``node`` reaches over the fewest links, breadth first."""
     links = records.select("record_id", F.explode("concurrent_to").alias("other"))
     links = links.select(_node("record_id").alias("node"), _node("other").alias("near"))
+    links = links.union(links.select("near", "node"))
     # Without the two distincts, the copies of a repeated capture would meet each other.
-    links = links.union(links.select("near", "node")).distinct()
-
-    def one_further(reached: DataFrame, steps: int) -> DataFrame:
-        further = reached.withColumnRenamed("node", "near").join(links, "near")
-        others = further.where(F.col("node") != _node("capture_id"))
-        return others.select("node", "capture_id", F.lit(steps).alias("steps"))
-
-    direct = one_further(captures.distinct(), 1)
-    nearest = F.min_by("capture_id", F.struct("steps", "capture_id"))
-    return direct.union(one_further(direct, 2)).groupBy("node").agg(nearest.alias("capture_id"))
+    pending = materialize(links.join(captures, "node", "left_anti").distinct(), "links")
+    reached, found = captures.distinct(), [captures.limit(0)]
+
+    while not pending.isEmpty():
+        further = reached.withColumnRenamed("node", "near").join(pending, "near")
+        nearest = further.groupBy("node").agg(F.min("capture_id").alias("capture_id"))
+        reached = materialize(nearest, "reached")
+        if reached.isEmpty():
+            break
+        found.append(reached)
+        pending = materialize(pending.join(reached, "node", "left_anti"), "links")
+    return reduce(DataFrame.unionByName, found)
 
 
 def with_originals(captures: DataFrame) -> DataFrame:

@@ -98,6 +98,22 @@ def test_assembly_follows_links_in_any_direction_across_files(spark, tmp_path):
     ]
 
 
+def test_assembly_follows_chains_of_any_length(spark):
+    chain = ["a", *(f"note-{i}" for i in range(7)), "b"]
+    rows = [("response", "a", []), ("response", "b", ["note-6"])]
+    rows += [("metadata", name, [before]) for before, name in zip(chain, chain[1:-1])]
+    rows += [("metadata", "x", ["y"]), ("metadata", "y", ["x"])]
+    layout = "record_type string, record_id string, concurrent_to array<string>"
+    captures = warc.assemble_captures(table(spark, layout, rows))
+    ids = captures.select("capture_id", "response.record_id", "metadata.record_id")
+    assert sorted(ids.collect()) == [
+        ("a", "a", chain[1:5]),
+        ("b", "b", chain[5:8]),
+        ("x", None, ["x"]),
+        ("y", None, ["y"]),
+    ]
+
+
 def test_a_cut_archive_is_named(spark, tmp_path):
     whole = gzip.decompress(compressed_record({"WARC-Type": "resource"}, b"x" * 50))
     (tmp_path / "cut.warc").write_bytes(whole[:-20])
