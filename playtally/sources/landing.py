@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions import csv_text
@@ -115,10 +115,9 @@ class LandingFiles:
         layouts = self.files.where("problem IS NULL").withColumns(
             {"places": places, "width": F.size("names")}
         )
-        rejoined = self._rejoined.where("NOT is_header").drop("is_header")
-        lines = stack({"file": self._lines, "rejoined": rejoined}, "read_from")
+        lines = stack({"file": self._lines, "rejoined": self._rejoined}, "read_from")
         text, fields = F.col("text"), F.col("fields")
-        is_plain = ~F.col("has_unpaired_quotes") & (F.col("position") > F.col("first_position"))
+        is_whole = ~F.col("has_unpaired_quotes") | (F.col("read_from") == "rejoined")
         problem = F.when(csv_text.has_broken_quoting(text), "broken_quoting").when(
             F.size(fields) > F.col("width"), "surplus_fields"
         )
@@ -126,7 +125,7 @@ class LandingFiles:
         gaps = (value.isNull() & (F.col("places")[i] >= 0) for i, value in enumerate(values))
         return (
             self._joined_to(lines, layouts.drop("names", "problem", "lines", "first_line"))
-            .where((text != "") & (is_plain | (F.col("read_from") == "rejoined")))
+            .where((text != "") & is_whole & (F.col("position") > F.col("first_position")))
             # Passing the fields through a generator keeps Spark from copying the parse into
             # every later filter.
             .withColumn(
@@ -181,20 +180,16 @@ class LandingFiles:
         """The records of the files with unpaired quotes, in which one may take several lines."""
         quoted = self._first_lines.where("has_unpaired_quotes").select("file")
         if quoted.isEmpty():
-            layout = "file string, position long, line string, is_header boolean"
-            return empty_table(quoted.sparkSession, layout)
-        lines = self._joined_to(self._lines, quoted)
-        is_header = F.row_number().over(Window.partitionBy("file").orderBy("position")) == 1
+            return empty_table(quoted.sparkSession, "file string, position long, line string")
+        lines = self._joined_to(self._lines, quoted).select(self._lines.columns)
         return write_parquet(
-            join_quoted_lines(lines.select(self._lines.columns))
-            .where(without_line_end(F.col("line")) != "")
-            .withColumn("is_header", is_header),
+            join_quoted_lines(lines).where(without_line_end(F.col("line")) != ""),
             f"{self._work_dir}/rejoined",
         )
 
     @cached_property
     def _headed_files(self) -> DataFrame:
-        headers = self._rejoined.where("is_header").select("file", "line")
+        headers = self._rejoined.groupBy("file").agg(F.min_by("line", "position").alias("line"))
         header = F.coalesce(without_line_end(F.col("line")), "first_line")
         names = F.col("names")
         time_name = F.get(F.array_intersect(F.lit(self._time_columns), names), 0)

@@ -22,6 +22,8 @@ from playtally.functions import csv_text
 # Put before each part of a copied file's path.
 _VISIBLE = "shown-"
 
+_POSITIONS_PER_BUCKET = 256
+
 
 def landed_lines(
     spark: SparkSession,
@@ -89,12 +91,39 @@ def join_quoted_lines(lines: DataFrame) -> DataFrame:
 
     An open quote reaches into later lines only if the next unpaired quote of the file closes it. So
     a stray quote spoils its own line, and not the rest of the file as in Spark's multi-line mode.
+    Only the places of unpaired quotes are sorted by file. The lines stay spread over tasks.
     """
+
+    def bucket(position: str) -> Column:
+        return F.call_function("div", F.col(position), F.lit(_POSITIONS_PER_BUCKET))
+
+    spans = _torn_records(lines).select(
+        F.col("file").alias("torn_file"),
+        "first",
+        "last",
+        F.explode(F.sequence(bucket("first"), bucket("last"))).alias("bucket"),
+    )
+    inside = (
+        (F.col("file") == F.col("torn_file"))
+        & (bucket("position") == F.col("bucket"))
+        & F.col("position").between(F.col("first"), F.col("last"))
+    )
+    parts = F.sort_array(F.collect_list(F.struct("position", "line")))
+    joined = (
+        lines.join(spans, inside)
+        .groupBy("file", "first")
+        .agg(F.array_join(parts["line"], "\n").alias("line"))
+        .withColumnRenamed("first", "position")
+    )
+    return lines.join(spans, inside, "left_anti").select(joined.columns).union(joined)
+
+
+def _torn_records(lines: DataFrame) -> DataFrame:
+    """The ``file`` and the ``first`` and ``last`` position of each record of several lines."""
     line = F.col("line")
     in_file = Window.partitionBy("file")
     so_far = in_file.orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
     upwards = in_file.orderBy(F.desc("position"))
-    unpaired = csv_text.has_unpaired_quote(line)
     opens, closes, flipped = F.col("opens"), F.col("closes"), F.col("flipped")
 
     # A line that could both open and close a field flips the state, and any other one sets it.
@@ -102,14 +131,13 @@ def join_quoted_lines(lines: DataFrame) -> DataFrame:
     ends_inside = F.coalesce(last_set, F.lit(False)) != flipped
     gets_closed = F.last(closes, True).over(upwards.rowsBetween(Window.unboundedPreceding, -1))
     record_end = F.min(F.when(~F.col("goes_on"), F.col("position"))).over(upwards)
-    parts = F.sort_array(F.collect_list(F.struct("position", "line")))
     return (
-        lines.withColumn("opens", F.when(unpaired, csv_text.opens_field(line)))
-        .withColumn("closes", F.when(unpaired, csv_text.closes_field(line)))
+        lines.where(csv_text.has_unpaired_quote(line))
+        .withColumns({"opens": csv_text.opens_field(line), "closes": csv_text.closes_field(line)})
         .withColumn("flipped", F.count_if(opens & closes).over(so_far) % 2 == 1)
         .withColumn("goes_on", (ends_inside & gets_closed).eqNullSafe(True))
-        .withColumn("record_end", record_end)
-        .groupBy("file", "record_end")
-        .agg(F.min("position").alias("position"), F.array_join(parts["line"], "\n").alias("line"))
-        .drop("record_end")
+        .withColumn("last", record_end)
+        .groupBy("file", "last")
+        .agg(F.min("position").alias("first"))
+        .where(F.col("first") < F.col("last"))
     )

@@ -5,14 +5,16 @@ from __future__ import annotations
 import csv
 import io
 import random
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from playtally.plans.from_files import genre_kpis_from_files, hourly_kpis_from_files
 from playtally.sources import landing
 from playtally.sources.landing import FILE_ORDER, LandingFiles, ingest_landing_files
-from playtally.sources.lines import landed_lines
-from tests.support import catalogue, land, rows_of
+from playtally.sources.lines import join_quoted_lines, landed_lines
+from tests.support import catalogue, land, rows_of, table
 
 HEADER = "user_id,track_id,listen_time\n"
 
@@ -108,6 +110,16 @@ def test_a_stray_quote_costs_one_record(spark, tmp_path, caplog):
     assert "3 records were rejected" in caplog.text
 
 
+def test_a_file_with_unpaired_quotes_stays_spread_over_tasks(spark, settings, no_broadcast):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    records = ['1,12",t', *["2,2,t"] * 10_000, '3,"' + "long\n" * 600 + '",t', "4,4,t"]
+    rows = [("a.csv", *line) for line in enumerate("\n".join(records).split("\n"))]
+    lines = table(spark, "file string, position long, line string", rows).repartition(8)
+    found = join_quoted_lines(lines).withColumn("task", F.spark_partition_id()).collect()
+    assert [row.line for row in sorted(found)] == records
+    assert max(Counter(row.task for row in found).values()) < len(records) / 2
+
+
 def test_ordinary_files_are_parsed_without_python_or_a_shuffle(spark, tmp_path):
     folder = LandingFiles.under(spark, land(tmp_path, {"a.csv": HEADER + '1,"1,5",t\n'}))
     records = folder.records(["track_id"])
