@@ -129,9 +129,9 @@ def _label(docs: DataFrame, threshold: float, width: int, id_col: str, text_col:
     roots = connected_components(_links(_meet(_centres(entries), entries), sets, share))
 
     # Within a component, documents of one size that share the same bundles are interchangeable.
-    placed = _place(sets, roots).withColumn("bundles", F.xxhash64("bundles"))
-    entries = _prefix_entries(placed.dropDuplicates(["component", "size", "bundles"]))
-    contested = materialize(_contested(entries, share), "contested")
+    placed = _place(sets.withColumn("bundles", F.xxhash64("bundles")), roots)
+    distinct = materialize(placed.dropDuplicates(["component", "size", "bundles"]), "distinct-sets")
+    contested = materialize(_contested(_prefix_entries(distinct), share), "contested")
     meetings = _meet(contested.where("NOT entry.majority"), contested)
     once = meetings.where("entry.majority OR probe.component < entry.component")
     merged = connected_components(_links(once, sets, share))

@@ -45,7 +45,9 @@ def shared_shingles(texts: DataFrame, width: int) -> tuple[DataFrame, DataFrame]
         f"shard int, {document}, "
         "first_group long, shingles array<long>, groups array<int>, counts array<int>"
     )
-    tied = StructType.fromDDL(f"{document}, group long, bundle long, holders long, weight long")
+    tied = StructType.fromDDL(
+        f"{document}, bundle long, holders long, weight long, groups array<long>"
+    )
 
     # Sorting makes a retried task form and number its groups exactly as before.
     found = materialize(
@@ -58,8 +60,9 @@ def shared_shingles(texts: DataFrame, width: int) -> tuple[DataFrame, DataFrame]
     documents = found.where(F.col("size").isNotNull())
     bundles = (
         found.where(F.col("size").isNull())
-        .groupBy("group", "bundle", "holders")
-        .agg(F.sum("weight").alias("weight"))
+        .groupBy("bundle", "holders")
+        .agg(F.sum("weight").alias("weight"), F.first("groups").alias("groups"))
+        .select(F.explode("groups").alias("group"), "bundle", "holders", "weight")
     )
     members = documents.select("key", "size", F.explode("memberships").alias("group"))
     return documents.select("key", "size"), members.join(bundles, "group").drop("group")
@@ -143,7 +146,7 @@ def _form_groups(
 
 
 def _tie_bundles(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A shard's document rows, and how many of its shingles each group has in each bundle."""
+    """A shard's document rows, and a row per bundle with its groups and its shingles here."""
     if not (received := list(batches)):
         return
     shard = pa.Table.from_batches(received)
@@ -158,19 +161,20 @@ def _tie_bundles(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterat
     starts, spans = _runs(shingles[order])
     holders = np.add.reduceat(counts[order], starts, dtype=np.int64)
     bundles = np.add.reduceat(_mix(groups + 1), starts).view(np.int64)
-    shared = holders > 1
+    shared = np.flatnonzero(holders > 1)
+    distinct, firsts, weights = np.unique(bundles[shared], return_index=True, return_counts=True)
+    examples = shared[firsts]
+    offsets = pa.array(np.append(starts, len(groups)), pa.int32())
     entries = pa.table(
         {
-            "group": groups[np.repeat(shared, spans)],
-            "bundle": np.repeat(bundles[shared], spans[shared]),
-            "holders": np.repeat(holders[shared], spans[shared]),
+            "bundle": distinct,
+            "holders": holders[examples],
+            "weight": weights,
+            "groups": pa.ListArray.from_arrays(offsets, groups).take(examples),
         }
     )
-    alike = entries.group_by(entries.column_names, use_threads=False)
-    weights = alike.aggregate([([], "count_all")])
     documents = shard.select(["key", "size", "memberships"]).filter(shard["size"].is_valid())
-    both = [documents, weights.rename_columns({"count_all": "weight"})]
-    tied = pa.concat_tables(both, promote_options="default")
+    tied = pa.concat_tables([documents, entries], promote_options="default")
     yield from tied.select(schema.names).cast(schema).to_batches()
 
 
