@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from playtally.catalogue.lookups import track_artists
 from playtally.functions.aggregates import leader
 from playtally.functions.buckets import bucket_of
 from playtally.operators.joins import lookup_join
+from playtally.operators.ranking import number_rows
+from playtally.operators.skew import KeySizes, by_key_size
 from playtally.scratch import materialize
 
 # Votes are whole numbers, so that their sums do not depend on the order of adding.
@@ -18,7 +22,8 @@ _FULL_VOTE = 1_000_000
 _DOUBT_OF_ARTISTS = 0
 _DOUBT_OF_LISTENERS = 3
 
-_CASES = ("if_label", "if_not")
+# Counting a ballot takes about the memory of this many narrow rows.
+_ROWS_PER_BALLOT = 3
 
 
 def predict_missing_genres(tracks: DataFrame, plays: DataFrame) -> DataFrame:
@@ -29,72 +34,90 @@ def predict_missing_genres(tracks: DataFrame, plays: DataFrame) -> DataFrame:
     thus never count, and ``correct`` on labelled tracks is an honest measure of accuracy.
     """
     tracks = tracks.where(F.col("track_id").isNotNull())
+    # Genres travel as numbers, which are in the order of their names and so break ties alike.
+    names = tracks.where(F.col("track_genre") != "").select("track_genre").distinct()
+    names = number_rows(names, ["track_genre"], "genre")
+    names = materialize(names.withColumn("genre", F.col("genre").cast("int")), "genres")
     labelled = materialize(
-        tracks.groupBy("track_id").agg(
-            F.collect_set(F.nullif("track_genre", F.lit(""))).alias("labels")
-        ),
-        "labels",
-    )
-    heard = materialize(plays.select("track_id", "user_id").distinct(), "heard")
-    votes = _votes(track_artists(tracks), labelled, _DOUBT_OF_ARTISTS).unionByName(
-        _votes(heard, labelled, _DOUBT_OF_LISTENERS)
-    )
-    is_own_label = F.array_contains("labels", F.col("genre"))
-    elected = (
-        votes.join(labelled, "track_id")
-        .groupBy("track_id", "genre")
-        .agg(F.sum(F.when(is_own_label, votes.if_label).otherwise(votes.if_not)).alias("support"))
-        .where("support > 0")
+        lookup_join(tracks.select("track_id", "track_genre"), names, "track_genre", "left")
         .groupBy("track_id")
-        .agg(leader("genre", "support").alias("elected"))
+        .agg(F.collect_set("genre").alias("labels")),
+        "labels",
     )
-    predicted = F.coalesce("elected", _commonest_genre_of_other_half(labelled))
-    return labelled.join(elected, "track_id", "left").select(
+    credited = materialize(track_artists(tracks).toDF("track_id", "voter"), "credited")
+    heard = materialize(plays.selectExpr("track_id", "user_id AS voter").distinct(), "heard")
+    credit_sizes, sizes = (KeySizes(links, expected=links.columns) for links in (credited, heard))
+    of_artists = _ballots(credited, labelled, credit_sizes).withColumn("is_artist", F.lit(True))
+    of_listeners = _ballots(heard, labelled, sizes).withColumn("is_artist", F.lit(False))
+    elect = partial(_elect, labelled=labelled)
+    ballots = of_artists.unionByName(of_listeners)
+    rows = _ROWS_PER_BALLOT * (credit_sizes.rows() + sizes.rows())
+    elected = by_key_size(ballots, "track_id", elect, elect, sizes, rows)
+
+    genre = F.coalesce("elected", _commonest_genre_of_other_half(labelled))
+    predicted = labelled.join(elected, "track_id", "left").withColumn("genre", genre)
+    return lookup_join(materialize(predicted, "predicted"), names, "genre", "left").select(
         "track_id",
         F.size("labels").alias("n_labels"),
-        predicted.alias("predicted_genre"),
-        F.when(F.size("labels") > 0, F.array_contains("labels", predicted)).alias("correct"),
+        F.col("track_genre").alias("predicted_genre"),
+        F.when(F.size("labels") > 0, F.array_contains("labels", F.col("genre"))).alias("correct"),
     )
 
 
-def _votes(links: DataFrame, labelled: DataFrame, doubt: int) -> DataFrame:
-    """The mean vote for each track and genre, from distinct ``links`` of a track and a voter.
+def _ballots(links: DataFrame, labelled: DataFrame, sizes: KeySizes) -> DataFrame:
+    """For each distinct link of a track and a voter, the voter's ``genres`` and their ``counts``.
 
-    ``if_label`` applies if the track has that label itself, and leaves the track out of each
-    voter's count; ``if_not`` applies otherwise. A voter is summed up once for all their tracks,
-    so no two tracks are ever paired.
+    A voter is summed up once for all their tracks, so no two tracks are ever paired. Every track
+    is taken to have the null genre too, which comes first. Its count is thus the voter's number of
+    tracks here, and a track's number of voters later, without another pass over the links.
     """
-    links = links.toDF("track_id", "voter")
-    voters = F.max("voters").over(Window.partitionBy("track_id"))
-    return (
-        lookup_join(links, materialize(_ballots(links, labelled), "ballots"), "voter")
-        .groupBy("track_id", "genre")
-        .agg(F.count("*").alias("voters"), *(F.sum(case).alias(case) for case in _CASES))
-        .withColumns({case: F.col(case) / (voters + doubt) for case in _CASES})
-        .where(F.col("genre").isNotNull())
+    join = partial(lookup_join, links, skew_of=sizes, rows=sizes.rows())
+    genres = F.array_append(F.coalesce("labels", F.array()), F.lit(None))
+    entry = F.struct("genre", F.col("count").cast("int").alias("count"))
+    per_voter = (
+        join(labelled, "track_id", "left")
+        .select("voter", F.explode(genres).alias("genre"))
+        .groupBy("voter", "genre")
+        .count()
+        .groupBy("voter")
+        .agg(F.sort_array(F.collect_list(entry)).alias("ballot"))
+        .selectExpr("voter", "ballot.genre AS genres", "ballot.count AS counts")
     )
+    return join(materialize(per_voter, "ballots"), "voter").drop("voter")
 
 
-def _ballots(links: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Each voter's vote for each of their genres, and for the null genre.
+def _elect(ballots: DataFrame, labelled: DataFrame) -> DataFrame:
+    """The genre ``elected`` for each track by the mean votes of its artists and of its listeners.
 
     A vote is the square of the genre's share, so a voter of one taste outweighs many of all tastes.
-    Every track is taken to have the null genre too. Its count is thus the voter's number of
-    tracks here, and a track's number of voters later, without another pass over the links.
+    ``if_label`` applies if the track has that label itself, and leaves the track out of each
+    voter's count; ``if_not`` applies otherwise.
     """
-    genres = F.array_append(F.coalesce("labels", F.array()), F.lit(None))
 
-    def vote(tracks_in_genre: Column) -> Column:
-        return F.ceil((tracks_in_genre / F.col("tracks")) ** 2 * _FULL_VOTE)
+    def votes(tracks_in_genre: Column) -> Column:
+        return F.sum(F.ceil((tracks_in_genre / F.col("counts")[0]) ** 2 * _FULL_VOTE))
 
+    count = F.col("counts")[F.col("place")]
+    voters = F.max("voters").over(Window.partitionBy("track_id", "is_artist"))
+    doubt = F.when(F.col("is_artist"), _DOUBT_OF_ARTISTS).otherwise(_DOUBT_OF_LISTENERS)
+    is_own_label = F.array_contains("labels", F.col("genre"))
+    cast = F.when(is_own_label, F.col("if_label")).otherwise(F.col("if_not"))
     return (
-        lookup_join(links, labelled, "track_id", "left")
-        .select("voter", F.explode(genres).alias("genre"))
-        .groupBy("voter", "genre")
-        .count()
-        .withColumn("tracks", F.max("count").over(Window.partitionBy("voter")))
-        .withColumns({"if_not": vote(F.col("count")), "if_label": vote(F.col("count") - 1)})
-        .select("voter", "genre", *_CASES)
+        ballots.select("*", F.posexplode("genres").alias("place", "genre"))
+        .groupBy("track_id", "is_artist", "genre")
+        .agg(
+            F.count("*").alias("voters"),
+            votes(count - 1).alias("if_label"),
+            votes(count).alias("if_not"),
+        )
+        .withColumn("voters", voters + doubt)
+        .where(F.col("genre").isNotNull())
+        .join(labelled, "track_id")
+        .groupBy("track_id", "genre")
+        .agg(F.sum(cast / F.col("voters")).alias("support"))
+        .where("support > 0")
+        .groupBy("track_id")
+        .agg(leader("genre", "support").alias("elected"))
     )
 
 
