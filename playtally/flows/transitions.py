@@ -5,19 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playtally.functions.buckets import bucket_of
 from playtally.operators.graphs import stationary_distribution
 from playtally.operators.ranking import top_rows
 from playtally.operators.sequences import neighbouring_plays
-from playtally.operators.skew import KeySizes
+from playtally.operators.skew import KeySizes, spread
 
+_LISTENER_BUCKETS = 64
 
-def track_transitions(plays: DataFrame, sizes: KeySizes | None = None) -> DataFrame:
-    """How often, and by how many listeners, each track is followed by a different one."""
+
+def track_transitions(
+    plays: DataFrame, sizes: KeySizes | None = None, count_listeners: bool = True
+) -> DataFrame:
+    """How often, and by how many listeners, each track is followed by a different one.
+
+    Listeners are counted in buckets first, so that no task gets all the moves between two hits.
+    Without ``count_listeners``, that shuffle and their column are left out.
+    """
+    sizes, pair = sizes or KeySizes(plays), ("track_id", "next_track_id")
+    moves = neighbouring_plays(plays, sizes=sizes).where("track_id != next_track_id")
+    if not count_listeners:
+        return moves.groupBy(*pair).agg(F.count("*").alias("transitions"))
     return (
-        neighbouring_plays(plays, sizes=sizes)
-        .where("track_id != next_track_id")
-        .groupBy("track_id", "next_track_id")
+        moves.withColumn("bucket", bucket_of("user_id", _LISTENER_BUCKETS))
+        .transform(spread, sizes.rows(), *pair, "bucket")
+        .groupBy(*pair, "bucket")
         .agg(F.count_distinct("user_id").alias("listeners"), F.count("*").alias("transitions"))
+        .transform(spread, sizes.rows(), *pair)
+        .groupBy(*pair)
+        .agg(*(F.sum(name).alias(name) for name in ("listeners", "transitions")))
     )
 
 
@@ -35,7 +51,7 @@ def next_track_suggestions(plays: DataFrame, k: int = 5) -> DataFrame:
 
 def track_flow_rank(plays: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Each played track's PageRank over the transitions. Looping a track does not raise it."""
-    edges = track_transitions(plays).selectExpr(
+    edges = track_transitions(plays, count_listeners=False).selectExpr(
         "track_id AS source", "next_track_id AS target", "transitions AS weight"
     )
     nodes = plays.select(F.col("track_id").alias("node"))
