@@ -9,13 +9,15 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.operators.joins import fits_broadcast, lookup_join
+from playtally.operators.joins import lookup_join
+from playtally.operators.skew import tasks_for
 from playtally.operators.stacking import union_by_name
 from playtally.scratch import materialize, temporary_dir
 from playtally.sinks.files import write_parquet
 
 _STEPS_PER_PASS = 6
 _EDGES_PER_SALT = 100_000
+_NODES_WORTH_A_TASK = 5_000
 
 
 def _two_slots(spark: SparkSession, label: str) -> Iterator[str]:
@@ -78,14 +80,25 @@ def stationary_distribution(
     (jump - high) × y and (jump - low) × y at every node. That is the test for stopping.
     """
     numbered, moves = _prepare_walk(nodes, edges)
+    count, cores = numbered.count(), nodes.sparkSession.sparkContext.defaultParallelism
+    tasks = max(tasks_for(count), min(cores, 1 + count // _NODES_WORTH_A_TASK))
+    moves = moves.repartition(tasks, "id", "salt").persist()
+    try:
+        # Once the cache is filled, the planner knows its partitioning and shuffles only the ranks.
+        moves.count()
+        return _settle(numbered, moves, damping, tolerance)
+    finally:
+        moves.unpersist()
+
+
+def _settle(numbered: DataFrame, moves: DataFrame, damping: float, tolerance: float) -> DataFrame:
     ranks = numbered.select("id", "salts", F.lit(1.0).alias("rank"))
-    small = fits_broadcast(ranks)
-    slots = _two_slots(nodes.sparkSession, "ranks")
+    slots = _two_slots(numbered.sparkSession, "ranks")
     jump = 1 - damping
     change = F.col("rank") - F.col("previous")
     for _ in range(_most_passes(damping, tolerance)):
         for _ in range(_STEPS_PER_PASS):
-            ranks = _walk_one_step(ranks, moves, jump, damping, small)
+            ranks = _walk_one_step(ranks, moves, jump, damping)
         ranks = write_parquet(ranks, next(slots))
         state = ranks.agg(
             F.count("*").alias("nodes"),
@@ -110,8 +123,7 @@ def _prepare_walk(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFr
     """The nodes with a compact ``id``, and the share of its source's rank that each edge carries.
 
     The edges of a hub are divided among several ``salts``. Each node also gets a move to itself
-    that carries no rank but its own attributes, so a step needs one join and one aggregate. Moves
-    are stored by target, which lets each task finish most of that aggregate before the shuffle.
+    that carries no rank but its own attributes, so a step needs one join and one aggregate.
     """
     edges = materialize(edges, "edges")
     numbered = materialize(
@@ -140,19 +152,17 @@ def _prepare_walk(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFr
     in_place = numbered.selectExpr(
         "id", "0 AS salt", "id AS target_id", "0D AS share", "out_weight", "salts"
     )
-    moves = union_by_name([along_edges, in_place]).hint("rebalance", "target_id")
-    return numbered, materialize(moves.sortWithinPartitions("target_id"), "moves")
+    return numbered, materialize(union_by_name([along_edges, in_place]), "moves")
 
 
-def _walk_one_step(
-    ranks: DataFrame, moves: DataFrame, jump: float, damping: float, small: bool
-) -> DataFrame:
-    """The next ranks, with the ``previous`` ones. ``small`` says that ranks fit a broadcast."""
-    if small:
-        carried = moves.join(F.broadcast(ranks.select("id", "rank")), "id")
-    else:
-        salted = ranks.selectExpr("id", "explode(sequence(0, salts - 1)) AS salt", "rank")
-        carried = moves.join(salted, ["id", "salt"])
+def _walk_one_step(ranks: DataFrame, moves: DataFrame, jump: float, damping: float) -> DataFrame:
+    """The next ranks, with the ``previous`` ones.
+
+    Ranks are never broadcast, as that would gather all of them in one place at every step. A
+    task holds only those that its own moves start from.
+    """
+    salted = ranks.selectExpr("id", "explode(sequence(0, salts - 1)) AS salt", "rank")
+    carried = moves.join(salted.hint("shuffle_hash"), ["id", "salt"])
     return carried.groupBy(F.col("target_id").alias("id")).agg(
         F.max("out_weight").alias("out_weight"),
         F.max("salts").alias("salts"),
