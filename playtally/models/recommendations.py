@@ -21,7 +21,7 @@ from playtally.models.holdout import days_before, last_listen_date
 from playtally.operators.joins import lookup_join
 from playtally.operators.plays import plays_per_track
 from playtally.operators.ranking import number_rows, top_rows
-from playtally.operators.skew import KeySizes, shuffle_partitions
+from playtally.operators.skew import KeySizes, shuffle_partitions, spread, with_pieces
 from playtally.operators.stacking import union_by_name
 from playtally.scratch import materialize
 
@@ -46,10 +46,12 @@ def track_recommendations(
     plays: DataFrame, tracks: DataFrame, k: int = 10, holdout_days: int = 7
 ) -> DataFrame:
     """Recommendations learned without the last ``holdout_days``; a ``hit`` was played in them."""
-    catalogued = tracks.select("track_id").distinct()
-    listed = materialize(
-        lookup_join(plays.drop("delivered_at"), catalogued, "track_id", "left_semi"), "listed-plays"
+    catalogued = materialize(tracks.select("track_id").distinct(), "catalogued")
+    sizes = KeySizes(plays, expected=["track_id"])
+    listed = lookup_join(
+        plays.drop("delivered_at"), catalogued, "track_id", "left_semi", sizes, sizes.rows()
     )
+    listed = materialize(listed, "listed-plays")
     is_held_out = days_before(last_listen_date(listed)) < holdout_days
     played_later = listed.where(is_held_out).select("user_id", "track_id", F.lit(True).alias("hit"))
     return (
@@ -68,23 +70,27 @@ def recommend(plays: DataFrame, k: int = 10) -> DataFrame:
     targets = chart.select(F.col("track_id").alias("next_track_id"), "audience_share")
     leads = moves.where("is_lead").select("track_id", "next_track_id", "share")
     leads = materialize(lookup_join(leads, targets, "next_track_id"), "leads")
-    led = leads.groupBy("track_id").agg(F.sum(F.floor(F.col("share") * _FULL_SHARE)).alias("led"))
+    led = leads.groupBy("track_id").agg(
+        F.sum(F.floor(F.col("share") * _FULL_SHARE)).alias("led"), F.count("*").alias("leads")
+    )
+    like_heard = {"skew_of": heard_sizes, "rows": heard_sizes.rows()}
     all_plays = F.sum("plays") + _SMOOTHING
     unled = 1 - F.zeroifnull(F.sum(F.col("plays") * F.col("led"))) / _FULL_SHARE / all_plays
     listeners = materialize(
-        lookup_join(heard, led, "track_id", "left", skew_of=heard_sizes)
+        lookup_join(heard, led, "track_id", "left", **like_heard)
         .groupBy("user_id")
         .agg(
             all_plays.alias("all_plays"),
             F.count("*").alias("tracks"),
+            (F.zeroifnull(F.sum("leads")) + 2 * F.count("*") + k).alias("candidates"),
             (_AUDIENCE_WEIGHT * unled).alias("chart_weight"),
         ),
         "listeners",
     )
     pull = F.col("plays") / F.col("all_plays") * F.col("share")
     followers = (
-        lookup_join(heard, listeners.drop("tracks"), "user_id", skew_of=heard_sizes)
-        .transform(lookup_join, leads, "track_id", skew_of=heard_sizes)
+        lookup_join(heard, listeners.drop("tracks", "candidates"), "user_id", **like_heard)
+        .transform(lookup_join, leads, "track_id", **like_heard)
         .select(
             "user_id",
             F.col("next_track_id").alias("track_id"),
@@ -96,11 +102,17 @@ def recommend(plays: DataFrame, k: int = 10) -> DataFrame:
     own = heard.select("user_id", "track_id", F.lit(True).alias("is_heard"))
     total_pull = F.coalesce(F.sum("pull") / _FULL_PULL, F.lit(0.0))
     score = total_pull + F.max(F.col("chart_weight") * F.col("audience_share"))
+    # A listener's candidates meet in one task, which sends on only the best, or in several if hot.
+    sizes = KeySizes(listeners, weight="candidates")
     scored = (
         union_by_name([followers, _chart_entries(listeners, chart, k), own])
-        .groupBy("user_id", "track_id")
+        .transform(with_pieces, ["user_id"], sizes.hot(["user_id"]))
+        .withColumn("piece", F.pmod(F.xxhash64("track_id"), "_pieces"))
+        .transform(spread, sizes.rows(), "user_id", "piece")
+        .groupBy("user_id", "piece", "track_id")
         .agg(F.when(F.count("is_heard") == 0, score).alias("score"))
         .where(F.col("score").isNotNull())
+        .drop("piece")
     )
     return top_rows(scored, ["user_id"], [F.desc("score"), "track_id"], k, "rec_rank")
 
