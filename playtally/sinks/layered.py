@@ -60,6 +60,12 @@ class LayeredTable:
             return self._combine(self._scan(state["layers"], StructType.fromJson(state["schema"])))
         return empty_table(self._spark, self._layout)
 
+    def parts(self) -> DataFrame:
+        """The rows of all layers, for a reader that adds them up in an aggregate of its own."""
+        if state := self._state():
+            return self._scan(state["layers"], StructType.fromJson(state["schema"]))
+        return empty_table(self._spark, self._layout)
+
     def _state(self) -> dict | None:
         return read_record(self._spark, f"{self._path}/_layers.json")
 

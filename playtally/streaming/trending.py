@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from playtally.functions.wallclock import HOUR, date_of, slot_of, week_of
 from playtally.operators.plays import plays_per_track
 from playtally.operators.ranking import top_rows
+from playtally.operators.skew import spread
 from playtally.sinks.layered import LayeredTable
 from playtally.sinks.partitioned import MergeTable
 from playtally.sources.tables import complete_plays
@@ -18,6 +19,7 @@ from playtally.streaming.base import StreamingJob
 
 _SLIDE = timedelta(hours=6)
 _SLOTS_PER_DAY = timedelta(days=1) // _SLIDE
+_DAYS_AROUND = [-1, 0, 1]
 
 
 def trend_ranking(slot_counts: DataFrame, k: int) -> DataFrame:
@@ -26,6 +28,9 @@ def trend_ranking(slot_counts: DataFrame, k: int) -> DataFrame:
     ``slot_counts`` has ``plays`` per track and six-hour ``slot``. The four windows that start on a
     date, and the days before them, lie within that date and its two neighbours. So each count is
     repeated for three dates, and all four windows of a date are summed in one row.
+
+    A count may come in several parts. Even a hit has only a few rows a day, so one shuffle by track
+    comes before the repeating and serves all the sums.
     """
     position = F.col("position")
 
@@ -41,7 +46,8 @@ def trend_ranking(slot_counts: DataFrame, k: int) -> DataFrame:
 
     slot_of_day = F.hour("slot") / (_SLIDE / HOUR)
     windows = (
-        slot_counts.withColumn("days_later", F.explode(F.lit([-1, 0, 1])))
+        spread(slot_counts, len(_DAYS_AROUND) * slot_counts.count(), "track_id")
+        .withColumn("days_later", F.explode(F.lit(_DAYS_AROUND)))
         .withColumn("position", slot_of_day - F.col("days_later") * _SLOTS_PER_DAY)
         .groupBy(F.date_add(date_of("slot"), "days_later").alias("day"), "track_id")
         .agg(F.array(*map(window, range(_SLOTS_PER_DAY))).alias("windows"))
@@ -74,7 +80,7 @@ class TrendingTracks(StreamingJob):
         # a day of their start.
         played_days = [day for (day,) in plays.select(date_of("slot")).distinct().collect()]
         stale_days = _with_neighbours(played_days)
-        needed = self._counts.read().where(F.col("day").isin(_with_neighbours(stale_days)))
+        needed = self._counts.parts().where(F.col("day").isin(_with_neighbours(stale_days)))
         is_stale = date_of("window_start").isin(stale_days)
         ranked = trend_ranking(needed.drop("day"), self._k)
         fresh = ranked.withColumn("week", week_of("window_start"))
@@ -95,7 +101,7 @@ def _add_up(counts: DataFrame) -> DataFrame:
 
 
 def _with_neighbours(days: Collection[date]) -> list[date]:
-    numbers = {day.toordinal() + step for day in days for step in (-1, 0, 1)}
+    numbers = {day.toordinal() + step for day in days for step in _DAYS_AROUND}
     return [date.fromordinal(number) for number in numbers if 1 <= number <= date.max.toordinal()]
 
 
