@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from playtally.catalogue.lookups import track_genre_lists, track_genres
 from playtally.operators.joins import lookup_join
 from playtally.operators.plays import plays_per_track
+from playtally.operators.skew import KeySizes, by_key_size
 from playtally.operators.stacking import union_by_name
 
 _WEEKDAYS = range(1, 8)
@@ -53,6 +54,7 @@ def genre_hour_cube(plays: DataFrame, tracks: DataFrame) -> DataFrame:
     """Matched plays and exact unique listeners by genre, weekday and hour, with all subtotals.
 
     Null stands for "all". A play of a track in two genres counts once in the all-genre rows.
+    Cells add up over different listeners, so each task counts those of its own listeners.
     """
     timed = plays.select(
         "seq",
@@ -61,17 +63,22 @@ def genre_hour_cube(plays: DataFrame, tracks: DataFrame) -> DataFrame:
         (F.weekday(F.col("listen_time").cast("date")) + 1).alias("weekday"),
         F.hour("listen_time").alias("hour"),
     )
-    own_genres_and_all = F.array_append("genres", F.lit(None))
-    by_genre = lookup_join(timed, track_genre_lists(tracks), "track_id").withColumn(
-        "track_genre", F.explode(own_genres_and_all)
-    )
+    sizes = KeySizes(plays, expected=["user_id", "track_id"])
+    genres = track_genre_lists(tracks)
+    matched = lookup_join(timed, genres, "track_id", skew_of=sizes, rows=sizes.rows())
     return (
-        union_by_name([_plays_per_cell(by_genre), _listeners_per_cell(by_genre)])
+        by_key_size(matched, "user_id", _cells, _cells, sizes)
         .groupBy("track_genre", "weekday", "hour")
         .agg(F.sum("plays").alias("plays"), F.sum("listeners").alias("unique_listeners"))
     )
 
 
+def _cells(matched: DataFrame) -> DataFrame:
+    own_genres_and_all = F.array_append("genres", F.lit(None))
+    by_genre = matched.withColumn("track_genre", F.explode(own_genres_and_all))
+    return union_by_name([_plays_per_cell(by_genre), _listeners_per_cell(by_genre)])
+
+
 def _plays_per_cell(by_genre: DataFrame) -> DataFrame:
     return (
         by_genre.groupBy("track_genre", "weekday", "hour")
@@ -82,7 +89,7 @@ def _plays_per_cell(by_genre: DataFrame) -> DataFrame:
 
 
 def _listeners_per_cell(by_genre: DataFrame) -> DataFrame:
-    """Distinct listeners of every cell from one shuffle of a row per listener and genre.
+    """Distinct listeners of every cell from one row per listener and genre.
 
     That row holds the listener's week as seven masks with a bit per hour. A plain cube with a
     distinct count would shuffle each play once for each of its subtotals.
