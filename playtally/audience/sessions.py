@@ -6,7 +6,8 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from playtally.audience.taste import summarize_listening
+from playtally.audience.taste import summarize_with_genres
+from playtally.catalogue.lookups import track_genre_lists
 from playtally.operators.joins import lookup_join
 from playtally.operators.sequences import SESSION_GAP
 from playtally.operators.skew import KeySizes, by_key_size
@@ -20,14 +21,20 @@ def listening_sessions(
 ) -> DataFrame:
     """Each session with its number, first and last play, size, distinct tracks and top genre.
 
+    Plays get their genres first, so that one shuffle by listener serves all the later steps.
+
     The sessions of a very busy account are found on one row per slot of time, and its plays then
     look up the session of their slot. So no step holds a whole session, which for a shared
     account that never pauses is its entire history.
     """
     sizes = KeySizes(plays, expected=["user_id", "track_id"])
+    genres = track_genre_lists(tracks)
+    listed = lookup_join(
+        plays.select(*PLAY_KEY, "seq"), genres, "track_id", "left", sizes, sizes.rows()
+    )
 
     def summarize(numbered: DataFrame) -> DataFrame:
-        return summarize_listening(numbered, ["user_id", "session_number"], tracks, skew_of=sizes)
+        return summarize_with_genres(numbered, ["user_id", "session_number"])
 
     def from_plays(rows: DataFrame) -> DataFrame:
         return summarize(number_sessions(as_spans(rows), max_gap))
@@ -42,4 +49,4 @@ def listening_sessions(
             lookup_join(spans, slots.drop("plays"), ["user_id", "slot"], skew_of=slot_sizes)
         )
 
-    return by_key_size(plays.select(*PLAY_KEY, "seq"), "user_id", from_plays, from_slots, sizes)
+    return by_key_size(listed, "user_id", from_plays, from_slots, sizes)

@@ -23,11 +23,29 @@ def summarize_listening(
     genre is null if the catalogue has none of the group's tracks.
     """
     per_track = spans.groupBy(*by, "track_id").agg(*covering_span())
+    listed = lookup_join(per_track, track_genre_lists(tracks), "track_id", "left", skew_of)
+    return _summarize_tracks(_per_genre(listed), by)
+
+
+def summarize_with_genres(spans: DataFrame, by: Sequence[str]) -> DataFrame:
+    """:func:`summarize_listening` for spans that have their track's ``genres`` already.
+
+    If they are partitioned by a column of ``by``, this takes no shuffle.
+    """
+    groups = _per_genre(spans).groupBy(*by, "track_id", "nth_genre", "track_genre")
+    return _summarize_tracks(groups.agg(*covering_span()), by)
+
+
+def _per_genre(spans: DataFrame) -> DataFrame:
+    genres = F.posexplode_outer(F.sort_array("genres"))
+    return spans.select("*", genres.alias("nth_genre", "track_genre"))
+
+
+def _summarize_tracks(per_genre: DataFrame, by: Sequence[str]) -> DataFrame:
     counts_once = F.coalesce("nth_genre", F.lit(0)) == 0
+    counts = {"genre_plays": F.col("plays"), "plays": F.when(counts_once, F.col("plays"))}
     return (
-        lookup_join(per_track, track_genre_lists(tracks), "track_id", "left", skew_of)
-        .select("*", F.posexplode_outer("genres").alias("nth_genre", "track_genre"))
-        .withColumns({"genre_plays": F.col("plays"), "plays": F.when(counts_once, F.col("plays"))})
+        per_genre.withColumns(counts)
         .groupBy(*by, "track_genre")
         .agg(
             *covering_span(),
