@@ -1,3 +1,5 @@
+import pytest
+
 from playtally.sources.landing import LandingFiles
 from tests.support import land, rows_of
 
@@ -8,3 +10,41 @@ def test_headers_are_found_without_sorting_all_lines(spark, tmp_path, written_pl
     assert rows_of(files) == [("a.csv", ["x", "y"]), ("b.csv", ["z"])]
     before_joins = [plan.rpartition("Join")[2] for plan in written_plans.values()]
     assert not any("Sort [file" in plan and "FileScan" in plan for plan in before_joins)
+
+
+def test_headers_are_looked_up_without_reading_all_lines(spark, tmp_path, written_plans, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    folder = land(tmp_path, {"a.csv": "\n\nx\n" + "1\n" * 100})
+    assert rows_of(LandingFiles.under(spark, folder).files.select("names")) == [(["x"],)]
+    nodes = "\n".join(written_plans.values()).split("\n")
+    scans = [node for node in nodes if "FileScan" in node and "/lines]" in node]
+    assert ["LessThanOrEqual(position,2)" in scan for scan in scans] == [False, True]
+
+
+@pytest.mark.parametrize("split_bytes", ["16", "128m"])
+def test_headers_of_odd_files_are_found_in_any_split(spark, tmp_path, settings, split_bytes):
+    settings(
+        {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": "0"}
+    )
+    # These odd files are made up for the test.
+    files = {
+        "blank.csv": "\r\n\n",
+        "empty.csv": "",
+        "gaps.csv": "y,x\n1,\n2,N/A\n",
+        "header_only.csv": "x",
+        "late.csv": "\n" * 200 + "x\n3\n",
+        "twice.csv": "x\n4\nx\n4\n",
+    }
+    folder = LandingFiles.under(spark, land(tmp_path, files))
+    assert rows_of(folder.files.select("object_key", "names")) == [
+        ("gaps.csv", ["y", "x"]),
+        ("header_only.csv", ["x"]),
+        ("late.csv", ["x"]),
+        ("twice.csv", ["x"]),
+    ]
+    assert rows_of(folder.records(["x"]).groupBy("object_key", "x").count()) == [
+        ("gaps.csv", None, 2),
+        ("late.csv", "3", 1),
+        ("twice.csv", "4", 2),
+        ("twice.csv", "x", 1),
+    ]
