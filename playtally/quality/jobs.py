@@ -74,12 +74,13 @@ def gated_kpi_refresh(
     Each policy has a subfolder of ``output``. With ``strict``, a refusal is raised after all ran.
     """
     output, tables = output or scratch_dir(spark, "gated"), _kpi_sources(spark, data_dir)
+    shared = gated.SharedWork(tables, policies.values())
 
     def refresh(name: str) -> DataFrame:
         folder = f"{output}/{name}"
         with refusals_logged(unless=strict):
             gated.gated_refresh(
-                tables, policies[name], folder, ParquetWarehouse(f"{folder}/warehouse")
+                tables, policies[name], folder, ParquetWarehouse(f"{folder}/warehouse"), shared
             )
         return gated.outcome(spark, folder)
 
